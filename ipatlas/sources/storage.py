@@ -1,0 +1,65 @@
+"""The cluster's shared folder, which holds checkpoints and the output of jobs that were given no folder."""
+
+from __future__ import annotations
+
+import tempfile
+import threading
+import uuid
+from typing import Any
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+_choosing_folder = threading.Lock()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
+    context = spark.sparkContext
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    with _choosing_folder:
+        if context.getCheckpointDir() is None:
+            if not configured and not context.master.startswith("local"):
+                raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="ipatlas-"))
+    return (configured or context.getCheckpointDir()).rstrip("/")
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/ipatlas/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and keep them in the shared folder, where they outlive any executor."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def checkpoint_with_stats(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint the rows and evaluate SQL aggregates over them in the same pass."""
+    stats = Observation()
+    observed = rows.observe(stats, *(F.expr(f"{sql} AS `{name}`") for name, sql in aggregates.items()))
+    return checkpoint(observed), stats.get
+
+
+def find_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob on any Hadoop file system, sorted; none if the folder is missing."""
+    file_system, path = hadoop_path(spark, pattern)
+    return sorted(match.getPath().toString() for match in file_system.globStatus(path) or ())
+
+
+def folder_version(spark: SparkSession, folder: str) -> tuple[int, ...]:
+    """Changes when files are added to, removed from or rewritten in a folder. It reads no data."""
+    file_system, path = hadoop_path(spark, folder)
+    content = file_system.getContentSummary(path)
+    return content.getFileCount(), content.getLength(), file_system.getFileStatus(path).getModificationTime()
+
+
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` for a location."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
