@@ -1,0 +1,28 @@
+"""Find where IPv4 addresses are, for whole tables and streams, on Apache Spark.
+
+The names here are the main entry points. The batch jobs are in ``ipatlas.plans``, and the streaming jobs in
+``ipatlas.streaming``.
+"""
+
+from ipatlas.operators.locate import Locator, geolocate
+from ipatlas.plans.refresh.loading import load_table
+from ipatlas.plans.refresh.release import refresh
+from ipatlas.sources.archives import archive_files
+from ipatlas.sources.database import Database
+from ipatlas.sources.datasets import BLOCKS, PLACES, MissingInput
+from ipatlas.sources.served import ServedTables
+from ipatlas.sources.tables import Tables
+
+__all__ = [
+    "BLOCKS",
+    "PLACES",
+    "Database",
+    "Locator",
+    "MissingInput",
+    "ServedTables",
+    "Tables",
+    "archive_files",
+    "geolocate",
+    "load_table",
+    "refresh",
+]

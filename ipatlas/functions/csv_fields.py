@@ -17,6 +17,7 @@ NULL_TOKEN = "null"
 _BYTE_ORDER_MARK = "\ufeff"
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 _FIELD = f',("{_QUOTED_TEXT}(?:"[^,]*+)?|[^,]*+)'
+_QUOTED_FIELD = f'(?s)"({_QUOTED_TEXT})"?(.*)'
 _WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
@@ -69,5 +70,5 @@ def _split(line: str) -> str:
 
 
 def _unquoted(field: str) -> str:
-    inner = rf"""regexp_replace({field}, r'\A"({_QUOTED_TEXT})"?', '$1')"""
-    return f"""IF(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
+    inside, after = (f"regexp_extract({field}, r'{_QUOTED_FIELD}', {group})" for group in (1, 2))
+    return f"""IF(startswith({field}, '"'), replace({inside}, '""', '"') || {after}, {field})"""

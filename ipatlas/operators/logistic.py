@@ -29,7 +29,9 @@ class LogisticModel:
     def fit(cls, examples: DataFrame, features: Sequence[str], label: str, ridge: float = 1e-3) -> LogisticModel:
         """Fit to a boolean SQL label. Equal examples are counted first, which leaves little for each iteration."""
         values = ", ".join(f"double({feature})" for feature in features)
-        counted = examples.groupBy(F.expr(f"array({values}) AS values"), F.expr(f"double({label}) AS label")).count()
+        counted = examples.groupBy(F.expr(f"array({values}) AS values")).agg(
+            F.expr(f"avg(double({label})) AS label"), F.expr("count(*) AS count")
+        )
         # Half an example of each class keeps the fit finite when the data holds only one class, or nothing.
         prior = examples.sparkSession.sql(f"SELECT array_repeat(0D, {len(features)}), explode(array(0D, 1D)), 0.5D")
         weighted = counted.union(prior).select(array_to_vector("values").alias("features"), "label", "count")

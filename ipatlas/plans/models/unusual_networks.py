@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,19 +14,28 @@ from ipatlas.operators.ordering import rank_in_slices
 from ipatlas.sources.storage import checkpoint
 from ipatlas.sources.tables import Tables
 
-# Per signal, the behaviour that a high value suggests and its SQL. Shares are damped for quiet networks.
+
+class _Signal(NamedTuple):
+    """What a high value suggests, how it is computed, and the least spread to assume if networks hardly differ."""
+
+    behaviour: str
+    sql: str
+    least_spread: float
+
+
+# Counts enter as logarithms. Shares are damped, so that a quiet network cannot stand out by chance.
 _SIGNALS = {
-    "address_spread": ("scanner", "ln(addresses)"),
-    "roaming_visitors": ("scanner", "roaming / (requests + 2)"),
-    "volume": ("bot", "ln(requests)"),
-    "burst": ("bot", "ln(peak_hour)"),
-    "night_share": ("bot", "at_night / (requests + 20)"),
-    "no_visitor_share": ("bot", "without_visitor / (requests + 20)"),
-    "visitors_per_address": ("proxy", "ln(1 + visitors / addresses)"),
-    "listed_proxy_share": ("proxy", "via_proxy / (requests + 20)"),
+    "address_spread": _Signal("scanner", "ln(addresses)", 0.5),
+    "addresses_per_visitor": _Signal("scanner", "ln(1 + addresses / (1 + visitors))", 0.5),
+    "roaming_visitors": _Signal("scanner", "roaming / (requests + 2)", 0.5),
+    "volume": _Signal("bot", "ln(requests)", 0.5),
+    "burst": _Signal("bot", "ln(peak_hour)", 0.5),
+    "night_share": _Signal("bot", "at_night / (requests + 20)", 0.25),
+    "no_visitor_share": _Signal("bot", "without_visitor / (requests + 20)", 0.25),
+    "visitors_per_address": _Signal("proxy", "ln(1 + visitors / addresses)", 0.5),
+    "listed_proxy_share": _Signal("proxy", "via_proxy / (requests + 20)", 0.25),
 }
-_LEAST_SPREAD = 0.1
-_UNUSUAL_SCORE = 4
+_UNUSUAL_SCORE = 2
 
 
 def detect_unusual_networks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +43,7 @@ def detect_unusual_networks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Normal is learned per signal as the median over all networks, and its spread as the distance to the 95th
     percentile, which a few outliers do not move. ``score`` combines the excesses in units of that spread.
-    From 4 on, ``behaviour`` is ``scanner``, ``bot`` or ``proxy`` as the ``strongest_signal`` suggests.
+    From 2 on, ``behaviour`` is ``scanner``, ``bot`` or ``proxy`` as the ``strongest_signal`` suggests.
     """
     ranked = rank_in_slices(checkpoint(score_networks(network_profiles(Tables(spark, data_dir)))), [], "slice", "start", "position")
     return ranked.withColumn("network", cidr_text("start", 24)).select(
@@ -87,19 +98,19 @@ def network_profiles(tables: Tables) -> DataFrame:
 
 def score_networks(profiles: DataFrame) -> DataFrame:
     """Add ``score``, ``strongest_signal`` and ``behaviour``, and a ``slice`` that orders by falling score."""
-    signals = checkpoint(profiles.selectExpr("*", *(f"{sql} AS {name}" for name, (_, sql) in _SIGNALS.items())))
+    signals = checkpoint(profiles.selectExpr("*", *(f"{signal.sql} AS {name}" for name, signal in _SIGNALS.items())))
     normal = signals.selectExpr(*(f"percentile_approx({name}, array(0.5, 0.95))" for name in _SIGNALS)).collect()[0]
 
     excesses = []
-    for (name, (behaviour, _)), quantiles in zip(_SIGNALS.items(), normal):
+    for (name, signal), quantiles in zip(_SIGNALS.items(), normal):
         median, high = quantiles or (0.0, 0.0)
-        excess = f"greatest(({name} - {median!r}D) / {max(high - median, _LEAST_SPREAD)!r}D, 0)"
-        excesses.append(f"struct({excess} AS excess, '{name}' AS signal, '{behaviour}' AS behaviour)")
+        excess = f"greatest(({name} - {median!r}D) / {max(high - median, signal.least_spread)!r}D, 0)"
+        excesses.append(f"struct({excess} AS excess, '{name}' AS signal, '{signal.behaviour}' AS behaviour)")
     return (
         signals.selectExpr("*", f"array({', '.join(excesses)}) AS excesses")
         .selectExpr(
             "* EXCEPT (excesses)",
-            "round(2 * sqrt(aggregate(excesses, 0D, (total, e) -> total + e.excess * e.excess)), 2) AS score",
+            "round(sqrt(aggregate(excesses, 0D, (total, e) -> total + e.excess * e.excess)), 2) AS score",
             "array_max(excesses) AS strongest",
         )
         .selectExpr(

@@ -47,19 +47,22 @@ class Database:
         return cls(f"jdbc:derby:memory:ipatlas_{uuid.uuid4().hex};create=true", options)
 
     @classmethod
-    def from_session(cls, spark: SparkSession) -> Database:
-        """The database in the ``spark.ipatlas.jdbc.*`` settings, or an embedded one in a local session."""
-        options = {
-            name.removeprefix(SETTINGS_PREFIX): value
-            for name, value in spark.conf.getAll.items()
-            if name.startswith(SETTINGS_PREFIX)
-        }
-        if "url" in options:
-            url, create_table_options = options.pop("url"), options.pop("createTableOptions", "")
-            connections = int(options.pop("numPartitions", cls.connections))
-            return cls(url, options, create_table_options, connections)
+    def configured(cls, spark: SparkSession) -> Database | None:
+        """The database that the ``spark.ipatlas.jdbc.<option>`` settings describe, if they name a ``url``."""
+        if not spark.conf.get(f"{SETTINGS_PREFIX}url", None):
+            return None
+        settings = spark.conf.getAll.items()
+        options = {name.removeprefix(SETTINGS_PREFIX): value for name, value in settings if name.startswith(SETTINGS_PREFIX)}
+        url, create_table_options = options.pop("url"), options.pop("createTableOptions", "")
+        return cls(url, options, create_table_options, int(options.pop("numPartitions", cls.connections)))
+
+    @classmethod
+    def for_session(cls, spark: SparkSession) -> Database:
+        """The configured database or, in a local session without one, a new embedded database."""
+        if database := cls.configured(spark):
+            return database
         if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-            raise RuntimeError(f"set {SETTINGS_PREFIX}url: executors cannot reach an embedded database")
+            raise MissingInput(f"set {SETTINGS_PREFIX}url: executors cannot reach an embedded database")
         return cls.embedded()
 
     def replace(self, rows: DataFrame, table: str, key: str) -> None:
