@@ -7,7 +7,7 @@ import ast
 import datetime as dt
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -92,9 +92,9 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         job = _LOCATING_STREAMS[args.job](spark, args.folder, streaming.LiveLocator.of_snapshots(spark, args.data_dir))
     else:
         job = _LOCATING_STREAMS[args.job](spark, args.folder, streaming.LiveLocator.of_database(_served(spark)))
-    stream = streaming.file_stream(spark, args.input, "release_archives" if args.job == "refresh" else "lookup_requests")
+    table = "release_archives" if args.job == "refresh" else "lookup_requests"
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-    job.start(stream, **trigger).awaitTermination()
+    job.start(streaming.file_stream(spark, args.input, table), **trigger).awaitTermination()
 
 
 def _served(spark: SparkSession) -> ServedTables:
@@ -122,11 +122,12 @@ def _literal(text: str) -> object:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ipatlas", description="Find where IPv4 addresses are, on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    pairs = {"type": _pair, "action": "append", "default": [], "metavar": "NAME=VALUE"}
 
-    def command(name: str, function, purpose: str) -> argparse.ArgumentParser:
+    def command(name: str, function: Callable, purpose: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=purpose, description=purpose)
         added.set_defaults(command=function)
-        added.add_argument("--conf", type=_pair, action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
+        added.add_argument("--conf", **pairs, help="a Spark setting")
         return added
 
     snapshots_help = "look up in the snapshots of this folder and not in the database"
@@ -135,8 +136,8 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "Run a batch job on the Parquet tables of a folder.")
     run.add_argument("job", choices=plans.__all__, metavar="JOB")
     run.add_argument("--data-dir", required=True)
-    run.add_argument("--set", type=_pair, action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
-    run.add_argument("--result", help="the folder to overwrite with the result; without it the first rows are shown")
+    run.add_argument("--set", **pairs, help="a parameter of the job")
+    run.add_argument("--result", help="a new folder for the result; without it the first rows are shown")
     run.add_argument("--format", choices=FILE_FORMATS, default="parquet")
 
     daily = command("refresh", _refresh, "Land one day's ZIP files and rebuild both served tables from them.")
@@ -153,7 +154,7 @@ def _parser() -> argparse.ArgumentParser:
 
     locate = command("locate", _locate, "Add continent, country, subdivision and city to any table.")
     locate.add_argument("--input", required=True)
-    locate.add_argument("--output", required=True, help="the folder to overwrite")
+    locate.add_argument("--output", required=True, help="a new folder")
     locate.add_argument("--ip-column", default="ip")
     locate.add_argument("--format", choices=FILE_FORMATS, default="parquet")
     locate.add_argument("--data-dir", help=snapshots_help)

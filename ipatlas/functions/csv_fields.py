@@ -25,9 +25,15 @@ _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\
 INFERRED_TYPES = ("int", "bigint", "double", "string")
 
 
-def split_fields(line: str) -> Column:
-    """The line's fields as written, with their quotes."""
-    return F.expr(_split(line))
+def line_values(line: str) -> Column:
+    """The values of the line's fields, as an array.
+
+    Decoding them in one expression keeps the generated code small. With an expression per column it grows
+    beyond what the JVM compiles, and parsing becomes several times slower.
+    """
+    value = f"""CASE WHEN startswith(field, '"') THEN nullif({_unquoted("field")}, '{NULL_TOKEN}')
+                     WHEN field NOT IN ('', '{NULL_TOKEN}') THEN field END"""
+    return F.expr(f"transform({_split(line)}, field -> {value})")
 
 
 def header_names(line: str) -> Column:
@@ -36,12 +42,6 @@ def header_names(line: str) -> Column:
     return F.expr(f"IF({line} = '', array(), transform({fields}, name -> {_unquoted('name')}))")
 
 
-def field_text(field: str) -> Column:
-    """The value of a field that :func:`split_fields` gave."""
-    nulls = f"""('', '{NULL_TOKEN}', '"{NULL_TOKEN}"', '"{NULL_TOKEN}')"""
-    return F.expr(f"IF({field} IN {nulls}, NULL, {_unquoted(field)})")
-
-
 def typed_value(text: str, sql_type: str) -> Column:
     """The text as one of :data:`INFERRED_TYPES`; null if it is not a number of that type.
 

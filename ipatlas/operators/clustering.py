@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -68,8 +69,11 @@ def choose_sites(points: DataFrame, sites: int, seed: int) -> DataFrame:
         raise RuntimeError(f"the sites were still moving after {_MAX_PASSES} passes")
 
     ranked = sorted(clusters, key=lambda cluster: (-cluster.weight, cluster.site))
-    rows = [(n, *cluster.site, cluster.weight, cluster.total_km / cluster.weight) for n, cluster in enumerate(ranked, 1)]
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(_RESULT.names, row)) for row in rows], _RESULT))
+    rows = [
+        dict(zip(_RESULT.names, (number, *cluster.site, cluster.weight, cluster.total_km / cluster.weight)))
+        for number, cluster in enumerate(ranked, 1)
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, _RESULT))
 
 
 def _assign(points: DataFrame, sites: list[Point]) -> list[_Cluster]:
@@ -91,8 +95,8 @@ def _assign(points: DataFrame, sites: list[Point]) -> list[_Cluster]:
         )
     )
     return [
-        _Cluster(sites[row.site], row.weight, _point(row.total), row.squared, row.km, (row.farthest[0], row.farthest[1:]))
-        for row in sorted(totals.collect())
+        _Cluster(sites[site], weight, _point(total), squared, km, (chord, (latitude, longitude)))
+        for site, weight, total, squared, km, (chord, latitude, longitude) in sorted(totals.collect())
     ]
 
 
@@ -140,7 +144,7 @@ def _vector(point: Point) -> np.ndarray:
     return np.array([np.cos(latitude) * np.cos(longitude), np.cos(latitude) * np.sin(longitude), np.sin(latitude)])
 
 
-def _point(vector) -> Point:
+def _point(vector: Sequence[float]) -> Point:
     x, y, z = vector
     latitude, longitude = math.degrees(math.atan2(z, math.hypot(x, y))), math.degrees(math.atan2(y, x))
     return round(latitude, _DECIMALS), round(longitude, _DECIMALS)

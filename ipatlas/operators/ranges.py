@@ -37,6 +37,22 @@ def distinct_networks(blocks: DataFrame, columns: Sequence[str] = (), by: Sequen
     return first_per_key(valid_networks(blocks), keys, "block_ord", columns)
 
 
+def enclosing_networks(blocks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The few networks that may contain another block: ``by``, ``range_start``, ``prefix_len``, first ``block_ord``.
+
+    These are the repeated ones, those of a zone's size or more, and those inside which the next one begins.
+    """
+    next_start = f"lead(range_start) OVER (PARTITION BY {', '.join([*by, _ZONE])} ORDER BY range_start, prefix_len)"
+    return (
+        valid_networks(blocks)
+        .groupBy(*by, "range_start", "range_end", "prefix_len")
+        .agg(F.expr("min(block_ord) AS block_ord"), F.expr("count(*) AS copies"))
+        .selectExpr("*", f"{next_start} AS next_start")
+        .where(f"copies > 1 OR prefix_len <= {_ZONE_PREFIX} OR next_start <= range_end")
+        .select(*by, "range_start", "prefix_len", "block_ord")
+    )
+
+
 def winning_ranges(
     blocks: DataFrame,
     columns: Sequence[str] = ("geoname_id",),

@@ -30,7 +30,7 @@ class Snapshots:
 
     def on(self, *dates: dt.date) -> DataFrame:
         """The rows of the given dates."""
-        return self.rows.where(f"snapshot_date IN ({', '.join(map(date_sql, dates))})" if dates else "false")
+        return self.rows.where(among_dates("snapshot_date", dates))
 
     def limited_to(self, *dates: dt.date) -> Snapshots:
         """The same table as if it held only these of its dates."""
@@ -73,6 +73,11 @@ def distinct_dates(rows: DataFrame, column: str) -> list[dt.date]:
     return sorted(row[0] for row in rows.select(column).distinct().collect() if row[0] is not None)
 
 
+def among_dates(column: str, dates: Sequence[dt.date]) -> str:
+    """A SQL test that Spark can use to skip files."""
+    return f"{column} IN ({', '.join(map(date_sql, dates))})" if dates else "false"
+
+
 def date_sql(date: dt.date | None) -> str:
     return f"DATE '{date.isoformat()}'" if date else "CAST(NULL AS DATE)"
 

@@ -7,6 +7,7 @@ an ``output_dir``, and uses a new folder under ``spark.checkpoint.dir`` without
 from ipatlas.plans.address_space.overlaps import overlapping_blocks, shadowed_blocks
 from ipatlas.plans.address_space.ranges import (
     address_space_by_country,
+    compact_blocks,
     country_network_lists,
     country_transfers,
     coverage_gaps,
@@ -22,7 +23,7 @@ from ipatlas.plans.files.landed import (
 )
 from ipatlas.plans.history.differences import approx_move_distances, block_changes
 from ipatlas.plans.history.merging import block_history, merge_places
-from ipatlas.plans.lookups.explaining import changed_answers, matching_blocks
+from ipatlas.plans.lookups.explaining import changed_answers, matching_blocks, stale_answer_rates
 from ipatlas.plans.lookups.locating import (
     export_masked_traffic,
     locate_as_of,
@@ -31,7 +32,7 @@ from ipatlas.plans.lookups.locating import (
     locate_with_coordinates,
     locate_with_country_fallback,
 )
-from ipatlas.plans.lookups.parsing import filter_in_networks, parse_addresses, parse_networks
+from ipatlas.plans.lookups.parsing import filter_in_networks, invalid_input_kinds, parse_addresses, parse_networks
 from ipatlas.plans.maps.blocks import country_median_points, metro_areas, nearest_named_city
 from ipatlas.plans.maps.traffic import hotspot_catchment, server_sites, traffic_grid
 from ipatlas.plans.models.block_country import predict_block_country
@@ -52,6 +53,7 @@ from ipatlas.plans.traffic.by_place import (
     local_hour_profile,
     sample_requests_by_country,
     top_cities_per_country,
+    traffic_by_registration,
     traffic_rollup,
 )
 from ipatlas.plans.traffic.by_time import lookup_quality_daily, traffic_spikes
@@ -68,6 +70,7 @@ __all__ = [
     "block_history",
     "block_usage",
     "changed_answers",
+    "compact_blocks",
     "country_median_points",
     "country_network_lists",
     "country_transfers",
@@ -82,6 +85,7 @@ __all__ = [
     "hotspot_catchment",
     "impossible_travel",
     "infer_landed_types",
+    "invalid_input_kinds",
     "land_block_snapshots",
     "land_release",
     "linked_visitors",
@@ -118,7 +122,9 @@ __all__ = [
     "serve_json_answers",
     "server_sites",
     "shadowed_blocks",
+    "stale_answer_rates",
     "top_cities_per_country",
+    "traffic_by_registration",
     "traffic_grid",
     "traffic_rollup",
     "traffic_spikes",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ipatlas.functions.ipv4 import valid_networks
 from ipatlas.operators.containment import cidr_join
 from ipatlas.operators.joins import LookupTable
-from ipatlas.operators.ranges import RANGE_SIZE, distinct_networks, winning_ranges
+from ipatlas.operators.ranges import RANGE_SIZE, distinct_networks, enclosing_networks, winning_ranges
 from ipatlas.sources.tables import Tables
 
 
@@ -18,8 +18,10 @@ def overlapping_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     Each block looks up the networks around it, so the work follows the pairs that exist. A network listed n
     times still makes n(n-1)/2 of them; :func:`shadowed_blocks` tells the effect in one row per block.
     """
-    blocks = valid_networks(Tables(spark, data_dir).blocks.rows)
-    outer = blocks.select("snapshot_date", "range_start", "prefix_len", "block_ord", "geoname_id")
+    snapshots, network = Tables(spark, data_dir).blocks.rows, ["snapshot_date", "range_start", "prefix_len"]
+    blocks = valid_networks(snapshots)
+    enclosing = LookupTable.stored(enclosing_networks(snapshots, by=["snapshot_date"]).select(*network))
+    outer = enclosing.attach(blocks.select(*network, "block_ord", "geoname_id"), network, how="left_semi")
     inner = blocks.selectExpr(
         "snapshot_date", "range_start", "prefix_len AS inner_len", "block_ord AS inner_ord", "geoname_id AS inner_id"
     )
@@ -38,7 +40,7 @@ def overlapping_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shadowed_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current blocks that earlier blocks hide wholly or partly, with what they still win and who hides them first."""
+    """The current blocks that earlier ones hide wholly or partly, with what they still win and their first hider."""
     blocks = Tables(spark, data_dir).blocks.current
     won = winning_ranges(blocks, columns=()).groupBy("block_ord").agg(F.expr(f"sum({RANGE_SIZE}) AS won"))
     hidden = (
@@ -57,11 +59,14 @@ def shadowed_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _first_overlaps(blocks: DataFrame) -> LookupTable:
-    """Per distinct network, the lowest ``block_ord`` of all blocks that equal it, contain it or lie inside it."""
-    networks = distinct_networks(blocks).select("range_start", "prefix_len", "block_ord")
-    inner = networks.toDF("inner_start", "inner_len", "inner_ord")
-    nested = cidr_join(inner, networks.selectExpr("*", "range_start AS outer_start"), "inner_start", "inner_len")
-    both_ways = nested.selectExpr(
-        "stack(2, inner_start, inner_len, block_ord, outer_start, prefix_len, inner_ord) AS (range_start, prefix_len, ord)"
+    """Per network, the lowest ``block_ord`` among its copies and the other blocks that contain it or lie in it."""
+    inner = distinct_networks(blocks).selectExpr(
+        "range_start AS inner_start", "prefix_len AS inner_len", "block_ord AS inner_ord"
     )
-    return LookupTable.stored(both_ways.groupBy("range_start", "prefix_len").agg(F.expr("min(ord) AS first_hider_ord")))
+    outer = enclosing_networks(blocks).selectExpr("*", "range_start AS outer_start")
+    both_ways = cidr_join(inner, outer, "inner_start", "inner_len").selectExpr(
+        """stack(2, inner_start, inner_len, block_ord,
+                    outer_start, prefix_len, inner_ord) AS (range_start, prefix_len, block_ord)"""
+    )
+    firsts = both_ways.groupBy("range_start", "prefix_len").agg(F.expr("min(block_ord) AS first_hider_ord"))
+    return LookupTable.stored(firsts)

@@ -66,7 +66,7 @@ def read_snapshot_formats(spark: SparkSession, data_dir: str, output_dir: str |
 
 def read_landed_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """All landed days of blocks as one typed table. A column is null for the files that did not have it."""
-    files = CsvFiles.from_lines(_landed_csv(Tables(spark, data_dir).landed_lines, BLOCKS.name))
+    files = _landed_csv(Tables(spark, data_dir).landed_lines, f"raw/{BLOCKS.name}/")
     typed = (typed_value(name, sql_type).alias(name) for name, sql_type in RAW_BLOCK_COLUMNS.items())
     return files.records(list(RAW_BLOCK_COLUMNS), keep=["snapshot_date"]).select("snapshot_date", *typed)
 
@@ -76,7 +76,7 @@ def infer_landed_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``drift`` is ``new``, ``retyped`` or ``none`` against the dataset's previous landed day, null on its first.
     """
-    files = CsvFiles.from_lines(_landed_csv(Tables(spark, data_dir).landed_lines))
+    files = _landed_csv(Tables(spark, data_dir).landed_lines, "raw/")
     column = [*_FOLDER, "column_name"]
     values = (
         files.fields(keep=_FOLDER)
@@ -108,8 +108,8 @@ def infer_landed_types(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _landed_csv(lines: DataFrame, dataset: str = "[^/]+") -> DataFrame:
-    """The lines of the ``.csv`` files in dated raw folders, with the folder's ``dataset`` and ``snapshot_date``."""
-    is_csv = rf"file_path RLIKE r'\Araw/{dataset}/[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}/[^/]*\.csv\z'"
+def _landed_csv(lines: DataFrame, prefix: str) -> CsvFiles:
+    """The ``.csv`` files in the dated raw folders under a prefix, with their ``dataset`` and ``snapshot_date``."""
     folder = {"dataset": path_dataset("file_path"), "snapshot_date": path_date("file_path")}
-    return lines.where(is_csv).withColumns(folder)
+    is_landed = F.expr(r"file_path RLIKE r'\Araw(/[^/]+){4}/[^/]*\.csv\z'") & folder["snapshot_date"].isNotNull()
+    return CsvFiles.from_lines(lines.where(F.col("file_path").startswith(prefix)), is_landed, folder)

@@ -36,13 +36,14 @@ class NetworkHistory:
         values, today = f"struct({', '.join(TRACKED)})", date_sql(day)
         open_versions = self.table.read(before=_step(day)).where("valid_to IS NULL")
         incoming = distinct_networks(blocks, TRACKED).withColumn("network", cidr_text("range_start", "prefix_len"))
+        closed, opened = f"valid_from, {today}, old", f"{today}, NULL, new"
         changes = (
             open_versions.selectExpr("network", "valid_from", f"{values} AS old")
             .join(incoming.selectExpr("network", f"{values} AS new"), "network", "full")
             .where("old IS DISTINCT FROM new")
-            .selectExpr("network", f"stack(2, valid_from, {today}, old, {today}, NULL, new) AS (valid_from, valid_to, v)")
-            .where("v IS NOT NULL")
-            .select("network", "valid_from", "valid_to", "v.*")
+            .selectExpr("network", f"stack(2, {closed}, {opened}) AS (valid_from, valid_to, version)")
+            .where("version IS NOT NULL")
+            .select("network", "valid_from", "valid_to", "version.*")
         )
         self.table.upsert(_step(day), changes)
 
@@ -63,7 +64,7 @@ class PlaceRegister:
         if any(step > _step(day) for step in self.table.steps()):
             raise ValueError(f"a snapshot later than {day} has already been merged")
         names, today = f"struct({', '.join(NAMES)})", date_sql(day)
-        known = self.read(before=_step(day)).selectExpr("geoname_id", f"{names} AS old", "first_seen", "last_seen", "renames")
+        known = self.read(before=_step(day)).selectExpr(f"* EXCEPT ({', '.join(NAMES)})", f"{names} AS old")
         merged = known.join(first_places(places).selectExpr("geoname_id", f"{names} AS new"), "geoname_id", "full")
         self.table.write(
             _step(day),

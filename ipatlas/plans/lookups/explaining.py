@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ipatlas.functions.ipv4 import valid_addresses, valid_networks
+from ipatlas.operators.as_of import snapshot_locator
 from ipatlas.operators.containment import cidr_join
 from ipatlas.operators.locate import ANSWER, Locator
 from ipatlas.operators.ordering import number_rows, rank_in_slices
+from ipatlas.operators.snapshots import date_sql
 from ipatlas.session import in_parallel
 from ipatlas.sources.storage import checkpoint
 from ipatlas.sources.tables import Tables
 
 _SLICE_BITS = 16
+_WHOLE_ANSWER = f"struct({', '.join(ANSWER)})"
 
 
 def matching_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,8 +25,9 @@ def matching_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     An address in no block has one row with rank 0.
     """
     tables = Tables(spark, data_dir)
-    addresses = valid_addresses(tables.requests).select("ip_num").distinct()
-    blocks = valid_networks(tables.blocks.current).select("block_ord", "network", "geoname_id", "range_start", "prefix_len")
+    addresses = checkpoint(valid_addresses(tables.requests).select("ip_num").distinct())
+    blocks = valid_networks(tables.blocks.current.select("block_ord", "network", "geoname_id"))
+    blocks = blocks.drop("range_end", "has_host_bits")
     # One network may be listed millions of times, so matches are ranked in slices of 65,536 consecutive blocks.
     sliced = number_rows(blocks, ["block_ord"], "slice").withColumn("slice", F.shiftright("slice", _SLICE_BITS))
     matches = checkpoint(cidr_join(addresses, sliced).drop("prefix_len"))
@@ -38,10 +42,38 @@ def changed_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     blocks, places = tables.blocks, tables.places
     old, new = in_parallel(spark, lambda: Locator.build(blocks.previous, places.previous), tables.locator)
-    answer = f"struct({', '.join(ANSWER)})"
     addresses = valid_addresses(tables.requests).groupBy("ip_num").agg(F.expr("count(*) AS requests"))
-    before = old.answer(addresses).selectExpr("ip_num", "requests", f"{answer} AS old")
-    both = new.answer(before).selectExpr("ip_num", "requests", "old", f"{answer} AS new")
+    before = old.answer(addresses).selectExpr("ip_num", "requests", f"{_WHOLE_ANSWER} AS old")
+    both = new.answer(before).selectExpr("ip_num", "requests", "old", f"{_WHOLE_ANSWER} AS new")
     shown = {"lookup_status": "status", "country_name": "country_name", "city_name": "city_name"}
     sides = (f"{side}.{field} AS {side}_{name}" for field, name in shown.items() for side in ("old", "new"))
     return both.where("old != new").selectExpr("ip_num", "requests", *sides)
+
+
+def stale_answer_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What missed refreshes cost: per earlier release, the valid requests that it answers unlike the current one.
+
+    A release is a blocks snapshot with the places in force on its day. Any difference in the status or the
+    names makes an answer stale; ``wrong_country_requests`` are those whose country differs.
+    """
+    tables = Tables(spark, data_dir)
+    blocks, places = tables.blocks, tables.places
+    earlier = blocks.limited_to(*blocks.dates[:-1])
+    current, outdated = in_parallel(spark, tables.locator, lambda: snapshot_locator(earlier, places))
+    addresses = valid_addresses(tables.requests).groupBy("ip_num").count()
+    days = f"CAST(array({', '.join(map(date_sql, earlier.dates))}) AS ARRAY<DATE>)"
+    asked_again = (
+        current.answer(addresses)
+        .selectExpr("ip_num", "count", f"{_WHOLE_ANSWER} AS now", f"explode({days}) AS blocks_date")
+        .withColumn("places_date", places.in_force("blocks_date"))
+    )
+    return (
+        outdated.answer(asked_again)
+        .groupBy(F.expr("blocks_date AS snapshot_date"))
+        .agg(
+            F.expr("sum(count) AS requests"),
+            F.expr(f"sum(IF({_WHOLE_ANSWER} = now, 0, count)) AS stale_requests"),
+            F.expr("sum(IF(country_name <=> now.country_name, 0, count)) AS wrong_country_requests"),
+        )
+        .selectExpr("*", "stale_requests / requests AS stale_share")
+    )

@@ -15,8 +15,9 @@ from ipatlas.functions.utc import utc_day
 from ipatlas.operators.as_of import answer_as_of
 from ipatlas.operators.locate import ANSWER, BlockIndex, Locator
 from ipatlas.operators.ranges import MatchRule
-from ipatlas.operators.snapshots import date_sql
+from ipatlas.operators.snapshots import among_dates
 from ipatlas.session import in_parallel
+from ipatlas.sources.daily import replace_days
 from ipatlas.sources.storage import new_folder
 from ipatlas.sources.tables import Tables
 
@@ -96,11 +97,8 @@ def export_masked_traffic(
     """
     tables, folder = Tables(spark, data_dir), output_dir or new_folder(spark, "masked-traffic")
     requests = with_address(tables.requests).select("request_id", utc_day("ts").alias("day"), "ip_num")
-    if days:
-        requests = requests.where(f"day IN ({', '.join(map(date_sql, days))})")
-    # Rebalancing gives each day few, large files, and splits the days that are too large for one task.
+    if days is not None:
+        requests = requests.where(among_dates("day", days))
     answered = tables.locator().answer(requests.distinct()).withColumn("masked_network", cidr_text("ip_num", 24))
     masked = answered.select("request_id", "day", "masked_network", "country_name", "city_name", "lookup_status")
-    writer = masked.hint("rebalance", "day").write.partitionBy("day").option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").parquet(folder)
-    return spark.read.schema(masked.schema).parquet(folder).select(*masked.columns)
+    return replace_days(masked, folder)

@@ -5,14 +5,29 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ipatlas.functions.ipv4 import cidr_bounds, cidr_text, long_to_ipv4, with_address
+from ipatlas.functions.ipv4 import cidr_bounds, cidr_text, is_ipv4, long_to_ipv4, with_address
+from ipatlas.functions.utc import utc_day
 from ipatlas.operators import containment
 from ipatlas.sources.tables import Tables
 
 # The private address space (RFC 1918) and the space shared inside carriers (RFC 6598).
 INTERNAL_NETWORKS = ("10.0.0.0/8", "100.64.0.0/10", "172.16.0.0/12", "192.168.0.0/16")
 
+# The kinds of invalid input, each with a SQL test. The first that applies names it.
+_MISTAKES = {
+    "missing": "coalesce(ip, '') = ''",
+    "blank": r"ip RLIKE r'\A\s+\z'",
+    "list": "contains(ip, ',')",
+    "padded": r"ip RLIKE r'\A\s|\s\z'",
+    "with_port": r"ip RLIKE r'\A[0-9.]+:[0-9]+\z'",
+    "network": r"ip RLIKE r'\A[0-9.]+/[0-9]+\z'",
+    "ipv6": r"ip RLIKE r'\A[0-9A-Fa-f]*:[0-9A-Fa-f]*:[0-9A-Fa-f:.]*\z'",
+    "bad_numbers": r"ip RLIKE r'\A[0-9.]+\z'",
+    "host_name": r"ip RLIKE r'\A[0-9A-Za-z.-]+\z'",
+}
+
 
 def parse_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's address as a number and in plain dotted form; both null for invalid text."""
@@ -31,3 +46,18 @@ def parse_networks(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_in_networks(spark: SparkSession, data_dir: str, networks: Sequence[str] = INTERNAL_NETWORKS) -> DataFrame:
     """The requests from inside the given networks, each with the ``network`` that holds it."""
     return containment.filter_in_networks(Tables(spark, data_dir).requests.select("request_id", "ip"), networks)
+
+
+def invalid_input_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why input is invalid, per UTC day and ``kind``, so that the clients that send it can be fixed.
+
+    ``repairable`` counts the requests that would be valid without their padding, port or further addresses.
+    """
+    kind = " ".join(f"WHEN {test} THEN '{name}'" for name, test in _MISTAKES.items())
+    first_address = r"regexp_extract(ip, r'\A\s*([0-9.]+)(?::[0-9]+)?\s*(?:,|\z)', 1)"
+    return (
+        Tables(spark, data_dir)
+        .requests.where(~is_ipv4("coalesce(ip, '')"))
+        .groupBy(utc_day("ts").alias("day"), F.expr(f"CASE {kind} ELSE 'other' END AS kind"))
+        .agg(F.expr("count(*) AS requests"), F.count_if(is_ipv4(first_address)).alias("repairable"))
+    )

@@ -25,7 +25,9 @@ def nearest_named_city(spark: SparkSession, data_dir: str, radius_km: float = 50
     The id, name and distance are null if no such block lies within the radius.
     """
     tables = Tables(spark, data_dir)
-    blocks, cities = in_parallel(spark, lambda: _mapped_blocks(tables), lambda: tables.place_index("city_name").stored())
+    blocks, cities = in_parallel(
+        spark, lambda: _mapped_blocks(tables), lambda: tables.place_index("city_name").stored()
+    )
     located = cities.attach(blocks)
     unnamed = located.where("city_name IS NULL").select("block_ord", *POINT)
     named = located.where("city_name IS NOT NULL").groupBy(*POINT).agg(F.expr("min(geoname_id) AS target_id"))

@@ -32,11 +32,9 @@ def predict_block_country(spark: SparkSession, data_dir: str, output_dir: str |
     role = f"""CASE WHEN country_name IS NULL THEN 'unknown'
                     WHEN shiftright(range_start, 32 - prefix_len) % {_HELD_OUT_ONE_IN} = 0 THEN 'test'
                     ELSE 'train' END AS role"""
-    blocks = checkpoint(
-        countries.attach(countries.attach(blocks), prefix="registered_country_").selectExpr(
-            "block_ord", "range_start", "prefix_len", role, "country_name", "registered_country_country_name AS registered"
-        )
-    )
+    located = countries.attach(countries.attach(blocks), prefix="registered_country_")
+    registered = "registered_country_country_name AS registered"
+    blocks = checkpoint(located.selectExpr("block_ord", "range_start", "prefix_len", role, "country_name", registered))
     hidden = blocks.withColumn("label", F.expr("IF(role = 'train', country_name, NULL)")).drop("country_name")
     predicted = checkpoint(blocks.where("role != 'train'").join(predict_countries(hidden), "block_ord", "left"))
 
@@ -70,32 +68,37 @@ def predict_countries(blocks: DataFrame) -> DataFrame:
 
 def _candidates(blocks: DataFrame) -> DataFrame:
     """Per block and proposed country: its share of the votes at each level, and whether it is the registered one."""
-    levels = f"explode(array({', '.join(map(str, _LEVELS))})) AS level"
-    neighbourhood = "shiftright(range_start, 32 - level) AS neighbourhood"
-    tallies = LookupTable.stored(
-        blocks.where("label IS NOT NULL")
-        .select("range_start", "prefix_len", "label")
-        .distinct()
-        .selectExpr("*", levels)
-        .groupBy("level", F.expr(neighbourhood), "label")
+    ballots = (
+        _tallies(blocks)
+        .attach(_neighbourhoods(blocks.repartition("block_ord")), ["level", "neighbourhood"], how="inner")
+        .selectExpr("*", "explode(array_union(favourites, array(registered))) AS candidate")
+        .selectExpr("*", "try_element_at(votes, candidate) - int(candidate <=> label) AS others")
+        .where("others > 0")
+    )
+    # One more voter in the divisor makes a vote of few neighbours count for less. Coarse shares repeat often.
+    share = "others / (voters - int(label IS NOT NULL) + 1)"
+    shares = (F.expr(f"round(max(IF(level = {level}, {share}, 0)), 1) AS share_{level}") for level in _LEVELS)
+    is_registered = F.expr("candidate <=> registered AS is_registered")
+    return ballots.groupBy("block_ord", "label", "candidate", is_registered).agg(*shares)
+
+
+def _tallies(blocks: DataFrame) -> LookupTable:
+    """Per neighbourhood, the ``votes`` of its labelled networks, and the countries that lead or have a tenth."""
+    networks = blocks.where("label IS NOT NULL").select("range_start", "prefix_len", "label").distinct()
+    return LookupTable.stored(
+        _neighbourhoods(networks)
+        .groupBy("level", "neighbourhood", "label")
         .count()
         .groupBy("level", "neighbourhood")
         .agg(
             F.expr("map_from_entries(collect_list(struct(label, count))) AS votes"),
             F.expr("sum(count) AS voters"),
-            F.expr("max(count) AS most_votes"),
+            F.expr("least(max(count), sum(count) / 10) AS enough"),
         )
+        .selectExpr("* EXCEPT (enough)", "map_keys(map_filter(votes, (country, n) -> n >= enough)) AS favourites")
     )
-    plausible = "n * 10 >= voters OR n = most_votes OR country <=> registered"
-    ballots = (
-        tallies.attach(blocks.selectExpr("*", levels).selectExpr("*", neighbourhood), ["level", "neighbourhood"], how="inner")
-        .selectExpr("*", f"explode(map_filter(votes, (country, n) -> {plausible})) AS (candidate, count)")
-        .selectExpr("*", "count - int(candidate <=> label) AS others", "voters - int(label IS NOT NULL) AS other_voters")
-        .where("others > 0")
-    )
-    # One more voter in the divisor makes a vote of few neighbours count for less. Coarse shares repeat often.
-    shares = (
-        F.expr(f"round(max(IF(level = {level}, others / (other_voters + 1), 0)), 1) AS share_{level}") for level in _LEVELS
-    )
-    is_registered = F.expr("candidate <=> registered AS is_registered")
-    return ballots.groupBy("block_ord", "label", "candidate", is_registered).agg(*shares)
+
+
+def _neighbourhoods(networks: DataFrame) -> DataFrame:
+    levels = networks.selectExpr("*", f"explode(array({', '.join(map(str, _LEVELS))})) AS level")
+    return levels.selectExpr("*", "shiftright(range_start, 32 - level) AS neighbourhood")

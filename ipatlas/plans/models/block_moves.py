@@ -38,7 +38,8 @@ def predict_block_moves(spark: SparkSession, data_dir: str, output_dir: str | No
     scores = score_moves(blocks.limited_to(*blocks.dates[:-1]))
 
     outcomes = distinct_networks(blocks.current, ["geoname_id"]).selectExpr(*_NETWORK, "geoname_id AS next_id")
-    quality = ranking_quality(scores.join(outcomes, _NETWORK), "move_probability", "geoname_id IS DISTINCT FROM next_id")
+    moved = "geoname_id IS DISTINCT FROM next_id"
+    quality = ranking_quality(scores.join(outcomes, _NETWORK), "move_probability", moved)
     write_report(spark, output_dir or new_folder(spark, "block-moves"), **quality)
     return scores.select(cidr_text(*_NETWORK).alias("network"), "geoname_id", "move_probability")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ipatlas.functions.ipv4 import cidr_text, network_start, valid_addresses
@@ -45,55 +45,33 @@ def detect_unusual_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     percentile, which a few outliers do not move. ``score`` combines the excesses in units of that spread.
     From 2 on, ``behaviour`` is ``scanner``, ``bot`` or ``proxy`` as the ``strongest_signal`` suggests.
     """
-    ranked = rank_in_slices(checkpoint(score_networks(network_profiles(Tables(spark, data_dir)))), [], "slice", "start", "position")
-    return ranked.withColumn("network", cidr_text("start", 24)).select(
-        "position", "network", "country_name", "requests", "addresses", "visitors", "score", "behaviour", "strongest_signal"
-    )
+    scored = checkpoint(score_networks(network_profiles(Tables(spark, data_dir))))
+    ranked = rank_in_slices(scored, [], "slice", "start", "position").withColumn("network", cidr_text("start", 24))
+    profile = ("country_name", "requests", "addresses", "visitors")
+    return ranked.select("position", "network", *profile, "score", "behaviour", "strongest_signal")
 
 
 def network_profiles(tables: Tables) -> DataFrame:
     """Per /24, known by its ``start``, the counts that the signals are made of. Each request counts once."""
-    requests = valid_addresses(tables.requests).select("request_id", "visitor_id", "ip_num", epoch_hour("ts").alias("hour"))
+    requests = valid_addresses(tables.requests).withColumn("hour", epoch_hour("ts"))
+    keys = ("ip_num", "visitor_id", "hour")
+    counts = requests.select("request_id", *keys).distinct().groupBy(*keys).agg(F.expr("count(*) AS requests"))
     locator = tables.locator(["country_name", "utc_offset_minutes"], block_columns=["is_anonymous_proxy"])
     activity = checkpoint(
-        locator.match(requests.distinct().groupBy("ip_num", "visitor_id", "hour").count())
+        locator.match(counts)
         .withColumn("start", network_start("ip_num", 24))
         .selectExpr(
             "start",
-            "ip_num",
-            "visitor_id",
-            "hour",
-            "count",
+            *keys,
+            "requests",
             "country_name",
-            "is_anonymous_proxy <=> 1 AS via_proxy",
-            "(pmod(hour + utc_offset_minutes DIV 60, 24) BETWEEN 1 AND 4) IS TRUE AS at_night",
-        )
-    )
-    per_visitor = activity.groupBy("start", "visitor_id").agg(F.expr("sum(count) AS count"))
-    reach = LookupTable.stored(per_visitor.where("visitor_id IS NOT NULL").groupBy("visitor_id").agg(F.expr("count(*) AS networks")))
-    visitors = (
-        reach.attach(per_visitor, ["visitor_id"])
-        .groupBy("start")
-        .agg(
-            F.expr("count(visitor_id) AS visitors"),
-            F.expr("sum(count * ln(coalesce(networks, 1))) AS roaming"),
-            F.expr("sum(IF(visitor_id IS NULL, count, 0)) AS without_visitor"),
+            "IF(is_anonymous_proxy = 1, requests, 0) AS via_proxy",
+            "IF(pmod(hour + utc_offset_minutes DIV 60, 24) BETWEEN 1 AND 4, requests, 0) AS at_night",
         )
     )
-    peaks = activity.groupBy("start", "hour").agg(F.expr("sum(count) AS count")).groupBy("start").agg(F.expr("max(count) AS peak_hour"))
-    totals = (
-        activity.groupBy("start", "ip_num", "country_name")
-        .agg(*(F.expr(f"sum(IF({flag}, count, 0)) AS {flag}") for flag in ("via_proxy", "at_night")), F.expr("sum(count) AS count"))
-        .groupBy("start")
-        .agg(
-            F.expr("sum(count) AS requests"),
-            F.expr("count(*) AS addresses"),
-            F.expr("sum(via_proxy) AS via_proxy"),
-            F.expr("sum(at_night) AS at_night"),
-            F.expr("max_by(country_name, struct(country_name IS NOT NULL, count, -ip_num)) AS country_name"),
-        )
-    )
-    return totals.join(visitors, "start").join(peaks, "start")
+    hours = activity.groupBy("start", "hour").agg(*_sums("requests"))
+    peaks = hours.groupBy("start").agg(F.expr("max(requests) AS peak_hour"))
+    return _address_totals(activity).join(_visitor_totals(activity), "start").join(peaks, "start")
 
 
 def score_networks(profiles: DataFrame) -> DataFrame:
@@ -120,3 +98,31 @@ def score_networks(profiles: DataFrame) -> DataFrame:
             "shiftright(start, 24) - 256 * bigint(round(score * 100)) AS slice",
         )
     )
+
+
+def _address_totals(activity: DataFrame) -> DataFrame:
+    """A network's country is that of its busiest address that has one."""
+    sums = _sums("requests", "via_proxy", "at_night")
+    country = "max_by(country_name, struct(country_name IS NOT NULL, requests, -ip_num)) AS country_name"
+    addresses = activity.groupBy("start", "ip_num", "country_name").agg(*sums)
+    return addresses.groupBy("start").agg(*sums, F.expr("count(*) AS addresses"), F.expr(country))
+
+
+def _visitor_totals(activity: DataFrame) -> DataFrame:
+    """``roaming`` weighs each request by the logarithm of the number of networks that its visitor uses."""
+    visitors = activity.groupBy("start", "visitor_id").agg(*_sums("requests"))
+    reach = visitors.where("visitor_id IS NOT NULL").groupBy("visitor_id").agg(F.expr("count(*) AS networks"))
+    return (
+        LookupTable.stored(reach)
+        .attach(visitors, ["visitor_id"])
+        .groupBy("start")
+        .agg(
+            F.expr("count(visitor_id) AS visitors"),
+            F.expr("sum(requests * ln(coalesce(networks, 1))) AS roaming"),
+            F.expr("sum(IF(visitor_id IS NULL, requests, 0)) AS without_visitor"),
+        )
+    )
+
+
+def _sums(*columns: str) -> list[Column]:
+    return [F.expr(f"sum({name}) AS {name}") for name in columns]

@@ -95,18 +95,21 @@ def place_problems(places: DataFrame) -> DataFrame:
     return repeated.attach(places, place).select(*places.columns, problems)
 
 
-def release_gate(spark: SparkSession, data_dir: str, max_jump_percent: int = 10, max_dirty_percent: int = 10) -> DataFrame:
+def release_gate(
+    spark: SparkSession, data_dir: str, max_jump_percent: int = 10, max_dirty_percent: int = 10
+) -> DataFrame:
     """A ``verdict`` on each landed day: ``incomplete``, a ``size_jump`` from the day before, ``dirty`` or ``pass``.
 
     ``unresolved`` counts the blocks whose id no place of the same day has.
     """
     tables = Tables(spark, data_dir)
-    blocks = tables.blocks.rows.select("snapshot_date", "geoname_id", F.lit(1).alias("block"), is_cidr("network").alias("valid"))
-    places = tables.places.rows.selectExpr("snapshot_date", "geoname_id", "0 AS block", "true AS valid")
+    place = ["snapshot_date", "geoname_id"]
+    blocks = tables.blocks.rows.withColumn("is_valid", is_cidr("network"))
     per_id = (
-        blocks.union(places)
-        .groupBy("snapshot_date", "geoname_id")
-        .agg(F.expr("sum(block) AS blocks"), F.expr("sum(1 - block) AS places"), F.expr("count_if(valid IS NOT TRUE) AS bad"))
+        blocks.selectExpr(*place, "1 AS blocks", "0 AS places", "int(is_valid IS NOT TRUE) AS bad")
+        .union(tables.places.rows.selectExpr(*place, "0", "1", "0"))
+        .groupBy(*place)
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in ("blocks", "places", "bad")))
     )
     unresolved = F.when(has_geoname() & F.expr("places > 0"), 0).otherwise(F.col("blocks"))
     per_day = per_id.groupBy("snapshot_date").agg(

@@ -9,6 +9,7 @@ from ipatlas.functions.answers import NAMES
 from ipatlas.functions.ipv4 import valid_addresses, with_address
 from ipatlas.functions.utc import epoch_hour, epoch_hour_weekday
 from ipatlas.operators.ordering import top_per_group
+from ipatlas.session import in_parallel
 from ipatlas.sources.storage import checkpoint
 from ipatlas.sources.tables import Tables
 
@@ -16,11 +17,11 @@ from ipatlas.sources.tables import Tables
 def traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact counts of found requests, addresses and visitors from the world (``level`` 0) down to the city (4)."""
     tables = Tables(spark, data_dir)
-    visits = valid_addresses(tables.requests).groupBy("ip_num", "visitor_id").count()
     # An address has one place, so addresses add up across places. Only visitors need a distinct count.
-    per_address = visits.groupBy("ip_num").agg(F.expr("sum(count) AS requests"))
-    facts = per_address.selectExpr("ip_num", "requests", "1L AS addresses", "bigint(NULL) AS visitor_id").union(
-        visits.selectExpr("ip_num", "0L", "0L", "visitor_id")
+    facts = (
+        valid_addresses(tables.requests)
+        .groupingSets([["ip_num"], ["ip_num", "visitor_id"]], "ip_num", "visitor_id")
+        .agg(F.expr("bigint(grouping(visitor_id)) AS addresses"), F.expr("count(*) * grouping(visitor_id) AS requests"))
     )
     return (
         tables.locator()
@@ -61,12 +62,39 @@ def local_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         found.where("utc_offset_minutes IS NOT NULL")
         .withColumn("local_hour", epoch_hour("timestamp_seconds(unix_seconds(ts) + utc_offset_minutes * 60L)"))
-        .groupBy("country_name", epoch_hour_weekday("local_hour").alias("weekday"), F.expr("int(pmod(local_hour, 24)) AS hour"))
+        .withColumns({"weekday": epoch_hour_weekday("local_hour"), "hour": F.expr("int(pmod(local_hour, 24))")})
+        .groupBy("country_name", "weekday", "hour")
         .agg(F.expr("count(*) AS requests"))
         .selectExpr("*", "requests / sum(requests) OVER (PARTITION BY country_name) AS share")
     )
 
 
+def traffic_by_registration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's requests by where their block is registered, which shows hosting and proxies abroad.
+
+    ``registered_country_name`` is null if that is unknown. ``proxy_requests`` come from blocks listed as
+    anonymous proxies, and ``share`` is of the requests located in the country.
+    """
+    tables, registered = Tables(spark, data_dir), "registered_country_"
+    blocks, countries = in_parallel(
+        spark,
+        lambda: tables.block_index("geoname_id", f"{registered}geoname_id", "is_anonymous_proxy"),
+        lambda: tables.place_index("country_name"),
+    )
+    per_ids = (
+        blocks.attach(with_address(tables.requests))
+        .groupBy("geoname_id", f"{registered}geoname_id")
+        .agg(F.expr("count(*) AS requests"), F.expr("count_if(is_anonymous_proxy = 1) AS proxy_requests"))
+    )
+    return (
+        countries.attach(countries.attach(per_ids), prefix=registered)
+        .where("country_name IS NOT NULL")
+        .groupBy("country_name", F.expr(f"{registered}country_name AS registered_country_name"))
+        .agg(F.expr("sum(requests) AS requests"), F.expr("sum(proxy_requests) AS proxy_requests"))
+        .selectExpr("*", "requests / sum(requests) OVER (PARTITION BY country_name) AS share")
+    )
+
+
 def sample_requests_by_country(spark: SparkSession, data_dir: str, size: int = 100, seed: int = 0) -> DataFrame:
     """Equally many distinct requests from each country, with the ``weight`` that each stands for.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ipatlas.functions.ipv4 import cidr_text, network_start, valid_addresses, with_address
 from ipatlas.functions.utc import utc_day
+from ipatlas.sources.daily import replace_days
 from ipatlas.sources.storage import new_folder
 from ipatlas.sources.tables import Tables
 
@@ -21,17 +22,17 @@ _REPORTED_SHARE = 0.0015
 def approx_distinct_addresses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimates of each country's distinct addresses per UTC day and per trailing week.
 
-    One HyperLogLog sketch per country and day is stored in ``output_dir``, and all figures come from those.
+    One HyperLogLog sketch per country and day is stored in ``<output_dir>/sketches``, and all figures come
+    from those. Only the days in the log are replaced, so the log need not reach back a week.
     """
-    tables, folder = Tables(spark, data_dir), output_dir or new_folder(spark, "address-sketches")
+    tables, folder = Tables(spark, data_dir), f"{output_dir or new_folder(spark, 'addresses')}/sketches"
     sketches = (
         tables.locator(["country_name"])
         .found_in_country(with_address(tables.requests))
         .groupBy("country_name", utc_day("ts").alias("day"))
         .agg(F.hll_sketch_agg("ip_num", _HLL_BITS).alias("sketch"))
     )
-    sketches.write.mode("overwrite").parquet(folder)
-    return address_estimates(spark.read.schema(sketches.schema).parquet(folder))
+    return address_estimates(replace_days(sketches, folder))
 
 
 def address_estimates(sketches: DataFrame) -> DataFrame:
@@ -53,12 +54,12 @@ def approx_heavy_networks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every network with 0.2% of the day's valid requests is reported, and none with less than 0.1%.
     """
-    most_reported = int(1 / _REPORTED_SHARE) * 2
+    top = f"approx_top_k(start, {int(2 / _REPORTED_SHARE)}, {_TRACKED_NETWORKS}) AS top"
     return (
         valid_addresses(Tables(spark, data_dir).requests)
         .withColumn("start", network_start("ip_num", 24))
         .groupBy(utc_day("ts").alias("day"))
-        .agg(F.expr("count(*) AS day_requests"), F.expr(f"approx_top_k(start, {most_reported}, {_TRACKED_NETWORKS}) AS top"))
+        .agg(F.expr("count(*) AS day_requests"), F.expr(top))
         .selectExpr("day", "day_requests", "inline(top)")
         .where(f"count >= day_requests * {_REPORTED_SHARE}")
         .select("day", cidr_text("item", 24).alias("network"), F.expr("count AS estimated_requests"), "day_requests")

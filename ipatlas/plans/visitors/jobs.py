@@ -17,7 +17,9 @@ from ipatlas.sources.tables import Tables
 _SLICE_SECONDS = 3600
 
 
-def impossible_travel(spark: SparkSession, data_dir: str, min_km: float = 500, max_km_per_hour: float = 1000) -> DataFrame:
+def impossible_travel(
+    spark: SparkSession, data_dir: str, min_km: float = 500, max_km_per_hour: float = 1000
+) -> DataFrame:
     """The requests that come from too far away, too soon after the same visitor's previous located one.
 
     Requests are ordered within each hour first. Only an hour's first and last request then meet those of

@@ -26,6 +26,8 @@ def build_session(
         .config("spark.sql.session.timeZone", "UTC")
         # Recording the call site of every Column expression triples the time it takes to build a plan.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # The jobs share most of their generated code, but there is more of it than the default of 100 classes.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config(map=dict(settings or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()

@@ -9,6 +9,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from ipatlas.sources.datasets import MissingInput
@@ -51,8 +52,11 @@ class Database:
         """The database that the ``spark.ipatlas.jdbc.<option>`` settings describe, if they name a ``url``."""
         if not spark.conf.get(f"{SETTINGS_PREFIX}url", None):
             return None
-        settings = spark.conf.getAll.items()
-        options = {name.removeprefix(SETTINGS_PREFIX): value for name, value in settings if name.startswith(SETTINGS_PREFIX)}
+        options = {
+            name.removeprefix(SETTINGS_PREFIX): value
+            for name, value in spark.conf.getAll.items()
+            if name.startswith(SETTINGS_PREFIX)
+        }
         url, create_table_options = options.pop("url"), options.pop("createTableOptions", "")
         return cls(url, options, create_table_options, int(options.pop("numPartitions", cls.connections)))
 
@@ -111,7 +115,8 @@ class Database:
         with self._connect(spark) as connection:
             if not connection.has_table(_plain(table)):
                 raise MissingInput(f"the database has no table {table}")
-            low, high = connection.row(f"SELECT MIN({connection.quote(key)}), MAX({connection.quote(key)}) FROM {table}")
+            column = connection.quote(key)
+            low, high = connection.row(f"SELECT MIN({column}), MAX({column}) FROM {table}")
         options = {"fetchsize": _ROWS_PER_TRIP} | self._options(table)
         if low is not None:
             options |= {"partitionColumn": key, "lowerBound": str(low), "upperBound": str(high)}
@@ -152,7 +157,7 @@ def swap_statements(url: str, table: str, exists: bool) -> list[str]:
 class _Connection:
     """The few statements that Spark's JDBC source cannot issue, over a ``java.sql.Connection``."""
 
-    def __init__(self, connection):
+    def __init__(self, connection: JavaObject):
         self._connection = connection
         self._metadata = connection.getMetaData()
 

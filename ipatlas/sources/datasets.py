@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -25,7 +25,7 @@ class Dataset:
     member: str
     table: str
     order_column: str
-    columns: Mapping[str, str] = field(hash=False)
+    columns: dict[str, str] = field(hash=False)
 
     def require_columns(self, present: Collection[str]) -> None:
         missing = [name for name in self.columns if name not in present]
@@ -42,7 +42,7 @@ class Dataset:
         doubles = [name for name, sql_type in self.columns.items() if sql_type == "double"]
         return typed.withColumns({name: F.expr(f"IF(abs({name}) < double('inf'), {name}, NULL)") for name in doubles})
 
-    def _typed(self, rows: DataFrame, name: str):
+    def _typed(self, rows: DataFrame, name: str) -> Column:
         if isinstance(rows.schema[name].dataType, StringType):
             return typed_value(name, self.columns[name])
         return F.expr(f"try_cast({name} AS {self.columns[name]})")

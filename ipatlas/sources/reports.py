@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import logging
 
-import pyarrow as pa
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
 
 def write_report(spark: SparkSession, output_dir: str, **figures: float | None) -> None:
-    """Log the figures and store them as one JSON object in ``<output_dir>/report``."""
+    """Log the figures and store them as one line of JSON in ``<output_dir>/report``."""
     log.info("%s: %s", output_dir, figures)
-    row = pa.table({name: pa.array([value], pa.float64() if value is None else None) for name, value in figures.items()})
-    writer = spark.createDataFrame(row).coalesce(1).write.mode("overwrite")
-    writer.json(f"{output_dir}/report", ignoreNullFields=False)
+    report = spark.range(1, numPartitions=1).select(F.lit(json.dumps(figures)))
+    report.write.mode("overwrite").text(f"{output_dir}/report")

@@ -24,7 +24,8 @@ class AnswerRequests(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, locator: LiveLocator):
         super().__init__(spark, folder)
         self.locator = locator
-        self.table = AppendTable(spark, f"{folder}/answers", f"request_id BIGINT, ts TIMESTAMP, ip STRING, {_ANSWER_SCHEMA}")
+        schema = f"request_id BIGINT, ts TIMESTAMP, ip STRING, {_ANSWER_SCHEMA}"
+        self.table = AppendTable(spark, f"{folder}/answers", schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.table.write(batch_id, self.locator.current().locate(batch))
@@ -48,8 +49,12 @@ class AnswerWhenLogged(StreamingJob):
         tables = Tables(self.spark, self.data_dir)
         version = snapshots_version(tables)
         days = batch.select(release_day("logged_at").alias("day")).agg(F.min("day"), F.max("day"))
-        (first, last), *_ = in_parallel(self.spark, days.first, lambda: tables.blocks.dates, lambda: tables.places.dates)
-        blocks, places = tables.blocks.in_force_between(first, last), tables.places.in_force_between(first, last)
+        first, last = days.first()
+        blocks, places = in_parallel(
+            self.spark,
+            lambda: tables.blocks.in_force_between(first, last),
+            lambda: tables.places.in_force_between(first, last),
+        )
 
         needed = (version, tuple(blocks.dates), tuple(places.dates))
         if self._built is None or self._built[0] != needed:

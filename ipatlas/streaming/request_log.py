@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ipatlas.functions.ipv4 import with_address
 from ipatlas.functions.utc import utc_day
-from ipatlas.operators.snapshots import date_sql, distinct_dates
+from ipatlas.operators.snapshots import among_dates, distinct_dates
 from ipatlas.session import in_parallel
 from ipatlas.sources.storage import checkpoint_with_stats
 from ipatlas.sources.tables import SCHEMAS
@@ -23,8 +23,8 @@ def unseen_requests(requests: DataFrame, seen: DataFrame) -> DataFrame:
 
     Copies of a request are equal, so only the batch's days are searched and Parquet skips all other files.
     """
-    days = ", ".join(map(date_sql, distinct_dates(requests, "day") or [None]))
-    return requests.distinct().join(seen.where(f"day IN ({days})").select("request_id"), "request_id", "left_anti")
+    on_same_days = seen.where(among_dates("day", distinct_dates(requests, "day")))
+    return requests.distinct().join(on_same_days.select("request_id"), "request_id", "left_anti")
 
 
 class RequestLog(StreamingJob):
@@ -36,7 +36,7 @@ class RequestLog(StreamingJob):
         self.table = AppendTable(spark, f"{folder}/log", schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        requests = batch.withColumns({"is_late": F.expr(IS_LATE), "day": utc_day("ts")}).select(*self.table.schema.names)
+        requests = batch.withColumns({"is_late": F.expr(IS_LATE), "day": utc_day("ts")}).drop("logged_at")
         self.table.write(batch_id, unseen_requests(requests, self.table.read(before=batch_id)))
 
     def result(self) -> DataFrame:
@@ -55,7 +55,8 @@ class CountryWindows(StreamingJob):
         self.locator = locator
         self.late = AppendTable(spark, f"{folder}/late", SCHEMAS["lookup_requests"])
         schema = "window_start TIMESTAMP, window_end TIMESTAMP, country_name STRING, day DATE, requests BIGINT"
-        self.table = UpsertTable(spark, f"{folder}/counts", schema, key=["window_start", "window_end", "country_name", "day"])
+        key = ["window_start", "window_end", "country_name", "day"]
+        self.table = UpsertTable(spark, f"{folder}/counts", schema, key)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         _, (added, span) = in_parallel(
@@ -63,7 +64,7 @@ class CountryWindows(StreamingJob):
             lambda: self.late.write(batch_id, batch.where(IS_LATE)),
             lambda: checkpoint_with_stats(self._counts(batch.where(f"NOT ({IS_LATE})")), days="collect_set(day)"),
         )
-        stored = self.table.read(before=batch_id, where=f"day IN ({', '.join(map(date_sql, span['days'] or [None]))})")
+        stored = self.table.read(before=batch_id, where=among_dates("day", span["days"]))
         totals = (
             added.selectExpr(*self.table.columns, "true AS changed")
             .union(stored.selectExpr("*", "false"))

@@ -37,7 +37,8 @@ class VisitorSessions(StreamingJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         requests = with_address(batch.where("visitor_id IS NOT NULL")).withColumn("day", utc_day("ts"))
-        self._seen.write(batch_id, unseen_requests(requests.select(*self._seen.schema.names), self._seen.read(before=batch_id)))
+        unseen = unseen_requests(requests.select(*self._seen.schema.names), self._seen.read(before=batch_id))
+        self._seen.write(batch_id, unseen)
         pieces, span = checkpoint_with_stats(
             self._pieces(self._seen.read_steps([batch_id])), first="coalesce(min(start_micros), 0)"
         )

@@ -26,7 +26,8 @@ class LastLocations(StreamingJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         found = self.locator.current().found(with_address(batch.where("visitor_id IS NOT NULL")))
         sighting = f"struct(ts, request_id, geoname_id, {', '.join(NAMES)})"
-        latest = checkpoint(found.groupBy("visitor_id").agg(F.expr(f"max({sighting}) AS seen")).select("visitor_id", "seen.*"))
+        per_visitor = found.groupBy("visitor_id").agg(F.expr(f"max({sighting}) AS seen"))
+        latest = checkpoint(per_visitor.select("visitor_id", "seen.*"))
         stored = self.table.read(before=batch_id, among=latest.select("visitor_id"))
         known = stored.selectExpr("visitor_id", "struct(ts, request_id) AS known")
         newer = latest.join(known, "visitor_id", "left").where("known IS NULL OR struct(ts, request_id) > known")

@@ -20,6 +20,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         # Far from UTC and no whole hour, so that any dependence on the time zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
+        "spark.sql.maxMetadataStringLength": "2000",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log -XX:TieredStopAtLevel=1"
         " -XX:ReservedCodeCacheSize=512m",

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import random
 import zipfile
 from ipaddress import IPv4Address
 from pathlib import Path
 
+from ipatlas.functions.answers import NAMES
 from tests.support.tables import at, write_tables, zipped
 
 BLOCK_DAYS = [dt.date(2024, 1, day) for day in (2, 5, 6, 11)]
@@ -16,10 +18,18 @@ PLACE_DAYS = [dt.date(2024, 1, day) for day in (3, 6, 9, 11)]
 # Blocks crowd around both ends of the address space, the sign bit, and the borders of /16 and /8 networks.
 _ANCHORS = [0, 10 << 24, (10 << 24) + (1 << 16), 1 << 31, (172 << 24) + (32 << 16), (1 << 32) - 1]
 _IDS = [None, 0, -5, 999, *range(1, 13), *range(1, 13)]
-_BAD_NETWORKS = [None, "", "null", "10.0.0.0/33", "10.0.0.0/08", " 10.0.0.0/8", "10.0.0.0/8\n", "::ffff:10.0.0.0/8", "1/"]
-_BAD_ADDRESSES = [None, "", " ", "10.0.0.1\n", "10.0.0.01", "10.0.0.256", "::FFFF:10.0.0.1", "１0.0.0.1", "10.0.0", "1.2.3.4/8"]
+_BAD_NETWORKS = [
+    None, "", "null", "10.0.0.0/33", "10.0.0.0/08", " 10.0.0.0/8", "10.0.0.0/8\n", "::ffff:10.0.0.0/8", "1/"
+]
+_BAD_ADDRESSES = [
+    *(None, "", " ", "10.0.0.1\n", "10.0.0.01", "10.0.0.256", "::FFFF:10.0.0.1", "１0.0.0.1", "10.0.0", "1.2.3.4/8"),
+    *("10.0.0.1:80", "10.0.0.1 , 10.0.0.2", "host.invalid"),
+]
 _COUNTRIES = [None, "Aland", "Aland", "aland", "Öland", "Zed, \"Rep\"", "𠮷", "ｚ", "not found"]
-_NAMES = [None, None, "", "null", "NULL", " pad", "pad ", "a\\b", 'q""q', "Köln", "Köln", "𠮷田", "tab\there", "two\nlines", "#x"]
+_NAMES = [
+    *(None, None, "", "null", "NULL", " pad", "pad ", "a\\b", 'q""q', "Köln", "Ko\u0308ln"),
+    *("𠮷田", "tab\there", "two\nlines", "#x"),
+]
 _POINTS = [
     *((10.0 + step / 8, 179.7 + step / 10) for step in range(4)),
     *((10.1 + step / 8, -180.0 + step / 10) for step in range(4)),
@@ -37,7 +47,7 @@ _POINTS = [
 ]
 
 _BLOCKS_CSV = (
-    "﻿geoname_id,extra,network,longitude,latitude\r\n"
+    "\ufeffgeoname_id,extra,network,longitude,latitude\r\n"
     "1,x,10.0.0.0/24,1.5,2.5\r\n\r\n"
     '"2","a,b","10.0.0.0/8",+1e1,-.5,surplus\r\n'
     "12x,,128.0.0.0/20,NaN,1d\r\n"
@@ -48,7 +58,9 @@ _BLOCKS_CSV = (
     "007,,255.255.255.0/24, 1,1.\r\n"
     "9223372036854775808,,172.32.0.0/16,0,0"
 )
-_MORE_BLOCKS_CSV = "network,geoname_id,latitude,longitude,is_reviewed\n10.0.0.0/25,3,1,2,1\n10.1.0.0/16,4,3,4,2147483648\n\n"
+_MORE_BLOCKS_CSV = (
+    "network,geoname_id,latitude,longitude,is_reviewed\n10.0.0.0/25,3,1,2,1\n10.1.0.0/16,4,3,4,2147483648\n\n"
+)
 _PLACES_CSV = (
     "geoname_id,continent_name,country_name,subdivision_1_name,city_name\n"
     '1,Europa,"Aland, ""Rep""","",null\n'
@@ -58,7 +70,10 @@ _PLACES_CSV = (
     "7,Asien\n"
     '3,𠮷,"lone\rreturn",NA,"left, open\n'
 ).encode() + b"4,bad \xff\xfe byte,,,\n"
-_ENGLISH_CSV = "city_name,geoname_id,country_name,continent_name,subdivision_1_name\nOne,1,A,Europe,S\nTwo,1,B,C,D\nNew,8,,E,\nX,x,,,\n"
+_ENGLISH_CSV = (
+    "city_name,geoname_id,country_name,continent_name,subdivision_1_name\n"
+    "One,1,A,Europe,S\nTwo,1,B,C,D\nNew,8,,E,\nX,x,,,\n"
+)
 _PLACES_HEADER = "city_name,subdivision_1_name,country_name,continent_name,geoname_id"
 
 _BODIES = [
@@ -82,7 +97,7 @@ _BODIES = [
     '{"city_name":4711,"country_name":true,"continent_name":[1,"a"],"subdivision_1_name":{"a":null}}',
     '{"city_name":" \\u00fc\\n\\"\\ud842\\udfb7 ","country_name":""}',
     '{"city_name":"not found","country_name":"not found","continent_name":"not found"}',
-    '{"city_name":"not found","country_name":"not found","continent_name":"not found","subdivision_1_name":"not found"}',
+    json.dumps(dict.fromkeys(NAMES, "not found")),
 ]
 
 
@@ -105,7 +120,9 @@ def _near_anchor(chance: random.Random) -> IPv4Address:
 
 
 def _block(chance: random.Random) -> dict:
-    length = chance.choice(["", "/32", "/31", "/30", "/29", "/28", "/27", "/26", "/25", "/24", "/23"] * 4 + ["/17", "/16", "/15"])
+    length = chance.choice(
+        ["", "/32", "/31", "/30", "/29", "/28", "/27", "/26", "/25", "/24", "/23"] * 4 + ["/17", "/16", "/15"]
+    )
     latitude, longitude = chance.choice(_POINTS)
     return {
         "network": chance.choice(_BAD_NETWORKS) if chance.random() < 0.07 else f"{_near_anchor(chance)}{length}",
@@ -124,7 +141,9 @@ def _blocks(chance: random.Random) -> list[dict]:
     listed, rows = [_block(chance) for _ in range(110)] + copies, []
     for day, widest in zip(BLOCK_DAYS, ["10.0.0.0/7", "0.0.0.0/0", "10.0.0.0/8", "10.1.2.3/9"]):
         snapshot = [_block(chance) if chance.random() < 0.1 else block for block in listed]
-        snapshot = [block | {"geoname_id": chance.choice(_IDS)} if chance.random() < 0.1 else block for block in snapshot]
+        snapshot = [
+            block | {"geoname_id": chance.choice(_IDS)} if chance.random() < 0.1 else block for block in snapshot
+        ]
         snapshot = [block | {"latitude": 48.3} if chance.random() < 0.1 else block for block in snapshot]
         snapshot.insert(chance.randrange(60, 110), _block(chance) | {"network": widest, "geoname_id": 1})
         first_ord = -300 + len(rows)
@@ -154,12 +173,13 @@ def _places(chance: random.Random) -> list[dict]:
 
 
 def _requests(chance: random.Random) -> list[dict]:
-    moments = [at("2024-01-01T00:00"), at("2024-01-03T18:56"), at("2024-01-06T18:56"), at("2024-01-09T23:30"), at("2024-01-11T18:56")]
+    moments = [at(f"2024-01-{time}") for time in ("01T00:00", "03T18:56", "06T18:56", "09T23:30", "11T18:56")]
     steps = [dt.timedelta(0), dt.timedelta(microseconds=-1), dt.timedelta(microseconds=1)]
-    delays = [dt.timedelta(0), dt.timedelta(seconds=3), dt.timedelta(hours=1), dt.timedelta(hours=1, microseconds=1), dt.timedelta(days=2)]
+    delays = [dt.timedelta(seconds=seconds) for seconds in (0, 3, 3600, 3600.000001, 2 * 86400)]
     rows = []
     for request_id in range(1500):
-        address = "10.0.0.77" if chance.random() < 0.33 else chance.choice(["", "", "::ffff:"]) + str(_near_anchor(chance))
+        is_gateway = chance.random() < 0.33
+        address = "10.0.0.77" if is_gateway else chance.choice(["", "", "::ffff:"]) + str(_near_anchor(chance))
         ts = chance.choice(moments) + chance.randrange(-2, 6) * dt.timedelta(minutes=30) + chance.choice(steps)
         request = {
             "request_id": request_id - 10,
@@ -177,7 +197,9 @@ def _archives() -> list[tuple]:
     def release(blocks: str, places: str | bytes, **others: str) -> dict:
         return {"any/x-Blocks-IPv4.csv": blocks, "any/x-Locations-de.csv": places} | others
 
-    full = zipped(release(_BLOCKS_CSV, _PLACES_CSV) | {"x-Locations-en.csv": _ENGLISH_CSV, "a.CSV": "x", "dir.csv/": ""})
+    full = zipped(
+        release(_BLOCKS_CSV, _PLACES_CSV) | {"x-Locations-en.csv": _ENGLISH_CSV, "a.CSV": "x", "dir.csv/": ""}
+    )
     stored = zipped(release(_MORE_BLOCKS_CSV, _PLACES_HEADER, notes="intact"), zipfile.ZIP_STORED)
     older, newer, newest = dt.date(2024, 1, 9), dt.date(2024, 2, 1), dt.date(2024, 2, 2)
     return [

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,7 +15,9 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, with timestamps that carry their zone."""
     arrow = table.toArrow() if isinstance(table, DataFrame) else table
     columns = (
-        column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column for column in arrow.columns
+        column.cast(
+            pa.timestamp("us", "UTC")
+        ) if pa.types.is_timestamp(column.type) else column for column in arrow.columns
     )
     return list(zip(*(column.to_pylist() for column in columns)))
 
@@ -31,6 +35,12 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: pa.Table | I
     assert len(got) == len(wanted)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [str(value) for value in row if value is not None and not isinstance(value, float)]
     return exact, [value is None for value in row], [f"{value + 0.0:.5f}" for value in row if isinstance(value, float)]

@@ -11,6 +11,8 @@ from collections.abc import Iterable, Iterator, Mapping
 from ipaddress import IPv4Address, IPv4Network
 
 from ipatlas.functions.answers import NAMES
+from ipatlas.sources.datasets import DATASETS
+from tests.support.tables import read_table
 
 
 def address_number(text: str | None) -> int | None:
@@ -74,7 +76,7 @@ def csv_fields(line: str) -> list[str | None]:
 
 
 def csv_header(lines: list[str]) -> list[str]:
-    return csv_fields(lines[0].removeprefix("﻿")) if lines and lines[0] else []
+    return csv_fields(lines[0].removeprefix("\ufeff")) if lines and lines[0] else []
 
 
 def csv_records(lines: list[str]) -> Iterator[tuple[int, dict]]:
@@ -137,6 +139,18 @@ def release_records(archives: list[dict], pattern: str, columns: Mapping[str, st
     ]
 
 
+def releases(data_dir: str) -> dict:
+    """Per day with a usable archive: how many there are, and each dataset's records."""
+    return {
+        day: (len(archives), {d: release_records(archives, d.member, d.columns) for d in DATASETS})
+        for day, archives in usable_by_day(read_table(data_dir, "release_archives")).items()
+    }
+
+
+def loaded_rows(files: Mapping[str, list[str]], columns: Mapping[str, str]) -> list[tuple]:
+    return [tuple(typed(record, columns).values()) for lines in files.values() for _, record in csv_records(lines)]
+
+
 def landed_files(lines: list[dict]) -> dict[tuple[str, str], dict[str, list[str]]]:
     """Per dataset and ISO day, the lines of each ``.csv`` file, in the order of the paths."""
     folders = {}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import json
 import zipfile
 from collections.abc import Iterable, Mapping
 from pathlib import Path
@@ -32,7 +33,9 @@ def at(text: str) -> dt.datetime:
 def arrow_table(schema: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
     """Rows as tuples in the schema's order, or as dictionaries whose missing columns are null."""
     fields = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(","))])
-    return pa.Table.from_pylist([row if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows], fields)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows], fields
+    )
 
 
 def frame(spark, schema: str, rows: Iterable[Mapping | tuple]):
@@ -50,6 +53,11 @@ def read_table(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def read_report(folder: Path) -> dict:
+    (path,) = (folder / "report").glob("part-*")
+    return json.loads(path.read_text())
+
+
 def run_sql(data_dir: str, query: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):

@@ -17,7 +17,9 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 
 def test_a_job_takes_parameters(spark, awkward_dir, tmp_path):
-    assert main(["run", "preview_tables", "--data-dir", awkward_dir, "--set", "rows=3", "--result", f"{tmp_path}/out"]) == 0
+    assert main(
+        ["run", "preview_tables", "--data-dir", awkward_dir, "--set", "rows=3", "--result", f"{tmp_path}/out"]
+    ) == 0
     assert pq.read_table(tmp_path / "out").num_rows == 6
 
 
@@ -30,7 +32,9 @@ def test_refresh_load_locate_and_stream(spark, settings, tmp_path):
     (tmp_path / "clients.csv").write_text("code,client\n007,10.1.2.3\n")
     (tmp_path / "inbox").mkdir()
     now = at("2024-01-02T10:00")
-    pq.write_table(arrow_table(SCHEMAS["lookup_requests"], [(1, now, now, None, "10.0.0.1")]), tmp_path / "inbox/0.parquet")
+    pq.write_table(
+        arrow_table(SCHEMAS["lookup_requests"], [(1, now, now, None, "10.0.0.1")]), tmp_path / "inbox/0.parquet"
+    )
 
     refresh = f"refresh --date 2024-01-02 --archives {tmp_path}/release.zip --root {tmp_path}"
     assert main(refresh.split()) == 1

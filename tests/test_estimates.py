@@ -14,9 +14,8 @@ from ipatlas import plans
 from ipatlas.plans.definitions import sql_query
 from tests.support import plain
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.tables import at, read_table, run_sql, write_tables
-from tests.test_operators import check_sites, lowest_mean_distance
-from tests.test_storage import read_report
+from tests.support.geometry import check_sites, lowest_mean_distance
+from tests.support.tables import at, read_report, read_table, run_sql, write_tables
 
 IN_COUNTRY = "found WHERE country_name IS NOT NULL"
 
@@ -64,7 +63,8 @@ def test_move_quantiles_lie_at_the_right_ranks(spark, data_dir):
     pairs = """SELECT b.snapshot_date, a.latitude, a.longitude, b.latitude AS to_latitude, b.longitude AS to_longitude
                FROM networks a JOIN block_days d USING (snapshot_date)
                JOIN networks b ON b.snapshot_date = d.next_date AND b.canonical_network = a.canonical_network
-               WHERE a.has_coordinates AND b.has_coordinates AND (a.latitude <> b.latitude OR a.longitude <> b.longitude)"""
+               WHERE a.has_coordinates AND b.has_coordinates
+                 AND (a.latitude <> b.latitude OR a.longitude <> b.longitude)"""
     for day, *ends in exact(data_dir, pairs):
         moves[day].append(plain.distance_km(ends[:2], ends[2:]))
     estimates = rows_of(plans.approx_move_distances(spark, data_dir))
@@ -105,9 +105,13 @@ def test_country_median_points(spark, data_dir):
     for country, *point in exact(data_dir, f"SELECT country_name, latitude, longitude FROM {placed}"):
         points[country].append(tuple(point))
     medians = rows_of(plans.country_median_points(spark, data_dir))
-    assert {country: blocks for country, blocks, *_ in medians} == {country: len(own) for country, own in points.items()}
+    assert {country: blocks for country, blocks, *_ in medians} == {
+        country: len(own) for country, own in points.items()
+    }
     for country, _, *center, mean_km in medians:
-        assert mean_km == pytest.approx(np.mean([plain.distance_km(center, point) for point in points[country]]), abs=1e-3)
+        assert mean_km == pytest.approx(
+            np.mean([plain.distance_km(center, point) for point in points[country]]), abs=1e-3
+        )
         assert mean_km <= lowest_mean_distance(points[country]) * 1.001 + 1e-6
 
 
@@ -125,7 +129,8 @@ def test_predicted_countries_beat_the_registration(spark, request, tables, tmp_p
     data_dir = request.getfixturevalue(tables)
     blocks = {block_ord: rest for block_ord, *rest in exact(data_dir, LABELLED_BLOCKS)}
     predictions = rows_of(plans.predict_block_country(spark, data_dir, str(tmp_path)))
-    assert sorted(row[:2] for row in predictions) == sorted((n, role) for n, (*_, role) in blocks.items() if role != "train")
+    roles = [(block_ord, role) for block_ord, (*_, role) in blocks.items() if role != "train"]
+    assert_same_rows([row[:2] for row in predictions], roles)
     assert {row[2] for row in predictions} <= {label for label, _, role in blocks.values() if role == "train"}
     assert all(0 <= confidence <= 1 for *_, confidence in predictions)
 
@@ -139,8 +144,12 @@ def test_held_out_blocks_do_not_leak_their_place(spark, awkward_dir, tmp_path):
     tested = {block_ord for block_ord, *_, role in exact(awkward_dir, LABELLED_BLOCKS) if role == "test"}
     (other_id,) = exact(awkward_dir, "SELECT min(geoname_id) FROM current_places WHERE country_name IS NOT NULL")[0]
     moved = {"geoname_id": other_id, "latitude": 1.0, "postal_code": "0"}
-    changed = changed_copy(awkward_dir, tmp_path, "ip_blocks", lambda rows: [r | moved if r["block_ord"] in tested else r for r in rows])
-    assert_same_rows(plans.predict_block_country(spark, changed), plans.predict_block_country(spark, awkward_dir).toArrow())
+    changed = changed_copy(
+        awkward_dir, tmp_path, "ip_blocks", lambda rows: [r | moved if r["block_ord"] in tested else r for r in rows]
+    )
+    assert_same_rows(
+        plans.predict_block_country(spark, changed), plans.predict_block_country(spark, awkward_dir).toArrow()
+    )
 
 
 def test_move_probabilities_rank_and_are_calibrated(spark, large_dir, tmp_path):
@@ -162,7 +171,10 @@ def test_move_probabilities_rank_and_are_calibrated(spark, large_dir, tmp_path):
 def test_the_current_snapshot_changes_no_move_score(spark, awkward_dir, tmp_path):
     def blank_current(rows):
         latest = max(row["snapshot_date"] for row in rows)
-        return [row | {"geoname_id": 5, "accuracy_radius": 1} if row["snapshot_date"] == latest else row for row in rows[::-1]]
+        return [
+            row | {"geoname_id": 5, "accuracy_radius": 1} if row["snapshot_date"] == latest else row
+            for row in rows[::-1]
+        ]
 
     changed = changed_copy(awkward_dir, tmp_path, "ip_blocks", blank_current)
     scores = sorted(rows_of(plans.predict_block_moves(spark, awkward_dir)))
@@ -171,10 +183,17 @@ def test_the_current_snapshot_changes_no_move_score(spark, awkward_dir, tmp_path
 
 def test_the_forecast_beats_the_mean(spark, large_dir):
     counts = Counter(exact(large_dir, f"SELECT country_name, epoch_hour FROM {IN_COUNTRY}"))
-    ((first, start),) = exact(large_dir, "SELECT min(epoch_hour) // 24 * 24, max(epoch_hour) // 24 * 24 - 24 FROM requests")
+    ((first, start),) = exact(
+        large_dir, "SELECT min(epoch_hour) // 24 * 24, max(epoch_hour) // 24 * 24 - 24 FROM requests"
+    )
     trained = Counter(country for country, hour in counts.elements() if hour < start)
-    rows = [(c, int(ts.timestamp()) // 3600, *rest) for c, ts, *rest in rows_of(plans.forecast_country_traffic(spark, large_dir))]
-    assert_same_rows([row[:3] for row in rows], [(c, h, counts[c, h]) for c in trained for h in range(start, start + 48)])
+    rows = [
+        (c, int(ts.timestamp()) // 3600, *rest)
+        for c, ts, *rest in rows_of(plans.forecast_country_traffic(spark, large_dir))
+    ]
+    assert_same_rows(
+        [row[:3] for row in rows], [(c, h, counts[c, h]) for c in trained for h in range(start, start + 48)]
+    )
     error = sum(abs(actual - forecast) for *_, actual, forecast in rows)
     assert error <= 0.7 * sum(abs(actual - trained[country] / (start - first)) for country, _, actual, _ in rows)
 
@@ -198,7 +217,8 @@ def test_planted_scanner_bot_and_proxy_rank_at_the_top(spark, sample_dir, tmp_pa
         planted += [(start + 70 * n * minute, -100 - n, "240.0.3.1") for n in range(150)]
         return rows + [(n, ts, ts, visitor_id, ip) for n, (ts, visitor_id, ip) in enumerate(planted)]
 
-    ranking = sorted(rows_of(plans.detect_unusual_networks(spark, changed_copy(sample_dir, tmp_path, "lookup_requests", plant))))
+    data_dir = changed_copy(sample_dir, tmp_path, "lookup_requests", plant)
+    ranking = sorted(rows_of(plans.detect_unusual_networks(spark, data_dir)))
     assert [row[0] for row in ranking] == list(range(1, len(ranking) + 1))
     assert [row[6] for row in ranking] == sorted((row[6] for row in ranking), reverse=True)
     top = {row[1]: row[7] for row in ranking[:10]}

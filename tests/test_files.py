@@ -38,7 +38,9 @@ def test_archive_lines(spark, data_dir, caplog):
 
 def test_a_member_of_many_chunks_keeps_its_line_numbers(spark):
     lines = ["", *(f"{n},{'ü' * (n % 900)}" for n in range(8000)), "x" * (unzip.CHUNK_BYTES + 5), "", "last"]
-    archives = frame(spark, SCHEMAS["release_archives"], [(1, DAY, zipped({"a.txt": "\r\n".join(lines), "b.csv": "other"}))])
+    archives = frame(
+        spark, SCHEMAS["release_archives"], [(1, DAY, zipped({"a.txt": "\r\n".join(lines), "b.csv": "other"}))]
+    )
     assert sorted(rows_of(archive_lines(archives, "*.txt").select("line_no", "line"))) == list(enumerate(lines, 1))
 
 
@@ -78,7 +80,10 @@ def test_english_names_fill_missing_german_ones(spark, data_dir):
 
 def test_landed_history_finds_columns_by_name(spark, data_dir):
     expected = [
-        (dt.date.fromisoformat(day), *(plain.number(record.get(name), kind) for name, kind in RAW_BLOCK_COLUMNS.items()))
+        (
+            dt.date.fromisoformat(day),
+            *(plain.number(record.get(name), kind) for name, kind in RAW_BLOCK_COLUMNS.items()),
+        )
         for (dataset, day), files in plain.landed_files(read_table(data_dir, "landed_lines")).items()
         for lines in files.values()
         for _, record in plain.csv_records(lines)
@@ -94,7 +99,9 @@ def test_inferred_types_and_drift(spark, data_dir):
         before, types = previous.get(dataset), {}
         for name in {name for lines in files.values() for name in plain.csv_header(lines)}:
             values = [record[name] for record in records if record.get(name) is not None]
-            fitting = (t for t in ("int", "bigint", "double") if values and None not in [plain.number(v, t) for v in values])
+            fitting = (
+                t for t in ("int", "bigint", "double") if values and None not in [plain.number(v, t) for v in values]
+            )
             types[name] = next(fitting, "string")
             drift = before and ("new" if name not in before else "none" if before[name] == types[name] else "retyped")
             expected.append((dataset, dt.date.fromisoformat(day), name, types[name], len(records) - len(values), drift))

@@ -28,10 +28,14 @@ few_batches = settings(
     suppress_health_check=list(HealthCheck),
 )
 
-octets = st.one_of(st.integers(0, 255).map(str), st.sampled_from(["256", "01", "00", "", "+1", " 1", "1\n", "１", "9" * 30]))
+octets = st.one_of(
+    st.integers(0, 255).map(str), st.sampled_from(["256", "01", "00", "", "+1", " 1", "1\n", "１", "9" * 30])
+)
 dotted = st.one_of(st.ip_addresses(v=4).map(str), st.lists(octets, min_size=3, max_size=5).map(".".join))
 addresses = st.tuples(st.sampled_from(["", "", "::ffff:", "::FFFF:", "::"]), dotted).map("".join)
-lengths = st.one_of(st.integers(-1, 34).map("/{}".format), st.sampled_from(["", "/", "/08", "/8/8", "/8\n", "/255.0.0.0"]))
+lengths = st.one_of(
+    st.integers(-1, 34).map("/{}".format), st.sampled_from(["", "/", "/08", "/8/8", "/8\n", "/255.0.0.0"])
+)
 csv_lines = st.lists(st.sampled_from(['"', '"', ",", ",", "a", " ", "null", "\\", "\r", "𠮷"]), max_size=12).map("".join)
 
 
@@ -69,7 +73,9 @@ def test_networks_parse_as_python_does(spark, texts):
 
 def test_numbers_format_as_python_does(spark):
     numbers = [0, 255, 256, (1 << 31) - 1, 1 << 31, (1 << 32) - 1]
-    formatted = frame(spark, "n BIGINT", [(n,) for n in numbers]).select(ipv4.long_to_ipv4("n"), ipv4.cidr_text("n", 20))
+    formatted = frame(spark, "n BIGINT", [(n,) for n in numbers]).select(
+        ipv4.long_to_ipv4("n"), ipv4.cidr_text("n", 20)
+    )
     assert rows_of(formatted) == [(str(IPv4Address(n)), str(plain.network_of(f"{IPv4Address(n)}/20"))) for n in numbers]
 
 
@@ -82,27 +88,41 @@ def test_a_constant_network_must_be_valid():
 @given(batches(csv_lines))
 def test_csv_lines_split_as_a_character_scan_does(spark, lines):
     lines = [*lines, '"' + 'long, ""text"" ' * 20_000]
-    fields = frame(spark, "n INT, line STRING", enumerate(lines)).select("n", F.posexplode(csv_fields.split_fields("line")))
+    numbered = frame(spark, "n INT, line STRING", enumerate(lines))
+    fields = numbered.select("n", F.posexplode(csv_fields.line_values("line")))
     expected = [(n, pos, value) for n, line in enumerate(lines) for pos, value in enumerate(plain.csv_fields(line))]
-    assert_same_rows(fields.select("n", "pos", csv_fields.field_text("col")), expected)
+    assert_same_rows(fields, expected)
 
 
 @pytest.mark.parametrize("sql_type", ["int", "bigint", "double"])
 def test_only_plain_numbers_are_numbers(spark, sql_type):
-    texts = [None, "", "7", "+007", "-0", " 7", "7\n", "1.5", ".5", "5.", "1e3", "1d", "NaN", "0x10", "2147483648", "9" * 20, "７"]
-    assert apply(spark, texts, csv_fields.typed_value("text", sql_type)) == [(plain.number(t, sql_type),) for t in texts]
+    texts = [None, "", "7", "+007", "-0", " 7", "7\n", "1.5", ".5", "5.", "1e3", "1d", "NaN", "0x10", "７"]
+    texts += ["2147483648", "9" * 20]
+    expected = [(plain.number(text, sql_type),) for text in texts]
+    assert apply(spark, texts, csv_fields.typed_value("text", sql_type)) == expected
 
 
 def test_utc_calendar_ignores_the_session_zone(spark):
-    times = [at("1969-12-31T23:59:59.999999"), at("1970-01-01T00:00"), at("2024-02-29T23:59:59"), at("2024-03-10T18:30")]
+    times = [
+        at("1969-12-31T23:59:59.999999"), at("1970-01-01T00:00"), at("2024-02-29T23:59:59"), at("2024-03-10T18:30")
+    ]
     hours = frame(spark, "ts TIMESTAMP", [(ts,) for ts in times]).withColumn("hour", utc.epoch_hour("ts"))
     calendar = hours.select(utc.utc_day("ts"), utc.hour_start("hour"), utc.epoch_hour_weekday("hour"))
-    assert rows_of(calendar) == [(ts.date(), ts.replace(minute=0, second=0, microsecond=0), ts.isoweekday()) for ts in times]
+    assert rows_of(calendar) == [
+        (ts.date(), ts.replace(minute=0, second=0, microsecond=0), ts.isoweekday()) for ts in times
+    ]
 
 
 def test_distances_cross_the_date_line_and_the_poles(spark):
-    pairs = [((1.0, 179.9), (1.0, -179.9)), ((89.9, 0.0), (89.9, 180.0)), ((10.0, 20.0), (-10.0, -160.0)), ((5.0, 5.0), (5.0, 5.0))]
-    points = frame(spark, "a DOUBLE, b DOUBLE, c DOUBLE, d DOUBLE", [(*a, *b) for a, b in pairs] + [(None, 1.0, 1.0, 1.0)])
+    pairs = [
+        ((1.0, 179.9), (1.0, -179.9)),
+        ((89.9, 0.0), (89.9, 180.0)),
+        ((10.0, 20.0), (-10.0, -160.0)),
+        ((5.0, 5.0), (5.0, 5.0)),
+    ]
+    points = frame(
+        spark, "a DOUBLE, b DOUBLE, c DOUBLE, d DOUBLE", [(*a, *b) for a, b in pairs] + [(None, 1.0, 1.0, 1.0)]
+    )
     distances = [km for (km,) in rows_of(points.select(geo.distance_km("a", "b", "c", "d")))]
     assert distances[:3] == pytest.approx([plain.distance_km(*pair) for pair in pairs[:3]], abs=1e-3)
     assert distances[3:] == [0.0, None]
@@ -123,7 +143,9 @@ def test_answers_survive_json(spark):
     answers = [("Köln 𠮷", None, "", 'a"b\\c/\n\t'), ("not found",) * 4]
     encoded = frame(spark, ", ".join(f"{name} STRING" for name in NAMES), answers).select(answer_json().alias("body"))
     compact = [json.dumps(dict(zip(NAMES, names)), ensure_ascii=False, separators=(",", ":")) for names in answers]
-    assert rows_of(parse_answers(encoded)) == [(compact[0], "answer", *answers[0]), (compact[1], "not_found", *answers[1])]
+    assert rows_of(parse_answers(encoded)) == [
+        (compact[0], "answer", *answers[0]), (compact[1], "not_found", *answers[1])
+    ]
 
 
 def test_replies_decode_as_python_does(spark, data_dir):

@@ -20,6 +20,7 @@ from ipatlas.operators.proximity import nearest_targets, pairs_within
 from ipatlas.operators.ranges import merge_runs, ranges_to_networks, uncovered_ranges
 from tests.support import plain
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.geometry import check_sites, lowest_mean_distance
 from tests.support.tables import frame
 
 POINTS = "latitude DOUBLE, longitude DOUBLE"
@@ -35,9 +36,13 @@ def cloud(chance: random.Random, center: tuple[float, float], spread: float, cou
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salting_changes_no_row(spark, nothing_fits, how):
-    facts = spark.range(30_000, numPartitions=16).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
+    facts = spark.range(30_000, numPartitions=16).selectExpr(
+        "id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key"
+    )
     table = spark.range(0, 3000).selectExpr("id DIV 2 AS key", "id AS value")
-    assert_same_rows(LookupTable.stored(table).attach(facts, ["key"], how=how), facts.join(table, ["key"], how).toArrow())
+    assert_same_rows(
+        LookupTable.stored(table).attach(facts, ["key"], how=how), facts.join(table, ["key"], how).toArrow()
+    )
 
 
 def test_hot_and_null_keys_are_spread(spark, nothing_fits):
@@ -74,7 +79,13 @@ def test_top_rows_per_group(spark, limit):
 
 def test_runs_join_across_zones(spark):
     zone = 1 << 16
-    ranges = [(5, 9, 1), (10, zone - 1, 1), (zone, 2 * zone - 1, 1), (2 * zone, 2 * zone, 1), (2 * zone + 1, 2 * zone + 1, None)]
+    ranges = [
+        (5, 9, 1),
+        (10, zone - 1, 1),
+        (zone, 2 * zone - 1, 1),
+        (2 * zone, 2 * zone, 1),
+        (2 * zone + 1, 2 * zone + 1, None),
+    ]
     ranges += [(2 * zone + 2, 2 * zone + 3, None), (2 * zone + 4, 2 * zone + 4, 1), (2 * zone + 6, 3 * zone - 1, 1)]
     merged = merge_runs(frame(spark, f"{RANGES}, value BIGINT", ranges), ["value"])
     assert_same_rows(merged, [(5, 2 * zone, 1), (2 * zone + 1, 2 * zone + 3, None), *ranges[-2:]])
@@ -101,7 +112,8 @@ def test_components_of_a_long_chain_and_a_hub(spark, nothing_fits):
     edges = [(n, n + 1) for n in range(299)] + [(500, n) for n in range(501, 700)] + [(800, 800), (-1, 801), (801, -1)]
     nodes = frame(spark, "node BIGINT", [(n,) for n in range(-1, 802)])
     labelled = with_components(nodes, "node", frame(spark, "src BIGINT, dst BIGINT", edges))
-    groups = rows_of(labelled.groupBy("component").agg(F.min("node"), F.count("*")).where("`count(1)` > 1").drop("component"))
+    sizes = labelled.groupBy("component").agg(F.min("node"), F.count("*").alias("nodes"))
+    groups = rows_of(sizes.where("nodes > 1").drop("component"))
     assert sorted(groups) == [(-1, 2), (0, 300), (500, 200)]
     assert labelled.count() == 803
 
@@ -111,13 +123,16 @@ def test_nearest_target_in_dense_and_sparse_places(spark):
     centers = [(48.0, 11.0), (-17.0, 180.0), (90.0, 0.0)]
     targets = [point for center in centers for spread in (0.003, 0.6) for point in cloud(chance, center, spread, 150)]
     targets = sorted({*targets, (10.0, 10.001), (10.0, 9.999)})
-    points = sorted({(10.0, 10.0), (-60.0, 5.0), targets[0], *(p for c in centers for s in (0.01, 1.0) for p in cloud(chance, c, s, 25))})
+    clouds = [point for center in centers for spread in (0.01, 1.0) for point in cloud(chance, center, spread, 25)]
+    points = sorted({(10.0, 10.0), (-60.0, 5.0), targets[0], *clouds})
 
     expected = []
     for point in points:
         distances = [plain.distance_km(point, target) for target in targets]
         if min(distances) <= 50:
-            expected.append((*point, min(distances), min(-n for n, km in enumerate(distances) if km <= min(distances) + 1e-6)))
+            expected.append(
+                (*point, min(distances), min(-n for n, km in enumerate(distances) if km <= min(distances) + 1e-6))
+            )
     numbered = frame(spark, f"{POINTS}, target_id BIGINT", [(*target, -n) for n, target in enumerate(targets)])
     assert_same_rows(nearest_targets(frame(spark, POINTS, points), numbered, 50), expected)
 
@@ -143,7 +158,9 @@ def test_median_points_beat_a_fine_search(spark):
         "pole": cloud(chance, (90.0, 0.0), 1, 100),
         "everywhere": cloud(chance, (0.0, 0.0), 100, 150),
     }
-    rows = frame(spark, f"name STRING, {POINTS}", [(name, *point) for name, points in groups.items() for point in points])
+    rows = frame(
+        spark, f"name STRING, {POINTS}", [(name, *point) for name, points in groups.items() for point in points]
+    )
     medians = rows_of(median_points(rows, "name"))
     assert {name: weight for name, weight, *_ in medians} == {name: len(points) for name, points in groups.items()}
     for name, _, latitude, longitude, mean_km in medians:
@@ -153,44 +170,15 @@ def test_median_points_beat_a_fine_search(spark):
         assert mean_km <= lowest + max(lowest * 0.001, 0.01), name
 
 
-def lowest_mean_distance(points: list[tuple[float, float]]) -> float:
-    """Try every point and a cloud over the globe, then ever smaller clouds around the best so far."""
-    vectors, noise = np.array([plain.unit_vector(point) for point in points]), np.random.default_rng(0)
-    trials = np.vstack([vectors, noise.normal(size=(3000, 3))])
-    for spread in 0.7 ** np.arange(45):
-        trials /= np.linalg.norm(trials, axis=1, keepdims=True)
-        chords = np.linalg.norm(trials[:, None] - vectors, axis=2)
-        means = (2 * 6371 * np.arcsin(np.minimum(chords / 2, 1))).mean(axis=1)
-        best = trials[means.argmin()]
-        trials = np.vstack([best, best + spread * noise.normal(size=(200, 3))])
-    return means.min()
-
-
-def check_sites(sites: list[tuple], weights: Counter, wanted: int) -> None:
-    """Each site is the mean of its nearest points, and together they beat the heaviest points."""
-
-    def cost(centers):
-        chords = ((w, min(np.sum(np.subtract(plain.unit_vector(p), plain.unit_vector(c)) ** 2) for c in centers)) for p, w in weights.items())
-        return sum(weight * chord for weight, chord in chords)
-
-    centers = [(latitude, longitude) for _, latitude, longitude, _, _ in sites]
-    assert [site[0] for site in sites] == list(range(1, wanted + 1))
-    assert [site[3] for site in sites] == sorted((site[3] for site in sites), reverse=True)
-    for center, (*_, weight, mean_km) in zip(centers, sites):
-        own = {p: w for p, w in weights.items() if min(centers, key=lambda c: plain.distance_km(p, c)) == center}
-        mean = np.array(list(own.values())) @ [plain.unit_vector(point) for point in own]
-        assert weight == sum(own.values())
-        assert np.linalg.norm(mean / np.linalg.norm(mean) - plain.unit_vector(center)) * 6371 < 1
-        assert mean_km == pytest.approx(sum(w * plain.distance_km(p, center) for p, w in own.items()) / weight, abs=1e-6)
-    assert cost(centers) <= cost(sorted(weights, key=lambda point: (-weights[point], point))[:wanted]) + 1e-15
-
-
 @pytest.mark.parametrize(("spread", "count"), [(8.0, 100), (0.05, 20), (1.0, 1)])
 def test_sites_are_settled_and_repeatable(spark, spread, count):
     chance = random.Random(7)
     centers = [(-17.0, 180.0), (48.0, 11.0), (85.0, -40.0)]
-    weights = Counter({p: chance.choice([1, 1, 50]) for center in centers for p in cloud(chance, center, spread, count)})
+    weights = Counter(
+        {p: chance.choice([1, 1, 50]) for center in centers for p in cloud(chance, center, spread, count)}
+    )
     points = frame(spark, f"{POINTS}, weight BIGINT", [(*point, weight) for point, weight in weights.items()])
     sites = rows_of(choose_sites(points, 8, seed=1))
     check_sites(sites, weights, min(8, len(weights)))
-    assert [site[:4] for site in rows_of(choose_sites(points.repartition(3), 8, seed=1))] == [site[:4] for site in sites]
+    again = rows_of(choose_sites(points.repartition(3), 8, seed=1))
+    assert [site[:4] for site in again] == [site[:4] for site in sites]

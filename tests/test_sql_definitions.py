@@ -20,7 +20,8 @@ def test_job_matches_its_definition(spark, data_dir, job):
 
 
 @pytest.mark.parametrize(
-    "job", ["locate_requests", "locate_as_of", "matching_blocks", "validate_blocks", "linked_visitors", "nearest_named_city"]
+    "job",
+    ["locate_requests", "locate_as_of", "matching_blocks", "validate_blocks", "linked_visitors", "shadowed_blocks"],
 )
 def test_job_needs_no_broadcast(spark, awkward_dir, nothing_fits, job):
     assert_same_rows(getattr(plans, job)(spark, awkward_dir), run_sql(awkward_dir, DEFINITIONS[job]))
