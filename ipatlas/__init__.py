@@ -4,12 +4,13 @@ The names here are the main entry points. The batch jobs are in ``ipatlas.plans`
 ``ipatlas.streaming``.
 """
 
+from ipatlas.errors import MissingInput
 from ipatlas.operators.locate import Locator, geolocate
 from ipatlas.plans.refresh.loading import load_table
 from ipatlas.plans.refresh.release import refresh
 from ipatlas.sources.archives import archive_files
 from ipatlas.sources.database import Database
-from ipatlas.sources.datasets import BLOCKS, PLACES, MissingInput
+from ipatlas.sources.datasets import BLOCKS, PLACES
 from ipatlas.sources.served import ServedTables
 from ipatlas.sources.tables import Tables
 

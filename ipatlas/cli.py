@@ -12,12 +12,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from ipatlas import plans, streaming
+from ipatlas.errors import MissingInput
 from ipatlas.plans.refresh.loading import load_table
 from ipatlas.plans.refresh.release import refresh
 from ipatlas.session import build_session
 from ipatlas.sources.archives import archive_files
 from ipatlas.sources.database import Database
-from ipatlas.sources.datasets import BLOCKS, PLACES, MissingInput
+from ipatlas.sources.datasets import BLOCKS, PLACES
 from ipatlas.sources.landing import FILE_FORMATS, read_files, write_files
 from ipatlas.sources.served import ServedTables
 from ipatlas.sources.tables import Tables

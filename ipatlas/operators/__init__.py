@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They know no folders, table names or databases."""
+"""Transformations from DataFrames to DataFrames. They know no table names, files or databases."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ipatlas.functions.geo import EARTH_RADIUS_KM, unit_vector
 from ipatlas.session import in_parallel
-from ipatlas.sources.storage import checkpoint
+from ipatlas.storage import checkpoint
 
 _SETTLED_KM = 0.5
 _MAX_PASSES = 300

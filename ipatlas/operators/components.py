@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ipatlas.operators import local_components
 from ipatlas.operators.joins import LookupTable
-from ipatlas.sources.storage import checkpoint, checkpoint_with_stats
+from ipatlas.storage import checkpoint, checkpoint_with_stats
 
 cloudpickle.register_pickle_by_value(local_components)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from ipatlas.sources.storage import checkpoint_with_stats
+from ipatlas.storage import checkpoint_with_stats
 
 BROADCAST_SETTING = "spark.ipatlas.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 256 << 20

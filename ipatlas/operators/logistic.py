@@ -11,7 +11,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ipatlas.sources.storage import checkpoint
+from ipatlas.storage import checkpoint
 
 # Coefficients are cut to this many decimals, so that the order of summing leaves no trace in the scores.
 _DECIMALS = 5

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ipatlas.functions.geo import EARTH_RADIUS_KM, direction, distance_km, unit_vector
 from ipatlas.operators import local_median
 from ipatlas.operators.joins import LookupTable
-from ipatlas.sources.storage import checkpoint
+from ipatlas.storage import checkpoint
 
 log = logging.getLogger(__name__)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ipatlas.functions.geo import EARTH_RADIUS_KM, distance_km, unit_vector
 from ipatlas.operators.joins import LookupTable
-from ipatlas.sources.storage import checkpoint
+from ipatlas.storage import checkpoint
 
 _AXES = ("x", "y", "z")
 _CUBE = [f"cube_{axis}" for axis in _AXES]

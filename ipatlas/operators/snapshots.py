@@ -10,6 +10,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ipatlas.errors import MissingInput
+
 
 class Snapshots:
     """Picks snapshots by literal dates, so that Spark can skip the files of all others."""
@@ -25,7 +27,7 @@ class Snapshots:
     @property
     def latest_date(self) -> dt.date:
         if not self.dates:
-            raise ValueError("the table holds no snapshot")
+            raise MissingInput("the table holds no snapshot")
         return self.dates[-1]
 
     def on(self, *dates: dt.date) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from ipatlas.functions.answers import NAMES, has_geoname
 from ipatlas.operators.snapshots import distinct_dates
+from ipatlas.session import empty_table
 from ipatlas.sources.archives import Release, archive_lines, describe_archives
-from ipatlas.sources.datasets import ENGLISH_PLACES_MEMBER, PLACES, MissingInput
-from ipatlas.sources.storage import checkpoint
+from ipatlas.sources.datasets import ENGLISH_PLACES_MEMBER, PLACES
 from ipatlas.sources.tables import Tables
+from ipatlas.storage import checkpoint
 
 
 def read_archive_lines(spark: SparkSession, data_dir: str, pattern: str = "*.csv") -> DataFrame:
@@ -37,7 +38,11 @@ def localize_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``english_names`` counts the names that came from there. The empty string is a name and is not filled.
     """
-    release = _latest_places(Tables(spark, data_dir).archives)
+    archives, members = Tables(spark, data_dir).archives, [PLACES.member, ENGLISH_PLACES_MEMBER]
+    releases = (Release.unpack(archives, day, members) for day in reversed(distinct_dates(archives, "release_date")))
+    release = next((release for release in releases if release.is_usable), None)
+    if release is None:
+        return empty_table(spark, f"{PLACES.schema}, english_names INT")
     german = _first_records(release, PLACES.member, "de")
     english = _first_records(release, ENGLISH_PLACES_MEMBER, "en")
     borrowed = " + ".join(f"int(de.{name} IS NULL AND en.{name} IS NOT NULL)" for name in NAMES)
@@ -46,16 +51,8 @@ def localize_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _latest_places(archives: DataFrame) -> Release:
-    for day in reversed(distinct_dates(archives, "release_date")):
-        release = Release.unpack(archives, day, [PLACES.member, ENGLISH_PLACES_MEMBER])
-        if release.is_usable:
-            return release
-    raise MissingInput("no release has a usable archive")
-
-
 def _first_records(release: Release, member: str, language: str) -> DataFrame:
     order = ["archive_id", "member", "line_no"]
     first = f"min_by(struct({', '.join(NAMES)}), struct({', '.join(order)})) AS {language}"
-    records = PLACES.clean(release.records(member, list(PLACES.columns)), keep=order)
+    records = PLACES.clean(release.records(member, list(PLACES.columns), order), keep=order)
     return records.groupBy("geoname_id").agg(F.expr(first)).where(has_geoname())

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ipatlas.functions.answers import NAMES
 from ipatlas.functions.csv_fields import INFERRED_TYPES, narrowest_type, typed_value
 from ipatlas.functions.paths import path_dataset, path_date, snapshot_path
-from ipatlas.session import in_parallel
+from ipatlas.session import empty_table, in_parallel
 from ipatlas.sources.csv_files import CsvFiles
 from ipatlas.sources.datasets import BLOCKS, PLACES
 from ipatlas.sources.landing import FILE_FORMATS, land_snapshot, read_all_snapshots, read_snapshot
-from ipatlas.sources.storage import new_folder
 from ipatlas.sources.tables import Tables
+from ipatlas.storage import new_folder
 
 # Every column that a blocks file has had so far, with its type.
 RAW_BLOCK_COLUMNS = {
@@ -37,12 +37,14 @@ def land_block_snapshots(spark: SparkSession, data_dir: str, output_dir: str | N
     """Write each blocks snapshot as CSV to its dated folder, rerun the latest day, and read all folders back."""
     blocks, raw_dir = Tables(spark, data_dir).blocks, f"{output_dir or new_folder(spark, 'snapshots')}/raw"
 
-    def land_day(day) -> None:
+    def land_day(day: dt.date) -> None:
         land_snapshot(blocks.on(day).drop("snapshot_date"), raw_dir, BLOCKS.name, day)
 
-    in_parallel(spark, *(partial(land_day, day) for day in blocks.dates))
-    land_day(blocks.latest_date)
-    landed = read_all_snapshots(spark, raw_dir, BLOCKS.name, schema=blocks.rows.drop("snapshot_date").schema)
+    landed = blocks.on()
+    if blocks.dates:
+        in_parallel(spark, *(partial(land_day, day) for day in blocks.dates))
+        land_day(blocks.latest_date)
+        landed = read_all_snapshots(spark, raw_dir, BLOCKS.name, schema=blocks.rows.drop("snapshot_date").schema)
     folder = snapshot_path(f"'{BLOCKS.name}'", "snapshot_date").alias("folder")
     return landed.select(
         "block_ord", folder, "snapshot_date", "network", "geoname_id", "postal_code", "latitude", "longitude"
@@ -52,16 +54,15 @@ def land_block_snapshots(spark: SparkSession, data_dir: str, output_dir: str | N
 def read_snapshot_formats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the current places in one dated folder in every file format, and load the day once per format."""
     places, raw_dir = Tables(spark, data_dir).places, f"{output_dir or new_folder(spark, 'formats')}/raw"
+    loaded = empty_table(spark, f"file_format STRING, loc_ord BIGINT, {PLACES.schema}")
+    if not places.dates:
+        return loaded
     day, rows = places.latest_date, places.current.drop("snapshot_date")
     for file_format in FILE_FORMATS:
         land_snapshot(rows, raw_dir, PLACES.name, day, file_format, replace=file_format == FILE_FORMATS[0])
-    loaded = (
-        read_snapshot(spark, raw_dir, PLACES.name, day, file_format, rows.schema).selectExpr(
-            f"'{file_format}' AS file_format", "loc_ord", "geoname_id", *NAMES
-        )
-        for file_format in FILE_FORMATS
-    )
-    return reduce(lambda left, right: left.union(right), loaded)
+        copy = read_snapshot(spark, raw_dir, PLACES.name, day, file_format, rows.schema)
+        loaded = loaded.union(copy.selectExpr(f"'{file_format}'", "loc_ord", *PLACES.columns))
+    return loaded
 
 
 def read_landed_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,9 +16,10 @@ from ipatlas.operators.locate import first_places
 from ipatlas.operators.ranges import distinct_networks
 from ipatlas.operators.snapshots import Snapshots, date_sql
 from ipatlas.plans.history.differences import TRACKED
-from ipatlas.sources.storage import new_folder
+from ipatlas.sources.datasets import PLACES
 from ipatlas.sources.tables import Tables
 from ipatlas.sources.versioned import AppendTable, UpsertTable
+from ipatlas.storage import new_folder
 
 
 class NetworkHistory:
@@ -52,8 +53,7 @@ class PlaceRegister:
     """One row per id ever seen. Nearly every row changes each day, so each day writes the table anew."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        names = ", ".join(f"{name} STRING" for name in NAMES)
-        schema = f"geoname_id BIGINT, {names}, first_seen DATE, last_seen DATE, renames INT, retired BOOLEAN"
+        schema = f"{PLACES.schema}, first_seen DATE, last_seen DATE, renames INT, retired BOOLEAN"
         self.table = AppendTable(spark, folder, schema)
 
     def read(self, before: int | None = None) -> DataFrame:

@@ -12,8 +12,8 @@ from ipatlas.operators.locate import ANSWER, Locator
 from ipatlas.operators.ordering import number_rows, rank_in_slices
 from ipatlas.operators.snapshots import date_sql
 from ipatlas.session import in_parallel
-from ipatlas.sources.storage import checkpoint
 from ipatlas.sources.tables import Tables
+from ipatlas.storage import checkpoint
 
 _SLICE_BITS = 16
 _WHOLE_ANSWER = f"struct({', '.join(ANSWER)})"

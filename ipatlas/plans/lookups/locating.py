@@ -18,8 +18,8 @@ from ipatlas.operators.ranges import MatchRule
 from ipatlas.operators.snapshots import among_dates
 from ipatlas.session import in_parallel
 from ipatlas.sources.daily import replace_days
-from ipatlas.sources.storage import new_folder
 from ipatlas.sources.tables import Tables
+from ipatlas.storage import new_folder
 
 
 def locate_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ from ipatlas.operators.medians import median_points
 from ipatlas.operators.proximity import nearest_targets
 from ipatlas.plans.maps.traffic import POINT
 from ipatlas.session import in_parallel
-from ipatlas.sources.storage import checkpoint
 from ipatlas.sources.tables import Tables
+from ipatlas.storage import checkpoint
 
 _CELLS_PER_DEGREE = 4
 _COLUMNS = 360 * _CELLS_PER_DEGREE

@@ -13,8 +13,8 @@ from ipatlas.operators.clustering import choose_sites
 from ipatlas.operators.joins import LookupTable
 from ipatlas.operators.ordering import top_rows
 from ipatlas.operators.proximity import pairs_within
-from ipatlas.sources.storage import checkpoint
 from ipatlas.sources.tables import Tables
+from ipatlas.storage import checkpoint
 
 POINT = ("latitude", "longitude")
 

@@ -10,8 +10,8 @@ from ipatlas.operators.joins import LookupTable
 from ipatlas.operators.logistic import LogisticModel
 from ipatlas.session import in_parallel
 from ipatlas.sources.reports import write_report
-from ipatlas.sources.storage import checkpoint, new_folder
 from ipatlas.sources.tables import Tables
+from ipatlas.storage import checkpoint, new_folder
 
 # The prefix lengths of the neighbourhoods that vote, from the closest to the whole address space.
 _LEVELS = (24, 22, 20, 18, 16, 0)

@@ -11,8 +11,8 @@ from ipatlas.operators.ranges import distinct_networks
 from ipatlas.operators.snapshots import Snapshots, date_sql
 from ipatlas.session import empty_table
 from ipatlas.sources.reports import write_report
-from ipatlas.sources.storage import checkpoint, new_folder
 from ipatlas.sources.tables import Tables
+from ipatlas.storage import checkpoint, new_folder
 
 _NETWORK = ["range_start", "prefix_len"]
 _KNOWN = ("geoname_id", "accuracy_radius", "is_anonymous_proxy")

@@ -11,8 +11,8 @@ from ipatlas.functions.ipv4 import cidr_text, network_start, valid_addresses
 from ipatlas.functions.utc import epoch_hour
 from ipatlas.operators.joins import LookupTable
 from ipatlas.operators.ordering import rank_in_slices
-from ipatlas.sources.storage import checkpoint
 from ipatlas.sources.tables import Tables
+from ipatlas.storage import checkpoint
 
 
 class _Signal(NamedTuple):

@@ -14,8 +14,8 @@ from ipatlas.operators.as_of import with_place_in_force
 from ipatlas.operators.joins import LookupTable
 from ipatlas.operators.snapshots import Snapshots
 from ipatlas.sources.reports import write_report
-from ipatlas.sources.storage import new_folder
 from ipatlas.sources.tables import Tables
+from ipatlas.storage import new_folder
 
 
 def validate_blocks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ipatlas.functions.ipv4 import cidr_text, network_start, valid_addresses, valid_networks
-from ipatlas.sources.storage import checkpoint
 from ipatlas.sources.tables import Tables
+from ipatlas.storage import checkpoint
 
 _PREFIX_LEVELS = (32, 24, 16, 8)
 

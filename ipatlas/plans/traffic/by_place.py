@@ -10,8 +10,8 @@ from ipatlas.functions.ipv4 import valid_addresses, with_address
 from ipatlas.functions.utc import epoch_hour, epoch_hour_weekday
 from ipatlas.operators.ordering import top_per_group
 from ipatlas.session import in_parallel
-from ipatlas.sources.storage import checkpoint
 from ipatlas.sources.tables import Tables
+from ipatlas.storage import checkpoint
 
 
 def traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

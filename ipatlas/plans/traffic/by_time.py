@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from ipatlas.functions.answers import lookup_status
 from ipatlas.functions.ipv4 import with_address
 from ipatlas.functions.utc import epoch_hour, hour_start, utc_day
-from ipatlas.sources.storage import checkpoint_with_stats
 from ipatlas.sources.tables import Tables
+from ipatlas.storage import checkpoint_with_stats
 
 _BASELINE_DAYS = 7
 

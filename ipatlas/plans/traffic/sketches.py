@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ipatlas.functions.ipv4 import cidr_text, network_start, valid_addresses, with_address
 from ipatlas.functions.utc import utc_day
 from ipatlas.sources.daily import replace_days
-from ipatlas.sources.storage import new_folder
 from ipatlas.sources.tables import Tables
+from ipatlas.storage import new_folder
 
 # 2^14 registers take 16 KB and give a standard error of 0.8%.
 _HLL_BITS = 14

@@ -11,8 +11,8 @@ from ipatlas.functions.utc import utc_day
 from ipatlas.operators.components import with_components
 from ipatlas.operators.joins import LookupTable
 from ipatlas.plans.maps.traffic import on_the_map
-from ipatlas.sources.storage import checkpoint
 from ipatlas.sources.tables import Tables
+from ipatlas.storage import checkpoint
 
 _SLICE_SECONDS = 3600
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-from ipatlas.sources.datasets import MissingInput
+from ipatlas.errors import MissingInput
 
 log = logging.getLogger(__name__)
 

@@ -9,14 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from ipatlas.errors import MissingInput
 from ipatlas.functions.answers import NAMES
 from ipatlas.functions.csv_fields import typed_value
 
 
-class MissingInput(Exception):
-    """A day, a column or a table that a job needs is not there."""
-
-
 @dataclass(frozen=True)
 class Dataset:
     """One kind of file: its raw folder, its pattern inside an archive, its served table and its kept columns."""
@@ -27,6 +24,10 @@ class Dataset:
     order_column: str
     columns: dict[str, str] = field(hash=False)
 
+    @property
+    def schema(self) -> str:
+        return ", ".join(f"{name} {sql_type}" for name, sql_type in self.columns.items())
+
     def require_columns(self, present: Collection[str]) -> None:
         missing = [name for name in self.columns if name not in present]
         if missing:

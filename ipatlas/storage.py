@@ -53,7 +53,7 @@ def find_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def folder_version(spark: SparkSession, folder: str) -> tuple[int, ...]:
-    """Changes when files are added to, removed from or rewritten in a folder. It reads no data."""
+    """The number and size of the files under a folder, and when it was last modified. It reads no data."""
     file_system, path = hadoop_path(spark, folder)
     content = file_system.getContentSummary(path)
     return content.getFileCount(), content.getLength(), file_system.getFileStatus(path).getModificationTime()

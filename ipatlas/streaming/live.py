@@ -8,8 +8,8 @@ from pyspark.sql import SparkSession
 
 from ipatlas.operators.locate import Locator
 from ipatlas.sources.served import ServedTables
-from ipatlas.sources.storage import folder_version
 from ipatlas.sources.tables import Tables
+from ipatlas.storage import folder_version
 
 
 class LiveLocator:
@@ -38,5 +38,5 @@ class LiveLocator:
 
 
 def snapshots_version(tables: Tables) -> Hashable:
-    """Changes whenever a file of the blocks or places table does."""
+    """Changes when a snapshot of the blocks or places is added or rewritten."""
     return tuple(folder_version(tables.spark, tables.path(name)) for name in ("ip_blocks", "geo_places"))

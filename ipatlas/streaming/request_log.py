@@ -9,9 +9,9 @@ from ipatlas.functions.ipv4 import with_address
 from ipatlas.functions.utc import utc_day
 from ipatlas.operators.snapshots import among_dates, distinct_dates
 from ipatlas.session import in_parallel
-from ipatlas.sources.storage import checkpoint_with_stats
 from ipatlas.sources.tables import SCHEMAS
 from ipatlas.sources.versioned import AppendTable, UpsertTable
+from ipatlas.storage import checkpoint_with_stats
 from ipatlas.streaming.job import StreamingJob
 from ipatlas.streaming.live import LiveLocator
 

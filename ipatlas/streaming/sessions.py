@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ipatlas.functions.ipv4 import with_address
 from ipatlas.functions.utc import utc_day
-from ipatlas.sources.storage import checkpoint_with_stats
 from ipatlas.sources.versioned import AppendTable, UpsertTable
+from ipatlas.storage import checkpoint_with_stats
 from ipatlas.streaming.job import StreamingJob
 from ipatlas.streaming.live import LiveLocator
 from ipatlas.streaming.request_log import unseen_requests

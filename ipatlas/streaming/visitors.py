@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ipatlas.functions.answers import NAMES
 from ipatlas.functions.ipv4 import with_address
-from ipatlas.sources.storage import checkpoint
+from ipatlas.sources.datasets import PLACES
 from ipatlas.sources.versioned import UpsertTable
+from ipatlas.storage import checkpoint
 from ipatlas.streaming.job import StreamingJob
 from ipatlas.streaming.live import LiveLocator
 
@@ -19,8 +20,7 @@ class LastLocations(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, locator: LiveLocator):
         super().__init__(spark, folder)
         self.locator = locator
-        names = ", ".join(f"{name} STRING" for name in NAMES)
-        schema = f"visitor_id BIGINT, request_id BIGINT, ts TIMESTAMP, geoname_id BIGINT, {names}"
+        schema = f"visitor_id BIGINT, request_id BIGINT, ts TIMESTAMP, {PLACES.schema}"
         self.table = UpsertTable(spark, f"{folder}/locations", schema, key=["visitor_id"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
