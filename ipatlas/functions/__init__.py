@@ -1,5 +1,6 @@
 """Column expressions built from Spark's own functions.
 
 Each takes column names (or SQL expressions) and returns a ``Column``. None runs Python per row, and none
-depends on the session's time zone or ANSI mode.
+depends on the session's time zone or ANSI mode. They are written as SQL text, here and in the jobs, because
+that reaches the JVM in one call, where the ``Column`` operators take several for every term.
 """

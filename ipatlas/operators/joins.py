@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
 
@@ -72,19 +72,25 @@ class LookupTable:
         return self.max_bytes <= broadcast_limit(self.rows.sparkSession)
 
     def attach(
-        self, facts: DataFrame, on: Sequence[str], where: str | None = None, how: str = "left"
+        self,
+        facts: DataFrame,
+        on: Sequence[str],
+        where: str | None = None,
+        how: str = "left",
+        add_keys: Callable[[DataFrame], DataFrame] = lambda facts: facts,
     ) -> DataFrame:
         """Add the table's other columns to the facts whose ``on`` columns equal its own.
 
         ``where`` is a further SQL condition on both sides, and ``how`` is ``left``, ``inner``, ``left_semi``
-        or ``left_anti``. Null keys match nothing.
+        or ``left_anti``. Null keys match nothing. If the keys are costly to derive, let ``add_keys`` do it,
+        so that the search for hot keys derives them for its sample only.
         """
         if self.is_small:
-            return _join(facts, self.rows.hint("broadcast"), on, where, how)
+            return _join(add_keys(facts), self.rows.hint("broadcast"), on, where, how)
 
-        is_hot = _is_hot(facts, on)
+        is_hot = _is_hot(add_keys(facts.sample(_HOT_KEY_SAMPLE, seed=0)), on)
         # A row's input partition is the same in every attempt of a task, which a random salt would not be.
-        salted = facts.selectExpr("*", f"IF({is_hot}, spark_partition_id() % {_SALTS}, 0) AS _salt")
+        salted = add_keys(facts).selectExpr("*", f"IF({is_hot}, spark_partition_id() % {_SALTS}, 0) AS _salt")
         copied = self.rows.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {_SALTS - 1}, 0))) AS _salt")
         return _join(salted, copied.hint("merge"), [*on, "_salt"], where, how).drop("_salt")
 
@@ -102,14 +108,13 @@ def _join(facts: DataFrame, table: DataFrame, on: Sequence[str], where: str | No
     return joined.drop(*table_keys.values())
 
 
-def _is_hot(facts: DataFrame, keys: Sequence[str]) -> str:
-    """A SQL test for the keys, null included, that hold a large share of the facts; at most 500 pass it.
+def _is_hot(sample: DataFrame, keys: Sequence[str]) -> str:
+    """A SQL test for the keys, null included, that hold a large share of the sample; at most 500 pass it.
 
     The sample only guides the layout: whichever keys it finds, the join gives the same rows.
     """
     key_hash = f"xxhash64({', '.join(keys)})"
-    sample = facts.sample(_HOT_KEY_SAMPLE, seed=0).selectExpr(f"{key_hash} AS key_hash")
-    hot = sample.freqItems(["key_hash"], _HOT_KEY_SHARE).collect()[0][0]
+    hot = sample.selectExpr(f"{key_hash} AS key_hash").freqItems(["key_hash"], _HOT_KEY_SHARE).collect()[0][0]
     return f"{key_hash} IN ({', '.join(map(str, hot))})" if hot else "false"
 
 

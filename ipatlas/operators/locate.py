@@ -70,12 +70,15 @@ class BlockIndex:
 
     def attach(self, addresses: DataFrame) -> DataFrame:
         """Add the winning block of each row's ``ip_num``; its columns are null if there is none."""
+        inside = "_address >= _first AND _address <= _last"
+        matched = self.ranges.attach(addresses, [*self.by, "_cell"], inside, add_keys=self._with_cell)
+        return matched.drop("_address", "_cell", "_first", "_last")
+
+    def _with_cell(self, addresses: DataFrame) -> DataFrame:
         # A key that is never null keeps Spark from inferring null filters that would parse the address again.
         keyed = addresses.selectExpr("*", "coalesce(ip_num, -1) AS _address")
         keyed = _with_cell_bits(keyed, "_address", self.cell_sizes, self.by)
-        keyed = keyed.selectExpr("* EXCEPT (_bits)", "shiftleft(shiftright(_address, _bits), _bits) AS _cell")
-        matched = self.ranges.attach(keyed, [*self.by, "_cell"], "_address >= _first AND _address <= _last")
-        return matched.drop("_address", "_cell", "_first", "_last")
+        return keyed.selectExpr("* EXCEPT (_bits)", "shiftleft(shiftright(_address, _bits), _bits) AS _cell")
 
 
 @dataclass(frozen=True)

@@ -52,6 +52,12 @@ def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in file_system.globStatus(path) or ())
 
 
+def create_marker(spark: SparkSession, location: str) -> None:
+    """Leave an empty file, unless it is already there."""
+    file_system, path = hadoop_path(spark, location)
+    file_system.createNewFile(path)
+
+
 def folder_version(spark: SparkSession, folder: str) -> tuple[int, ...]:
     """The number and size of the files under a folder, and when it was last modified. It reads no data."""
     file_system, path = hadoop_path(spark, folder)

@@ -9,6 +9,7 @@ from ipatlas.functions.ipv4 import with_address
 from ipatlas.functions.utc import utc_day
 from ipatlas.operators.snapshots import among_dates, distinct_dates
 from ipatlas.session import in_parallel
+from ipatlas.sources.daily import DailyLog
 from ipatlas.sources.tables import SCHEMAS
 from ipatlas.sources.versioned import AppendTable, UpsertTable
 from ipatlas.storage import checkpoint_with_stats
@@ -18,13 +19,16 @@ from ipatlas.streaming.live import LiveLocator
 IS_LATE = "unix_micros(logged_at) - unix_micros(ts) > 3600L * 1000000"
 
 
-def unseen_requests(requests: DataFrame, seen: DataFrame) -> DataFrame:
-    """One copy of each request whose ``request_id`` is not in ``seen``. Both have the ``day`` of the request.
+def append_unseen(log: DailyLog, batch_id: int, requests: DataFrame) -> DataFrame:
+    """Add one copy of each request that no earlier batch had to the log, and return what was added.
 
-    Copies of a request are equal, so only the batch's days are searched and Parquet skips all other files.
+    Copies of a request are equal, so only the days on which the batch's requests were made are searched.
     """
-    on_same_days = seen.where(among_dates("day", distinct_dates(requests, "day")))
-    return requests.distinct().join(on_same_days.select("request_id"), "request_id", "left_anti")
+    requests = requests.withColumn("day", utc_day("ts")).select(*log.columns)
+    days = distinct_dates(requests, "day")
+    seen = log.read(days).where(f"step < {batch_id}").select("request_id")
+    log.write(batch_id, requests.distinct().join(seen, "request_id", "left_anti"))
+    return log.read(days).where(f"step = {batch_id}")
 
 
 class RequestLog(StreamingJob):
@@ -32,15 +36,14 @@ class RequestLog(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "request_id BIGINT, ts TIMESTAMP, visitor_id BIGINT, ip STRING, is_late BOOLEAN, day DATE"
-        self.table = AppendTable(spark, f"{folder}/log", schema)
+        schema = "request_id BIGINT, ts TIMESTAMP, visitor_id BIGINT, ip STRING, is_late BOOLEAN"
+        self.table = DailyLog(spark, f"{folder}/log", schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        requests = batch.withColumns({"is_late": F.expr(IS_LATE), "day": utc_day("ts")}).drop("logged_at")
-        self.table.write(batch_id, unseen_requests(requests, self.table.read(before=batch_id)))
+        append_unseen(self.table, batch_id, batch.selectExpr("*", f"{IS_LATE} AS is_late"))
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("day")
+        return self.table.read().drop("day", "step")
 
 
 class CountryWindows(StreamingJob):

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ipatlas.functions.ipv4 import with_address
-from ipatlas.functions.utc import utc_day
-from ipatlas.sources.versioned import AppendTable, UpsertTable
+from ipatlas.sources.daily import DailyLog
+from ipatlas.sources.versioned import UpsertTable
 from ipatlas.storage import checkpoint_with_stats
 from ipatlas.streaming.job import StreamingJob
 from ipatlas.streaming.live import LiveLocator
-from ipatlas.streaming.request_log import unseen_requests
+from ipatlas.streaming.request_log import append_unseen
 
 _MICROS_PER_MINUTE = 60_000_000
 
@@ -26,9 +26,8 @@ class VisitorSessions(StreamingJob):
         super().__init__(spark, folder)
         self.locator = locator
         self._gap = f"{gap_minutes * _MICROS_PER_MINUTE}L"
-        self._seen = AppendTable(
-            spark, f"{folder}/requests", "request_id BIGINT, visitor_id BIGINT, ts TIMESTAMP, ip_num BIGINT, day DATE"
-        )
+        seen = "request_id BIGINT, visitor_id BIGINT, ts TIMESTAMP, ip_num BIGINT"
+        self._seen = DailyLog(spark, f"{folder}/requests", seen)
         schema = (
             "visitor_id BIGINT, start_micros BIGINT, end_micros BIGINT, requests BIGINT, "
             "first_found STRUCT<ts: TIMESTAMP, request_id: BIGINT, country_name: STRING>, country_names ARRAY<STRING>"
@@ -36,12 +35,8 @@ class VisitorSessions(StreamingJob):
         self.table = UpsertTable(spark, f"{folder}/sessions", schema, key=["visitor_id", "start_micros"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        requests = with_address(batch.where("visitor_id IS NOT NULL")).withColumn("day", utc_day("ts"))
-        unseen = unseen_requests(requests.select(*self._seen.schema.names), self._seen.read(before=batch_id))
-        self._seen.write(batch_id, unseen)
-        pieces, span = checkpoint_with_stats(
-            self._pieces(self._seen.read_steps([batch_id])), first="coalesce(min(start_micros), 0)"
-        )
+        requests = append_unseen(self._seen, batch_id, with_address(batch.where("visitor_id IS NOT NULL")))
+        pieces, span = checkpoint_with_stats(self._pieces(requests), first="coalesce(min(start_micros), 0)")
         # A session's end never moves back, so one that ended long before this batch cannot be touched by it.
         recent = f"end_micros >= {span['first']}L - {self._gap}"
         stored = self.table.read(before=batch_id, where=recent, among=pieces.select("visitor_id").distinct())
