@@ -52,12 +52,17 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _list_jobs() -> int:
     for name in plans.__all__:
-        print(f"{name}: {inspect.getdoc(getattr(plans, name)).splitlines()[0]}")
+        purpose = inspect.getdoc(getattr(plans, name)).splitlines()[0].replace("``", "")
+        print(f"{name}: {purpose}")
     return 0
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = getattr(plans, args.job)(spark, args.data_dir, **{name: _literal(value) for name, value in args.set})
+    job, parameters = getattr(plans, args.job), {name: _literal(value) for name, value in args.set}
+    known = list(inspect.signature(job).parameters)[2:]
+    if unknown := parameters.keys() - known:
+        raise SystemExit(f"{args.job} has no parameter {min(unknown)!r}; it takes {', '.join(known) or 'none'}")
+    result = job(spark, args.data_dir, **parameters)
     if args.result:
         write_files(result, args.result, args.format)
     else:

@@ -28,8 +28,7 @@ def snapshot_locator(blocks: Snapshots, places: Snapshots) -> Locator:
     """Lookups in all snapshots at once, for rows that name their ``blocks_date`` and ``places_date``."""
 
     def index_blocks() -> BlockIndex:
-        rows = blocks.rows.withColumnRenamed("snapshot_date", "blocks_date")
-        return BlockIndex.build(rows, by=["blocks_date"], groups=len(blocks.dates))
+        return BlockIndex.build(blocks.rows.withColumnRenamed("snapshot_date", "blocks_date"), by=["blocks_date"])
 
     return Locator(*in_parallel(blocks.rows.sparkSession, index_blocks, lambda: _dated_places(places, NAMES)))
 
@@ -42,9 +41,14 @@ def answer_as_of(
     Each table's snapshot holds until its next one, across missed days. Before both tables have one, the
     status is ``no_release`` and the names are null.
     """
-    locator = locator or snapshot_locator(blocks, places)
+    locator, blocks_date, places_date = in_parallel(
+        requests.sparkSession,
+        lambda: locator or snapshot_locator(blocks, places),
+        lambda: blocks.in_force("_day"),
+        lambda: places.in_force("_day"),
+    )
     dated = with_address(requests).withColumn("_day", release_day(time_column))
-    dated = dated.withColumns({"blocks_date": blocks.in_force("_day"), "places_date": places.in_force("_day")})
+    dated = dated.withColumns({"blocks_date": blocks_date, "places_date": places_date})
     released = "blocks_date IS NOT NULL AND places_date IS NOT NULL"
     return locator.answer(dated.drop("_day")).withColumns(
         {name: F.expr(f"IF({released}, {name}, NULL)") for name in NAMES}

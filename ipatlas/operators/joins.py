@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,16 +23,18 @@ _SALTS = 128
 
 @dataclass(frozen=True)
 class Size:
-    """A table's row count, and the memory that all its rows and its widest row take."""
+    """A table's row count, the memory that all its rows and its widest row take, and its number of groups."""
 
     rows: int
     total_bytes: int
     widest_bytes: int
+    groups: int
 
     @classmethod
-    def of(cls, table: DataFrame) -> Size:
-        width = _row_bytes(table)
-        measured = table.selectExpr("count(*)", f"sum({width})", f"max({width})").collect()[0]
+    def of(cls, table: DataFrame, by: Sequence[str] = ()) -> Size:
+        """Measure the table. Without ``by`` it is one group."""
+        width, groups = _row_bytes(table), f"count(DISTINCT struct({', '.join(by)}))" if by else "1"
+        measured = table.selectExpr("count(*)", f"sum({width})", f"max({width})", groups).collect()[0]
         return cls(*(value or 0 for value in measured))
 
 
@@ -41,12 +43,13 @@ class LookupTable:
     """Rows to look up by key, with an upper bound on their size that decides how they are joined.
 
     A table within ``spark.ipatlas.broadcastBytes`` is broadcast, so the other side is never shuffled. A
-    larger one is joined by shuffle, with the other side's hot keys spread over many tasks.
+    larger one is joined by shuffle, with the other side's hot keys spread over many tasks. Only a stored
+    table has ``stats``.
     """
 
     rows: DataFrame
     max_bytes: int
-    stats: dict[str, Any] = field(default_factory=dict)
+    stats: dict[str, Any] | None = None
 
     @classmethod
     def stored(cls, rows: DataFrame, **aggregates: str) -> LookupTable:
@@ -65,7 +68,7 @@ class LookupTable:
 
     def kept(self) -> LookupTable:
         """The same table, stored unless it already is."""
-        return self if self.stats else self.stored(self.rows)
+        return self if self.stats is not None else self.stored(self.rows)
 
     @property
     def is_small(self) -> bool:

@@ -29,8 +29,8 @@ _KEY_BYTES = 32
 class BlockIndex:
     """The winning block of every address, laid out for an equi-join on a *cell* of the address space.
 
-    A zone is cut into equal cells, the more the more blocks it holds. That keeps the index within a few
-    times the number of blocks however wide they are, and the ranges per cell at about four, 513 at worst.
+    Each zone (a /16) is cut into equal cells, one for about every four of its blocks. However wide the blocks
+    are, that keeps the index within a few times their number, and a cell never holds more than 513 ranges.
     """
 
     cell_sizes: LookupTable
@@ -44,19 +44,18 @@ class BlockIndex:
         columns: Sequence[str] = ("geoname_id",),
         by: Sequence[str] = (),
         rule: MatchRule = MatchRule.FIRST_IN_FILE,
-        groups: int = 1,
     ) -> BlockIndex:
-        """Index ``block_ord`` and ``columns``, separately for each of the ``groups`` values that ``by`` takes."""
-        size = Size.of(blocks.select(*by, "block_ord", *columns))
-        row_bytes = size.widest_bytes + _KEY_BYTES
-        cell_sizes = LookupTable.bounded(_cell_sizes(blocks, by), min(size.rows, ZONES * groups) * row_bytes)
+        """Index ``block_ord`` and ``columns``, separately for each value of ``by``."""
+        size = Size.of(blocks.select(*by, "block_ord", *columns), by)
+        zones, row_bytes = ZONES * size.groups, size.widest_bytes + _KEY_BYTES
+        cell_sizes = LookupTable.bounded(_cell_sizes(blocks, by), min(size.rows, zones) * row_bytes)
         ranges = _with_cell_bits(winning_ranges(blocks, columns, by, rule), "range_start", cell_sizes, by)
         cells = "sequence(shiftleft(shiftright(range_start, _bits), _bits), range_end, shiftleft(1L, _bits))"
         indexed = ranges.selectExpr(
             *by, "range_start AS _first", "range_end AS _last", "block_ord", *columns, f"explode({cells}) AS _cell"
         )
         # A block adds at most two ranges and half a cell, and a zone one more row.
-        max_rows = 3 * size.rows + ZONES * groups
+        max_rows = 3 * size.rows + zones
         return cls(cell_sizes, LookupTable.bounded(indexed, max_rows * row_bytes), tuple(by))
 
     def stored(self) -> BlockIndex:
@@ -110,10 +109,10 @@ class PlaceIndex:
 class Locator:
     """Answers lookups from one block index and one place index."""
 
-    def __init__(self, blocks: BlockIndex, places: PlaceIndex):
-        self._blocks: BlockIndex = blocks
-        self._places: PlaceIndex | None = places
-        if not places.places.is_small and set(places.by) <= set(blocks.by):
+    def __init__(self, blocks: BlockIndex, places: PlaceIndex | None = None):
+        """``places`` may be left out if the block index already carries them."""
+        self._blocks, self._places = blocks, places
+        if places and not places.places.is_small and set(places.by) <= set(blocks.by):
             # With the places joined to the ranges beforehand, the addresses are shuffled once and not twice.
             self._blocks, self._places = blocks.enriched(places.attach), None
 
@@ -125,10 +124,8 @@ class Locator:
 
     def stored(self) -> Locator:
         """The same locator with its indexes computed once, for many lookups."""
-        if self._places is None:
-            return self
-        spark = self._blocks.ranges.rows.sparkSession
-        return Locator(*in_parallel(spark, self._blocks.stored, self._places.stored))
+        indexes = [index for index in (self._blocks, self._places) if index]
+        return Locator(*in_parallel(self._blocks.ranges.rows.sparkSession, *(index.stored for index in indexes)))
 
     def match(self, addresses: DataFrame) -> DataFrame:
         """Add the winning block of each row's ``ip_num`` and that block's place, or nulls."""

@@ -6,7 +6,7 @@ twice as many distinct networks, so no window here can grow with the data.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from enum import Enum
 
 from pyspark.sql import DataFrame
@@ -64,8 +64,8 @@ def winning_ranges(
     Returns ``by``, the inclusive ``range_start`` and ``range_end``, and the winner's ``block_ord`` and
     ``columns``. No range crosses a zone, and neighbours may have the same winner; see :func:`merge_runs`.
 
-    Each zone is swept from left to right. Networks of one length never overlap, so the only candidates at
-    a position are the most recently opened network of each length.
+    Each zone is swept from left to right. Networks of one length never overlap, so at any position there is
+    at most one open candidate of each length.
     """
     carried = ", ".join(["block_ord", *columns])
     pieces = distinct_networks(blocks, columns, by).selectExpr(
@@ -73,17 +73,17 @@ def winning_ranges(
         "range_start",
         "range_end",
         "prefix_len AS layer",
-        f"struct({rule.value} AS precedence, {carried}, range_end AS claim_end) AS claim",
+        f"struct({rule.value} AS precedence, {carried}) AS claim",
         f"explode(sequence({_ZONE}, shiftright(range_end, {ZONE_BITS}))) AS zone",
     )
     # Networks of a zone's size or more all cover it entirely, so the best of them stands for them all.
-    candidates = [f"min(IF(layer <= {_ZONE_PREFIX}, claim, NULL))"]
-    candidates += [_latest_claim(length) for length in range(_ZONE_PREFIX + 1, 33)]
-    best = "slice(sort_array(filter(claims, claim -> claim.claim_end >= range_start)), 1, 1)"
+    candidates = {"wide": f"min(IF(layer <= {_ZONE_PREFIX}, claim, NULL))"}
+    candidates |= {f"length_{length}": _open_claim(length) for length in range(_ZONE_PREFIX + 1, 33)}
     return (
         _sweep(pieces, by, candidates)
-        .selectExpr(*by, "range_start", "range_end", f"inline({best})")
-        .drop("precedence", "claim_end")
+        .selectExpr(*by, "range_start", "range_end", f"inline(array(least({', '.join(candidates)})))")
+        .where("block_ord IS NOT NULL")
+        .drop("precedence")
     )
 
 
@@ -97,21 +97,10 @@ def compare_winners(old_blocks: DataFrame, new_blocks: DataFrame) -> DataFrame:
         for side, blocks in enumerate((old_blocks, new_blocks))
     ]
     pieces = winning_ranges(sides[0].union(sides[1]), by=["side"]).selectExpr(
-        "range_start",
-        "range_end",
-        "side AS layer",
-        "struct(geoname_id, range_end AS claim_end) AS claim",
-        f"{_ZONE} AS zone",
-    )
-    ids = (
-        f"IF(claims[{layer}].claim_end >= range_start, claims[{layer}].geoname_id, NULL) AS {side}_geoname_id"
-        for layer, side in enumerate(("old", "new"))
-    )
-    return (
-        _sweep(pieces, (), [_latest_claim(0), _latest_claim(1)])
-        .selectExpr("range_start", "range_end", *ids)
-        .where("old_geoname_id IS NOT NULL OR new_geoname_id IS NOT NULL")
+        "range_start", "range_end", "side AS layer", "geoname_id AS claim", f"{_ZONE} AS zone"
     )
+    ids = _sweep(pieces, (), {"old_geoname_id": _open_claim(0), "new_geoname_id": _open_claim(1)})
+    return ids.where("old_geoname_id IS NOT NULL OR new_geoname_id IS NOT NULL")
 
 
 def merge_runs(ranges: DataFrame, values: Sequence[str] = ()) -> DataFrame:
@@ -149,23 +138,26 @@ def ranges_to_networks(ranges: DataFrame) -> DataFrame:
     )
 
 
-def _latest_claim(layer: int) -> str:
-    return f"last(IF(layer = {layer}, claim, NULL), true)"
+def _open_claim(layer: int) -> str:
+    """The claim of the layer's latest event, which is null if that was the end of a piece."""
+    return f"max_by(claim, IF(layer = {layer}, event, NULL))"
 
 
-def _sweep(pieces: DataFrame, by: Sequence[str], aggregates: Sequence[str]) -> DataFrame:
-    """Cut each zone wherever a piece begins or ends; ``claims`` holds the aggregates of all pieces begun so far."""
+def _sweep(pieces: DataFrame, by: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
+    """Cut each zone wherever a piece begins or ends, and aggregate the events up to each resulting range.
+
+    An event is twice its position, plus one for a beginning, which thus comes after an end at the same place.
+    """
     zone_start = f"shiftleft(zone, {ZONE_BITS})"
-    cuts = pieces.selectExpr(
-        *by,
-        "zone",
-        f"""stack(2, greatest(range_start, {zone_start}), layer, claim,
-                     least(range_end, {zone_start} + {_ZONE_MASK}) + 1, NULL, NULL) AS (cut, layer, claim)""",
-    )
-    order = f"PARTITION BY {', '.join([*by, 'zone'])} ORDER BY cut"
-    so_far = ", ".join(f"{aggregate} OVER ({order} ROWS UNBOUNDED PRECEDING)" for aggregate in aggregates)
-    return cuts.selectExpr(
-        *by, "cut AS range_start", f"lead(cut) OVER ({order}) - 1 AS range_end", f"array({so_far}) AS claims"
+    begin = f"2 * greatest(range_start, {zone_start}) + 1"
+    end = f"2 * (least(range_end, {zone_start} + {_ZONE_MASK}) + 1)"
+    # The window needs this shuffle anyway. Done first, it moves half as many rows, and much narrower ones.
+    zoned = pieces.repartition(*by, "zone")
+    events = zoned.selectExpr(*by, "zone", "layer", f"stack(2, {begin}, claim, {end}, NULL) AS (event, claim)")
+    order = f"PARTITION BY {', '.join([*by, 'zone'])} ORDER BY event"
+    so_far = (f"{sql} OVER ({order} ROWS UNBOUNDED PRECEDING) AS {name}" for name, sql in aggregates.items())
+    return events.selectExpr(
+        *by, "event DIV 2 AS range_start", f"lead(event) OVER ({order}) DIV 2 - 1 AS range_end", *so_far
     ).where("range_end >= range_start")
 
 

@@ -101,8 +101,8 @@ def sample_requests_by_country(spark: SparkSession, data_dir: str, size: int = 1
     The draw goes by a seeded hash of ``request_id``, so row order and repeated deliveries do not affect it.
     """
     tables = Tables(spark, data_dir)
-    requests = with_address(tables.requests.select("request_id", "ts", "ip").distinct())
-    found = tables.locator(["country_name"]).found_in_country(requests).select("request_id", "ts", "ip", "country_name")
+    located = tables.locator(["country_name"]).found_in_country(with_address(tables.requests))
+    found = located.select("request_id", "ts", "ip", "country_name").distinct()
     totals = found.groupBy("country_name").agg(F.expr("count(*) AS total"))
     return (
         top_per_group(found, ["country_name"], f"xxhash64(request_id, {seed:d}L), request_id", size)

@@ -10,7 +10,7 @@ from ipatlas.functions.ipv4 import valid_addresses
 from ipatlas.functions.utc import utc_day
 from ipatlas.operators.components import with_components
 from ipatlas.operators.joins import LookupTable
-from ipatlas.plans.maps.traffic import on_the_map
+from ipatlas.plans.maps.traffic import POINT, on_the_map
 from ipatlas.sources.tables import Tables
 from ipatlas.storage import checkpoint
 
@@ -26,8 +26,8 @@ def impossible_travel(
     the visitor's other hours.
     """
     tables = Tables(spark, data_dir)
-    requests = _visits(tables).select("request_id", "visitor_id", "ts", "ip_num").distinct()
-    stops = on_the_map(tables, requests).selectExpr(
+    requests = on_the_map(tables, _visits(tables)).select("request_id", "visitor_id", "ts", *POINT).distinct()
+    stops = requests.selectExpr(
         "visitor_id",
         f"floor(unix_seconds(ts) / {_SLICE_SECONDS}) AS slice",
         "struct(unix_micros(ts) AS micros, request_id, latitude, longitude) AS here",
@@ -57,10 +57,11 @@ def impossible_travel(
 def visitor_home_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visitor's home: the country seen on the most UTC days, then with the most requests, then first by name."""
     tables = Tables(spark, data_dir)
-    requests = _visits(tables).select("request_id", "visitor_id", utc_day("ts").alias("day"), "ip_num").distinct()
     return (
         tables.locator(["country_name"])
-        .found_in_country(requests)
+        .found_in_country(_visits(tables))
+        .select("request_id", "visitor_id", utc_day("ts").alias("day"), "country_name")
+        .distinct()
         .groupBy("visitor_id", "country_name")
         .agg(F.expr("count(DISTINCT day) AS days"), F.expr("count(*) AS requests"))
         .groupBy("visitor_id")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import threading
 import uuid
@@ -11,6 +12,8 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ipatlas.errors import MissingInput
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
@@ -52,6 +55,17 @@ def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in file_system.globStatus(path) or ())
 
 
+def input_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """What a glob matches, in the form that Spark's readers take. Raises ``MissingInput`` if that is nothing.
+
+    Given the glob itself, a reader would also log a long and harmless stack trace.
+    """
+    paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in find_paths(spark, pattern)]
+    if not paths:
+        raise MissingInput(f"there are no files at {pattern}")
+    return paths
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Leave an empty file, unless it is already there."""
     file_system, path = hadoop_path(spark, location)

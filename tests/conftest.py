@@ -22,10 +22,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.maxMetadataStringLength": "2000",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log -XX:TieredStopAtLevel=1"
-        " -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
     }
-    session = build_session("ipatlas-tests", "local[4]", settings)
+    session = build_session("ipatlas-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -224,7 +224,7 @@ def _landed_lines() -> list[tuple]:
         "raw/ipv4/2024/01/01/only header.csv": "network,geoname_id,latitude,longitude,postal_code",
         "raw/ipv4/2024/01/02/b+%20.csv": _BLOCKS_CSV.replace("\r\n", "\n"),
         "raw/ipv4/2024/01/02/b.csv": _MORE_BLOCKS_CSV,
-        "raw/ipv4/2024/01/02/b!.csv": "gone,network,geoname_id,latitude,longitude,network\n01,9.0.0.0/8,9,9,9,second",
+        "raw/ipv4/2024/01/02/b![1].csv": "gone,network,geoname_id,latitude,longitude,network\n01,9.0.0.0/8,9,9,9,2nd",
         "raw/ipv4/2024/01/02/b.csv.tmp": "network\nleftover",
         "raw/ipv4/2024/01/03/late.csv.tmp": "network\nleftover",
         "raw/data/2024/01/02/p.csv": _PLACES_CSV.decode(errors="replace"),

@@ -10,6 +10,8 @@ from contextlib import redirect_stdout
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+Rows = DataFrame | pa.Table | Iterable[tuple]
+
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, with timestamps that carry their zone."""
@@ -22,12 +24,13 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in columns)))
 
 
-def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: pa.Table | Iterable[tuple]) -> None:
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """The same rows equally often; floats may differ in their last digits. Two tables must agree in names too."""
-    if isinstance(actual, DataFrame) and isinstance(expected, pa.Table):
-        assert actual.columns == expected.column_names
+    actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
+    if isinstance(actual, pa.Table) and isinstance(expected, pa.Table):
+        assert actual.column_names == expected.column_names
     got, wanted = (
-        sorted(rows_of(rows) if isinstance(rows, DataFrame | pa.Table) else map(tuple, rows), key=_sort_key)
+        sorted(rows_of(rows) if isinstance(rows, pa.Table) else map(tuple, rows), key=_sort_key)
         for rows in (actual, expected)
     )
     for got_row, wanted_row in zip(got, wanted):

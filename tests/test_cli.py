@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pyarrow.parquet as pq
+import pytest
 
 from ipatlas import Database, plans
 from ipatlas.cli import main
@@ -21,6 +22,8 @@ def test_a_job_takes_parameters(spark, awkward_dir, tmp_path):
         ["run", "preview_tables", "--data-dir", awkward_dir, "--set", "rows=3", "--result", f"{tmp_path}/out"]
     ) == 0
     assert pq.read_table(tmp_path / "out").num_rows == 6
+    with pytest.raises(SystemExit, match="no parameter 'lines'; it takes rows"):
+        main(["run", "preview_tables", "--data-dir", awkward_dir, "--set", "lines=3"])
 
 
 def test_refresh_load_locate_and_stream(spark, settings, tmp_path):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ipatlas import plans
@@ -12,16 +14,22 @@ from tests.support.tables import run_sql
 DEFINITIONS = sql_definitions()
 
 
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
+def results(request, spark):
+    """The tables and each job's future result. On small tables a job mostly waits, so several run at once."""
+    data_dir = request.getfixturevalue(request.param)
+
+    def run(job: str):
+        return getattr(plans, job)(spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield data_dir, {job: pool.submit(run, job) for job in DEFINITIONS}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", DEFINITIONS)
-def test_job_matches_its_definition(spark, data_dir, job):
+def test_job_matches_its_definition(results, job):
+    data_dir, running = results
     expected = run_sql(data_dir, DEFINITIONS[job])
     assert expected.num_rows > 0
-    assert_same_rows(getattr(plans, job)(spark, data_dir), expected)
-
-
-@pytest.mark.parametrize(
-    "job",
-    ["locate_requests", "locate_as_of", "matching_blocks", "validate_blocks", "linked_visitors", "shadowed_blocks"],
-)
-def test_job_needs_no_broadcast(spark, awkward_dir, nothing_fits, job):
-    assert_same_rows(getattr(plans, job)(spark, awkward_dir), run_sql(awkward_dir, DEFINITIONS[job]))
+    assert_same_rows(running[job].result(), expected)
