@@ -13,8 +13,8 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 from ipatlas.storage import checkpoint_with_stats
 
 BROADCAST_SETTING = "spark.ipatlas.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 256 << 20
 
+_DEFAULT_BROADCAST_BYTES = 256 << 20
 _FIELD_BYTES = 8
 _HOT_KEY_SHARE = 0.002
 _HOT_KEY_SAMPLE = 0.02
@@ -72,6 +72,7 @@ class LookupTable:
 
     @property
     def is_small(self) -> bool:
+        """Whether the table is broadcast."""
         return self.max_bytes <= broadcast_limit(self.rows.sparkSession)
 
     def attach(
@@ -99,7 +100,10 @@ class LookupTable:
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    """The setting or, without it, 256 MiB, but no more than a sixteenth of the heap in which broadcasts are built."""
+    if configured := spark.conf.get(BROADCAST_SETTING, None):
+        return int(configured)
+    return min(_DEFAULT_BROADCAST_BYTES, spark._jvm.Runtime.getRuntime().maxMemory() // 16)
 
 
 def _join(facts: DataFrame, table: DataFrame, on: Sequence[str], where: str | None, how: str) -> DataFrame:

@@ -41,6 +41,7 @@ class LogisticModel:
         return cls(round(model.intercept, _DECIMALS), dict(zip(features, coefficients)))
 
     def probability(self) -> Column:
+        """The model's estimate for a row that has the columns its features use."""
         terms = (f"({weight!r}D) * double({feature})" for feature, weight in self.coefficients.items())
         return F.expr(f"1 / (1 + exp(-({' + '.join([f'{self.intercept!r}D', *terms])})))")
 

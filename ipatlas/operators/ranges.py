@@ -65,7 +65,7 @@ def winning_ranges(
     ``columns``. No range crosses a zone, and neighbours may have the same winner; see :func:`merge_runs`.
 
     Each zone is swept from left to right. Networks of one length never overlap, so at any position there is
-    at most one open candidate of each length.
+    at most one open candidate of each length. The candidates are compared as structs, precedence first.
     """
     carried = ", ".join(["block_ord", *columns])
     pieces = distinct_networks(blocks, columns, by).selectExpr(
@@ -116,6 +116,7 @@ def merge_runs(ranges: DataFrame, values: Sequence[str] = ()) -> DataFrame:
 
 def uncovered_ranges(blocks: DataFrame) -> DataFrame:
     """The maximal runs of addresses that lie in no valid block."""
+    # A last block that contains everything wins exactly where no other does.
     everything = blocks.sparkSession.sql("SELECT 1 AS block_ord, '0.0.0.0/0' AS network")
     with_fallback = blocks.selectExpr("0 AS block_ord", "network").union(everything)
     return merge_runs(winning_ranges(with_fallback, columns=()).where("block_ord = 1"))
@@ -146,6 +147,7 @@ def _open_claim(layer: int) -> str:
 def _sweep(pieces: DataFrame, by: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
     """Cut each zone wherever a piece begins or ends, and aggregate the events up to each resulting range.
 
+    A piece is a range in a ``zone`` with a ``claim``, the value it brings, on a ``layer`` of disjoint pieces.
     An event is twice its position, plus one for a beginning, which thus comes after an end at the same place.
     """
     zone_start = f"shiftleft(zone, {ZONE_BITS})"

@@ -81,6 +81,7 @@ def among_dates(column: str, dates: Sequence[dt.date]) -> str:
 
 
 def date_sql(date: dt.date | None) -> str:
+    """A date, or null, as a SQL literal."""
     return f"DATE '{date.isoformat()}'" if date else "CAST(NULL AS DATE)"
 
 

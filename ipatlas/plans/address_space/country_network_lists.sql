@@ -5,7 +5,8 @@ WITH RECURSIVE runs AS (
         SELECT *, sum(opens) OVER (ORDER BY piece_start) AS run
         FROM (
             SELECT piece_start, piece_end, country_name,
-                   if(lag(piece_end) OVER w = piece_start - 1 AND lag(country_name) OVER w = country_name, 0, 1) AS opens
+                   if(lag(piece_end) OVER w = piece_start - 1 AND lag(country_name) OVER w = country_name,
+                       0, 1) AS opens
             FROM current_pieces JOIN current_places USING (geoname_id)
             WHERE country_name IS NOT NULL WINDOW w AS (ORDER BY piece_start)
         )

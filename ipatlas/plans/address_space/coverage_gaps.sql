@@ -1,5 +1,6 @@
 SELECT gap_start, gap_end, gap_end - gap_start + 1 AS addresses,
-       format('{}.{}.{}.{}', gap_start >> 24, (gap_start >> 16) & 255, (gap_start >> 8) & 255, gap_start & 255) AS first_ip,
+       format('{}.{}.{}.{}', gap_start >> 24, (gap_start >> 16) & 255, (gap_start >> 8) & 255, gap_start & 255)
+           AS first_ip,
        format('{}.{}.{}.{}', gap_end >> 24, (gap_end >> 16) & 255, (gap_end >> 8) & 255, gap_end & 255) AS last_ip
 FROM (
     SELECT coalesce(max(range_end) OVER (ORDER BY range_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), -1) + 1

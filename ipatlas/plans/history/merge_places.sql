@@ -3,7 +3,8 @@ SELECT geoname_id, continent_name, country_name, subdivision_1_name, city_name,
        snapshot_date < (SELECT max(snapshot_date) FROM geo_places) AS retired
 FROM (
     SELECT *, [continent_name, country_name, subdivision_1_name, city_name] AS names,
-           (lag(names, 1, names) OVER (PARTITION BY geoname_id ORDER BY snapshot_date) IS DISTINCT FROM names)::INT AS renamed
+           (lag(names, 1, names) OVER (PARTITION BY geoname_id ORDER BY snapshot_date) IS DISTINCT FROM names)::INT
+               AS renamed
     FROM places
 )
 WINDOW id AS (PARTITION BY geoname_id)

@@ -1,4 +1,5 @@
-SELECT request_id, coalesce(own.continent_name, if(own.loc_ord IS NULL, registered.continent_name, NULL)) AS continent_name,
+SELECT request_id, coalesce(own.continent_name, if(own.loc_ord IS NULL, registered.continent_name, NULL))
+    AS continent_name,
        coalesce(own.country_name, registered.country_name) AS country_name,
        CASE WHEN own.loc_ord IS NOT NULL THEN 'block' WHEN registered.loc_ord IS NOT NULL THEN 'registered'
             ELSE 'none' END AS source

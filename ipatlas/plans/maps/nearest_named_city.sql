@@ -6,7 +6,8 @@ in_reach AS (
     SELECT u.block_ord, n.geoname_id, n.city_name,
            2 * 6371 * asin(least(1, sqrt(
                pow(sin(radians(n.latitude - u.latitude) / 2), 2)
-               + cos(radians(u.latitude)) * cos(radians(n.latitude)) * pow(sin(radians(n.longitude - u.longitude) / 2), 2)))) AS km
+               + cos(radians(u.latitude)) * cos(radians(n.latitude))
+                   * pow(sin(radians(n.longitude - u.longitude) / 2), 2)))) AS km
     FROM placed u JOIN placed n ON n.latitude BETWEEN u.latitude - 0.5 AND u.latitude + 0.5
     WHERE u.city_name IS NULL AND n.city_name IS NOT NULL AND km <= 50
 ),

@@ -7,6 +7,7 @@ usual AS (
 SELECT block_ord, geoname_id, usual_latitude, usual_longitude,
        2 * 6371 * asin(least(1, sqrt(
            pow(sin(radians(usual_latitude - latitude) / 2), 2)
-           + cos(radians(latitude)) * cos(radians(usual_latitude)) * pow(sin(radians(usual_longitude - longitude) / 2), 2)))) AS distance_km
+           + cos(radians(latitude)) * cos(radians(usual_latitude))
+               * pow(sin(radians(usual_longitude - longitude) / 2), 2)))) AS distance_km
 FROM placed JOIN usual USING (geoname_id)
 WHERE distance_km > 200

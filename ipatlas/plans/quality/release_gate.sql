@@ -6,7 +6,8 @@ WITH block_counts AS (
 days AS (
     SELECT snapshot_date, coalesce(blocks, 0) AS blocks, coalesce(places, 0) AS places,
            coalesce(bad_networks, 0) AS bad_networks, coalesce(unresolved, 0) AS unresolved
-    FROM block_counts FULL JOIN (SELECT snapshot_date, count(*) AS places FROM geo_places GROUP BY 1) USING (snapshot_date)
+    FROM block_counts FULL JOIN (SELECT snapshot_date, count(*) AS places FROM geo_places GROUP BY 1)
+        USING (snapshot_date)
 )
 SELECT *, CASE WHEN blocks = 0 OR places = 0 THEN 'incomplete'
                WHEN 10 * abs(blocks - previous_blocks) > previous_blocks THEN 'size_jump'

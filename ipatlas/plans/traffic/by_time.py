@@ -26,6 +26,7 @@ class HourlyTraffic:
 
     @classmethod
     def of(cls, tables: Tables) -> HourlyTraffic:
+        """Count the found requests in one pass over the log."""
         located = tables.locator(["country_name"]).match(with_address(tables.requests))
         counts = located.groupBy("country_name", epoch_hour("ts").alias("hour")).agg(F.expr("count(*) AS requests"))
         counts, span = checkpoint_with_stats(counts, first="coalesce(min(hour), 0)", last="coalesce(max(hour), 0)")

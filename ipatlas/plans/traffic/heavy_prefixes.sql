@@ -13,7 +13,8 @@ at_8 AS (
     SELECT ip_num, total, coalesce(charged, CASE WHEN 1000 * count(*) OVER w >= total THEN 8 END) AS charged
     FROM at_16 WINDOW w AS (PARTITION BY ip_num >> 24, charged)
 )
-SELECT format('{}.{}.{}.{}/{}', start >> 24, (start >> 16) & 255, (start >> 8) & 255, start & 255, prefix_len) AS network,
+SELECT format('{}.{}.{}.{}/{}', start >> 24, (start >> 16) & 255, (start >> 8) & 255, start & 255, prefix_len)
+    AS network,
        prefix_len, count(*) AS requests, count(*) FILTER (charged = prefix_len) AS residual_requests
 FROM (SELECT *, (ip_num >> (32 - prefix_len)) << (32 - prefix_len) AS start
       FROM (SELECT *, unnest([32, 24, 16, 8]) AS prefix_len FROM at_8))

@@ -8,7 +8,8 @@ WITH steps AS (
 SELECT request_id, visitor_id, previous_request_id,
        2 * 6371 * asin(least(1, sqrt(
            pow(sin(radians(latitude - from_latitude) / 2), 2)
-           + cos(radians(from_latitude)) * cos(radians(latitude)) * pow(sin(radians(longitude - from_longitude) / 2), 2)))) AS distance_km,
+           + cos(radians(from_latitude)) * cos(radians(latitude))
+               * pow(sin(radians(longitude - from_longitude) / 2), 2)))) AS distance_km,
        elapsed_seconds
 FROM steps
 WHERE previous_request_id IS NOT NULL AND distance_km > 500 AND distance_km > 1000 * elapsed_seconds / 3600

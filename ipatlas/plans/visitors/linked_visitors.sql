@@ -1,4 +1,5 @@
-WITH RECURSIVE uses AS (SELECT DISTINCT ip_num, visitor_id FROM requests WHERE ip_num IS NOT NULL AND visitor_id IS NOT NULL),
+WITH RECURSIVE uses AS (SELECT DISTINCT ip_num, visitor_id FROM requests
+    WHERE ip_num IS NOT NULL AND visitor_id IS NOT NULL),
 shared AS (SELECT * FROM uses QUALIFY count(*) OVER (PARTITION BY ip_num) <= 10),
 links AS (SELECT DISTINCT a.visitor_id AS src, b.visitor_id AS dst FROM shared a JOIN shared b USING (ip_num)),
 reached (visitor_id, other) AS (

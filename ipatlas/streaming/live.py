@@ -30,6 +30,7 @@ class LiveLocator:
         return cls(lambda: snapshots_version(Tables(spark, data_dir)), lambda: Tables(spark, data_dir).locator())
 
     def current(self) -> Locator:
+        """Lookups in the tables as they are now."""
         # Read first, the version can only be older than the tables, which costs one more build at worst.
         version = self._version()
         if self._built is None or self._built[0] != version:

@@ -42,6 +42,16 @@ def test_distinct_addresses_are_close(spark, request, tables):
         assert week_addresses == pytest.approx(len(week), rel=0.05, abs=2)
 
 
+def test_weekly_estimates_come_from_stored_sketches(spark, awkward_dir, tmp_path):
+    def last_days(rows):
+        return [row for row in rows if row["ts"] >= at("2024-01-11T00:00")]
+
+    output_dir = f"{tmp_path}/output"
+    estimates = plans.approx_distinct_addresses(spark, awkward_dir, output_dir).toArrow()
+    short_log = changed_copy(awkward_dir, tmp_path / "tables", "lookup_requests", last_days)
+    assert_same_rows(plans.approx_distinct_addresses(spark, short_log, output_dir), estimates)
+
+
 def test_heavy_networks_among_more_than_the_sketch_tracks(spark, tmp_path):
     ts = at("2024-01-01T23:59:59")
     counts = Counter({f"{20 + n // 65536}.{n // 256 % 256}.{n % 256}": 1 for n in range(90_000)})
