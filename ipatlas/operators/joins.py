@@ -82,15 +82,19 @@ class LookupTable:
         where: str | None = None,
         how: str = "left",
         add_keys: Callable[[DataFrame], DataFrame] = lambda facts: facts,
+        may_be_skewed: bool = True,
     ) -> DataFrame:
         """Add the table's other columns to the facts whose ``on`` columns equal its own.
 
         ``where`` is a further SQL condition on both sides, and ``how`` is ``left``, ``inner``, ``left_semi``
         or ``left_anti``. Null keys match nothing. If the keys are costly to derive, let ``add_keys`` do it,
-        so that the search for hot keys derives them for its sample only.
+        so that the search for hot keys derives them for its sample only. Facts that cannot have a hot key
+        are spared that search with ``may_be_skewed=False``.
         """
         if self.is_small:
             return _join(add_keys(facts), self.rows.hint("broadcast"), on, where, how)
+        if not may_be_skewed:
+            return _join(add_keys(facts), self.rows.hint("merge"), on, where, how)
 
         is_hot = _is_hot(add_keys(facts.sample(_HOT_KEY_SAMPLE, seed=0)), on)
         # A row's input partition is the same in every attempt of a task, which a random salt would not be.

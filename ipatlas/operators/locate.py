@@ -67,10 +67,13 @@ class BlockIndex:
         """The index with columns that are derived once per range, and not once per address."""
         return replace(self, ranges=LookupTable.stored(add_columns(self.ranges.rows)))
 
-    def attach(self, addresses: DataFrame) -> DataFrame:
-        """Add the winning block of each row's ``ip_num``; its columns are null if there is none."""
-        inside = "_address >= _first AND _address <= _last"
-        matched = self.ranges.attach(addresses, [*self.by, "_cell"], inside, add_keys=self._with_cell)
+    def attach(self, addresses: DataFrame, distinct: bool = False) -> DataFrame:
+        """Add the winning block of each row's ``ip_num``; its columns are null if there is none.
+
+        Say so if the addresses are ``distinct`` and not null: a cell then has at most 65,536, and none can be hot.
+        """
+        on, inside = [*self.by, "_cell"], "_address >= _first AND _address <= _last"
+        matched = self.ranges.attach(addresses, on, inside, add_keys=self._with_cell, may_be_skewed=not distinct)
         return matched.drop("_address", "_cell", "_first", "_last")
 
     def _with_cell(self, addresses: DataFrame) -> DataFrame:

@@ -19,9 +19,9 @@ from ipatlas.storage import checkpoint
 POINT = ("latitude", "longitude")
 
 
-def on_the_map(tables: Tables, addresses: DataFrame) -> DataFrame:
+def on_the_map(tables: Tables, addresses: DataFrame, distinct: bool = False) -> DataFrame:
     """The rows whose ``ip_num`` has a winning block with valid coordinates, with those coordinates."""
-    return tables.block_index(*POINT).attach(addresses).where(has_coordinates())
+    return tables.block_index(*POINT).attach(addresses, distinct).where(has_coordinates())
 
 
 def traffic_grid(spark: SparkSession, data_dir: str, cells_per_degree: Sequence[int] = (1, 4, 16)) -> DataFrame:
@@ -30,7 +30,7 @@ def traffic_grid(spark: SparkSession, data_dir: str, cells_per_degree: Sequence[
     zooms = ", ".join(f"{zoom:d}" for zoom in cells_per_degree)
     # An address has one point, so distinct addresses add up from points to cells.
     return (
-        on_the_map(tables, valid_addresses(tables.requests).groupBy("ip_num").count())
+        on_the_map(tables, valid_addresses(tables.requests).groupBy("ip_num").count(), distinct=True)
         .selectExpr("*", f"explode(array({zooms})) AS cells_per_degree")
         .groupBy(
             "cells_per_degree",

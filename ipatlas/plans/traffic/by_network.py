@@ -19,7 +19,7 @@ def block_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     usage = (
         tables.block_index()
-        .attach(_per_address(tables.requests))
+        .attach(_per_address(tables.requests), distinct=True)
         .groupBy("block_ord")
         .agg(F.expr("sum(requests) AS requests"), F.expr("count(*) AS addresses"), F.expr("max(last_ts) AS last_ts"))
     )
@@ -35,7 +35,7 @@ def unmatched_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     missed = (
         tables.block_index()
-        .attach(_per_address(tables.requests))
+        .attach(_per_address(tables.requests), distinct=True)
         .where("block_ord IS NULL")
         .groupBy(network_start("ip_num", 24).alias("start"))
         .agg(
