@@ -4,9 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ipatlas.storage import checkpoint
+
+# monotonically_increasing_id() holds a row's place in its partition in this many low bits.
+_PLACE_BITS = 33
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]) -> DataFrame:
     """Per key, the lowest value of the unique column ``order`` and that row's ``columns``, nulls included.
@@ -35,12 +41,16 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order_by: str, limit: in
     return _first_rows(rows, group, order_by, limit)
 
 
-def number_rows(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
-    """Add a unique number that rises with a total order, though not in steps of one.
+def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
+    """Number the rows from 0, without gaps, in a total order. They are sorted by many tasks and checkpointed.
 
-    The sort is distributed. The numbers hold for one run of the plan, so store them before using them twice.
+    A row's number is its place in its partition plus the size of the partitions before, which alone are collected.
     """
-    return rows.orderBy(*order_by).selectExpr("*", f"monotonically_increasing_id() AS {name}")
+    stored = checkpoint(rows.orderBy(*order_by).withColumn(name, F.monotonically_increasing_id()))
+    partition, place = F.shiftright(name, _PLACE_BITS), F.col(name).bitwiseAND((1 << _PLACE_BITS) - 1)
+    sizes = dict(stored.groupBy(partition).count().collect())
+    before = np.cumsum([0, *(sizes.get(index, 0) for index in range(max(sizes, default=0)))])
+    return stored.withColumn(name, F.lit(before)[partition] + place)
 
 
 def rank_in_slices(rows: DataFrame, keys: Sequence[str], slice_by: str, order_by: str, name: str) -> DataFrame:

@@ -16,6 +16,9 @@ from ipatlas.errors import MissingInput
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A reader holds up to a row group, so those of tables with very wide rows are measured often and kept small.
+_STORED_TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": 32 << 20, "parquet.page.size.row.check.min": 1}
+
 _choosing_folder = threading.Lock()
 
 
@@ -42,6 +45,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write the rows to the shared folder as Parquet and read them back.
+
+    Unlike a checkpoint, the table is compressed, can be read column by column and has a size that Spark plans with.
+    """
+    folder = new_folder(rows.sparkSession, purpose)
+    rows.write.options(**_STORED_TABLE_OPTIONS).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def checkpoint_with_stats(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint the rows and evaluate SQL aggregates over them in the same pass."""
     stats = Observation()
