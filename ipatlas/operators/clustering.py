@@ -17,7 +17,6 @@ from ipatlas.session import in_parallel
 from ipatlas.storage import checkpoint
 
 _SETTLED_KM = 0.5
-_MAX_PASSES = 300
 _SEEDED_TRIALS = 8
 _TRIAL_PASSES = 100
 # Degrees are cut to this many decimals, a tenth of a millimetre, so that the order of summing leaves no trace.
@@ -60,13 +59,11 @@ def choose_sites(points: DataFrame, sites: int, seed: int) -> DataFrame:
     trials = in_parallel(spark, *(partial(_assign, points, start) for start in starts if start))
     clusters = min(trials, key=lambda trial: sum(cluster.squared_distance for cluster in trial), default=[])
 
-    for _ in range(_MAX_PASSES):
+    while True:
         spare = _spare_sites(clusters, sites)
         if not spare and all(_chord_km(cluster.site, cluster.mean) < _SETTLED_KM for cluster in clusters):
             break
         clusters = _assign(points, [cluster.mean for cluster in clusters] + spare)
-    else:
-        raise RuntimeError(f"the sites were still moving after {_MAX_PASSES} passes")
 
     ranked = sorted(clusters, key=lambda cluster: (-cluster.weight, cluster.site))
     rows = [

@@ -18,23 +18,20 @@ _DEFAULT_BROADCAST_BYTES = 256 << 20
 _FIELD_BYTES = 8
 _HOT_KEY_SHARE = 0.002
 _HOT_KEY_SAMPLE = 0.02
-_SALTS = 128
 
 
 @dataclass(frozen=True)
 class Size:
-    """A table's row count, the memory that all its rows and its widest row take, and its number of groups."""
+    """A table's row count, and the memory that all its rows and its widest row take."""
 
     rows: int
     total_bytes: int
     widest_bytes: int
-    groups: int
 
     @classmethod
-    def of(cls, table: DataFrame, by: Sequence[str] = ()) -> Size:
-        """Measure the table. Without ``by`` it is one group."""
-        width, groups = _row_bytes(table), f"count(DISTINCT struct({', '.join(by)}))" if by else "1"
-        measured = table.selectExpr("count(*)", f"sum({width})", f"max({width})", groups).collect()[0]
+    def of(cls, table: DataFrame) -> Size:
+        width = row_bytes(table)
+        measured = table.selectExpr("count(*)", f"sum({width})", f"max({width})").collect()[0]
         return cls(*(value or 0 for value in measured))
 
 
@@ -54,7 +51,7 @@ class LookupTable:
     @classmethod
     def stored(cls, rows: DataFrame, **aggregates: str) -> LookupTable:
         """Checkpoint and measure the rows. Further SQL aggregates over them end up in ``stats``."""
-        rows, stats = checkpoint_with_stats(rows, _bytes=f"sum({_row_bytes(rows)})", **aggregates)
+        rows, stats = checkpoint_with_stats(rows, _bytes=f"sum({row_bytes(rows)})", **aggregates)
         return cls(rows, stats["_bytes"] or 0, stats)
 
     @classmethod
@@ -89,17 +86,19 @@ class LookupTable:
         ``where`` is a further SQL condition on both sides, and ``how`` is ``left``, ``inner``, ``left_semi``
         or ``left_anti``. Null keys match nothing. If the keys are costly to derive, let ``add_keys`` do it,
         so that the search for hot keys derives them for its sample only. Facts that cannot have a hot key
-        are spared that search with ``may_be_skewed=False``.
+        are spared that search with ``may_be_skewed=False``. A stream cannot be searched ahead of its batches,
+        so its hot keys are left to adaptive execution.
         """
         if self.is_small:
             return _join(add_keys(facts), self.rows.hint("broadcast"), on, where, how)
-        if not may_be_skewed:
+        if facts.isStreaming or not may_be_skewed:
             return _join(add_keys(facts), self.rows.hint("merge"), on, where, how)
 
         is_hot = _is_hot(add_keys(facts.sample(_HOT_KEY_SAMPLE, seed=0)), on)
+        salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         # A row's input partition is the same in every attempt of a task, which a random salt would not be.
-        salted = add_keys(facts).selectExpr("*", f"IF({is_hot}, spark_partition_id() % {_SALTS}, 0) AS _salt")
-        copied = self.rows.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {_SALTS - 1}, 0))) AS _salt")
+        salted = add_keys(facts).selectExpr("*", f"IF({is_hot}, spark_partition_id() % {salts}, 0) AS _salt")
+        copied = self.rows.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt")
         return _join(salted, copied.hint("merge"), [*on, "_salt"], where, how).drop("_salt")
 
 
@@ -129,7 +128,7 @@ def _is_hot(sample: DataFrame, keys: Sequence[str]) -> str:
     return f"{key_hash} IN ({', '.join(map(str, hot))})" if hot else "false"
 
 
-def _row_bytes(table: DataFrame) -> str:
+def row_bytes(table: DataFrame) -> str:
     """SQL for an upper estimate of a row's size in Spark's binary format."""
     terms = [f"{_FIELD_BYTES * (len(table.schema) + 1)}L"]
     for column in table.schema:

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ipatlas.functions.answers import NAMES, fill_not_found, has_geoname, lookup_status
-from ipatlas.functions.ipv4 import valid_networks, with_address
-from ipatlas.operators.joins import LookupTable, Size
+from ipatlas.functions.ipv4 import with_address
+from ipatlas.operators.joins import LookupTable, Size, row_bytes
 from ipatlas.operators.ordering import first_per_key
-from ipatlas.operators.ranges import ZONE_BITS, ZONES, MatchRule, winning_ranges
+from ipatlas.operators.ranges import ZONE_BITS, ZONES, MatchRule, distinct_networks, flatten_networks
 from ipatlas.session import in_parallel
+from ipatlas.storage import checkpoint_with_stats
 
 ANSWER = (*NAMES, "lookup_status")
 
@@ -45,18 +46,24 @@ class BlockIndex:
         by: Sequence[str] = (),
         rule: MatchRule = MatchRule.FIRST_IN_FILE,
     ) -> BlockIndex:
-        """Index ``block_ord`` and ``columns``, separately for each value of ``by``."""
-        size = Size.of(blocks.select(*by, "block_ord", *columns), by)
-        zones, row_bytes = ZONES * size.groups, size.widest_bytes + _KEY_BYTES
-        cell_sizes = LookupTable.bounded(_cell_sizes(blocks, by), min(size.rows, zones) * row_bytes)
-        ranges = _with_cell_bits(winning_ranges(blocks, columns, by, rule), "range_start", cell_sizes, by)
+        """Index ``block_ord`` and ``columns``, separately for each value of ``by``. The blocks are parsed once."""
+        parsed = distinct_networks(blocks, columns, by)
+        networks, size = checkpoint_with_stats(
+            parsed,
+            networks="count(*)",
+            widest=f"coalesce(max({row_bytes(parsed.select(*by, 'block_ord', *columns))}), 0)",
+            groups=f"size(collect_set(struct({', '.join(by)})))" if by else "min(1)",
+        )
+        zones, widest = ZONES * (size["groups"] or 0), size["widest"] + _KEY_BYTES
+        cell_sizes = LookupTable.bounded(_cell_sizes(networks, by), min(size["networks"], zones) * widest)
+        ranges = _with_cell_bits(flatten_networks(networks, columns, by, rule), "range_start", cell_sizes, by)
         cells = "sequence(shiftleft(shiftright(range_start, _bits), _bits), range_end, shiftleft(1L, _bits))"
         indexed = ranges.selectExpr(
             *by, "range_start AS _first", "range_end AS _last", "block_ord", *columns, f"explode({cells}) AS _cell"
         )
         # A block adds at most two ranges and half a cell, and a zone one more row.
-        max_rows = 3 * size.rows + zones
-        return cls(cell_sizes, LookupTable.bounded(indexed, max_rows * row_bytes), tuple(by))
+        max_rows = 3 * size["networks"] + zones
+        return cls(cell_sizes, LookupTable.bounded(indexed, max_rows * widest), tuple(by))
 
     def stored(self) -> BlockIndex:
         """The same index computed once, for many lookups."""
@@ -176,11 +183,10 @@ def first_places(places: DataFrame, columns: Sequence[str] = NAMES, by: Sequence
     return first_per_key(places.where(has_geoname()), [*by, "geoname_id"], "loc_ord", columns)
 
 
-def _cell_sizes(blocks: DataFrame, by: Sequence[str]) -> DataFrame:
+def _cell_sizes(networks: DataFrame, by: Sequence[str]) -> DataFrame:
     """The host bits of a cell, for the zones that need more than one."""
     return (
-        valid_networks(blocks)
-        .groupBy(*by, F.expr(f"shiftright(range_start, {ZONE_BITS}) AS _zone"))
+        networks.groupBy(*by, F.expr(f"shiftright(range_start, {ZONE_BITS}) AS _zone"))
         .count()
         .where(f"count > {_BLOCKS_PER_CELL}")
         .selectExpr(*by, "_zone", f"int(greatest({ZONE_BITS} - ceil(log2(count / {_BLOCKS_PER_CELL})), 0)) AS _bits")

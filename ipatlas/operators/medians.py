@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import logging
+from functools import reduce
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -13,14 +13,12 @@ from ipatlas.operators import local_median
 from ipatlas.operators.joins import LookupTable
 from ipatlas.storage import checkpoint
 
-log = logging.getLogger(__name__)
-
 cloudpickle.register_pickle_by_value(local_median)
 
 _RELATIVE_GAP = 5e-4
 _ABSOLUTE_GAP_KM = 0.005
 # Per pass, how many cells span the distance from a cell to the current estimate.
-_RESOLUTIONS = (16, 16, 32, 64, 64, 64, 64, 64)
+_RESOLUTIONS = (16, 16, 32, 64, 64, 64, 64, 64, 128, 128, 256, 256, 512, 512)
 _FINEST_ANGLE = 1e-6
 _COARSEST_ANGLE = 0.25
 _SOLVED = (
@@ -35,22 +33,26 @@ def median_points(rows: DataFrame, group: str) -> DataFrame:
     Each pass bins a group's points into cells that are small near the current estimate and large far from
     it. However many points there are, that leaves a bounded summary, which one task solves. Moving points to
     their cell's centroid shortens mean distances, so the solution is both the next estimate and a lower
-    bound. The search ends when every estimate is within 0.05% or 5 m of its bound.
+    bound. A group is done when its estimate is within 0.05% or 5 m of its bound, and the others go on with
+    finer cells. If the finest leave a group unsettled, that is an error: no unproven point is ever returned.
     """
     counted = rows.groupBy(F.col(group).alias("group_key"), "latitude", "longitude").agg(F.expr("count(*) AS weight"))
     points = checkpoint(counted.withColumns(unit_vector()))
     means = points.groupBy("group_key").agg(*(F.expr(f"sum(weight * {axis}) AS next_{axis}") for axis in "xyz"))
     estimates = LookupTable.stored(means)
     allowed = f"greatest(lowest_angle * {_RELATIVE_GAP}D, {_ABSOLUTE_GAP_KM / EARTH_RADIUS_KM}D)"
+    is_settled, settled = f"angle - lowest_angle <= {allowed}", []
     for resolution in _RESOLUTIONS:
         cells = _summarize(_centered(points, estimates), resolution)
         solved = cells.groupBy("group_key").applyInArrow(local_median.solve_summary, _SOLVED)
-        estimates = LookupTable.stored(solved, unsettled=f"count_if(angle - lowest_angle > {allowed})")
+        estimates = LookupTable.stored(solved, unsettled=f"count_if(NOT ({is_settled}))")
+        settled.append(estimates.rows.where(is_settled))
         if estimates.stats["unsettled"] == 0:
             break
+        estimates = estimates.with_rows(estimates.rows.where(f"NOT ({is_settled})"))
     else:
-        log.warning("%d median points could not be shown to be within the tolerance", estimates.stats["unsettled"])
-    return estimates.rows.selectExpr(
+        raise RuntimeError(f"{estimates.stats['unsettled']} median points cannot be shown to be within the tolerance")
+    return reduce(DataFrame.union, settled).selectExpr(
         f"group_key AS {group}",
         "weight",
         "center_latitude AS latitude",
@@ -60,11 +62,11 @@ def median_points(rows: DataFrame, group: str) -> DataFrame:
 
 
 def _centered(points: DataFrame, estimates: LookupTable) -> DataFrame:
-    """The points with their group's next estimate and their ``angle`` to it."""
+    """The points of the groups that have a next estimate, with it and their ``angle`` to it."""
     center = (column.alias(f"center_{name}") for name, column in direction("next_x", "next_y", "next_z").items())
     centers = estimates.with_rows(estimates.rows.select("group_key", *center))
     distance = distance_km("latitude", "longitude", "center_latitude", "center_longitude")
-    return centers.attach(points, ["group_key"]).withColumn("angle", distance / EARTH_RADIUS_KM)
+    return centers.attach(points, ["group_key"], how="inner").withColumn("angle", distance / EARTH_RADIUS_KM)
 
 
 def _summarize(points: DataFrame, resolution: int) -> DataFrame:

@@ -63,12 +63,18 @@ def winning_ranges(
 
     Returns ``by``, the inclusive ``range_start`` and ``range_end``, and the winner's ``block_ord`` and
     ``columns``. No range crosses a zone, and neighbours may have the same winner; see :func:`merge_runs`.
+    """
+    return flatten_networks(distinct_networks(blocks, columns, by), columns, by, rule)
+
+
+def flatten_networks(networks: DataFrame, columns: Sequence[str], by: Sequence[str], rule: MatchRule) -> DataFrame:
+    """:func:`winning_ranges` for what :func:`distinct_networks` returns.
 
     Each zone is swept from left to right. Networks of one length never overlap, so at any position there is
     at most one open candidate of each length. The candidates are compared as structs, precedence first.
     """
     carried = ", ".join(["block_ord", *columns])
-    pieces = distinct_networks(blocks, columns, by).selectExpr(
+    pieces = networks.selectExpr(
         *by,
         "range_start",
         "range_end",
@@ -103,6 +109,37 @@ def compare_winners(old_blocks: DataFrame, new_blocks: DataFrame) -> DataFrame:
     return ids.where("old_geoname_id IS NOT NULL OR new_geoname_id IS NOT NULL")
 
 
+def differing_ranges(old: DataFrame, new: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Where two sets of disjoint ranges give a different ``claim``: ``by``, the bounds, ``old`` and ``new``.
+
+    No input range may cross a zone. A side's claim is null where it has no range.
+    """
+    sides = [
+        ranges.selectExpr(*by, "range_start", "range_end", f"{layer} AS layer", "claim", f"{_ZONE} AS zone")
+        for layer, ranges in enumerate((old, new))
+    ]
+    compared = _sweep(sides[0].union(sides[1]), by, {"old": _open_claim(0), "new": _open_claim(1)})
+    return compared.where("old IS DISTINCT FROM new")
+
+
+def weight_in_ranges(ranges: DataFrame, addresses: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per ``by``, the ``weight`` of the distinct ``ip_num`` inside its ranges, of which none may cross a zone.
+
+    A range's weight is the difference of a running sum at its two ends, so an address is handled once, however
+    many ranges hold it.
+    """
+    ends = "stack(2, 2 * range_start, -1, 2 * range_end + 2, 1) AS (event, sign)"
+    points = addresses.selectExpr(f"shiftright(ip_num, {ZONE_BITS}) AS zone", "2 * ip_num + 1 AS event", "weight")
+    return (
+        ranges.selectExpr(*by, f"{_ZONE} AS zone", ends)
+        .unionByName(points, allowMissingColumns=True)
+        .selectExpr(*by, "sign", "sum(weight) OVER (PARTITION BY zone ORDER BY event) AS so_far")
+        .where("sign IS NOT NULL")
+        .groupBy(*by)
+        .agg(F.expr("coalesce(sum(sign * so_far), 0) AS weight"))
+    )
+
+
 def merge_runs(ranges: DataFrame, values: Sequence[str] = ()) -> DataFrame:
     """Join touching ranges with equal ``values`` into maximal runs. No input range may cross a zone.
 
