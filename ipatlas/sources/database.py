@@ -19,6 +19,7 @@ log = logging.getLogger(__name__)
 SETTINGS_PREFIX = "spark.ipatlas.jdbc."
 
 _VERSIONS_TABLE = "table_versions"
+_MYSQL_URLS = ("jdbc:mysql:", "jdbc:mariadb:")
 _WRITE_ATTEMPTS = 3
 _ROWS_PER_TRIP = "10000"
 
@@ -28,8 +29,8 @@ class Database:
     """A database to serve tables from.
 
     ``options`` are Spark's JDBC options, such as ``user``, ``password`` and ``driver``. ``create_table_options``
-    is appended to ``CREATE TABLE``; MySQL needs ``CHARACTER SET utf8mb4`` to hold every name. ``connections``
-    bounds how many tasks write or read at once.
+    is appended to ``CREATE TABLE``. For MySQL and MariaDB it defaults to ``CHARACTER SET utf8mb4``, which holds
+    every name. ``connections`` bounds how many tasks write or read one table at once.
 
     A table is never rebuilt in place. Its successor is staged under another name, checked, and then renamed,
     so readers see a complete table at all times.
@@ -69,6 +70,11 @@ class Database:
             raise MissingInput(f"set {SETTINGS_PREFIX}url: executors cannot reach an embedded database")
         return cls.embedded()
 
+    @property
+    def table_options(self) -> str:
+        """What is appended to ``CREATE TABLE``."""
+        return self.create_table_options or ("CHARACTER SET utf8mb4" if self.url.startswith(_MYSQL_URLS) else "")
+
     def replace(self, rows: DataFrame, table: str, key: str) -> None:
         """Make the table hold exactly these rows. ``key`` is a unique, never null number column."""
         self.stage(rows, table, key)
@@ -78,17 +84,18 @@ class Database:
         """Write the table's successor, in place of any that an earlier run left behind.
 
         A task that is lost just after its commit runs again and inserts its rows twice. The key shows
-        that, and the write is then repeated.
+        that, and the write is then repeated. Last the key is indexed, so that a slice is read without a full scan.
         """
         staged = _staged(table)
-        options = {"batchsize": _ROWS_PER_TRIP, "createTableOptions": self.create_table_options}
+        options = {"batchsize": _ROWS_PER_TRIP, "createTableOptions": self.table_options}
         writer = rows.write.format("jdbc").options(**(options | self._options(staged))).mode("overwrite")
         for _ in range(_WRITE_ATTEMPTS):
             writer.save()
             with self._connect(rows.sparkSession) as connection:
                 (surplus,) = connection.row(f"SELECT COUNT(*) - COUNT(DISTINCT {connection.quote(key)}) FROM {staged}")
-            if surplus == 0:
-                return
+                if surplus == 0:
+                    connection.run(index_statement(staged, connection.quote(key)))
+                    return
             log.warning("%s holds %d rows twice; writing it again", staged, surplus)
         raise RuntimeError(f"{key} is still not unique in {staged} after {_WRITE_ATTEMPTS} writes")
 
@@ -97,14 +104,19 @@ class Database:
         with self._connect(spark) as connection:
             if not connection.has_table(_VERSIONS_TABLE):
                 connection.run(f"CREATE TABLE {_VERSIONS_TABLE} (table_name VARCHAR(128), version CHAR(32))")
-            connection.run(
-                *swap_statements(self.url, table, connection.has_table(table)),
-                f"DELETE FROM {_VERSIONS_TABLE} WHERE table_name = '{table}'",
-                f"INSERT INTO {_VERSIONS_TABLE} VALUES ('{table}', '{uuid.uuid4().hex}')",
-            )
+            connection.run(*swap_statements(self.url, table, connection.has_table(table)), *_new_version(table))
+
+    def absorb(self, spark: SparkSession, table: str, key: str) -> None:
+        """Add the staged rows to the served table in one transaction, except those whose key it already has."""
+        staged = _staged(table)
+        with self._connect(spark) as connection:
+            known = f"SELECT 1 FROM {table} t WHERE t.{connection.quote(key)} = s.{connection.quote(key)}"
+            insert = f"INSERT INTO {table} SELECT * FROM {staged} s WHERE NOT EXISTS ({known})"
+            connection.run(insert, *_new_version(table))
+            connection.run(f"DROP TABLE {staged}")
 
     def version(self, spark: SparkSession, table: str) -> str | None:
-        """A token that changes whenever the table is replaced; null if it never was."""
+        """A token that changes whenever the table does; null if it was never served."""
         with self._connect(spark) as connection:
             if not connection.has_table(_VERSIONS_TABLE):
                 return None
@@ -144,7 +156,7 @@ class Database:
 def swap_statements(url: str, table: str, exists: bool) -> list[str]:
     """The SQL that puts the staged table in the place of ``table`` without a moment in which neither is there."""
     staged = _staged(table)
-    if url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) and exists:
+    if url.startswith(_MYSQL_URLS) and exists:
         # These commit after every schema change, but rename several tables atomically.
         retired = f"{table}_retired"
         swap = f"RENAME TABLE {table} TO {retired}, {staged} TO {table}"
@@ -154,6 +166,18 @@ def swap_statements(url: str, table: str, exists: bool) -> list[str]:
     return [f"DROP TABLE {table}", rename] if exists else [rename]
 
 
+def index_statement(table: str, quoted_key: str) -> str:
+    """An index keeps its name when its table is renamed, so each gets a new one."""
+    return f"CREATE UNIQUE INDEX key_{uuid.uuid4().hex[:20]} ON {table} ({quoted_key})"
+
+
+def _new_version(table: str) -> list[str]:
+    return [
+        f"DELETE FROM {_VERSIONS_TABLE} WHERE table_name = '{table}'",
+        f"INSERT INTO {_VERSIONS_TABLE} VALUES ('{table}', '{uuid.uuid4().hex}')",
+    ]
+
+
 class _Connection:
     """The few statements that Spark's JDBC source cannot issue, over a ``java.sql.Connection``."""
 

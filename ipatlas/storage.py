@@ -6,6 +6,8 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -62,6 +64,16 @@ def checkpoint_with_stats(rows: DataFrame, **aggregates: str) -> tuple[DataFrame
     return checkpoint(observed), stats.get
 
 
+@contextmanager
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors for the length of a block. What an executor loses is computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob on any Hadoop file system, sorted; none if the folder is missing."""
     file_system, path = hadoop_path(spark, pattern)
@@ -73,12 +85,38 @@ def input_paths(spark: SparkSession, pattern: str) -> list[str]:
 
     Given the glob itself, a reader would also log a long and harmless stack trace.
     """
-    paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in find_paths(spark, pattern)]
+    return [_escaped(path) for path in _required_paths(spark, pattern)]
+
+
+def visible_inputs(spark: SparkSession, pattern: str) -> tuple[list[str], dict[str, str]]:
+    """Like :func:`input_paths`, for input of which nothing may be skipped.
+
+    Spark's readers ignore a file whose name starts with ``_`` or ``.``, so such a file is copied to the shared
+    folder under a plain name. The second result gives the original path for the name of each copy.
+    """
+    paths, originals = [], {}
+    for path in _required_paths(spark, pattern):
+        file_system, source = hadoop_path(spark, path)
+        if source.getName().startswith(("_", ".")) and file_system.getFileStatus(source).isFile():
+            copy = new_folder(spark, "visible")
+            shared, target = hadoop_path(spark, copy)
+            spark._jvm.org.apache.hadoop.fs.FileUtil.copy(file_system, source, shared, target, False, shared.getConf())
+            originals[target.getName()], path = path, copy
+        paths.append(_escaped(path))
+    return paths, originals
+
+
+def _required_paths(spark: SparkSession, pattern: str) -> list[str]:
+    paths = find_paths(spark, pattern)
     if not paths:
         raise MissingInput(f"there are no files at {pattern}")
     return paths
 
 
+def _escaped(path: str) -> str:
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Leave an empty file, unless it is already there."""
     file_system, path = hadoop_path(spark, location)
