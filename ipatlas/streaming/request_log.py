@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,23 +15,32 @@ from ipatlas.session import in_parallel
 from ipatlas.sources.daily import DailyLog
 from ipatlas.sources.tables import SCHEMAS
 from ipatlas.sources.versioned import AppendTable, UpsertTable
-from ipatlas.storage import checkpoint_with_stats
+from ipatlas.storage import held
 from ipatlas.streaming.job import StreamingJob
 from ipatlas.streaming.live import LiveLocator
 
 IS_LATE = "unix_micros(logged_at) - unix_micros(ts) > 3600L * 1000000"
 
 
-def append_unseen(log: DailyLog, batch_id: int, requests: DataFrame) -> DataFrame:
-    """Add one copy of each request that no earlier batch had to the log, and return what was added.
+class SeenRequests:
+    """The ids of all requests so far, sorted by day and bucket."""
 
-    Copies of a request are equal, so only the days on which the batch's requests were made are searched.
-    """
-    requests = requests.withColumn("day", utc_day("ts")).select(*log.columns)
-    days = distinct_dates(requests, "day")
-    seen = log.read(days).where(f"step < {batch_id}").select("request_id")
-    log.write(batch_id, requests.distinct().join(seen, "request_id", "left_anti"))
-    return log.read(days).where(f"step = {batch_id}")
+    def __init__(self, spark: SparkSession, folder: str):
+        self._ids = UpsertTable(spark, folder, "request_id BIGINT, day DATE", ["request_id"], sort_by=["day"])
+
+    @contextmanager
+    def first_copies(self, batch_id: int, requests: DataFrame) -> Iterator[DataFrame]:
+        """One copy, with its ``day``, of each request that no earlier batch had. They count as seen from now on.
+
+        Copies of a request are equal, so only the batch's days and buckets are searched. What is stored there is
+        cut down to the batch's ids before anything is shuffled.
+        """
+        with held(requests.withColumn("day", utc_day("ts")).distinct()) as distinct:
+            on_its_days = among_dates("day", distinct_dates(distinct, "day"))
+            seen = self._ids.read(batch_id, on_its_days, among=distinct.select("request_id"))
+            with held(distinct.join(seen.select("request_id"), "request_id", "left_anti")) as unseen:
+                self._ids.upsert(batch_id, unseen)
+                yield unseen
 
 
 class RequestLog(StreamingJob):
@@ -38,9 +50,12 @@ class RequestLog(StreamingJob):
         super().__init__(spark, folder)
         schema = "request_id BIGINT, ts TIMESTAMP, visitor_id BIGINT, ip STRING, is_late BOOLEAN"
         self.table = DailyLog(spark, f"{folder}/log", schema)
+        self._seen = SeenRequests(spark, f"{folder}/seen")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        append_unseen(self.table, batch_id, batch.selectExpr("*", f"{IS_LATE} AS is_late"))
+        requests = batch.selectExpr("* EXCEPT (logged_at)", f"{IS_LATE} AS is_late")
+        with self._seen.first_copies(batch_id, requests) as unseen:
+            self.table.write(batch_id, unseen)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("day", "step")
@@ -59,22 +74,23 @@ class CountryWindows(StreamingJob):
         self.late = AppendTable(spark, f"{folder}/late", SCHEMAS["lookup_requests"])
         schema = "window_start TIMESTAMP, window_end TIMESTAMP, country_name STRING, day DATE, requests BIGINT"
         key = ["window_start", "window_end", "country_name", "day"]
-        self.table = UpsertTable(spark, f"{folder}/counts", schema, key)
+        self.table = UpsertTable(spark, f"{folder}/counts", schema, key, sort_by=["day"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        _, (added, span) = in_parallel(
-            self.spark,
-            lambda: self.late.write(batch_id, batch.where(IS_LATE)),
-            lambda: checkpoint_with_stats(self._counts(batch.where(f"NOT ({IS_LATE})")), days="collect_set(day)"),
-        )
-        stored = self.table.read(before=batch_id, where=among_dates("day", span["days"]))
-        totals = (
-            added.selectExpr(*self.table.columns, "true AS changed")
-            .union(stored.selectExpr("*", "false"))
-            .groupBy(*self.table.key)
-            .agg(F.expr("sum(requests) AS requests"), F.expr("max(changed) AS changed"))
-        )
-        self.table.upsert(batch_id, totals.where("changed"))
+        with held(self._counts(batch.where(f"NOT ({IS_LATE})"))) as added:
+            _, days = in_parallel(
+                self.spark,
+                lambda: self.late.write(batch_id, batch.where(IS_LATE)),
+                lambda: distinct_dates(added, "day"),
+            )
+            stored = self.table.read(before=batch_id, where=among_dates("day", days))
+            totals = (
+                added.selectExpr(*self.table.columns, "true AS changed")
+                .union(stored.selectExpr("*", "false"))
+                .groupBy(*self.table.key)
+                .agg(F.expr("sum(requests) AS requests"), F.expr("max(changed) AS changed"))
+            )
+            self.table.upsert(batch_id, totals.where("changed"))
 
     def result(self) -> DataFrame:
         return self.table.read().drop("day")

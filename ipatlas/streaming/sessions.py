@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ipatlas.functions.ipv4 import with_address
-from ipatlas.sources.daily import DailyLog
 from ipatlas.sources.versioned import UpsertTable
-from ipatlas.storage import checkpoint_with_stats
+from ipatlas.storage import held
 from ipatlas.streaming.job import StreamingJob
 from ipatlas.streaming.live import LiveLocator
-from ipatlas.streaming.request_log import append_unseen
+from ipatlas.streaming.request_log import SeenRequests
 
 _MICROS_PER_MINUTE = 60_000_000
+_END_DAY = "end_micros DIV 86400000000"
 
 
 class VisitorSessions(StreamingJob):
@@ -26,21 +26,21 @@ class VisitorSessions(StreamingJob):
         super().__init__(spark, folder)
         self.locator = locator
         self._gap = f"{gap_minutes * _MICROS_PER_MINUTE}L"
-        seen = "request_id BIGINT, visitor_id BIGINT, ts TIMESTAMP, ip_num BIGINT"
-        self._seen = DailyLog(spark, f"{folder}/requests", seen)
+        self._seen = SeenRequests(spark, f"{folder}/seen")
         schema = (
             "visitor_id BIGINT, start_micros BIGINT, end_micros BIGINT, requests BIGINT, "
             "first_found STRUCT<ts: TIMESTAMP, request_id: BIGINT, country_name: STRING>, country_names ARRAY<STRING>"
         )
-        self.table = UpsertTable(spark, f"{folder}/sessions", schema, key=["visitor_id", "start_micros"])
+        self.table = UpsertTable(spark, f"{folder}/sessions", schema, ["visitor_id", "start_micros"], sort_by=[_END_DAY])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        requests = append_unseen(self._seen, batch_id, with_address(batch.where("visitor_id IS NOT NULL")))
-        pieces, span = checkpoint_with_stats(self._pieces(requests), first="coalesce(min(start_micros), 0)")
-        # A session's end never moves back, so one that ended long before this batch cannot be touched by it.
-        recent = f"end_micros >= {span['first']}L - {self._gap}"
-        stored = self.table.read(before=batch_id, where=recent, among=pieces.select("visitor_id").distinct())
-        self.table.upsert(batch_id, self._changes(pieces, stored))
+        visits = with_address(batch.where("visitor_id IS NOT NULL")).select("request_id", "visitor_id", "ts", "ip_num")
+        with self._seen.first_copies(batch_id, visits) as requests, held(self._pieces(requests)) as pieces:
+            (first,) = pieces.selectExpr("coalesce(min(start_micros), 0)").first()
+            # A session's end never moves back, so one that ended long before this batch cannot be touched by it.
+            recent = f"end_micros >= {first}L - {self._gap}"
+            stored = self.table.read(before=batch_id, where=recent, among=pieces.select("visitor_id").distinct())
+            self.table.upsert(batch_id, self._changes(pieces, stored))
 
     def result(self) -> DataFrame:
         return self.table.read().selectExpr(

@@ -9,7 +9,7 @@ from ipatlas.functions.answers import NAMES
 from ipatlas.functions.ipv4 import with_address
 from ipatlas.sources.datasets import PLACES
 from ipatlas.sources.versioned import UpsertTable
-from ipatlas.storage import checkpoint
+from ipatlas.storage import held
 from ipatlas.streaming.job import StreamingJob
 from ipatlas.streaming.live import LiveLocator
 
@@ -27,11 +27,11 @@ class LastLocations(StreamingJob):
         found = self.locator.current().found(with_address(batch.where("visitor_id IS NOT NULL")))
         sighting = f"struct(ts, request_id, geoname_id, {', '.join(NAMES)})"
         per_visitor = found.groupBy("visitor_id").agg(F.expr(f"max({sighting}) AS seen"))
-        latest = checkpoint(per_visitor.select("visitor_id", "seen.*"))
-        stored = self.table.read(before=batch_id, among=latest.select("visitor_id"))
-        known = stored.selectExpr("visitor_id", "struct(ts, request_id) AS known")
-        newer = latest.join(known, "visitor_id", "left").where("known IS NULL OR struct(ts, request_id) > known")
-        self.table.upsert(batch_id, newer)
+        with held(per_visitor.select("visitor_id", "seen.*")) as latest:
+            stored = self.table.read(before=batch_id, among=latest.select("visitor_id"))
+            known = stored.selectExpr("visitor_id", "struct(ts, request_id) AS known")
+            newer = latest.join(known, "visitor_id", "left").where("known IS NULL OR struct(ts, request_id) > known")
+            self.table.upsert(batch_id, newer)
 
 
 class NewCountryAlerts(StreamingJob):
@@ -49,8 +49,11 @@ class NewCountryAlerts(StreamingJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         found = self.locator.current().found_in_country(with_address(batch.where("visitor_id IS NOT NULL")))
-        seen = checkpoint(found.groupBy(*self.table.key).agg(F.expr("min(struct(ts, request_id)) AS seen")))
-        stored = self.table.read(before=batch_id, among=seen.select("visitor_id").distinct())
+        with held(found.groupBy(*self.table.key).agg(F.expr("min(struct(ts, request_id)) AS seen"))) as seen:
+            stored = self.table.read(before=batch_id, among=seen.select("visitor_id").distinct())
+            self.table.upsert(batch_id, self._changes(seen, stored))
+
+    def _changes(self, seen: DataFrame, stored: DataFrame) -> DataFrame:
         known = stored.selectExpr(*self.table.key, "struct(ts, request_id) AS known", "known_countries AS known_before")
         changed = (
             seen.join(known, self.table.key, "full")
@@ -58,7 +61,7 @@ class NewCountryAlerts(StreamingJob):
             .selectExpr("*", "row_number() OVER (PARTITION BY visitor_id ORDER BY first) - 1 AS known_countries")
             .where("known IS DISTINCT FROM first OR known_countries != known_before")
         )
-        self.table.upsert(batch_id, changed.select(*self.table.key, "first.*", "known_countries"))
+        return changed.select(*self.table.key, "first.*", "known_countries")
 
     def result(self) -> DataFrame:
         return self.table.read().where("known_countries > 0")

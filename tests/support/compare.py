@@ -44,6 +44,23 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """Run the query, and count the rows that its file scans could not skip."""
+
+    def scanned(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return node.metrics().apply("numOutputRows").value()
+        if kind == "AdaptiveSparkPlanExec":
+            return scanned(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return scanned(node.plan())
+        return sum(scanned(node.children().apply(index)) for index in range(node.children().size()))
+
+    rows.collect()
+    return scanned(rows._jdf.queryExecution().executedPlan())
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [str(value) for value in row if value is not None and not isinstance(value, float)]
     return exact, [value is None for value in row], [f"{value + 0.0:.5f}" for value in row if isinstance(value, float)]
