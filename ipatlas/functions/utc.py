@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +14,14 @@ def utc_day(timestamp: str) -> Column:
     return F.expr(f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400)))")
 
 
+def on_utc_days(timestamp: str, days: Sequence[dt.date]) -> Column:
+    """Whether a timestamp lies on one of these UTC days, as bounds on it that a Parquet scan can skip data by."""
+    if not days:
+        return F.lit(False)
+    first, after_last = (f"TIMESTAMP '{day}T00:00:00Z'" for day in (min(days), max(days) + dt.timedelta(days=1)))
+    return F.expr(f"{timestamp} >= {first} AND {timestamp} < {after_last}") & utc_day(timestamp).isin(*days)
+
+
 def epoch_hour(timestamp: str) -> Column:
     """Whole hours since 1970-01-01 00:00 UTC, a Thursday."""
     return F.expr(f"floor(unix_seconds({timestamp}) / 3600)")

@@ -24,13 +24,24 @@ def release_day(timestamp: str) -> Column:
     return utc_day(f"timestamp_seconds(unix_seconds({timestamp}) - {PUBLISHED_AT.seconds})")
 
 
+def needed_snapshots(requests: DataFrame, time_column: str, *tables: Snapshots) -> list[Snapshots]:
+    """Of each table, only the snapshots that are in force at some time between the first and the last request."""
+    span = requests.selectExpr(f"min({time_column}) AS first", f"max({time_column}) AS last")
+    (first, last), *_ = in_parallel(
+        requests.sparkSession,
+        span.select(release_day("first"), release_day("last")).first,
+        *(lambda table=table: table.dates for table in tables),
+    )
+    return [table.in_force_between(first, last) for table in tables]
+
+
 def snapshot_locator(blocks: Snapshots, places: Snapshots) -> Locator:
     """Lookups in all snapshots at once, for rows that name their ``blocks_date`` and ``places_date``."""
 
     def index_blocks() -> BlockIndex:
         return BlockIndex.build(blocks.rows.withColumnRenamed("snapshot_date", "blocks_date"), by=["blocks_date"])
 
-    return Locator(*in_parallel(blocks.rows.sparkSession, index_blocks, lambda: _dated_places(places, NAMES)))
+    return Locator(*in_parallel(blocks.rows.sparkSession, index_blocks, lambda: dated_places(places, NAMES)))
 
 
 def answer_as_of(
@@ -59,8 +70,9 @@ def answer_as_of(
 def with_place_in_force(rows: DataFrame, places: Snapshots, columns: Sequence[str] = ()) -> DataFrame:
     """Add the place of each row's id in the latest places snapshot on or before the row's ``snapshot_date``."""
     dated = rows.withColumn("places_date", places.in_force("snapshot_date"))
-    return _dated_places(places, columns).attach(dated).drop("places_date")
+    return dated_places(places, columns).attach(dated).drop("places_date")
 
 
-def _dated_places(places: Snapshots, columns: Sequence[str]) -> PlaceIndex:
+def dated_places(places: Snapshots, columns: Sequence[str]) -> PlaceIndex:
+    """The places of all snapshots, for rows that name their ``places_date``."""
     return PlaceIndex.build(places.rows.withColumnRenamed("snapshot_date", "places_date"), columns, ["places_date"])

@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ipatlas.functions.answers import NAMES, NOT_FOUND, fill_not_found, lookup_status
 from ipatlas.functions.ipv4 import valid_addresses, valid_networks
-from ipatlas.operators.as_of import snapshot_locator
+from ipatlas.operators.as_of import dated_places
 from ipatlas.operators.containment import cidr_join
 from ipatlas.operators.locate import ANSWER, Locator
 from ipatlas.operators.ordering import number_rows, rank_in_slices
-from ipatlas.operators.snapshots import date_sql
+from ipatlas.operators.ranges import differing_ranges, weight_in_ranges, winning_ranges
+from ipatlas.operators.snapshots import Snapshots, date_sql
 from ipatlas.session import in_parallel
 from ipatlas.sources.tables import Tables
-from ipatlas.storage import checkpoint
+from ipatlas.storage import checkpoint, checkpoint_with_stats
 
 _SLICE_BITS = 16
 _WHOLE_ANSWER = f"struct({', '.join(ANSWER)})"
@@ -55,25 +57,43 @@ def stale_answer_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A release is a blocks snapshot with the places in force on its day. Any difference in the status or the
     names makes an answer stale; ``wrong_country_requests`` are those whose country differs.
+
+    Releases are compared range by range. Only the ranges that differ then meet the addresses, in one sweep for all.
     """
     tables = Tables(spark, data_dir)
-    blocks, places = tables.blocks, tables.places
-    earlier = blocks.limited_to(*blocks.dates[:-1])
-    current, outdated = in_parallel(spark, tables.locator, lambda: snapshot_locator(earlier, places))
-    addresses = valid_addresses(tables.requests).groupBy("ip_num").count()
-    days = f"CAST(array({', '.join(map(date_sql, earlier.dates))}) AS ARRAY<DATE>)"
-    asked_again = (
-        current.answer(addresses)
-        .selectExpr("ip_num", "count", f"{_WHOLE_ANSWER} AS now", f"explode({days}) AS blocks_date")
-        .withColumn("places_date", places.in_force("blocks_date"))
+    addresses = valid_addresses(tables.requests).groupBy("ip_num").agg(F.expr("count(*) AS weight"))
+    (addresses, totals), answers = in_parallel(
+        spark,
+        lambda: checkpoint_with_stats(addresses, requests="coalesce(sum(weight), 0)"),
+        lambda: checkpoint(_answers_by_range(tables.blocks, tables.places)),
     )
+    *earlier, latest = map(date_sql, tables.blocks.dates or [None])
+    each_earlier_day = f"explode(CAST(array({', '.join(earlier)}) AS ARRAY<DATE>)) AS snapshot_date"
+    now = answers.where(f"snapshot_date = {latest}").selectExpr("* EXCEPT (snapshot_date)", each_earlier_day)
+    stale = differing_ranges(answers.where(f"snapshot_date < {latest}"), now, ["snapshot_date"])
+    old_country, new_country = (f"IF({side} IS NULL, '{NOT_FOUND}', {side}.country_name)" for side in ("old", "new"))
+    stale = stale.selectExpr("*", f"{old_country} IS DISTINCT FROM {new_country} AS wrong_country")
     return (
-        outdated.answer(asked_again)
-        .groupBy(F.expr("blocks_date AS snapshot_date"))
+        spark.sql(f"SELECT {each_earlier_day}, {totals['requests']}L AS requests")
+        .where("requests > 0")
+        .unionByName(weight_in_ranges(stale, addresses, ["snapshot_date", "wrong_country"]), allowMissingColumns=True)
+        .groupBy("snapshot_date")
         .agg(
-            F.expr("sum(count) AS requests"),
-            F.expr(f"sum(IF({_WHOLE_ANSWER} = now, 0, count)) AS stale_requests"),
-            F.expr("sum(IF(country_name <=> now.country_name, 0, count)) AS wrong_country_requests"),
+            F.expr("max(requests) AS requests"),
+            F.expr("coalesce(sum(weight), 0) AS stale_requests"),
+            F.expr("sum(IF(wrong_country, weight, 0)) AS wrong_country_requests"),
         )
+        .where("requests IS NOT NULL")
         .selectExpr("*", "stale_requests / requests AS stale_share")
     )
+
+
+def _answers_by_range(blocks: Snapshots, places: Snapshots) -> DataFrame:
+    """Each release's disjoint ranges, with the whole answer as their ``claim``. The latest has the latest places."""
+    latest_blocks, latest_places = (date_sql(max(table.dates, default=None)) for table in (blocks, places))
+    is_latest = F.expr(f"snapshot_date = {latest_blocks}")
+    places_date = F.when(is_latest, F.expr(latest_places)).otherwise(places.in_force("snapshot_date"))
+    ranges = winning_ranges(blocks.rows, by=["snapshot_date"]).withColumn("places_date", places_date)
+    located = dated_places(places, NAMES).attach(ranges).withColumn("ip_num", F.col("range_start"))
+    answered = fill_not_found(located.withColumn("lookup_status", lookup_status()))
+    return answered.selectExpr("snapshot_date", "range_start", "range_end", f"{_WHOLE_ANSWER} AS claim")

@@ -12,7 +12,7 @@ SELECT day,
        count(*) AS requests,
        count(*) FILTER (
            trim(split_part(ip, ',', 1), white_space) SIMILAR TO
-           '((25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])\.){3}(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(:[0-9]+)?'
+           '(::ffff:)?((25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])\.){3}(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(:[0-9]+)?'
        ) AS repairable
 FROM (
     SELECT *, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) AS white_space, trim(ip, white_space) AS bare

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from ipatlas.functions.answers import NAMES
 from ipatlas.functions.geo import has_coordinates
 from ipatlas.functions.ipv4 import cidr_text, with_address
-from ipatlas.functions.utc import utc_day
-from ipatlas.operators.as_of import answer_as_of
+from ipatlas.functions.utc import on_utc_days, utc_day
+from ipatlas.operators.as_of import answer_as_of, needed_snapshots
 from ipatlas.operators.locate import ANSWER, BlockIndex, Locator
 from ipatlas.operators.ranges import MatchRule
-from ipatlas.operators.snapshots import among_dates
 from ipatlas.session import in_parallel
 from ipatlas.sources.daily import replace_days
 from ipatlas.sources.tables import Tables
@@ -33,9 +32,10 @@ def locate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def locate_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every request answered from the snapshots that were in force when it was made."""
+    """Every request answered from the snapshots that were in force when it was made. No others are read."""
     tables = Tables(spark, data_dir)
-    answered = answer_as_of(tables.requests, "ts", tables.blocks, tables.places)
+    blocks, places = needed_snapshots(tables.requests, "ts", tables.blocks, tables.places)
+    answered = answer_as_of(tables.requests, "ts", blocks, places)
     return answered.select("request_id", "ts", "blocks_date", "places_date", *ANSWER)
 
 
@@ -96,9 +96,8 @@ def export_masked_traffic(
     that are written, all or the given ``days``, are replaced.
     """
     tables, folder = Tables(spark, data_dir), output_dir or new_folder(spark, "masked-traffic")
-    requests = with_address(tables.requests).select("request_id", utc_day("ts").alias("day"), "ip_num")
-    if days is not None:
-        requests = requests.where(among_dates("day", days))
+    requests = tables.requests if days is None else tables.requests.where(on_utc_days("ts", days))
+    requests = with_address(requests).select("request_id", utc_day("ts").alias("day"), "ip_num")
     answered = tables.locator().answer(requests.distinct()).withColumn("masked_network", cidr_text("ip_num", 24))
     masked = answered.select("request_id", "day", "masked_network", "country_name", "city_name", "lookup_status")
     return replace_days(masked, folder)

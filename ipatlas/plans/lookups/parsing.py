@@ -54,7 +54,7 @@ def invalid_input_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     ``repairable`` counts the requests that would be valid without their padding, port or further addresses.
     """
     kind = " ".join(f"WHEN {test} THEN '{name}'" for name, test in _MISTAKES.items())
-    first_address = r"regexp_extract(ip, r'\A\s*([0-9.]+)(?::[0-9]+)?\s*(?:,|\z)', 1)"
+    first_address = r"regexp_extract(ip, r'\A\s*((?:::ffff:)?[0-9.]+)(?::[0-9]+)?\s*(?:,|\z)', 1)"
     return (
         Tables(spark, data_dir)
         .requests.where(~is_ipv4("coalesce(ip, '')"))

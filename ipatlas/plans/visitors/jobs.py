@@ -7,30 +7,37 @@ from pyspark.sql import functions as F
 
 from ipatlas.functions.geo import distance_km
 from ipatlas.functions.ipv4 import valid_addresses
-from ipatlas.functions.utc import utc_day
+from ipatlas.functions.utc import epoch_hour, utc_day
 from ipatlas.operators.components import with_components
 from ipatlas.operators.joins import LookupTable
 from ipatlas.plans.maps.traffic import POINT, on_the_map
 from ipatlas.sources.tables import Tables
 from ipatlas.storage import checkpoint
 
-_SLICE_SECONDS = 3600
+_MICROS_AN_HOUR = 3_600_000_000
+_SAMPLED_ROWS_A_SLICE = 200
 
 
 def impossible_travel(
-    spark: SparkSession, data_dir: str, min_km: float = 500, max_km_per_hour: float = 1000
+    spark: SparkSession, data_dir: str, min_km: float = 500, max_km_per_hour: float = 1000, slice_rows: int = 500_000
 ) -> DataFrame:
     """The requests that come from too far away, too soon after the same visitor's previous located one.
 
-    Requests are ordered within each hour first. Only an hour's first and last request then meet those of
-    the visitor's other hours.
+    The log is shuffled once, by visitor. One with more than about ``slice_rows`` requests is cut into slices of
+    time, and only the first and last request of each slice then meet those of the others.
     """
     tables = Tables(spark, data_dir)
-    requests = on_the_map(tables, _visits(tables)).select("request_id", "visitor_id", "ts", *POINT).distinct()
-    stops = requests.selectExpr(
-        "visitor_id",
-        f"floor(unix_seconds(ts) / {_SLICE_SECONDS}) AS slice",
-        "struct(unix_micros(ts) AS micros, request_id, latitude, longitude) AS here",
+    requests = on_the_map(tables, _visits(tables)).select("request_id", "visitor_id", "ts", *POINT)
+    stops = (
+        _slice_widths(tables.requests, slice_rows)
+        .attach(requests, ["visitor_id"])
+        .selectExpr(
+            "visitor_id",
+            "(unix_micros(ts) - pmod(unix_micros(ts), slice_micros)) AS slice",
+            "struct(unix_micros(ts) AS micros, request_id, latitude, longitude) AS here",
+        )
+        .repartition("visitor_id", "slice")
+        .distinct()
     )
     distance = distance_km("previous.latitude", "previous.longitude", "here.latitude", "here.longitude")
     elapsed = F.expr("(here.micros - previous.micros) / 1e6")
@@ -39,8 +46,8 @@ def impossible_travel(
     in_slice = "OVER (PARTITION BY visitor_id, slice ORDER BY here.micros, here.request_id)"
     at_borders = "OVER (PARTITION BY visitor_id, IF(on_border, NULL, slice) ORDER BY here.micros, here.request_id)"
     return (
-        stops.selectExpr("*", f"lag(here) {in_slice} AS previous", f"lead(slice) {in_slice} IS NULL AS is_last")
-        .selectExpr("*", "previous IS NULL OR is_last AS on_border")
+        stops.selectExpr("*", f"lag(here) {in_slice} AS previous", f"lead(1) {in_slice} IS NULL AS is_last")
+        .selectExpr("*", "slice IS NOT NULL AND (previous IS NULL OR is_last) AS on_border")
         .where(F.col("on_border") | too_fast)
         .selectExpr("visitor_id", "here", f"coalesce(previous, lag(here) {at_borders}) AS previous")
         .where(too_fast)
@@ -54,6 +61,19 @@ def impossible_travel(
     )
 
 
+def _slice_widths(requests: DataFrame, slice_rows: int) -> LookupTable:
+    """For the visitors that need slices, the ``slice_micros`` in which their busiest hour has ``slice_rows`` rows.
+
+    A sample decides this. It only guides the layout: any widths give the same result.
+    """
+    share = min(_SAMPLED_ROWS_A_SLICE / slice_rows, 1.0)
+    sample = requests.select("visitor_id", "ts").where("visitor_id IS NOT NULL").sample(share, seed=0)
+    width = f"ceil({_MICROS_AN_HOUR}D * {slice_rows * share}D / max(count)) AS slice_micros"
+    hours = sample.groupBy("visitor_id", epoch_hour("ts")).count()
+    visitors = hours.groupBy("visitor_id").agg(F.expr("sum(count) AS sampled"), F.expr(width))
+    return LookupTable.stored(visitors.where(f"sampled > {slice_rows * share}D").drop("sampled"))
+
+
 def visitor_home_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visitor's home: the country seen on the most UTC days, then with the most requests, then first by name."""
     tables = Tables(spark, data_dir)

@@ -5,11 +5,9 @@ from __future__ import annotations
 from collections.abc import Hashable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ipatlas.operators.as_of import answer_as_of, release_day, snapshot_locator
+from ipatlas.operators.as_of import answer_as_of, needed_snapshots, snapshot_locator
 from ipatlas.operators.locate import ANSWER, Locator
-from ipatlas.session import in_parallel
 from ipatlas.sources.tables import Tables
 from ipatlas.sources.versioned import AppendTable
 from ipatlas.streaming.job import StreamingJob
@@ -48,14 +46,7 @@ class AnswerWhenLogged(StreamingJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         tables = Tables(self.spark, self.data_dir)
         version = snapshots_version(tables)
-        days = batch.select(release_day("logged_at").alias("day")).agg(F.min("day"), F.max("day"))
-        first, last = days.first()
-        blocks, places = in_parallel(
-            self.spark,
-            lambda: tables.blocks.in_force_between(first, last),
-            lambda: tables.places.in_force_between(first, last),
-        )
-
+        blocks, places = needed_snapshots(batch, "logged_at", tables.blocks, tables.places)
         needed = (version, tuple(blocks.dates), tuple(places.dates))
         if self._built is None or self._built[0] != needed:
             self._built = (needed, snapshot_locator(blocks, places).stored())

@@ -30,15 +30,21 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def tables_at_scale(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return tables_at_scale("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     """Enough rows for a model's accuracy to mean something."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return tables_at_scale("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pytest
 
-from ipatlas import plans
+from ipatlas import Tables, plans
+from ipatlas.functions.utc import on_utc_days, utc_day
+from ipatlas.operators.as_of import needed_snapshots
 from tests.support.compare import physical_plan
 
 # The columns of the log that each job may read.
@@ -33,3 +36,33 @@ def test_the_log_is_scanned_once_and_never_meets_in_one_task(spark, sample_dir,
 
 def test_a_sample_is_cut_before_it_is_shuffled_by_country(spark, sample_dir):
     assert re.search(r"WindowGroupLimit .*Partial", physical_plan(plans.sample_requests_by_country(spark, sample_dir)))
+
+
+def test_impossible_travel_shuffles_the_log_once(spark, sample_dir):
+    plan = physical_plan(plans.impossible_travel(spark, sample_dir))
+    above_requests = plan[: plan.index("lookup_requests")]
+    second_shuffle, first_shuffle = (found.start() for found in re.finditer("Exchange hash", above_requests))
+    assert re.search(r"Filter .*isnotnull\(slice", above_requests[second_shuffle:first_shuffle])
+
+
+def test_blocks_are_parsed_before_the_plan_that_uses_them(spark, sample_dir):
+    assert "ip_blocks" not in physical_plan(plans.locate_requests(spark, sample_dir))
+
+
+def test_stale_answers_need_no_row_per_address_and_snapshot(spark, sample_dir):
+    plan = physical_plan(plans.stale_answer_rates(spark, sample_dir))
+    assert "Join" not in plan and not any("ip_num" in line for line in plan.splitlines() if "Generate" in line)
+
+
+def test_exporting_a_day_pushes_time_bounds_into_the_scan(spark, sample_dir):
+    requests, day = Tables(spark, sample_dir).requests, dt.date(2024, 3, 1)
+    on_the_day = requests.where(on_utc_days("ts", [day]))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts,.*LessThan\(ts,", physical_plan(on_the_day))
+    assert on_the_day.count() == requests.where(utc_day("ts") == day).count() > 0
+
+
+def test_only_the_snapshots_in_force_are_indexed(spark, sample_dir):
+    tables = Tables(spark, sample_dir)
+    requests = tables.requests.where(on_utc_days("ts", [tables.blocks.dates[2]]))
+    (blocks,) = needed_snapshots(requests, "ts", tables.blocks)
+    assert blocks.dates == tables.blocks.dates[1:3] and "In(snapshot_date" in physical_plan(blocks.rows)
