@@ -81,7 +81,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _locate(spark: SparkSession, args: argparse.Namespace) -> None:
     locator = Tables(spark, args.data_dir).locator() if args.data_dir else _served(spark).locator()
-    table = read_files(spark, args.input, args.format, infer_types=False)
+    table = read_files(spark, args.input, args.format, infer_types=False, line_breaks=args.line_breaks)
     write_files(locator.locate(table, args.ip_column), args.output, args.format)
 
 
@@ -163,6 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     locate.add_argument("--output", required=True, help="a new folder")
     locate.add_argument("--ip-column", default="ip")
     locate.add_argument("--format", choices=FILE_FORMATS, default="parquet")
+    locate.add_argument("--line-breaks", action="store_true", help="CSV values may span lines, so files are not split")
     locate.add_argument("--data-dir", help=snapshots_help)
 
     stream = command("stream", _stream, "Run a streaming job on from its saved progress.")
