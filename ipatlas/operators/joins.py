@@ -18,6 +18,8 @@ _DEFAULT_BROADCAST_BYTES = 256 << 20
 _FIELD_BYTES = 8
 _HOT_KEY_SHARE = 0.002
 _HOT_KEY_SAMPLE = 0.02
+# Salts are hashed to partitions, so it takes several for each to fill them evenly.
+_SALTS_A_PARTITION = 4
 
 
 @dataclass(frozen=True)
@@ -95,7 +97,7 @@ class LookupTable:
             return _join(add_keys(facts), self.rows.hint("merge"), on, where, how)
 
         is_hot = _is_hot(add_keys(facts.sample(_HOT_KEY_SAMPLE, seed=0)), on)
-        salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = _SALTS_A_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         # A row's input partition is the same in every attempt of a task, which a random salt would not be.
         salted = add_keys(facts).selectExpr("*", f"IF({is_hot}, spark_partition_id() % {salts}, 0) AS _salt")
         copied = self.rows.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt")
