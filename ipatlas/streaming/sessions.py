@@ -31,7 +31,8 @@ class VisitorSessions(StreamingJob):
             "visitor_id BIGINT, start_micros BIGINT, end_micros BIGINT, requests BIGINT, "
             "first_found STRUCT<ts: TIMESTAMP, request_id: BIGINT, country_name: STRING>, country_names ARRAY<STRING>"
         )
-        self.table = UpsertTable(spark, f"{folder}/sessions", schema, ["visitor_id", "start_micros"], sort_by=[_END_DAY])
+        key = ["visitor_id", "start_micros"]
+        self.table = UpsertTable(spark, f"{folder}/sessions", schema, key, sort_by=[_END_DAY])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         visits = with_address(batch.where("visitor_id IS NOT NULL")).select("request_id", "visitor_id", "ts", "ip_num")
