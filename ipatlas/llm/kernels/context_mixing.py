@@ -1,7 +1,8 @@
 """A bitwise context-mixing model in the manner of Mahoney (2005), evaluated for many bytes at once.
 
 It codes the *units* of ``kernels.units``. Each bit is predicted from the counts of several hashed contexts. A
-mixer, whose weights are chosen by a gate, adds their log-odds, and an adaptive map refines the sum.
+mixer adds their log-odds, with weights that are gated by the place in the word and by how much evidence each
+context has. An adaptive map refines the sum.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ ORDERS = (1, 2, 3, 5, 8)
 _PADDING = b" " * 7
 _BYTES_AT_ONCE = 1 << 13
 _GATE_DEPTHS = 12
+_EVIDENCE_LEVELS = 32
 _PRIOR = 0.05
 _LIMIT = 12
 _STEP_BYTES = 256
@@ -28,11 +30,11 @@ _MAP_RATE = 0.1
 
 @dataclass
 class Bits:
-    """For some coded bytes: each one's unit, and per bit its value, gate, partial byte and context slots."""
+    """For some coded bytes: each one's unit and depth in it, and per bit its value, partial byte and context slots."""
 
     units: np.ndarray
+    depths: np.ndarray
     values: np.ndarray
-    gates: np.ndarray
     partial: np.ndarray
     slots: np.ndarray
 
@@ -56,8 +58,8 @@ def coded_bits(units: list[bytes], table_bits: int, step: int = _BYTES_AT_ONCE)
         partial = (byte | 256) >> shifts + 1
         contexts = np.stack([mix(mix(before >> np.uint64(64 - 8 * order)) + np.uint64(order)) for order in ORDERS])
         slots = (contexts >> np.uint64(64 - table_bits)).astype(np.int64)[:, :, None] ^ partial
-        gates = np.where(is_opening[owners], 0, np.minimum(depths + 1, _GATE_DEPTHS - 1))[:, None] * 8 + shifts
-        yield Bits(owners, byte >> shifts & 1, gates, partial, slots)
+        depths = np.where(is_opening[owners], 0, np.minimum(depths + 1, _GATE_DEPTHS - 1))
+        yield Bits(owners, depths[:, None], byte >> shifts & 1, partial, slots)
 
 
 def count_bits(table: np.ndarray, units: list[bytes], counts: np.ndarray) -> None:
@@ -68,9 +70,21 @@ def count_bits(table: np.ndarray, units: list[bytes], counts: np.ndarray) -> Non
             np.add.at(table.reshape(-1), (2 * slots + bits.values).ravel(), weights)
 
 
-def _log_odds(counts: np.ndarray) -> np.ndarray:
-    zeros, ones = (counts[..., bit].astype(np.float32) + _PRIOR for bit in (0, 1))
-    return np.clip(np.log(ones / zeros), -_LIMIT, _LIMIT)
+def _predict(counts: np.ndarray, bits: Bits) -> tuple[np.ndarray, np.ndarray]:
+    """From the zeros and ones in each context's slot, its log-odds and the gate that picks its weight.
+
+    Contexts that share a slot only add to it. A longer context cannot have seen a bit more often than a shorter one,
+    nor more often than it saw the bits before, so whatever exceeds those counts is noise and is cut off.
+    """
+    for order in range(1, len(counts)):
+        np.minimum(counts[order], counts[order - 1], out=counts[order])
+    taken = np.minimum.accumulate(np.where(bits.values == 1, counts[..., 1], counts[..., 0]), axis=2)
+    zeros, ones = counts[..., 0].copy(), counts[..., 1].copy()
+    for seen in (zeros, ones):
+        np.minimum(seen[:, :, 1:], taken[:, :, :-1], out=seen[:, :, 1:])
+    evidence = np.minimum(np.log1p(zeros + ones) * 2.5, _EVIDENCE_LEVELS - 1).astype(np.int64)
+    gates = (np.arange(len(counts))[:, None, None] * _GATE_DEPTHS + bits.depths) * _EVIDENCE_LEVELS + evidence
+    return np.log((ones + _PRIOR) / (zeros + _PRIOR)), gates
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -78,22 +92,21 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 class Mixer:
-    """The log-odds of every slot, the gated weights, and the map of corrections by partial byte and log-odds."""
+    """The counts of every slot, the gated weights, and the map of corrections by partial byte and log-odds."""
 
     def __init__(self, table: np.ndarray, examples: list[bytes]):
         """Learn online from units that the table has counted. Each is predicted as if it had not been counted."""
         self.table_bits = len(table).bit_length() - 1
-        self.log_odds = _log_odds(table).astype(np.float16)
-        self.weights = np.full((len(ORDERS), _GATE_DEPTHS * 8), 1 / len(ORDERS), np.float32)
+        self.counts = table.astype(np.float32)
+        self.weights = np.full(len(ORDERS) * _GATE_DEPTHS * _EVIDENCE_LEVELS, 1 / len(ORDERS), np.float32)
         self.corrections = np.zeros(256 * (2 * _LIMIT + 2), np.float32)
         weight_squares, map_squares = np.ones_like(self.weights), np.ones_like(self.corrections)
         for bits in coded_bits(examples, self.table_bits, _STEP_BYTES):
-            inputs = _log_odds(table[bits.slots] - np.stack([1 - bits.values, bits.values], axis=-1))
-            mixed = self._mix(inputs, bits)
+            own = np.stack([1 - bits.values, bits.values], axis=-1, dtype=np.float32)
+            inputs, gates = _predict(self.counts.take(bits.slots, axis=0) - own, bits)
+            mixed = self._mix(inputs, gates)
             knots, upper_share = self._knots(mixed, bits)
-            error = bits.values - _sigmoid(mixed)
-            for weights, squares, values in zip(self.weights, weight_squares, inputs):
-                self._descend(weights, squares, bits.gates, error * values, _MIXER_RATE)
+            self._descend(self.weights, weight_squares, gates, (bits.values - _sigmoid(mixed)) * inputs, _MIXER_RATE)
             error = bits.values - _sigmoid(self._refine(mixed, bits))
             self._descend(self.corrections, map_squares, knots, error * (1 - upper_share), _MAP_RATE)
             self._descend(self.corrections, map_squares, knots + 1, error * upper_share, _MAP_RATE)
@@ -102,14 +115,13 @@ class Mixer:
         """The bits that each unit takes."""
         total = np.zeros(len(units))
         for bits in coded_bits(units, self.table_bits):
-            refined = self._refine(self._mix(self.log_odds[bits.slots].astype(np.float32), bits), bits)
+            refined = self._refine(self._mix(*_predict(self.counts.take(bits.slots, axis=0), bits)), bits)
             nats = np.log1p(np.exp(np.where(bits.values == 1, -refined, refined))).sum(axis=1, dtype=np.float64)
             total[bits.units[0] : bits.units[-1] + 1] += np.bincount(bits.units - bits.units[0], nats)
         return total / np.log(2)
 
-    def _mix(self, inputs: np.ndarray, bits: Bits) -> np.ndarray:
-        mixed = sum(weights[bits.gates] * values for weights, values in zip(self.weights, inputs))
-        return np.clip(mixed, -_LIMIT, _LIMIT)
+    def _mix(self, inputs: np.ndarray, gates: np.ndarray) -> np.ndarray:
+        return np.clip((self.weights[gates] * inputs).sum(axis=0), -_LIMIT, _LIMIT)
 
     def _refine(self, mixed: np.ndarray, bits: Bits) -> np.ndarray:
         knots, upper_share = self._knots(mixed, bits)
