@@ -45,10 +45,10 @@ def _block_pieces(keys: pa.Array, texts: list[bytes], window: int) -> Iterator[p
     _, earliest, group, sizes = np.unique(anchor, return_index=True, return_inverse=True, return_counts=True)
     known, goes_on = sizes[group] > 1, np.ones(len(anchor), bool)
     covered, first_with = np.zeros(len(data), bool), {}
-    for piece, left, right in zip(np.flatnonzero(known).tolist(), start[known].tolist(), end[known].tolist()):
-        twin = first_with.setdefault(data[left:right], piece)
+    for piece in np.flatnonzero(known):
+        twin = first_with.setdefault(data[start[piece] : end[piece]], piece)
         if twin != piece:
-            covered[left:right] = covered[start[twin] : end[twin]] = True
+            covered[start[piece] : end[piece]] = covered[start[twin] : end[twin]] = True
             goes_on[piece] = False
     salt = np.where(earliest[group] == np.arange(len(anchor)), 0, start + 1)
 

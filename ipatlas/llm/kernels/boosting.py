@@ -69,7 +69,8 @@ def _best_splits(
     pull, weight = on_the_left(gradients), on_the_left(hessians)
     all_pull, all_weight = pull[:, :, -1:], weight[:, :, -1:]
     split = pull**2 / (weight + _L2) + (all_pull - pull) ** 2 / (all_weight - weight + _L2)
-    gains = np.where(np.minimum(weight, all_weight - weight) >= _MIN_HESSIAN, split - all_pull**2 / (all_weight + _L2), 0)
+    has_support = np.minimum(weight, all_weight - weight) >= _MIN_HESSIAN
+    gains = np.where(has_support, split - all_pull**2 / (all_weight + _L2), 0)
     feature, last_left = np.divmod(gains.reshape(width, -1).argmax(axis=1), _BINS)
     return feature, np.where(gains.max(axis=(1, 2)) > 0, last_left, _BINS - 1)
 

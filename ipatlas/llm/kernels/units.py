@@ -44,7 +44,7 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def split_blocks(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """From ``doc_id, trains, text, row``, each block's units and training counts by bucket, and its bags in bucket -1."""
+    """From ``doc_id, trains, text, row``, a block's units and training counts by bucket. Its bags are bucket -1."""
     for batch in batches:
         for first, rows in block_bounds(batch["text"], _BLOCK_BYTES, len(batch)):
             yield _split_block(batch.slice(first, rows), buckets)

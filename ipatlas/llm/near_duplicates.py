@@ -79,7 +79,8 @@ def _components(docs: DataFrame, shingle_words: int, max_distance: int, cell_lim
     if shingle_words < 1:
         raise ValueError("shingle_words must be at least 1")
     fingerprint = per_text(partial(simhash.fingerprints, shingle_words=shingle_words), "BIGINT")
-    prints = stored_table(docs.select("doc_id", row_key().alias("row_key"), fingerprint.alias("fingerprint")), "simhash")
+    described = docs.select("doc_id", row_key().alias("row_key"), fingerprint.alias("fingerprint"))
+    prints = stored_table(described, "simhash")
     first = F.min(F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "row_key", "fingerprint"))
     distinct = stored_table(prints.groupBy("fingerprint").agg(first.alias("first")), "distinct-simhash")
     nodes = with_components(distinct, "fingerprint", fingerprint_links(distinct, max_distance, cell_limit))

@@ -73,8 +73,8 @@ def apply_quality_rules(
         raise ValueError(f"rules use unknown counts: {sorted(unknown)}")
 
     def judged(counts: Column) -> Column:
-        failures = (F.when(~_passes(rule, counts), rule.name) for rule in rules)
-        return F.struct(counts.alias("counts"), F.array_compact(F.array(*failures)).cast("ARRAY<STRING>").alias("failed"))
+        failures = F.array(*(F.when(~_passes(rule, counts), rule.name) for rule in rules)).cast("ARRAY<STRING>")
+        return F.struct(counts.alias("counts"), F.array_compact(failures).alias("failed"))
 
     work = Scratch(docs)
     measured = work.add(docs, result=let(_counts(text_or_empty(), stop_words), judged))

@@ -6,6 +6,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,10 @@ from ipatlas.llm.substring_dedup import remove_repeated_passages
 MIX = {"weigh": cyclic_weights(5, 2, 1), "total_share": 1.5, "max_copies": 2}
 SHARDS = 8
 
+# What two of the reports return, stated a second time in plain DuckDB SQL.
+BENCHMARK_OVERLAP_SQL = Path(__file__).with_name("benchmark_overlap.sql").read_text(encoding="utf-8")
+SHARED_LINE_REMOVAL_SQL = Path(__file__).with_name("shared_line_removal.sql").read_text(encoding="utf-8")
+
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of benchmark items, and of how many items."""

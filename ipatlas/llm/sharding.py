@@ -26,8 +26,9 @@ def assign_shards(docs: DataFrame, shards: int, group: Column | None = None) ->
     histogram of sizes: for a corpus of n bytes that has at most sqrt(2n) rows. Slots are gapless and in an order
     that is pseudo-random but the same in every run.
 
-    A null text or group is the empty one. Rows with the same id, text and group get neighbouring slots, and a null
-    id is an id like any other. A group beyond a shard's share fills a shard alone. No documents give no rows.
+    A null text or group is the empty one. Rows with the same id, text and group are numbered by one task, into
+    neighbouring slots; a null id is an id like any other. A group beyond a shard's share fills a shard alone. No
+    documents give no rows.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ BENCHMARK = pa.schema({"item_id": pa.int64(), "text": pa.string()})
 LABELS = pa.schema({"doc_id": pa.int64(), "quality": pa.int32()})
 
 # Names that the operators use for their own working columns, in other cases and with awkward characters.
-CLASHING = ("_", "_row_key", "__size", "_Hits", "row_key", "hash", "count", "draw", "document", "position", "a.b", "x`y")
+CLASHING = tuple("_ _row_key __size _Hits row_key hash count draw document position a.b x`y".split())
 
 
 def prose(seed: int, length: int, syllables: str = "ta re mi no ku sel an or é") -> str:
@@ -39,7 +40,8 @@ def odd_documents() -> list[tuple]:
     rows = [(3 * index - 9, text, "en" if index % 5 else None, sources[index % 7]) for index, text in enumerate(texts)]
     rows += [(500 + seed, prose(seed, 90, "zu sch ver ein ach ü"), "de", "web") for seed in range(30, 38)]
     same_id, no_id = (rows[16][0], prose(40, 60) + "\n" + footer, "en", "web"), (None, footer, None, None)
-    return [*rows, rows[17], rows[17], rows[0], same_id, no_id, (None, prose(41, 60), "en", "web"), (2**63 - 1, "z", "en", "z")]
+    extreme_ids = [(None, prose(41, 60), "en", "web"), (2**63 - 1, "z", "en", "z")]
+    return [*rows, rows[17], rows[17], rows[0], same_id, no_id, *extreme_ids]
 
 
 def odd_items() -> list[tuple]:
@@ -49,7 +51,8 @@ def odd_items() -> list[tuple]:
 
 
 def write_corpus(folder: Path, documents: list[tuple], items: list[tuple], labels: list[tuple]) -> str:
-    for name, schema, rows in ("documents", DOCUMENTS, documents), ("benchmark", BENCHMARK, items), ("labels", LABELS, labels):
+    tables = {"documents": (DOCUMENTS, documents), "benchmark": (BENCHMARK, items), "labels": (LABELS, labels)}
+    for name, (schema, rows) in tables.items():
         (folder / f"{name}.parquet").mkdir()
         for part in range(3):
             table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows[part::3]], schema)
@@ -64,6 +67,13 @@ def read_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
     return list(zip(*(table[column].to_pylist() for column in columns)))
 
 
+def run_sql(data_dir: str, query: str) -> pa.Table:
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark"):
+            connection.register(name, pq.read_table(f"{data_dir}/{name}.parquet"))
+        return pa.table(connection.sql(query))
+
+
 def assert_keeps_other_columns(result: DataFrame, docs: DataFrame, added: list[str]) -> None:
     assert result.columns == docs.columns + added
     assert {tuple(row[name] for name in CLASHING) for row in result.drop("text", *added).collect()} <= {CLASHING}

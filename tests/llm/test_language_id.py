@@ -26,16 +26,18 @@ def test_only_texts_without_a_letter_are_undetermined(spark, corpus):
 
 def test_close_relatives_are_told_apart_within_their_family(spark):
     def texts(seeds: range):
-        return spark.createDataFrame([(prose(seed, 40, s), lang) for lang, s in SYLLABLES.items() for seed in seeds], DOCS)
+        rows = [(prose(seed, 40, syllables), lang) for lang, syllables in SYLLABLES.items() for seed in seeds]
+        return spark.createDataFrame(rows, DOCS)
 
     model = fit_language_model(texts(range(60)), max_examples=150)
-    assert [[model.languages[index] for index in family] for family in model.families] == [["da", "no", "sv"], ["it"], ["xx"]]
+    assert [list(model.languages[family]) for family in model.families] == [["da", "no", "sv"], ["it"], ["xx"]]
     assert len(model.pair_weights) == 3
     assert identify_language(texts(range(100, 120)), model).where("lang_pred != lang OR lang_score < 0.8").isEmpty()
 
 
 def test_no_labels_and_a_single_language(spark, odd_docs):
-    unlabelled = identify_language(odd_docs, fit_language_model(spark.createDataFrame([("a", None), ("1", "en")], DOCS)))
+    unusable = spark.createDataFrame([("a", None), ("1", "en")], DOCS)
+    unlabelled = identify_language(odd_docs, fit_language_model(unusable))
     assert_same_rows(unlabelled.select("lang_pred", "lang_score").distinct(), [("und", 0.0)])
     identified = identify_language(odd_docs, fit_language_model(spark.createDataFrame([("a", "en")], DOCS)))
     assert_same_rows(identified.select("lang_pred", "lang_score").distinct(), [("und", 0.0), ("en", 1.0)])

@@ -6,7 +6,7 @@ import pytest
 
 from ipatlas.llm import drop_shared_lines, line_keep_bitmaps, queries
 from tests.llm import plain
-from tests.llm.corpora import assert_keeps_other_columns, read_rows
+from tests.llm.corpora import assert_keeps_other_columns, read_rows, run_sql
 from tests.support.compare import assert_same_rows, physical_plan
 
 DOCS = "doc_id BIGINT, text STRING"
@@ -18,6 +18,10 @@ def test_the_report_equals_a_plain_count_of_lines(spark, corpus):
     assert_same_rows(queries.shared_line_removal(spark, corpus), [(*row[:3], plain.sha256(row[3])) for row in rows])
 
 
+def test_the_report_equals_its_sql(spark, corpus):
+    assert_same_rows(queries.shared_line_removal(spark, corpus), run_sql(corpus, queries.SHARED_LINE_REMOVAL_SQL))
+
+
 def test_a_hand_worked_case(spark):
     docs = [(1, "Menu\nÉa\nx\nmenu"), (2, "\t menu\r\néa\nx"), (3, "MENU\nx\nÉA\nmenu"), (4, None)]
     cleaned = drop_shared_lines(spark.createDataFrame(docs, DOCS), min_length=2).select(*RESULTS)
