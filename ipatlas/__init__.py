@@ -6,6 +6,7 @@ The names here are the main entry points. The batch jobs are in ``ipatlas.plans`
 
 from ipatlas.errors import MissingInput
 from ipatlas.operators.locate import Locator, geolocate
+from ipatlas.operators.locate_ipv6 import geolocate_ipv6
 from ipatlas.plans.refresh.loading import load_table
 from ipatlas.plans.refresh.release import refresh
 from ipatlas.sources.archives import archive_files
@@ -24,6 +25,7 @@ __all__ = [
     "Tables",
     "archive_files",
     "geolocate",
+    "geolocate_ipv6",
     "load_table",
     "refresh",
 ]

@@ -19,10 +19,10 @@ def has_geoname(geoname_id: str = "geoname_id") -> Column:
     return F.expr(_usable(geoname_id))
 
 
-def lookup_status() -> Column:
-    """How far a lookup got, from the ``ip_num``, ``block_ord``, ``geoname_id`` and ``loc_ord`` it reached."""
+def lookup_status(address: str = "ip_num") -> Column:
+    """How far a lookup got, from the ``address``, ``block_ord``, ``geoname_id`` and ``loc_ord`` it reached."""
     return F.expr(
-        f"""CASE WHEN ip_num IS NULL THEN 'invalid_ip'
+        f"""CASE WHEN {address} IS NULL THEN 'invalid_ip'
                  WHEN block_ord IS NULL THEN 'no_block'
                  WHEN NOT {_usable("geoname_id")} THEN 'no_geoname'
                  WHEN loc_ord IS NULL THEN 'no_location'

@@ -24,6 +24,7 @@ from ipatlas.plans.files.landed import (
 from ipatlas.plans.history.differences import approx_move_distances, block_changes
 from ipatlas.plans.history.merging import block_history, merge_places
 from ipatlas.plans.lookups.explaining import changed_answers, matching_blocks, stale_answer_rates
+from ipatlas.plans.lookups.ipv6 import locate_ipv6_requests
 from ipatlas.plans.lookups.locating import (
     export_masked_traffic,
     locate_as_of,
@@ -40,6 +41,7 @@ from ipatlas.plans.models.block_moves import predict_block_moves
 from ipatlas.plans.models.forecast import forecast_country_traffic
 from ipatlas.plans.models.unusual_networks import detect_unusual_networks
 from ipatlas.plans.quality.checks import misplaced_blocks, release_gate, validate_blocks, validate_places
+from ipatlas.plans.quality.reconciling import reconcile_served_tables
 from ipatlas.plans.refresh.jobs import daily_refresh, land_release, refresh_resume, refresh_then_locate
 from ipatlas.plans.serving.jobs import (
     decode_replies,
@@ -48,6 +50,7 @@ from ipatlas.plans.serving.jobs import (
     scan_served_blocks,
     serve_json_answers,
 )
+from ipatlas.plans.serving.side_by_side import load_tables_side_by_side
 from ipatlas.plans.traffic.by_network import block_usage, heavy_prefixes, unmatched_networks
 from ipatlas.plans.traffic.by_place import (
     local_hour_profile,
@@ -57,6 +60,7 @@ from ipatlas.plans.traffic.by_place import (
     traffic_rollup,
 )
 from ipatlas.plans.traffic.by_time import lookup_quality_daily, traffic_spikes
+from ipatlas.plans.traffic.retention import expire_request_log
 from ipatlas.plans.traffic.sketches import approx_distinct_addresses, approx_heavy_networks
 from ipatlas.plans.visitors.jobs import impossible_travel, linked_visitors, visitor_home_country
 
@@ -78,6 +82,7 @@ __all__ = [
     "daily_refresh",
     "decode_replies",
     "detect_unusual_networks",
+    "expire_request_log",
     "export_masked_traffic",
     "filter_in_networks",
     "forecast_country_traffic",
@@ -89,9 +94,11 @@ __all__ = [
     "land_block_snapshots",
     "land_release",
     "linked_visitors",
+    "load_tables_side_by_side",
     "local_hour_profile",
     "localize_place_names",
     "locate_as_of",
+    "locate_ipv6_requests",
     "locate_longest_prefix",
     "locate_requests",
     "locate_with_coordinates",
@@ -113,6 +120,7 @@ __all__ = [
     "read_archive_lines",
     "read_landed_history",
     "read_snapshot_formats",
+    "reconcile_served_tables",
     "refresh_resume",
     "refresh_then_locate",
     "release_gate",

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import logging
 import re
+import threading
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field
 
 from py4j.java_gateway import JavaObject
@@ -19,10 +20,14 @@ log = logging.getLogger(__name__)
 SETTINGS_PREFIX = "spark.ipatlas.jdbc."
 
 _VERSIONS_TABLE = "table_versions"
+_DERBY_URL = "jdbc:derby:"
 _MYSQL_URLS = ("jdbc:mysql:", "jdbc:mariadb:")
 _WRITE_ATTEMPTS = 3
 _ROWS_PER_TRIP = "10000"
 
+# Two loads may both find the table of versions missing, and Derby deadlocks on concurrent schema changes.
+_changing_schema = threading.RLock()
+
 
 @dataclass(frozen=True)
 class Database:
@@ -94,14 +99,15 @@ class Database:
             with self._connect(rows.sparkSession) as connection:
                 (surplus,) = connection.row(f"SELECT COUNT(*) - COUNT(DISTINCT {connection.quote(key)}) FROM {staged}")
                 if surplus == 0:
-                    connection.run(index_statement(staged, connection.quote(key)))
+                    with _changing_schema if self.url.startswith(_DERBY_URL) else nullcontext():
+                        connection.run(index_statement(staged, connection.quote(key)))
                     return
             log.warning("%s holds %d rows twice; writing it again", staged, surplus)
         raise RuntimeError(f"{key} is still not unique in {staged} after {_WRITE_ATTEMPTS} writes")
 
     def promote(self, spark: SparkSession, table: str) -> None:
         """Put the staged table in the served one's place in one step, and give it a new version."""
-        with self._connect(spark) as connection:
+        with _changing_schema, self._connect(spark) as connection:
             if not connection.has_table(_VERSIONS_TABLE):
                 connection.run(f"CREATE TABLE {_VERSIONS_TABLE} (table_name VARCHAR(128), version CHAR(32))")
             connection.run(*swap_statements(self.url, table, connection.has_table(table)), *_new_version(table))
@@ -161,7 +167,7 @@ def swap_statements(url: str, table: str, exists: bool) -> list[str]:
         retired = f"{table}_retired"
         swap = f"RENAME TABLE {table} TO {retired}, {staged} TO {table}"
         return [f"DROP TABLE IF EXISTS {retired}", swap, f"DROP TABLE {retired}"]
-    is_derby = url.startswith("jdbc:derby:")
+    is_derby = url.startswith(_DERBY_URL)
     rename = f"RENAME TABLE {staged} TO {table}" if is_derby else f"ALTER TABLE {staged} RENAME TO {table}"
     return [f"DROP TABLE {table}", rename] if exists else [rename]
 

@@ -65,4 +65,5 @@ PLACES = Dataset(
     columns={"geoname_id": "bigint", **dict.fromkeys(NAMES, "string")},
 )
 DATASETS = (BLOCKS, PLACES)
+IPV6_BLOCKS_MEMBER = "*Blocks-IPv6.csv"
 ENGLISH_PLACES_MEMBER = "*Locations-en.csv"

@@ -27,6 +27,11 @@ SCHEMAS = {
     ),
     "lookup_requests": "request_id BIGINT, ts TIMESTAMP, logged_at TIMESTAMP, visitor_id BIGINT, ip STRING",
     "reply_bodies": "reply_id BIGINT, body STRING",
+    "served_blocks": "served_ord BIGINT, network STRING, geoname_id BIGINT, latitude DOUBLE, longitude DOUBLE",
+    "served_places": (
+        "served_ord BIGINT, geoname_id BIGINT, continent_name STRING, country_name STRING, "
+        "subdivision_1_name STRING, city_name STRING"
+    ),
 }
 
 
