@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from itertools import count
 
 from pyspark import cloudpickle
@@ -14,6 +15,8 @@ from ipatlas.storage import checkpoint, checkpoint_with_stats
 
 cloudpickle.register_pickle_by_value(local_components)
 
+_EDGES_A_TASK = 250_000
+
 
 def with_components(nodes: DataFrame, node_column: str, edges: DataFrame) -> DataFrame:
     """Add ``component``, a node that stands for all nodes joined by chains of ``src``-``dst`` edges.
@@ -21,15 +24,25 @@ def with_components(nodes: DataFrame, node_column: str, edges: DataFrame) -> Dat
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass, every node moves to the
     connected node of lowest pseudo-random rank that some task can see, and the edges follow. The graph
     shrinks geometrically, even along a long chain, until no edge is left and so no component can change.
+
+    The more edges a task sees, the further a pass gets, so they are packed into tasks of a fixed size. Nodes
+    without an edge take no part in the passes.
     """
-    labelled = nodes.selectExpr("*", f"{node_column} AS component")
+    labelled = None
     for attempt in count():
         edges, stats = checkpoint_with_stats(_simple_edges(edges), edges="count(*)")
         if stats["edges"] == 0:
-            return labelled
+            break
+        edges = edges.coalesce(math.ceil(stats["edges"] / _EDGES_A_TASK))
+        if labelled is None:
+            labelled = edges.selectExpr("explode(array(src, dst)) AS node").distinct().selectExpr("*", "node AS label")
         leaders = LookupTable.stored(_leaders(edges, attempt))
         edges = _follow(_follow(edges, "src", leaders), "dst", leaders)
-        labelled = checkpoint(_follow(labelled, "component", leaders))
+        labelled = checkpoint(_follow(labelled, "label", leaders))
+    nodes = nodes.selectExpr("*", f"{node_column} AS component")
+    if labelled is None:
+        return nodes
+    return _follow(nodes, "component", LookupTable.stored(labelled.selectExpr("node", "label AS _leader")))
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:

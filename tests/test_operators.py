@@ -108,7 +108,9 @@ def test_ranges_become_the_fewest_networks(spark):
     assert_same_rows(ranges_to_networks(frame(spark, RANGES, ranges)), expected)
 
 
-def test_components_of_a_long_chain_and_a_hub(spark, nothing_fits):
+@pytest.mark.parametrize("edges_a_task", [70, 1000])
+def test_components_of_a_long_chain_and_a_hub(spark, nothing_fits, monkeypatch, edges_a_task):
+    monkeypatch.setattr("ipatlas.operators.components._EDGES_A_TASK", edges_a_task)
     edges = [(n, n + 1) for n in range(299)] + [(500, n) for n in range(501, 700)] + [(800, 800), (-1, 801), (801, -1)]
     nodes = frame(spark, "node BIGINT", [(n,) for n in range(-1, 802)])
     labelled = with_components(nodes, "node", frame(spark, "src BIGINT, dst BIGINT", edges))
