@@ -11,6 +11,7 @@ import pyarrow as pa
 from ipatlas.llm.kernels.blocks import FOLD_CASE
 
 FEATURE_BITS = 12
+FEATURES = (1 << FEATURE_BITS) + 1
 
 _NGRAM_BYTES = (2, 3)
 _EPOCHS = 12
@@ -19,7 +20,7 @@ _PENALTY = 10.0
 
 def ngram_features(texts: list[bytes]) -> np.ndarray:
     """For each whole text, the roots of its n-gram counts scaled to length 1, and a constant for the bias."""
-    features = np.ones((len(texts), (1 << FEATURE_BITS) + 1), np.float32)
+    features = np.ones((len(texts), FEATURES), np.float32)
     for row, text in enumerate(texts):
         padded = b" " + text.translate(FOLD_CASE) + b" \0\0\0"
         grams, counts = np.ndarray(len(padded) - 3, "<u4", padded, strides=(1,)).copy(), 0

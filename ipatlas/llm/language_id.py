@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ipatlas.llm.corpus import Scratch, per_text
-from ipatlas.llm.kernels.svm import FamilyClassifier, packed_features
+from ipatlas.llm.kernels.svm import FEATURES, FamilyClassifier, packed_features
 from ipatlas.operators.ordering import top_per_group
 
 UNDETERMINED = "und"
@@ -30,7 +30,7 @@ _OVERSAMPLING = 1.25
 def fit_language_model(
     labelled: DataFrame, max_examples: int = 6000, families: Mapping[str, tuple[str, ...]] = FAMILIES
 ) -> FamilyClassifier | None:
-    """Learn from ``text`` and ``lang``, on a sample of at most ``max_examples`` whole texts; ``None`` if there are none.
+    """Learn from ``text`` and ``lang``, on a sample of at most ``max_examples`` whole texts; without any, ``None``.
 
     The languages have equal shares of the sample, which a hash of the text picks. Only feature vectors of 8 KB are
     collected. Rows with a null ``lang`` or without a letter are left out, and copies of a text count once.
@@ -46,10 +46,13 @@ def fit_language_model(
     shares = (part for lang, size in sizes for part in (lang, _OVERSAMPLING * max(quota, 100) / max(size, 1)))
     thinned = drawn.where(F.col("draw") / 2**53 < F.create_map(*map(F.lit, shares))[F.col("lang")])
     sample = top_per_group(thinned.dropDuplicates(["lang", "draw"]), ["lang"], "draw", quota)
-    rows = sorted(sample.select("lang", "draw", per_text(packed_features, "BINARY")).collect())
-    features = np.stack([np.frombuffer(row[2], np.float16) for row in rows])
+    described = sample.orderBy("lang", "draw").select("lang", per_text(packed_features, "BINARY"))
+    features, labels = np.empty((quota * len(sizes), FEATURES), np.float16), []
+    for lang, packed in described.toLocalIterator():
+        features[len(labels)] = np.frombuffer(packed, np.float16)
+        labels.append(lang)
     family_of = {language: family for family, languages in families.items() for language in languages}
-    return FamilyClassifier(features, [row[0] for row in rows], family_of)
+    return FamilyClassifier(features[: len(labels)], labels, family_of)
 
 
 def identify_language(docs: DataFrame, model: FamilyClassifier | None) -> DataFrame:
