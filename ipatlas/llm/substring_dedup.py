@@ -1,8 +1,8 @@
 """Removing passages that occur twice anywhere in a corpus, with sparse suffix arrays sorted deep-shallow.
 
 Sorting every suffix would shuffle a window's worth of text for each byte. Only suffixes at anchors are sorted
-(see ``kernels.anchors``), and only where the anchor occurs twice. That loses no repeat, and every repeat that
-is found rests on compared bytes.
+(see ``kernels.anchors``), and only where the anchor occurs twice. That loses no repeat. Whole copies are
+recognised by a digest, and every other repeat rests on compared bytes.
 """
 
 from __future__ import annotations
