@@ -16,6 +16,9 @@ from ipatlas.llm.kernels.blocks import eight_bytes, mix
 
 END = b"\n"
 ORDERS = (1, 2, 3, 5, 8)
+# An opening codes this many bytes at the start of a word, after this many at the end of the word before.
+HEAD_BYTES = 2
+TAIL_BYTES = 3
 
 _PADDING = b" " * 7
 _BYTES_AT_ONCE = 1 << 13
@@ -40,25 +43,26 @@ class Bits:
 
 
 def coded_bits(units: list[bytes], table_bits: int, step: int = _BYTES_AT_ONCE) -> Iterator[Bits]:
-    """A word codes its bytes after the first, and a space. An opening codes its last byte, and the end nothing."""
+    """A token's bytes are its word and a space, or ``END``. Its opening codes the first few, and its word the rest."""
     data = b"".join(_PADDING + unit + b" " for unit in units)
     lengths = np.array([len(unit) for unit in units], np.int64)
     starts = np.cumsum(lengths + len(_PADDING) + 1) - lengths - 1
     codes, history = np.frombuffer(data, np.uint8), eight_bytes(data)
     is_opening = codes[starts] == 32
-    counts = np.where(is_opening, 1, lengths * (codes[starts] != END[0]))
-    firsts = np.where(is_opening, starts + lengths - 1, starts + 1)
+    tokens = starts + is_opening * (TAIL_BYTES + 2)
+    token_bytes = starts + lengths - tokens + (codes[tokens] != END[0])
+    counts = np.where(is_opening, np.minimum(token_bytes, HEAD_BYTES), np.maximum(token_bytes - HEAD_BYTES, 0))
+    firsts = tokens + ~is_opening * HEAD_BYTES
     ends, shifts = np.cumsum(counts), np.arange(7, -1, -1)
     for first in range(0, int(counts.sum()), step):
         coded = np.arange(first, min(first + step, ends[-1]))
         owners = np.searchsorted(ends, coded, side="right")
-        depths = coded - (ends - counts)[owners]
-        positions = firsts[owners] + depths
+        positions = firsts[owners] + coded - (ends - counts)[owners]
         byte, before = codes[positions].astype(np.int64)[:, None], history[positions - 8]
         partial = (byte | 256) >> shifts + 1
         contexts = np.stack([mix(mix(before >> np.uint64(64 - 8 * order)) + np.uint64(order)) for order in ORDERS])
         slots = (contexts >> np.uint64(64 - table_bits)).astype(np.int64)[:, :, None] ^ partial
-        depths = np.where(is_opening[owners], 0, np.minimum(depths + 1, _GATE_DEPTHS - 1))
+        depths = np.minimum(positions - tokens[owners], _GATE_DEPTHS - 1)
         yield Bits(owners, depths[:, None], byte >> shifts & 1, partial, slots)
 
 

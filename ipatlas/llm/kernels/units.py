@@ -1,7 +1,7 @@
 """Texts as bags of units, in the packed form in which they travel between the steps of language-model scoring.
 
 A unit is a word, the ``END`` of a text, or an *opening*: a space, the last three bytes of one token, a space and
-the first byte of the next. A text's cost is the sum of its units' costs, so each distinct unit is coded only once.
+the first two bytes of the next. A text costs the sum of its units' costs, so each distinct unit is coded only once.
 Units are dealt into buckets by hash. A block of texts refers to its distinct units by their order in the buckets.
 """
 
@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from ipatlas.llm.kernels.blocks import block_bounds
-from ipatlas.llm.kernels.context_mixing import END, Mixer, count_bits
+from ipatlas.llm.kernels.context_mixing import END, HEAD_BYTES, TAIL_BYTES, Mixer, count_bits
 
 SMOOTHING = 0.1
 TABLE_PAGES = 64
@@ -58,11 +58,9 @@ def _split_block(docs: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
     units = [*encoded.dictionary.cast(pa.binary()).to_pylist(), END]
     tokens = np.insert(encoded.indices.to_numpy(), ends, len(units) - 1)
 
-    tails = np.frombuffer(b"".join(unit[-3:].rjust(3) + b"\0" for unit in units), "<u4")
-    heads = np.frombuffer(bytes(unit[0] for unit in units), np.uint8).astype(np.uint32)
-    openings = pa.array(tails[np.roll(tokens, 1)] | heads[tokens] << 24).dictionary_encode()
-    opening_numbers = openings.indices.to_numpy() + len(units)
-    units += [b" " + key[:3] + b" " + key[3:] for key in openings.dictionary.to_numpy().view("V4").tolist()]
+    openings, opening_numbers = _openings(units, tokens)
+    opening_numbers = opening_numbers + len(units)
+    units += openings
 
     bucket_of = np.fromiter(map(zlib.crc32, units), np.int64) % buckets
     order = np.argsort(bucket_of, kind="stable")
@@ -82,6 +80,18 @@ def _split_block(docs: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(rows, _BLOCK)
 
 
+def _openings(words: list[bytes], tokens: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+    """The distinct openings of a sequence of tokens, and which of them each token has."""
+    both_ends = b"".join((word[-TAIL_BYTES:].rjust(TAIL_BYTES) + word[:HEAD_BYTES]).ljust(8) for word in words)
+    ends, tail = np.frombuffer(both_ends, "<u8"), np.uint64((1 << 8 * TAIL_BYTES) - 1)
+    keys = (ends & tail)[np.roll(tokens, 1)]
+    keys |= (ends & ~tail)[tokens]
+    encoded = pa.array(keys).dictionary_encode()
+    distinct = encoded.dictionary.to_numpy().view("V8").tolist()
+    openings = [b" " + key[:TAIL_BYTES] + b" " + key[TAIL_BYTES:].rstrip(b" ") for key in distinct]
+    return openings, encoded.indices.to_numpy()
+
+
 def merge_bucket(parts: pa.Table) -> pa.Table:
     """One row for a bucket: its distinct units with their total counts, and which of them each block holds."""
     listed = pc.split_pattern(parts["units"].combine_chunks(), _SEPARATOR)

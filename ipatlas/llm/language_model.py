@@ -38,8 +38,8 @@ def score_documents(
     A text is read as its words, with A-Z lower-cased, a space after each and one end token: ``n_tokens`` tokens in
     ``n_bytes`` bytes. The model learns from the rows where ``train_on`` is true, by default all. Its predictors
     count the bits of all those rows in ``2 ** table_bits`` hashed slots. Within a word they see up to eight bytes
-    of it, and at its start the last three bytes of the word before. The mixer and the refining map learn online,
-    from a sample of about ``mixer_sample_bytes``, and are then fixed, so no score depends on the order of rows.
+    of it, and for its first two bytes the last three of the word before. The mixer and the refining map learn
+    online, from a sample of about ``mixer_sample_bytes``, and are then fixed, so no score depends on row order.
 
     For comparison, ``unigram_log10`` is the text's probability by exact token counts with 0.1 added to each.
     ``n_known`` of its tokens are among the ``train_tokens``. The vocabulary is never held in one place.

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ipatlas.llm import language_model, queries, score_documents
-from ipatlas.llm.kernels.context_mixing import Mixer, count_bits
+from ipatlas.llm.kernels.context_mixing import END, Mixer, count_bits
 from tests.llm import plain
 from tests.llm.corpora import prose, read_rows
 from tests.support.compare import assert_same_rows
@@ -42,16 +42,27 @@ def test_unseen_prose_is_cheaper_than_noise_and_word_order_counts(spark):
     assert alone.where("doc_id = 1").first().bits_per_byte == pytest.approx(cost[1])
 
 
+def test_the_word_before_tells_apart_words_with_the_same_first_letter(spark):
+    # Made up: "cold" is always followed by "wind" and "far" by "west"; the second probe swaps them.
+    train = [(seed, "cold wind far west " * 20) for seed in range(10, 30)]
+    probes = [(1, "cold wind far west"), (2, "cold west far wind")]
+    scores = score_documents(spark.createDataFrame(train + probes, DOCS), F.col("doc_id") >= 10, table_bits=16)
+    bits = dict(scores.select("doc_id", "bits").collect())
+    assert bits[1] + 4 < bits[2]
+
+
 def test_with_nothing_to_learn_from_a_byte_takes_eight_bits(spark):
-    scores = score_documents(spark.createDataFrame([(1, "Ab  c"), (2, None)], DOCS), F.lit(False), table_bits=10)
-    assert_same_rows(scores.select("doc_id", "n_tokens", "n_bytes", "bits_per_byte"), [(1, 3, 6, 8.0), (2, 1, 1, 8.0)])
+    scores = score_documents(spark.createDataFrame([(1, "Ab  c"), (2, None), (3, "\0 \0\0 größe")], DOCS), F.lit(False), 10)
+    expected = [(1, 3, 6, 8.0), (2, 1, 1, 8.0), (3, 4, 14, 8.0)]
+    assert_same_rows(scores.select("doc_id", "n_tokens", "n_bytes", "bits_per_byte"), expected)
 
 
-def test_the_next_byte_has_a_probability_distribution_and_learning_helps():
+def test_the_start_of_a_word_has_a_probability_distribution_and_learning_helps():
     words, table = prose(1, 5000).encode().split(), np.zeros((1 << 16, 2), np.int64)
-    openings = [b" the " + word[:1] for word in words]
+    openings = [b" the " + word[:2] for word in words]
     count_bits(table, words + openings, np.ones(2 * len(words), np.int64))
     trained, untrained = Mixer(table, words + openings), Mixer(table, [])
-    assert np.exp2(-trained.costs([b" the " + bytes([byte]) for byte in range(256)])).sum() == pytest.approx(1, 1e-4)
+    starts = [END, *(bytes([first, second]) for first in range(256) if first != END[0] for second in range(256))]
+    assert np.exp2(-trained.costs([b" the " + start for start in starts])).sum() == pytest.approx(1, 1e-4)
     unseen = prose(2, 1000).encode().split()
     assert trained.costs(unseen).sum() < untrained.costs(unseen).sum()
