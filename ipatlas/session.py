@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -36,10 +37,11 @@ def build_session(
 def in_parallel(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """Run the jobs at once and return their results in order.
 
-    They inherit the caller's job group and scheduler pool. All have ended by the time a failure is raised.
+    They inherit the caller's job group, scheduler pool and temporary storage. All have ended by the time a failure
+    is raised.
     """
     with ThreadPoolExecutor(_MAX_PARALLEL_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]
 
 

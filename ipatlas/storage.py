@@ -8,6 +8,7 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -22,6 +23,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _STORED_TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": 32 << 20, "parquet.page.size.row.check.min": 1}
 
 _choosing_folder = threading.Lock()
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,10 +43,30 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/ipatlas/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_storage(spark: SparkSession) -> Iterator[None]:
+    """Remove the checkpoints and stored tables that a block makes when it ends, also if it fails. Nothing else goes.
+
+    It suits a job that writes its results elsewhere: no DataFrame that is built on them may be used afterwards.
+    """
+    made: list[str] = []
+    outer = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for location in made:
+            file_system, path = hadoop_path(spark, location)
+            file_system.delete(path, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if (made := _temporary.get()) is not None:
+        made.append(stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return stored
 
 
 def stored_table(rows: DataFrame, purpose: str) -> DataFrame:
@@ -53,6 +75,13 @@ def stored_table(rows: DataFrame, purpose: str) -> DataFrame:
     Unlike a checkpoint, the table is compressed, can be read column by column and has a size that Spark plans with.
     """
     folder = new_folder(rows.sparkSession, purpose)
+    if (made := _temporary.get()) is not None:
+        made.append(folder)
+    return written_table(rows, folder)
+
+
+def written_table(rows: DataFrame, folder: str) -> DataFrame:
+    """Write the rows as Parquet to a folder that does not exist yet, and read them back. The folder stays."""
     rows.write.options(**_STORED_TABLE_OPTIONS).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

@@ -8,7 +8,9 @@ from collections.abc import Iterable
 from contextlib import redirect_stdout
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from ipatlas.storage import find_paths, shared_folder
 
 Rows = DataFrame | pa.Table | Iterable[tuple]
 
@@ -70,3 +72,9 @@ def _same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-7, abs_tol=1e-7) or (math.isnan(got) and math.isnan(wanted))
     return got == wanted and type(got) is type(wanted)
+
+
+def working_data(spark: SparkSession) -> set[str]:
+    """The checkpoints and stored tables that lie in the shared folder."""
+    tables = find_paths(spark, f"{shared_folder(spark)}/ipatlas/*")
+    return {*tables, *find_paths(spark, f"{spark.sparkContext.getCheckpointDir()}/rdd-*")}
