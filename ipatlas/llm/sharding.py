@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ipatlas.llm.corpus import Scratch, digest, text_or_empty
+from ipatlas.operators.ordering import rank_in_slices
 from ipatlas.storage import stored_table
 
 _PLAN = pa.schema({"load": pa.int64(), "shards": pa.list_(pa.int32()), "ends": pa.list_(pa.int64())})
 
 
-def assign_shards(docs: DataFrame, shards: int, group: Column | None = None) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int, group: Column | None = None, repeat_limit: int = 10_000) -> DataFrame:
     """Add each document's ``size`` (its UTF-8 bytes plus 1), its ``shard`` and its ``slot`` there, both from 0.
 
     Documents with the same ``group``, by default the same text, stay together. Groups go, largest first, to the
@@ -26,9 +27,10 @@ def assign_shards(docs: DataFrame, shards: int, group: Column | None = None) ->
     histogram of sizes: for a corpus of n bytes that has at most sqrt(2n) rows. Slots are gapless and in an order
     that is pseudo-random but the same in every run.
 
-    A null text or group is the empty one. Rows with the same id, text and group are numbered by one task, into
-    neighbouring slots; a null id is an id like any other. A group beyond a shard's share fills a shard alone. No
-    documents give no rows.
+    A null text or group is the empty one, and a null id is an id like any other. Rows with the same id, text and
+    group get neighbouring slots, in any order. More than ``repeat_limit`` such rows are numbered by many tasks, so
+    the limit bounds a task and not the result. A group beyond a shard's share fills a shard alone. No documents give
+    no rows.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
@@ -39,12 +41,12 @@ def assign_shards(docs: DataFrame, shards: int, group: Column | None = None) ->
     counted = docs.groupBy(row_key.alias("row_key"), group_key.alias("group_key"), size.alias("size")).count()
     rows = stored_table(counted, "shard-rows")
     placed = stored_table(rows.join(_group_shards(rows, shards), "group_key"), "placed-rows")
-    slots = _with_sum_before(placed, "shard", "row_key", F.col("count")).select("row_key", "size", "shard", "before")
+    slots = _with_sum_before(placed, "shard", "row_key", F.col("count"))
+    slots = stored_table(slots.select("row_key", "size", "shard", "before", "count"), "slots")
 
     work = Scratch(docs)
-    found = work.join(work.add(docs, row_key=row_key), stored_table(slots, "slots"), "row_key")
-    repeat = F.row_number().over(Window.partitionBy(work["row_key"]).orderBy(work["row_key"])) - 1
-    return work.finish(found, size=work["size"], shard=work["shard"], slot=work["before"] + repeat)
+    found = _with_repeat_numbers(work.add(docs, row_key=row_key), slots, work, repeat_limit)
+    return work.finish(found, size=work["size"], shard=work["shard"], slot=work["before"] + work["repeat"] - 1)
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
@@ -77,6 +79,21 @@ def _fill_evenly(heap: list[tuple[int, int]], size: int, groups: int) -> Counter
     return taken
 
 
+def _with_repeat_numbers(docs: DataFrame, slots: DataFrame, work: Scratch, repeat_limit: int) -> DataFrame:
+    """Add each row's entry of ``slots``, and as ``repeat`` its number, from 1, among the rows that share the entry."""
+    is_crowded = F.col("count") > repeat_limit
+    repeat = F.row_number().over(Window.partitionBy(work["row_key"]).orderBy(work["row_key"]))
+    few = work.add(work.join(docs, slots.where(~is_crowded), "row_key", "inner"), repeat=repeat)
+    if slots.where(is_crowded).isEmpty():
+        return few
+    # Equal rows differ only in the partition that read them. That is stored, as a second read may differ in it.
+    many = work.join(work.add(docs, part=F.spark_partition_id()), slots.where(is_crowded), "row_key", "inner")
+    packed = many.select(work["row_key"].alias("row_key"), work["part"].alias("part"), F.struct("*").alias("document"))
+    numbered = rank_in_slices(stored_table(packed, "repeated-rows"), ["row_key"], "part", "part", "repeat")
+    unpacked = numbered.select("document.*", F.col("repeat").alias(work.name("repeat")))
+    return few.unionByName(unpacked.drop(work.name("part")))
+
+
 def _group_shards(rows: DataFrame, shards: int) -> DataFrame:
     groups = stored_table(rows.groupBy("group_key").agg(F.expr("sum(size * count) AS load")), "shard-groups")
     histogram = sorted(map(tuple, groups.groupBy("load").count().collect()), reverse=True)

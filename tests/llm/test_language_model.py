@@ -52,7 +52,8 @@ def test_the_word_before_tells_apart_words_with_the_same_first_letter(spark):
 
 
 def test_with_nothing_to_learn_from_a_byte_takes_eight_bits(spark):
-    scores = score_documents(spark.createDataFrame([(1, "Ab  c"), (2, None), (3, "\0 \0\0 größe")], DOCS), F.lit(False), 10)
+    docs = spark.createDataFrame([(1, "Ab  c"), (2, None), (3, "\0 \0\0 größe")], DOCS)
+    scores = score_documents(docs, F.lit(False), table_bits=10)
     expected = [(1, 3, 6, 8.0), (2, 1, 1, 8.0), (3, 4, 14, 8.0)]
     assert_same_rows(scores.select("doc_id", "n_tokens", "n_bytes", "bits_per_byte"), expected)
 

@@ -52,6 +52,17 @@ def test_any_column_can_be_the_group_and_reruns_agree(odd_docs, settings):
         assert_same_rows(sharded, assign_shards(odd_docs.repartition(4), 3, group=F.col("source")))
 
 
+def test_a_much_repeated_row_is_numbered_in_parts(spark, odd_docs):
+    blanks = spark.range(0, 600, numPartitions=6).selectExpr("id AS part", "id AS count", "id AS _repeat")
+    docs = odd_docs.select("doc_id", "text").unionByName(blanks, allowMissingColumns=True)
+    whole, in_parts = assign_shards(docs, 3), assign_shards(docs, 3, repeat_limit=50)
+    assert_same_rows(in_parts.drop("size", "shard", "slot"), docs)
+    placed = ("doc_id", "text", "size", "shard", "slot")
+    assert_same_rows(in_parts.select(*placed), whole.select(*placed))
+    (stored,) = {path.rpartition("/")[0] for path in in_parts.inputFiles() if "repeated-rows" in path}
+    assert max(row["count"] for row in spark.read.parquet(stored).groupBy("part").count().collect()) == 100
+
+
 def test_written_shards_are_in_slot_order(spark, odd_docs, tmp_path):
     write_shards(assign_shards(odd_docs.select("doc_id", "text"), 2), str(tmp_path / "shards"))
     slots = [
