@@ -14,7 +14,7 @@ from ipatlas import llm
 from ipatlas.llm.corpus import read_table, select_documents
 from ipatlas.llm.language_id import UNDETERMINED
 from ipatlas.llm.queries import MIX, SHARDS
-from ipatlas.storage import stored_table
+from ipatlas.storage import new_folder, temporary_storage, written_table
 
 MIN_LANGUAGE_SCORE = 0.65
 
@@ -62,8 +62,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder and read by the next stage."""
+    """Apply all stages to ``documents``. Each result is written to the shared folder and read by the next stage.
+
+    The results stay, to be inspected. A stage's working tables are removed as soon as its result is written.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored_table(stage(spark, docs, sf_dir), name)
+        with temporary_storage(spark):
+            docs = written_table(stage(spark, docs, sf_dir), new_folder(spark, name))
     return docs
