@@ -21,7 +21,7 @@ SMOOTHING = 0.1
 TABLE_PAGES = 64
 
 _SEPARATOR = b"\t"
-_BLOCK_BYTES = 12 << 20
+_BLOCK_BYTES = 4 << 20
 _BLOCK_FIELDS = {"block": pa.int64(), "bucket": pa.int32(), "units": pa.binary(), "numbers": pa.binary()}
 _BLOCK = pa.schema(_BLOCK_FIELDS | {"doc_ids": pa.list_(pa.int64()), "trains": pa.list_(pa.bool_())})
 
