@@ -1,144 +1,231 @@
 """A bitwise context-mixing model in the manner of Mahoney (2005), evaluated for many bytes at once.
 
-It codes the *units* of ``kernels.units``. Each bit is predicted from the counts of several hashed contexts. A
-mixer adds their log-odds, with weights that are gated by the place in the word and by how much evidence each
-context has. An adaptive map refines the sum.
+It codes *grams*: a byte with the eight bytes before it. Each bit is predicted from the exact counts of several
+contexts. A mixer adds their log-odds, with weights that are gated by the place in the word and by how much evidence
+each context has. An adaptive map refines the sum.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 
-from ipatlas.llm.kernels.blocks import eight_bytes, mix
+from ipatlas.llm.kernels.blocks import mix
 
 END = b"\n"
 ORDERS = (1, 2, 3, 5, 8)
-# An opening codes this many bytes at the start of a word, after this many at the end of the word before.
-HEAD_BYTES = 2
-TAIL_BYTES = 3
 
-_PADDING = b" " * 7
-_BYTES_AT_ONCE = 1 << 13
-_GATE_DEPTHS = 12
+_GRAMS_AT_ONCE = 1 << 12
+_GATE_DEPTHS = 9
 _EVIDENCE_LEVELS = 32
 _PRIOR = 0.05
 _LIMIT = 12
-_STEP_BYTES = 256
-_MIXER_RATE = 0.05
-_MAP_RATE = 0.1
+_KNOTS = 2 * _LIMIT + 2
+_GATES = _GATE_DEPTHS * _EVIDENCE_LEVELS
+_PAIRS = tuple(combinations_with_replacement(range(len(ORDERS)), 2))
+_TALLY_SIZES = (len(ORDERS) * _GATES, len(_PAIRS) * _GATES * _EVIDENCE_LEVELS, 256 * _KNOTS, 256 * _KNOTS)
+_MIXER_RIDGE = 4
+_MAP_RIDGE = 20
+_SHIFTS = np.arange(7, -1, -1)
+_SIGNS = (2 * (np.arange(256)[:, None] >> _SHIFTS & 1) - 1).astype(np.float32)
+_MIDDLE_KNOTS = ((np.arange(256)[:, None] | 256) >> _SHIFTS + 1) * _KNOTS + _LIMIT
+
+# For each order but the longest, sorted keys (a context, then a byte) and their counts in the whole corpus.
+Borders = dict[int, tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass
-class Bits:
-    """For some coded bytes: each one's unit and depth in it, and per bit its value, partial byte and context slots."""
+class Grams:
+    """Distinct grams and their training counts, sorted by history and value.
 
-    units: np.ndarray
-    depths: np.ndarray
-    values: np.ndarray
-    partial: np.ndarray
-    slots: np.ndarray
-
-
-def coded_bits(units: list[bytes], table_bits: int, step: int = _BYTES_AT_ONCE) -> Iterator[Bits]:
-    """A token's bytes are its word and a space, or ``END``. Its opening codes the first few, and its word the rest."""
-    data = b"".join(_PADDING + unit + b" " for unit in units)
-    lengths = np.array([len(unit) for unit in units], np.int64)
-    starts = np.cumsum(lengths + len(_PADDING) + 1) - lengths - 1
-    codes, history = np.frombuffer(data, np.uint8), eight_bytes(data)
-    is_opening = codes[starts] == 32
-    tokens = starts + is_opening * (TAIL_BYTES + 2)
-    token_bytes = starts + lengths - tokens + (codes[tokens] != END[0])
-    counts = np.where(is_opening, np.minimum(token_bytes, HEAD_BYTES), np.maximum(token_bytes - HEAD_BYTES, 0))
-    firsts = tokens + ~is_opening * HEAD_BYTES
-    ends, shifts = np.cumsum(counts), np.arange(7, -1, -1)
-    for first in range(0, int(counts.sum()), step):
-        coded = np.arange(first, min(first + step, ends[-1]))
-        owners = np.searchsorted(ends, coded, side="right")
-        positions = firsts[owners] + coded - (ends - counts)[owners]
-        byte, before = codes[positions].astype(np.int64)[:, None], history[positions - 8]
-        partial = (byte | 256) >> shifts + 1
-        contexts = np.stack([mix(mix(before >> np.uint64(64 - 8 * order)) + np.uint64(order)) for order in ORDERS])
-        slots = (contexts >> np.uint64(64 - table_bits)).astype(np.int64)[:, :, None] ^ partial
-        depths = np.minimum(positions - tokens[owners], _GATE_DEPTHS - 1)
-        yield Bits(owners, depths[:, None], byte >> shifts & 1, partial, slots)
-
-
-def count_bits(table: np.ndarray, units: list[bytes], counts: np.ndarray) -> None:
-    """Add the zeros and ones of each unit, ``counts`` times, to a table of two counters a slot."""
-    for bits in coded_bits(units, len(table).bit_length() - 1):
-        weights = np.repeat(counts[bits.units], 8)
-        for slots in bits.slots:
-            np.add.at(table.reshape(-1), (2 * slots + bits.values).ravel(), weights)
-
-
-def _predict(counts: np.ndarray, bits: Bits) -> tuple[np.ndarray, np.ndarray]:
-    """From the zeros and ones in each context's slot, its log-odds and the gate that picks its weight.
-
-    Contexts that share a slot only add to it. A longer context cannot have seen a bit more often than a shorter one,
-    nor more often than it saw the bits before, so whatever exceeds those counts is noise and is cut off.
+    A history has its latest byte highest, so the grams that share a context of any order lie side by side.
     """
-    for order in range(1, len(counts)):
-        np.minimum(counts[order], counts[order - 1], out=counts[order])
-    taken = np.minimum.accumulate(np.where(bits.values == 1, counts[..., 1], counts[..., 0]), axis=2)
-    zeros, ones = counts[..., 0].copy(), counts[..., 1].copy()
-    for seen in (zeros, ones):
-        np.minimum(seen[:, :, 1:], taken[:, :, :-1], out=seen[:, :, 1:])
-    evidence = np.minimum(np.log1p(zeros + ones) * 2.5, _EVIDENCE_LEVELS - 1).astype(np.int64)
-    gates = (np.arange(len(counts))[:, None, None] * _GATE_DEPTHS + bits.depths) * _EVIDENCE_LEVELS + evidence
-    return np.log((ones + _PRIOR) / (zeros + _PRIOR)), gates
 
+    histories: np.ndarray
+    values: np.ndarray
+    counts: np.ndarray
+
+
+@dataclass
+class Bits:
+    """For some grams: their numbers, values and depths, and per order and bit the true bit's log-odds and evidence."""
 
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-log_odds))
+    grams: np.ndarray
+    values: np.ndarray
+    depths: np.ndarray
+    inputs: np.ndarray
+    evidence: np.ndarray
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    return np.r_[True, values[1:] != values[:-1]][: len(values)]
+
+
+def distinct_grams(histories: np.ndarray, values: np.ndarray, counts: np.ndarray) -> tuple[Grams, np.ndarray]:
+    """Add up the counts of equal grams. The second result says which distinct gram each given one is."""
+    order = np.argsort(histories)
+    histories = histories[order]
+    keys = np.cumsum(_changes(histories)) << 8 | values[order]
+    order = order[np.argsort(keys)]
+    keys.sort()
+    is_new = _changes(keys)
+    firsts, numbers = np.flatnonzero(is_new), np.empty(len(order), np.int32)
+    numbers[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    totals = np.add.reduceat(counts[order], firsts, dtype=np.int64)
+    return Grams(histories[firsts], keys[firsts].astype(np.uint8), totals), numbers
+
+
+def _keys(grams: Grams, order: int) -> np.ndarray:
+    return (grams.histories >> np.uint64(64 - 8 * order)).view(np.int64) << 8 | grams.values
+
+
+def _at_border(keys: np.ndarray) -> np.ndarray:
+    return (keys >> 8 == keys[0] >> 8) | (keys >> 8 == keys[-1] >> 8)
+
+
+def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct keys, their total counts, and which of them each given key is."""
+    encoded = pa.array(keys).dictionary_encode()
+    distinct, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    numbers = ranks.astype(np.int32)[encoded.indices.to_numpy()]
+    return distinct, np.bincount(numbers, counts).astype(np.int64), numbers
+
+
+def border_counts(grams: Grams) -> Iterator[tuple[int, int, int]]:
+    """``order, key, count`` for the first and last contexts of a range of histories: only they can go on outside it."""
+    for order in ORDERS[:-1]:
+        keys = _keys(grams, order)
+        at_border = _at_border(keys)
+        distinct, counts, _ = _add_up(keys[at_border], grams.counts[at_border])
+        yield from ((order, key, count) for key, count in zip(distinct.tolist(), counts.tolist()) if count)
+
+
+def _predict(keys: np.ndarray, counts: np.ndarray, left_out: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each bit of each sorted key's byte, its log-odds after the context and the bits before, and the evidence."""
+    differences = np.r_[256, keys[1:] ^ keys[:-1]]
+    taken, other = np.empty((2, 8, len(keys)), np.float32)
+    longer = counts
+    for bit in range(7, -1, -1):
+        starts = np.flatnonzero(differences >= 256 >> bit)
+        shorter = np.repeat(np.add.reduceat(counts, starts), np.diff(starts, append=len(keys)))
+        taken[bit], other[bit], longer = np.maximum(longer - left_out, 0), shorter - longer, shorter
+    evidence = np.minimum(np.log1p(taken + other) * 2.5, _EVIDENCE_LEVELS - 1).astype(np.uint8)
+    return np.log((taken + _PRIOR) / (other + _PRIOR)).T.copy(), evidence.T.copy()
+
+
+def _predict_order(grams: Grams, order: int, borders: Borders, left_out: int) -> tuple[np.ndarray, ...]:
+    """``_predict`` for the distinct keys of one order, and each gram's key."""
+    keys, counts, numbers = _add_up(_keys(grams, order), grams.counts)
+    if order in borders:
+        border_keys, totals = borders[order]
+        first, last = np.searchsorted(border_keys, [keys[0] & ~255, (keys[-1] | 255) + 1])
+        counts = np.r_[np.where(_at_border(keys), 0, counts), totals[first:last]]
+        keys, counts, merged = _add_up(np.r_[keys, border_keys[first:last]], counts)
+        numbers = merged[numbers]
+    return *_predict(keys, counts, left_out), numbers
+
+
+def _coded_bits(grams: Grams, borders: Borders, wanted: np.ndarray, left_out: int) -> Iterator[Bits]:
+    """The wanted grams, each predicted as if it had been counted ``left_out`` times less."""
+    if not wanted.any():
+        return
+    tables = [_predict_order(grams, order, borders, left_out) for order in ORDERS[:-1]]
+    contexts = np.cumsum(_changes(grams.histories)) - 1
+    needed = np.flatnonzero((np.bincount(contexts, wanted) > 0)[contexts])
+    cuts = np.unique(np.searchsorted(contexts[needed], contexts[needed[::_GRAMS_AT_ONCE]]))
+    for part in np.split(needed, cuts[1:]):
+        longest = _predict(contexts[part] << 8 | grams.values[part], grams.counts[part], left_out)
+        kept = np.flatnonzero(wanted[part])
+        chosen = part[kept]
+        picked = [*((odds, levels, numbers[chosen]) for odds, levels, numbers in tables), (*longest, kept)]
+        is_space = grams.histories[chosen].astype(">u8").view(np.uint8).reshape(-1, 8) == 32
+        depths = np.where(is_space.any(axis=1), is_space.argmax(axis=1), _GATE_DEPTHS - 1)
+        inputs = np.stack([odds.take(rows, axis=0) for odds, _, rows in picked])
+        evidence = np.stack([levels.take(rows, axis=0) for _, levels, rows in picked])
+        yield Bits(chosen, grams.values[chosen], depths[:, None], inputs, evidence)
+
+
+def _error(log_odds: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The slope and the curvature of the true bits' cost. A surprise is given more curvature, to keep steps short."""
+    missed = 1 / (1 + np.exp(log_odds))
+    slope = missed * copies
+    return slope, slope * np.maximum(1 - missed, 0.1)
 
 
 class Mixer:
-    """The counts of every slot, the gated weights, and the map of corrections by partial byte and log-odds."""
-
-    def __init__(self, table: np.ndarray, examples: list[bytes]):
-        """Learn online from units that the table has counted. Each is predicted as if it had not been counted."""
-        self.table_bits = len(table).bit_length() - 1
-        self.counts = table.astype(np.float32)
-        self.weights = np.full(len(ORDERS) * _GATE_DEPTHS * _EVIDENCE_LEVELS, 1 / len(ORDERS), np.float32)
-        self.corrections = np.zeros(256 * (2 * _LIMIT + 2), np.float32)
-        weight_squares, map_squares = np.ones_like(self.weights), np.ones_like(self.corrections)
-        for bits in coded_bits(examples, self.table_bits, _STEP_BYTES):
-            own = np.stack([1 - bits.values, bits.values], axis=-1, dtype=np.float32)
-            inputs, gates = _predict(self.counts.take(bits.slots, axis=0) - own, bits)
-            mixed = self._mix(inputs, gates)
-            knots, upper_share = self._knots(mixed, bits)
-            self._descend(self.weights, weight_squares, gates, (bits.values - _sigmoid(mixed)) * inputs, _MIXER_RATE)
-            error = bits.values - _sigmoid(self._refine(mixed, bits))
-            self._descend(self.corrections, map_squares, knots, error * (1 - upper_share), _MAP_RATE)
-            self._descend(self.corrections, map_squares, knots + 1, error * upper_share, _MAP_RATE)
-
-    def costs(self, units: list[bytes]) -> np.ndarray:
-        """The bits that each unit takes."""
-        total = np.zeros(len(units))
-        for bits in coded_bits(units, self.table_bits):
-            refined = self._refine(self._mix(*_predict(self.counts.take(bits.slots, axis=0), bits)), bits)
-            nats = np.log1p(np.exp(np.where(bits.values == 1, -refined, refined))).sum(axis=1, dtype=np.float64)
-            total[bits.units[0] : bits.units[-1] + 1] += np.bincount(bits.units - bits.units[0], nats)
-        return total / np.log(2)
-
-    def _mix(self, inputs: np.ndarray, gates: np.ndarray) -> np.ndarray:
-        return np.clip((self.weights[gates] * inputs).sum(axis=0), -_LIMIT, _LIMIT)
-
-    def _refine(self, mixed: np.ndarray, bits: Bits) -> np.ndarray:
-        knots, upper_share = self._knots(mixed, bits)
-        return mixed + self.corrections[knots] * (1 - upper_share) + self.corrections[knots + 1] * upper_share
+    """The gated weights, and the map of corrections by partial byte and log-odds.
 
-    @staticmethod
-    def _knots(mixed: np.ndarray, bits: Bits) -> tuple[np.ndarray, np.ndarray]:
-        lower = np.floor(mixed)
-        return bits.partial * (2 * _LIMIT + 2) + lower.astype(np.int64) + _LIMIT, mixed - lower
+    They learn by Newton steps. A step needs only the sum of ``tally`` over the ranges, however those are cut.
+    """
+
+    def __init__(self) -> None:
+        self.weights = np.full((len(ORDERS), _GATES), 1 / len(ORDERS), np.float32)
+        self.corrections = np.zeros(256 * _KNOTS, np.float32)
+
+    def costs(self, grams: Grams, borders: Borders) -> np.ndarray:
+        """The bits that each gram of a range takes."""
+        nats = np.empty(len(grams.values))
+        for bits in _coded_bits(grams, borders, np.ones(len(nats), bool), 0):
+            refined, _, _ = self._refine(self._mix(bits)[0], bits)
+            nats[bits.grams] = np.log1p(np.exp(-refined)).sum(axis=1, dtype=np.float64)
+        return nats / np.log(2)
+
+    def tally(self, grams: Grams, borders: Borders, share: float = 1) -> np.ndarray:
+        """The slopes and curvatures of a range's training cost. Each byte is predicted as if it had not been counted.
+
+        The grams weigh their counts times ``share``, rounded up or down by their hash.
+        """
+        draws = (mix(mix(mix(grams.histories) + grams.values)) >> np.uint64(44)) / 2**20
+        copies = np.floor(grams.counts * share + draws).astype(np.float32)
+        total = np.zeros(sum(_TALLY_SIZES))
+        slopes, curvatures, map_slopes, map_curvatures = self._parts(total)
+        for bits in _coded_bits(grams, borders, copies > 0, 1):
+            mixed, gates = self._mix(bits)
+            slope, curvature = _error(mixed, copies[bits.grams, None])
+            for order, inputs in enumerate(bits.inputs):
+                slopes[order] += np.bincount(gates[order].ravel(), (slope * inputs).ravel(), _GATES)
+            rows, curved = gates * _EVIDENCE_LEVELS, bits.inputs * curvature
+            for sums, (first, second) in zip(curvatures, _PAIRS):
+                cells, products = rows[first] + bits.evidence[second], curved[first] * bits.inputs[second]
+                sums += np.bincount(cells.ravel(), products.ravel(), len(sums))
+            refined, knots, upper_share = self._refine(mixed, bits)
+            slope, curvature = _error(refined, copies[bits.grams, None])
+            for sums, amounts in ((map_slopes, slope * _SIGNS.take(bits.values, axis=0)), (map_curvatures, curvature)):
+                sums += np.bincount(knots.ravel(), (amounts * (1 - upper_share)).ravel(), len(sums))
+                sums[1:] += np.bincount(knots.ravel(), (amounts * upper_share).ravel(), len(sums) - 1)
+        return total
+
+    def learn(self, tally: np.ndarray) -> None:
+        """One Newton step, with a ridge towards the untrained mixer. The weights of each depth are solved together."""
+        slopes, curvatures, map_slopes, map_curvatures = self._parts(tally)
+        size = len(ORDERS) * _EVIDENCE_LEVELS
+        matrix = np.zeros((_GATE_DEPTHS, len(ORDERS), _EVIDENCE_LEVELS, len(ORDERS), _EVIDENCE_LEVELS))
+        for sums, (first, second) in zip(curvatures.reshape(len(_PAIRS), _GATE_DEPTHS, -1, _EVIDENCE_LEVELS), _PAIRS):
+            matrix[:, first, :, second], matrix[:, second, :, first] = sums, sums.swapaxes(1, 2)
+        pull = (slopes - _MIXER_RIDGE * (self.weights - 1 / len(ORDERS))).reshape(len(ORDERS), _GATE_DEPTHS, -1)
+        ridged = matrix.reshape(-1, size, size) + _MIXER_RIDGE * np.eye(size)
+        step = np.linalg.solve(ridged, pull.swapaxes(0, 1).reshape(-1, size, 1))
+        self.weights += step.reshape(_GATE_DEPTHS, len(ORDERS), -1).swapaxes(0, 1).reshape(self.weights.shape)
+        self.corrections += (map_slopes - _MAP_RIDGE * self.corrections) / (map_curvatures + _MAP_RIDGE)
+
+    def _mix(self, bits: Bits) -> tuple[np.ndarray, np.ndarray]:
+        gates = bits.depths * _EVIDENCE_LEVELS + bits.evidence
+        mixed = sum(weights.take(at) * inputs for weights, at, inputs in zip(self.weights, gates, bits.inputs))
+        return np.clip(mixed, -_LIMIT, _LIMIT), gates
+
+    def _refine(self, mixed: np.ndarray, bits: Bits) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The corrected log-odds, the knot below each, and the share of the knot above. The map is by odds of a one."""
+        signs = _SIGNS.take(bits.values, axis=0)
+        lower = np.floor(mixed * signs)
+        knots, upper_share = _MIDDLE_KNOTS.take(bits.values, axis=0) + lower.astype(np.int64), mixed * signs - lower
+        below, above = self.corrections.take(knots), self.corrections[1:].take(knots)
+        return mixed + signs * (below + (above - below) * upper_share), knots, upper_share
 
     @staticmethod
-    def _descend(values: np.ndarray, squares: np.ndarray, at: np.ndarray, pull: np.ndarray, rate: float) -> None:
-        """One AdaGrad step."""
-        gradient = np.bincount(at.ravel(), pull.ravel(), len(values))
-        squares += gradient**2
-        values += rate * gradient / np.sqrt(squares)
+    def _parts(tally: np.ndarray) -> tuple[np.ndarray, ...]:
+        slopes, curvatures, *of_map = np.split(tally, np.cumsum(_TALLY_SIZES)[:-1])
+        return slopes.reshape(len(ORDERS), -1), curvatures.reshape(len(_PAIRS), -1), *of_map

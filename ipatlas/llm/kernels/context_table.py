@@ -1,0 +1,104 @@
+"""The counts of all grams of a corpus, as a table with one packed row for each range of histories.
+
+A *holder* is a row that has bytes to code. It sends its distinct grams to their ranges and gets their costs back in
+the same order. A range holds all that is known of its contexts, but for the few at its borders.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+
+from ipatlas.llm.kernels.context_mixing import Grams, Mixer, border_counts, distinct_grams
+from ipatlas.llm.kernels.packing import each_row, pack, unpack, unpack_all
+
+# For each coded byte of a holder: its history, its value and how often it is trained on.
+Reader = Callable[[dict], tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+_TALLY_PAGES = 16
+_PART = pa.schema(
+    {"holder": pa.int64(), "range": pa.int32(), "steps": pa.binary(), "values": pa.binary(), "counts": pa.binary()}
+)
+_BORDERS = pa.list_(pa.struct({"order": pa.int32(), "key": pa.int64(), "count": pa.int64()}))
+
+
+def _packed(grams: Grams, part: slice = slice(None)) -> dict[str, bytes]:
+    return {
+        "steps": pack(np.diff(grams.histories[part], prepend=np.uint64(0)), np.uint64),
+        "values": pack(grams.values[part], np.uint8),
+        "counts": pack(grams.counts[part], np.int64),
+    }
+
+
+def _unpacked(row: dict) -> Grams:
+    histories = np.cumsum(unpack(row["steps"], np.uint64))
+    return Grams(histories, unpack(row["values"], np.uint8), unpack(row["counts"], np.int64))
+
+
+def draw_histories(holders: Iterable[pa.RecordBatch], read: Reader, rate: float) -> Iterator[pa.RecordBatch]:
+    """Histories to cut the ranges at. They decide how even the ranges are, and no count or cost."""
+    for holder in each_row(holders):
+        histories, chance = read(holder)[0], np.random.default_rng(holder["holder"])
+        drawn = chance.choice(histories, chance.binomial(len(histories), rate))
+        yield pa.record_batch({"history": drawn.view(np.int64)})
+
+
+def split_grams(holders: Iterable[pa.RecordBatch], read: Reader, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each holder's distinct grams and training counts, by range."""
+    for holder in each_row(holders):
+        grams, _ = distinct_grams(*read(holder))
+        cuts = np.r_[0, np.searchsorted(grams.histories, bounds), len(grams.values)]
+        parts = [
+            {"holder": holder["holder"], "range": used} | _packed(grams, slice(cuts[used], cuts[used + 1]))
+            for used in np.flatnonzero(np.diff(cuts)).tolist()
+        ]
+        yield pa.RecordBatch.from_pylist(parts, _PART)
+
+
+def merge_range(parts: pa.Table) -> pa.Table:
+    """One row for a range: its distinct grams with their total counts, and which of them each holder has."""
+    histories = [np.cumsum(unpack(steps.as_py(), np.uint64)) for steps in parts["steps"]]
+    values, counts = unpack_all(parts["values"], np.uint8), unpack_all(parts["counts"], np.int64)
+    grams, picks = distinct_grams(np.concatenate(histories), values, counts)
+    row = _packed(grams) | {
+        "holders": parts["holder"].to_pylist(),
+        "sizes": pack(np.array([len(held) for held in histories]), np.int32),
+        "picks": pack(np.diff(picks, prepend=0), np.int32),
+        "train_bytes": int(grams.counts.sum()),
+    }
+    borders = pa.array([list(border_counts(grams))], _BORDERS)
+    return pa.Table.from_pylist([row]).append_column("borders", borders).append_column("range", parts["range"][:1])
+
+
+def tally_ranges(
+    ranges: Iterable[pa.RecordBatch], borders: Broadcast, mixer: Mixer, share: float
+) -> Iterator[pa.RecordBatch]:
+    """What the mixer has to learn from these ranges, in pages."""
+    total = sum(mixer.tally(_unpacked(row), borders.value, share) for row in each_row(ranges))
+    if isinstance(total, np.ndarray):
+        pages = [pack(page, np.float64) for page in np.array_split(total, _TALLY_PAGES)]
+        yield pa.record_batch({"page": list(range(_TALLY_PAGES)), "sums": pages})
+
+
+def add_pages(pages: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of all tasks' versions of one page."""
+    total = 0
+    for row in each_row(pages):
+        total = total + unpack(row["sums"], np.float64)
+    yield pa.record_batch({"page": [row["page"]], "sums": [pack(total, np.float64)]})
+
+
+def price_ranges(ranges: Iterable[pa.RecordBatch], borders: Broadcast, mixer: Mixer) -> Iterator[pa.RecordBatch]:
+    """For each holder and range, its grams' costs in bits."""
+    for row in each_row(ranges):
+        costs = mixer.costs(_unpacked(row), borders.value)[np.cumsum(unpack(row["picks"], np.int32))]
+        packed = [pack(held, np.float32) for held in np.split(costs, np.cumsum(unpack(row["sizes"], np.int32))[:-1])]
+        yield pa.record_batch({"holder": row["holders"], "range": [row["range"]] * len(packed), "costs": packed})
+
+
+def byte_costs(holder: dict, read: Reader, prices: pa.Table) -> np.ndarray:
+    """The bits that each coded byte of a holder takes."""
+    return unpack_all(prices.sort_by("range")["costs"], np.float32)[distinct_grams(*read(holder))[1]]

@@ -14,35 +14,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ipatlas.llm.kernels.blocks import block_bounds
-from ipatlas.llm.kernels.context_mixing import END, HEAD_BYTES, TAIL_BYTES, Mixer, count_bits
+from ipatlas.llm.kernels.blocks import block_bounds, eight_bytes
+from ipatlas.llm.kernels.context_mixing import END
+from ipatlas.llm.kernels.context_table import byte_costs
+from ipatlas.llm.kernels.packing import pack, unpack
 
 SMOOTHING = 0.1
-TABLE_PAGES = 64
+# An opening codes this many bytes at the start of a word, after this many at the end of the word before.
+HEAD_BYTES = 2
+TAIL_BYTES = 3
 
+_PADDING = b" " * 7
 _SEPARATOR = b"\t"
 _BLOCK_BYTES = 4 << 20
 _BLOCK_FIELDS = {"block": pa.int64(), "bucket": pa.int32(), "units": pa.binary(), "numbers": pa.binary()}
 _BLOCK = pa.schema(_BLOCK_FIELDS | {"doc_ids": pa.list_(pa.int64()), "trains": pa.list_(pa.bool_())})
 
 
-def pack(values: np.ndarray, dtype: type) -> bytes:
-    """Compress numbers, with the bytes of equal significance side by side."""
-    planes = values.astype(dtype).view(np.uint8).reshape(-1, np.dtype(dtype).itemsize).T.tobytes()
-    return len(planes).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
-
-
-def unpack(packed: bytes, dtype: type) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd"), np.uint8)
-    return planes.reshape(np.dtype(dtype).itemsize, -1).T.copy().view(dtype).ravel()
-
-
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for row in range(len(batch)):
-            yield batch.slice(row, 1).to_pylist()[0]
-
-
 def split_blocks(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """From ``doc_id, trains, text, row``, a block's units and training counts by bucket. Its bags are bucket -1."""
     for batch in batches:
@@ -108,7 +96,7 @@ def merge_bucket(parts: pa.Table) -> pa.Table:
         "picks": pack(picks, np.int32),
         "tokens": int(counts[is_token].sum()),
         "distinct_tokens": int(np.count_nonzero(counts[is_token])),
-        "unit_bytes": int(counts @ pc.binary_length(encoded.dictionary).to_numpy()),
+        "unit_bytes": len(units) + pc.sum(pc.binary_length(encoded.dictionary)).as_py(),
     }
     return pa.Table.from_pylist([row]).append_column("bucket", parts["bucket"][:1])
 
@@ -117,54 +105,46 @@ def _is_token(units: list[bytes]) -> np.ndarray:
     return np.frombuffer(bytes(unit[0] for unit in units), np.uint8) != 32
 
 
-def _trained(bucket: dict) -> tuple[list[bytes], np.ndarray]:
-    units, counts = bucket["units"].split(_SEPARATOR), unpack(bucket["counts"], np.int64)
-    return [units[index] for index in np.flatnonzero(counts).tolist()], counts[counts > 0]
-
-
-def count_contexts(buckets: Iterable[pa.RecordBatch], table_bits: int) -> Iterator[pa.RecordBatch]:
-    """The bit counts of these buckets' training units, as the pages of one table."""
-    table = np.zeros((1 << table_bits, 2), np.int64)
-    for bucket in _rows(buckets):
-        count_bits(table, *_trained(bucket))
-    for page, counts in enumerate(table.reshape(TABLE_PAGES, -1)):
-        yield pa.record_batch({"page": [page], "counts": [pack(counts, np.int64)]})
-
-
-def add_pages(pages: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sum of all tasks' versions of one page."""
-    total = 0
-    for row in _rows(pages):
-        total = total + unpack(row["counts"], np.int64)
-    yield pa.record_batch({"page": [row["page"]], "counts": [pack(total, np.int64)]})
-
-
-def sample_units(buckets: Iterable[pa.RecordBatch], rate: float) -> Iterator[pa.RecordBatch]:
-    """Each training unit with its count times ``rate``, rounded up or down by its hash, where that is not 0."""
-    for bucket in _rows(buckets):
-        units, counts = _trained(bucket)
-        draws = np.fromiter(map(zlib.crc32, (unit[::-1] for unit in units)), np.int64) / 2**32
-        copies = (counts * rate + draws).astype(np.int64)
-        chosen = pa.array([units[index] for index in np.flatnonzero(copies).tolist()], pa.binary())
-        yield pa.record_batch({"unit": chosen, "copies": copies[copies > 0]})
-
-
-def price_units(buckets: Iterable[pa.RecordBatch], mixer: Mixer) -> Iterator[pa.RecordBatch]:
-    """For each block and bucket, its units' costs in bits, token lengths and corpus counts (-1 for openings)."""
-    for bucket in _rows(buckets):
-        units, picks = bucket["units"].split(_SEPARATOR), unpack(bucket["picks"], np.int32)
-        counts = np.where(_is_token(units), unpack(bucket["counts"], np.int64), -1)
-        lengths = np.array([len(unit) + (unit != END) for unit in units]) * (counts >= 0)
-        members = np.split(picks, np.cumsum(unpack(bucket["sizes"], np.int32))[:-1])
-        packed = {
-            name: [pack(values[held], dtype) for held in members]
-            for name, values, dtype in (
-                ("costs", mixer.costs(units), np.float32),
-                ("counts", counts, np.int64),
-                ("lengths", lengths, np.int32),
-            )
-        }
-        yield pa.record_batch({"block": bucket["blocks"], "bucket": [bucket["bucket"]] * len(members)} | packed)
+def _coded(units: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The history, value and unit of each coded byte.
+
+    A token's bytes are its word and a space, or ``END``. Its opening codes the first few, and its word the rest.
+    """
+    data = b"".join(_PADDING + unit + b" " for unit in units)
+    lengths = np.array([len(unit) for unit in units], np.int64)
+    starts = np.cumsum(lengths + len(_PADDING) + 1) - lengths - 1
+    codes = np.frombuffer(data, np.uint8)
+    is_opening = codes[starts] == 32
+    tokens = starts + is_opening * (TAIL_BYTES + 2)
+    token_bytes = starts + lengths - tokens + (codes[tokens] != END[0])
+    counts = np.where(is_opening, np.minimum(token_bytes, HEAD_BYTES), np.maximum(token_bytes - HEAD_BYTES, 0))
+    owners = np.repeat(np.arange(len(units)), counts)
+    positions = (tokens + ~is_opening * HEAD_BYTES - np.cumsum(counts) + counts)[owners] + np.arange(len(owners))
+    return eight_bytes(data)[positions - 8], codes[positions], owners
+
+
+def read_bytes(bucket: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The history, value and training count of each byte that a bucket's units code."""
+    histories, values, owners = _coded(bucket["units"].split(_SEPARATOR))
+    return histories, values, unpack(bucket["counts"], np.int64)[owners]
+
+
+def price_units(buckets: pa.Table, prices: pa.Table) -> pa.Table:
+    """For each block that a bucket serves, its units' costs in bits, token lengths and counts (-1 for openings)."""
+    bucket = buckets.to_pylist()[0]
+    units, picks = bucket["units"].split(_SEPARATOR), unpack(bucket["picks"], np.int32)
+    counts = np.where(_is_token(units), unpack(bucket["counts"], np.int64), -1)
+    lengths = np.array([len(unit) + (unit != END) for unit in units]) * (counts >= 0)
+    members = np.split(picks, np.cumsum(unpack(bucket["sizes"], np.int32))[:-1])
+    packed = {
+        name: [pack(values[held], dtype) for held in members]
+        for name, values, dtype in (
+            ("costs", np.bincount(_coded(units)[2], byte_costs(bucket, read_bytes, prices), len(units)), np.float32),
+            ("counts", counts, np.int64),
+            ("lengths", lengths, np.int32),
+        )
+    }
+    return pa.table({"block": bucket["blocks"], "bucket": [bucket["bucket"]] * len(members)} | packed)
 
 
 def score_block(bags: pa.Table, prices: pa.Table, denominator: float) -> pa.Table:

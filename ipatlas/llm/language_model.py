@@ -3,26 +3,36 @@
 from __future__ import annotations
 
 import math
-import random
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ipatlas.llm.corpus import text_or_empty
-from ipatlas.llm.kernels import units
-from ipatlas.llm.kernels.context_mixing import Mixer
+from ipatlas.llm.kernels import context_table, units
+from ipatlas.llm.kernels.context_mixing import ORDERS, Borders, Mixer
+from ipatlas.llm.kernels.packing import unpack_all
 from ipatlas.storage import stored_table
 
 _TEXT_BYTES_A_BUCKET = 16 << 20
+_BYTES_A_RANGE = 1 << 20
+_DRAWS_A_RANGE = 32
+_STEPS = 6
 _BLOCKS = "block BIGINT, bucket INT, units BINARY, numbers BINARY, doc_ids ARRAY<BIGINT>, trains ARRAY<BOOLEAN>"
 _BUCKETS = (
     "units BINARY, counts BINARY, blocks ARRAY<BIGINT>, sizes BINARY, picks BINARY, "
     "tokens BIGINT, distinct_tokens BIGINT, unit_bytes BIGINT, bucket INT"
 )
-_PAGES = "page BIGINT, counts BINARY"
+_PARTS = "holder BIGINT, range INT, steps BINARY, values BINARY, counts BINARY"
+_RANGES = (
+    "steps BINARY, values BINARY, counts BINARY, holders ARRAY<BIGINT>, sizes BINARY, picks BINARY, "
+    "train_bytes BIGINT, borders ARRAY<STRUCT<order: INT, key: BIGINT, count: BIGINT>>, range INT"
+)
+_PAGES = "page BIGINT, sums BINARY"
+_COSTS = "holder BIGINT, range BIGINT, costs BINARY"
 _PRICES = "block BIGINT, bucket BIGINT, costs BINARY, counts BINARY, lengths BINARY"
 _SCORES = (
     "doc_id BIGINT, trained_on BOOLEAN, n_tokens BIGINT, n_known BIGINT, n_bytes BIGINT, "
@@ -30,16 +40,14 @@ _SCORES = (
 )
 
 
-def score_documents(
-    docs: DataFrame, train_on: Column | None = None, table_bits: int = 22, mixer_sample_bytes: int = 2_000_000
-) -> DataFrame:
+def score_documents(docs: DataFrame, train_on: Column | None = None, mixer_sample_bytes: int = 2_000_000) -> DataFrame:
     """One row per document, with the ``bits`` that the model needs for it, ``bits_per_byte`` and ``log10_probability``.
 
     A text is read as its words, with A-Z lower-cased, a space after each and one end token: ``n_tokens`` tokens in
     ``n_bytes`` bytes. The model learns from the rows where ``train_on`` is true, by default all. Its predictors
-    count the bits of all those rows in ``2 ** table_bits`` hashed slots. Within a word they see up to eight bytes
-    of it, and for its first two bytes the last three of the word before. The mixer and the refining map learn
-    online, from a sample of about ``mixer_sample_bytes``, and are then fixed, so no score depends on row order.
+    count the bits of all those rows exactly, in a Spark table that grows with the distinct contexts. Within a word
+    they see up to eight bytes of it, and for its first two bytes the last three of the word before. The mixer and
+    the refining map learn from a sample of about ``mixer_sample_bytes``. No score depends on row order.
 
     For comparison, ``unigram_log10`` is the text's probability by exact token counts with 0.1 added to each.
     ``n_known`` of its tokens are among the ``train_tokens``. The vocabulary is never held in one place.
@@ -48,8 +56,6 @@ def score_documents(
     are only passed on. Other columns are ignored. With nothing to learn from, each bit costs one bit. No documents
     give no rows.
     """
-    if not 10 <= table_bits <= 26:
-        raise ValueError("table_bits must be between 10 and 26")
     trains = F.lit(True) if train_on is None else F.coalesce(train_on, F.lit(False))
     texts = docs.select(F.col("doc_id").cast("bigint"), trains.alias("trains"), text_or_empty().alias("text"))
     buckets = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _TEXT_BYTES_A_BUCKET
@@ -60,13 +66,17 @@ def score_documents(
 
     totals = vocabulary.groupBy().sum("tokens", "distinct_tokens", "unit_bytes").first()
     tokens, distinct_tokens, unit_bytes = (total or 0 for total in totals)
-    mixer = _fit(vocabulary.select("units", "counts"), table_bits, min(1, mixer_sample_bytes / max(unit_bytes, 1)))
+    holders = vocabulary.withColumn("holder", F.col("bucket").cast("bigint"))
+    contexts = _count_contexts(holders.select("holder", "units", "counts"), units.read_bytes, unit_bytes)
+    borders = docs.sparkSession.sparkContext.broadcast(_borders(contexts))
+    mixer = _fit(contexts, borders, mixer_sample_bytes)
+    costs = contexts.mapInArrow(partial(context_table.price_ranges, borders=borders, mixer=mixer), _COSTS)
     denominator = tokens + units.SMOOTHING * (distinct_tokens + 1)
 
     def score_block(bags: pa.Table, prices: pa.Table) -> pa.Table:
         return units.score_block(bags, prices, denominator)
 
-    prices = vocabulary.mapInArrow(partial(units.price_units, mixer=mixer), _PRICES)
+    prices = holders.groupBy("holder").cogroup(costs.groupBy("holder")).applyInArrow(units.price_units, _PRICES)
     bags = blocks.where("bucket < 0").select("block", "numbers", "doc_ids", "trains")
     scores = bags.groupBy("block").cogroup(prices.groupBy("block")).applyInArrow(score_block, _SCORES)
     return scores.withColumns(
@@ -78,14 +88,31 @@ def score_documents(
     )
 
 
-def _fit(vocabulary: DataFrame, table_bits: int, sample_rate: float) -> Mixer:
-    """Count the contexts of the whole vocabulary, then train the mixer. Only the table and the sample are collected."""
-    counted = vocabulary.mapInArrow(partial(units.count_contexts, table_bits=table_bits), _PAGES)
-    table = np.zeros((1 << table_bits, 2), np.int64)
-    for page, counts in counted.groupBy("page").applyInArrow(units.add_pages, _PAGES).collect():
-        table.reshape(units.TABLE_PAGES, -1)[page] = units.unpack(counts, np.int64)
-
-    sample = vocabulary.mapInArrow(partial(units.sample_units, rate=sample_rate), "unit BINARY, copies BIGINT")
-    examples = [bytes(unit) for unit, copies in sorted(sample.collect()) for _ in range(copies)]
-    random.Random(0).shuffle(examples)
-    return Mixer(table, examples)
+def _count_contexts(holders: DataFrame, read: context_table.Reader, total_bytes: int) -> DataFrame:
+    """The table of all grams' counts, cut into as many ranges as the bytes need. A frequent context spans several."""
+    bounds = np.empty(0, np.uint64)
+    if total_bytes > _BYTES_A_RANGE:
+        draw = partial(context_table.draw_histories, read=read, rate=_DRAWS_A_RANGE / _BYTES_A_RANGE)
+        drawn = holders.mapInArrow(draw, "history BIGINT").toArrow()["history"].to_numpy().view(np.uint64)
+        bounds = np.unique(np.sort(drawn)[_DRAWS_A_RANGE::_DRAWS_A_RANGE])
+    parts = holders.mapInArrow(partial(context_table.split_grams, read=read, bounds=bounds), _PARTS)
+    return stored_table(parts.groupBy("range").applyInArrow(context_table.merge_range, _RANGES), "contexts")
+
+
+def _borders(contexts: DataFrame) -> Borders:
+    """The whole counts of the contexts that may span ranges: at most two for each range and order."""
+    totals = contexts.select(F.inline("borders")).groupBy("order", "key").agg(F.sum("count").alias("count"))
+    orders, keys, counts = (column.to_numpy() for column in totals.toArrow().sort_by("key").columns)
+    return {order: (keys[orders == order], counts[orders == order]) for order in ORDERS[:-1]}
+
+
+def _fit(contexts: DataFrame, borders: Broadcast, sample_bytes: int) -> Mixer:
+    """Train the mixer where the counts are. Only the sums that a step needs are collected."""
+    mixer, train_bytes = Mixer(), contexts.agg(F.sum("train_bytes")).first()[0] or 0
+    for _ in range(_STEPS if train_bytes else 0):
+        share = min(1, sample_bytes / train_bytes)
+        tally = partial(context_table.tally_ranges, borders=borders, mixer=mixer, share=share)
+        pages = contexts.select("steps", "values", "counts").mapInArrow(tally, _PAGES)
+        sums = pages.groupBy("page").applyInArrow(context_table.add_pages, _PAGES).toArrow().sort_by("page")
+        mixer.learn(unpack_all(sums["sums"], np.float64))
+    return mixer

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ipatlas.llm import language_model, queries, score_documents
-from ipatlas.llm.kernels.context_mixing import END, Mixer, count_bits
+from ipatlas.llm.kernels.context_mixing import END, Mixer, distinct_grams
 from tests.llm import plain
 from tests.llm.corpora import prose, read_rows
 from tests.support.compare import assert_same_rows
@@ -23,9 +23,10 @@ def test_token_counts_equal_plain_ones(spark, corpus):
 
 
 def test_scores_do_not_depend_on_partitions_or_buckets(odd_docs, monkeypatch):
-    whole = score_documents(odd_docs.coalesce(1), table_bits=16)
+    whole = score_documents(odd_docs.coalesce(1))
     monkeypatch.setattr(language_model, "_TEXT_BYTES_A_BUCKET", 50_000)
-    assert_same_rows(score_documents(odd_docs.repartition(5), table_bits=16), whole)
+    monkeypatch.setattr(language_model, "_BYTES_A_RANGE", 2_000)
+    assert_same_rows(score_documents(odd_docs.repartition(5)), whole)
 
 
 def test_unseen_prose_is_cheaper_than_noise_and_word_order_counts(spark):
@@ -34,11 +35,11 @@ def test_unseen_prose_is_cheaper_than_noise_and_word_order_counts(spark):
     ordered = prose(1, 200).replace("the", "north wind")
     noise = "".join(random.Random(0).choices("abcdefghijklmnopqrstuvwxyz ", k=1000))
     probes = [(1, ordered), (2, ordered.replace("north wind", "wind north")), (3, noise)]
-    scores = score_documents(spark.createDataFrame(train + probes, DOCS), F.col("doc_id") >= 10, table_bits=18)
+    scores = score_documents(spark.createDataFrame(train + probes, DOCS), F.col("doc_id") >= 10)
     cost = dict(scores.select("doc_id", "bits_per_byte").collect())
     assert cost[1] < 1.6 and cost[1] + 0.2 < cost[2] < 5 < cost[3]
 
-    alone = score_documents(spark.createDataFrame([*train, probes[0]], DOCS), F.col("doc_id") >= 10, table_bits=18)
+    alone = score_documents(spark.createDataFrame([*train, probes[0]], DOCS), F.col("doc_id") >= 10)
     assert alone.where("doc_id = 1").first().bits_per_byte == pytest.approx(cost[1])
 
 
@@ -46,24 +47,45 @@ def test_the_word_before_tells_apart_words_with_the_same_first_letter(spark):
     # Made up: "cold" is always followed by "wind" and "far" by "west"; the second probe swaps them.
     train = [(seed, "cold wind far west " * 20) for seed in range(10, 30)]
     probes = [(1, "cold wind far west"), (2, "cold west far wind")]
-    scores = score_documents(spark.createDataFrame(train + probes, DOCS), F.col("doc_id") >= 10, table_bits=16)
+    scores = score_documents(spark.createDataFrame(train + probes, DOCS), F.col("doc_id") >= 10)
     bits = dict(scores.select("doc_id", "bits").collect())
     assert bits[1] + 4 < bits[2]
 
 
 def test_with_nothing_to_learn_from_a_byte_takes_eight_bits(spark):
     docs = spark.createDataFrame([(1, "Ab  c"), (2, None), (3, "\0 \0\0 größe")], DOCS)
-    scores = score_documents(docs, F.lit(False), table_bits=10)
+    scores = score_documents(docs, F.lit(False))
     expected = [(1, 3, 6, 8.0), (2, 1, 1, 8.0), (3, 4, 14, 8.0)]
     assert_same_rows(scores.select("doc_id", "n_tokens", "n_bytes", "bits_per_byte"), expected)
 
 
+def test_a_large_vocabulary_lends_no_counts_to_unrelated_contexts(spark):
+    # Made up: 400,000 random words of letters, and a probe of digits, whose contexts none of them has.
+    letters = np.random.default_rng(0).integers(97, 123, (40, 10_000, 8), np.uint8)
+    letters[:, :, -1] = 32
+    train = [(10 + number, words.tobytes().decode()) for number, words in enumerate(letters)]
+    digits = "".join(random.Random(0).choices("0123456789", k=500))
+    probes = [(1, "00" + digits), (2, "00" + "".join(sorted(digits)))]
+    scores = score_documents(spark.createDataFrame(train + probes, DOCS), F.col("doc_id") >= 10)
+    bits = dict(scores.select("doc_id", "bits").collect())
+    assert bits[1] == pytest.approx(bits[2], rel=1e-6)
+
+
+def coded_after_the(train: list[bytes], probes: list[bytes], steps: int) -> np.ndarray:
+    """The bits that each probe takes after "the", by a model that has seen each of ``train`` there."""
+    texts = [b"     the " + text for text in train + probes]
+    places = [(owner, text[at - 8 : at], text[at]) for owner, text in enumerate(texts) for at in range(9, len(text))]
+    owners, histories, values = zip(*places)
+    owners, histories = np.array(owners), np.frombuffer(b"".join(histories), "<u8")
+    grams, numbers = distinct_grams(histories, np.array(values, np.uint8), owners < len(train))
+    mixer = Mixer()
+    for _ in range(steps):
+        mixer.learn(mixer.tally(grams, {}))
+    return np.bincount(owners, mixer.costs(grams, {})[numbers])[len(train) :]
+
+
 def test_the_start_of_a_word_has_a_probability_distribution_and_learning_helps():
-    words, table = prose(1, 5000).encode().split(), np.zeros((1 << 16, 2), np.int64)
-    openings = [b" the " + word[:2] for word in words]
-    count_bits(table, words + openings, np.ones(2 * len(words), np.int64))
-    trained, untrained = Mixer(table, words + openings), Mixer(table, [])
+    words, unseen = prose(1, 5000).encode().split(), prose(2, 1000).encode().split()
     starts = [END, *(bytes([first, second]) for first in range(256) if first != END[0] for second in range(256))]
-    assert np.exp2(-trained.costs([b" the " + start for start in starts])).sum() == pytest.approx(1, 1e-4)
-    unseen = prose(2, 1000).encode().split()
-    assert trained.costs(unseen).sum() < untrained.costs(unseen).sum()
+    assert np.exp2(-coded_after_the(words, starts, steps=6)).sum() == pytest.approx(1, 1e-4)
+    assert coded_after_the(words, unseen, steps=6).sum() < coded_after_the(words, unseen, steps=0).sum()
