@@ -21,6 +21,8 @@ _TEXT_BYTES_A_BUCKET = 16 << 20
 _BYTES_A_RANGE = 1 << 20
 _DRAWS_A_RANGE = 32
 _STEPS = 6
+_STEP_GROWTH = 8
+_WARM_UP_BYTES = 2_000_000
 _BLOCKS = "block BIGINT, bucket INT, units BINARY, numbers BINARY, doc_ids ARRAY<BIGINT>, trains ARRAY<BOOLEAN>"
 _BUCKETS = (
     "units BINARY, counts BINARY, blocks ARRAY<BIGINT>, sizes BINARY, picks BINARY, "
@@ -40,14 +42,14 @@ _SCORES = (
 )
 
 
-def score_documents(docs: DataFrame, train_on: Column | None = None, mixer_sample_bytes: int = 2_000_000) -> DataFrame:
+def score_documents(docs: DataFrame, train_on: Column | None = None) -> DataFrame:
     """One row per document, with the ``bits`` that the model needs for it, ``bits_per_byte`` and ``log10_probability``.
 
     A text is read as its words, with A-Z lower-cased, a space after each and one end token: ``n_tokens`` tokens in
     ``n_bytes`` bytes. The model learns from the rows where ``train_on`` is true, by default all. Its predictors
     count the bits of all those rows exactly, in a Spark table that grows with the distinct contexts. Within a word
     they see up to eight bytes of it, and for its first two bytes the last three of the word before. The mixer and
-    the refining map learn from a sample of about ``mixer_sample_bytes``. No score depends on row order.
+    the refining map learn from all those rows too, and are then fixed. No score depends on row order.
 
     For comparison, ``unigram_log10`` is the text's probability by exact token counts with 0.1 added to each.
     ``n_known`` of its tokens are among the ``train_tokens``. The vocabulary is never held in one place.
@@ -69,7 +71,7 @@ def score_documents(docs: DataFrame, train_on: Column | None = None, mixer_sampl
     holders = vocabulary.withColumn("holder", F.col("bucket").cast("bigint"))
     contexts = _count_contexts(holders.select("holder", "units", "counts"), units.read_bytes, unit_bytes)
     borders = docs.sparkSession.sparkContext.broadcast(_borders(contexts))
-    mixer = _fit(contexts, borders, mixer_sample_bytes)
+    mixer = _fit(contexts, borders)
     costs = contexts.mapInArrow(partial(context_table.price_ranges, borders=borders, mixer=mixer), _COSTS)
     denominator = tokens + units.SMOOTHING * (distinct_tokens + 1)
 
@@ -106,11 +108,14 @@ def _borders(contexts: DataFrame) -> Borders:
     return {order: (keys[orders == order], counts[orders == order]) for order in ORDERS[:-1]}
 
 
-def _fit(contexts: DataFrame, borders: Broadcast, sample_bytes: int) -> Mixer:
-    """Train the mixer where the counts are. Only the sums that a step needs are collected."""
+def _fit(contexts: DataFrame, borders: Broadcast) -> Mixer:
+    """Train the mixer where the counts are. Only the sums that a step needs are collected.
+
+    The last step weighs every training byte. Those before it take growing shares, to start it near the optimum.
+    """
     mixer, train_bytes = Mixer(), contexts.agg(F.sum("train_bytes")).first()[0] or 0
-    for _ in range(_STEPS if train_bytes else 0):
-        share = min(1, sample_bytes / train_bytes)
+    for steps_left in reversed(range(_STEPS if train_bytes else 0)):
+        share = min(1, max(_WARM_UP_BYTES / train_bytes, _STEP_GROWTH**-steps_left))
         tally = partial(context_table.tally_ranges, borders=borders, mixer=mixer, share=share)
         pages = contexts.select("steps", "values", "counts").mapInArrow(tally, _PAGES)
         sums = pages.groupBy("page").applyInArrow(context_table.add_pages, _PAGES).toArrow().sort_by("page")

@@ -71,6 +71,17 @@ def test_a_large_vocabulary_lends_no_counts_to_unrelated_contexts(spark):
     assert bits[1] == pytest.approx(bits[2], rel=1e-6)
 
 
+def test_the_mixer_learns_from_bytes_that_occur_once_in_a_large_corpus(spark, monkeypatch):
+    # Made up: 12 MB of one word, and one text with signs that occur nowhere else.
+    rare = bytes(range(34, 64, 2))
+    docs = spark.createDataFrame([(0, rare.decode()), *((seed, "wind " * 100_000) for seed in range(1, 25))], DOCS)
+    mixer = Mixer()
+    monkeypatch.setattr(language_model, "Mixer", lambda: mixer)
+    score_documents(docs)
+    by_partial_byte = mixer.corrections.reshape(256, -1)
+    assert all(by_partial_byte[(256 | sign) >> 1].any() for sign in rare)
+
+
 def coded_after_the(train: list[bytes], probes: list[bytes], steps: int) -> np.ndarray:
     """The bits that each probe takes after "the", by a model that has seen each of ``train`` there."""
     texts = [b"     the " + text for text in train + probes]
