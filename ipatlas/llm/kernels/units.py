@@ -1,7 +1,7 @@
 """Texts as bags of units, in the packed form in which they travel between the steps of language-model scoring.
 
-A unit is a word, the ``END`` of a text, or an *opening*: a space, the last three bytes of one token, a space and
-the first two bytes of the next. A text costs the sum of its units' costs, so each distinct unit is coded only once.
+A unit is a word or the ``END`` of a text. The bags give the token counts. For context mixing, a block also keeps
+its texts in order, so that each byte is coded after the bytes that really precede it.
 Units are dealt into buckets by hash. A block of texts refers to its distinct units by their order in the buckets.
 """
 
@@ -17,18 +17,16 @@ import pyarrow.compute as pc
 from ipatlas.llm.kernels.blocks import block_bounds, eight_bytes
 from ipatlas.llm.kernels.context_mixing import END
 from ipatlas.llm.kernels.context_table import byte_costs
-from ipatlas.llm.kernels.packing import pack, unpack
+from ipatlas.llm.kernels.packing import each_row, pack, unpack, unpack_all
 
 SMOOTHING = 0.1
-# An opening codes this many bytes at the start of a word, after this many at the end of the word before.
-HEAD_BYTES = 2
-TAIL_BYTES = 3
 
-_PADDING = b" " * 7
+_PADDING = b" " * 8
 _SEPARATOR = b"\t"
 _BLOCK_BYTES = 4 << 20
 _BLOCK_FIELDS = {"block": pa.int64(), "bucket": pa.int32(), "units": pa.binary(), "numbers": pa.binary()}
-_BLOCK = pa.schema(_BLOCK_FIELDS | {"doc_ids": pa.list_(pa.int64()), "trains": pa.list_(pa.bool_())})
+_BAG_FIELDS = {"doc_ids": pa.list_(pa.int64()), "trains": pa.list_(pa.bool_()), "texts": pa.binary()}
+_BLOCK = pa.schema(_BLOCK_FIELDS | _BAG_FIELDS)
 
 
 def split_blocks(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
@@ -46,20 +44,18 @@ def _split_block(docs: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
     units = [*encoded.dictionary.cast(pa.binary()).to_pylist(), END]
     tokens = np.insert(encoded.indices.to_numpy(), ends, len(units) - 1)
 
-    openings, opening_numbers = _openings(units, tokens)
-    opening_numbers = opening_numbers + len(units)
-    units += openings
-
     bucket_of = np.fromiter(map(zlib.crc32, units), np.int64) % buckets
     order = np.argsort(bucket_of, kind="stable")
-    numbers = np.argsort(order)[np.r_[tokens, opening_numbers]]
-    owners = np.tile(np.repeat(np.arange(len(docs), dtype=np.int32), np.diff(ends, prepend=0) + 1), 2)
+    numbers = np.argsort(order)[tokens]
+    owners = np.repeat(np.arange(len(docs), dtype=np.int32), np.diff(ends, prepend=0) + 1)
     counts = np.bincount(numbers[docs["trains"].to_numpy(zero_copy_only=False)[owners]], minlength=len(units))
     numbers += owners * np.int64(len(units))
     numbers.sort()
 
     block = docs["row"][0].as_py()
     described = {"doc_ids": docs["doc_id"].to_pylist(), "trains": docs["trains"].to_pylist()}
+    texts = b"".join(b" ".join([*text.lower().split(), END]) for text in docs["text"].cast(pa.binary()).to_pylist())
+    described["texts"] = pack(np.frombuffer(texts, np.uint8), np.uint8)
     rows = [{"block": block, "bucket": -1, "numbers": pack(np.diff(numbers, prepend=0), np.uint32)} | described]
     used, starts = np.unique(bucket_of[order], return_index=True)
     for bucket, members, member_counts in zip(used.tolist(), np.split(order, starts[1:]), np.split(counts, starts[1:])):
@@ -68,18 +64,6 @@ def _split_block(docs: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(rows, _BLOCK)
 
 
-def _openings(words: list[bytes], tokens: np.ndarray) -> tuple[list[bytes], np.ndarray]:
-    """The distinct openings of a sequence of tokens, and which of them each token has."""
-    both_ends = b"".join((word[-TAIL_BYTES:].rjust(TAIL_BYTES) + word[:HEAD_BYTES]).ljust(8) for word in words)
-    ends, tail = np.frombuffer(both_ends, "<u8"), np.uint64((1 << 8 * TAIL_BYTES) - 1)
-    keys = (ends & tail)[np.roll(tokens, 1)]
-    keys |= (ends & ~tail)[tokens]
-    encoded = pa.array(keys).dictionary_encode()
-    distinct = encoded.dictionary.to_numpy().view("V8").tolist()
-    openings = [b" " + key[:TAIL_BYTES] + b" " + key[TAIL_BYTES:].rstrip(b" ") for key in distinct]
-    return openings, encoded.indices.to_numpy()
-
-
 def merge_bucket(parts: pa.Table) -> pa.Table:
     """One row for a bucket: its distinct units with their total counts, and which of them each block holds."""
     listed = pc.split_pattern(parts["units"].combine_chunks(), _SEPARATOR)
@@ -87,78 +71,54 @@ def merge_bucket(parts: pa.Table) -> pa.Table:
     picks, units = encoded.indices.to_numpy(), encoded.dictionary.to_pylist()
     counts = np.zeros(len(units), np.int64)
     np.add.at(counts, picks, np.concatenate([unpack(packed, np.int64) for packed in parts["numbers"].to_pylist()]))
-    is_token = _is_token(units)
     row = {
         "units": _SEPARATOR.join(units),
         "counts": pack(counts, np.int64),
         "blocks": parts["block"].to_pylist(),
         "sizes": pack(pc.list_value_length(listed).to_numpy(), np.int32),
         "picks": pack(picks, np.int32),
-        "tokens": int(counts[is_token].sum()),
-        "distinct_tokens": int(np.count_nonzero(counts[is_token])),
-        "unit_bytes": len(units) + pc.sum(pc.binary_length(encoded.dictionary)).as_py(),
+        "tokens": int(counts.sum()),
+        "distinct_tokens": int(np.count_nonzero(counts)),
     }
     return pa.Table.from_pylist([row]).append_column("bucket", parts["bucket"][:1])
 
 
-def _is_token(units: list[bytes]) -> np.ndarray:
-    return np.frombuffer(bytes(unit[0] for unit in units), np.uint8) != 32
-
-
-def _coded(units: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The history, value and unit of each coded byte.
-
-    A token's bytes are its word and a space, or ``END``. Its opening codes the first few, and its word the rest.
-    """
-    data = b"".join(_PADDING + unit + b" " for unit in units)
-    lengths = np.array([len(unit) for unit in units], np.int64)
-    starts = np.cumsum(lengths + len(_PADDING) + 1) - lengths - 1
-    codes = np.frombuffer(data, np.uint8)
-    is_opening = codes[starts] == 32
-    tokens = starts + is_opening * (TAIL_BYTES + 2)
-    token_bytes = starts + lengths - tokens + (codes[tokens] != END[0])
-    counts = np.where(is_opening, np.minimum(token_bytes, HEAD_BYTES), np.maximum(token_bytes - HEAD_BYTES, 0))
-    owners = np.repeat(np.arange(len(units)), counts)
-    positions = (tokens + ~is_opening * HEAD_BYTES - np.cumsum(counts) + counts)[owners] + np.arange(len(owners))
-    return eight_bytes(data)[positions - 8], codes[positions], owners
-
-
-def read_bytes(bucket: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The history, value and training count of each byte that a bucket's units code."""
-    histories, values, owners = _coded(bucket["units"].split(_SEPARATOR))
-    return histories, values, unpack(bucket["counts"], np.int64)[owners]
-
-
-def price_units(buckets: pa.Table, prices: pa.Table) -> pa.Table:
-    """For each block that a bucket serves, its units' costs in bits, token lengths and counts (-1 for openings)."""
-    bucket = buckets.to_pylist()[0]
-    units, picks = bucket["units"].split(_SEPARATOR), unpack(bucket["picks"], np.int32)
-    counts = np.where(_is_token(units), unpack(bucket["counts"], np.int64), -1)
-    lengths = np.array([len(unit) + (unit != END) for unit in units]) * (counts >= 0)
-    members = np.split(picks, np.cumsum(unpack(bucket["sizes"], np.int32))[:-1])
-    packed = {
-        name: [pack(values[held], dtype) for held in members]
-        for name, values, dtype in (
-            ("costs", np.bincount(_coded(units)[2], byte_costs(bucket, read_bytes, prices), len(units)), np.float32),
-            ("counts", counts, np.int64),
-            ("lengths", lengths, np.int32),
-        )
-    }
-    return pa.table({"block": bucket["blocks"], "bucket": [bucket["bucket"]] * len(members)} | packed)
+def count_units(buckets: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each block and bucket, its units' counts in the corpus."""
+    for bucket in each_row(buckets):
+        counts = unpack(bucket["counts"], np.int64)[unpack(bucket["picks"], np.int32)]
+        packed = [pack(held, np.int64) for held in np.split(counts, np.cumsum(unpack(bucket["sizes"], np.int32))[:-1])]
+        yield pa.record_batch({"block": bucket["blocks"], "bucket": [bucket["bucket"]] * len(packed), "counts": packed})
+
+
+def _text_lengths(values: np.ndarray) -> np.ndarray:
+    return np.diff(np.flatnonzero(values == END[0]), prepend=-1)
+
+
+def read_bytes(block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The history, value and training count of each byte of a block's texts. Every text starts after spaces."""
+    values = unpack(block["texts"], np.uint8)
+    lengths = _text_lengths(values)
+    starts = np.repeat(np.arange(len(lengths)) * len(_PADDING), lengths) + np.arange(len(values))
+    padded = _PADDING + values.tobytes().replace(END, END + _PADDING)
+    return eight_bytes(padded)[starts], values, np.repeat(block["trains"], lengths)
 
 
 def score_block(bags: pa.Table, prices: pa.Table, denominator: float) -> pa.Table:
-    """Sum each document's units."""
-    prices = prices.sort_by("bucket")
-    costs, counts, lengths = (
-        np.concatenate([unpack(packed, dtype) for packed in prices[name].to_pylist()])
-        for name, dtype in (("costs", np.float32), ("counts", np.int64), ("lengths", np.int32))
-    )
-    owners, units = np.divmod(np.cumsum(unpack(bags["numbers"][0].as_py(), np.uint32), dtype=np.int64), len(costs))
-    unigram = np.where(counts >= 0, np.log10((np.maximum(counts, 0) + SMOOTHING) / denominator), 0)
-    tallies = {"n_tokens": counts >= 0, "n_known": counts > 0, "n_bytes": lengths}
+    """Sum each document's units and bytes. A row of ``prices`` has a bucket's counts or a range's costs."""
+    block = bags.to_pylist()[0]
+    counts = unpack_all(prices.filter(prices["bucket"].is_valid()).sort_by("bucket")["counts"], np.int64)
+    owners, units = np.divmod(np.cumsum(unpack(block["numbers"], np.uint32), dtype=np.int64), len(counts))
+    lengths = _text_lengths(unpack(block["texts"], np.uint8))
+    costs = byte_costs(block, read_bytes, prices.filter(prices["range"].is_valid()))
     return pa.table(
-        {"doc_id": bags["doc_ids"][0].values, "trained_on": bags["trains"][0].values}
-        | {name: np.bincount(owners, values[units]).astype(np.int64) for name, values in tallies.items()}
-        | {"unigram_log10": np.bincount(owners, unigram[units]), "bits": np.bincount(owners, costs[units])}
+        {
+            "doc_id": bags["doc_ids"][0].values,
+            "trained_on": bags["trains"][0].values,
+            "n_tokens": np.bincount(owners),
+            "n_known": np.bincount(owners, counts[units] > 0).astype(np.int64),
+            "n_bytes": lengths,
+            "unigram_log10": np.bincount(owners, np.log10((counts + SMOOTHING) / denominator)[units]),
+            "bits": np.add.reduceat(costs, np.cumsum(lengths) - lengths, dtype=np.float64),
+        }
     )

@@ -23,10 +23,13 @@ _DRAWS_A_RANGE = 32
 _STEPS = 6
 _STEP_GROWTH = 8
 _WARM_UP_BYTES = 2_000_000
-_BLOCKS = "block BIGINT, bucket INT, units BINARY, numbers BINARY, doc_ids ARRAY<BIGINT>, trains ARRAY<BOOLEAN>"
+_BLOCKS = (
+    "block BIGINT, bucket INT, units BINARY, numbers BINARY, "
+    "doc_ids ARRAY<BIGINT>, trains ARRAY<BOOLEAN>, texts BINARY"
+)
 _BUCKETS = (
     "units BINARY, counts BINARY, blocks ARRAY<BIGINT>, sizes BINARY, picks BINARY, "
-    "tokens BIGINT, distinct_tokens BIGINT, unit_bytes BIGINT, bucket INT"
+    "tokens BIGINT, distinct_tokens BIGINT, bucket INT"
 )
 _PARTS = "holder BIGINT, range INT, steps BINARY, values BINARY, counts BINARY"
 _RANGES = (
@@ -35,7 +38,7 @@ _RANGES = (
 )
 _PAGES = "page BIGINT, sums BINARY"
 _COSTS = "holder BIGINT, range BIGINT, costs BINARY"
-_PRICES = "block BIGINT, bucket BIGINT, costs BINARY, counts BINARY, lengths BINARY"
+_COUNTS = "block BIGINT, bucket BIGINT, counts BINARY"
 _SCORES = (
     "doc_id BIGINT, trained_on BOOLEAN, n_tokens BIGINT, n_known BIGINT, n_bytes BIGINT, "
     "unigram_log10 DOUBLE, bits DOUBLE"
@@ -47,9 +50,10 @@ def score_documents(docs: DataFrame, train_on: Column | None = None) -> DataFram
 
     A text is read as its words, with A-Z lower-cased, a space after each and one end token: ``n_tokens`` tokens in
     ``n_bytes`` bytes. The model learns from the rows where ``train_on`` is true, by default all. Its predictors
-    count the bits of all those rows exactly, in a Spark table that grows with the distinct contexts. Within a word
-    they see up to eight bytes of it, and for its first two bytes the last three of the word before. The mixer and
-    the refining map learn from all those rows too, and are then fixed. No score depends on row order.
+    count the bits of all those rows exactly, in a Spark table that grows with the distinct contexts. For each byte
+    they see the eight bytes before it in its text, also across words. The mixer and the refining map learn from all
+    those rows too, and are then fixed, so no score depends on row order and a text does not learn from itself as it
+    is read.
 
     For comparison, ``unigram_log10`` is the text's probability by exact token counts with 0.1 added to each.
     ``n_known`` of its tokens are among the ``train_tokens``. The vocabulary is never held in one place.
@@ -60,16 +64,17 @@ def score_documents(docs: DataFrame, train_on: Column | None = None) -> DataFram
     """
     trains = F.lit(True) if train_on is None else F.coalesce(train_on, F.lit(False))
     texts = docs.select(F.col("doc_id").cast("bigint"), trains.alias("trains"), text_or_empty().alias("text"))
-    buckets = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _TEXT_BYTES_A_BUCKET
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = 1 + text_bytes // _TEXT_BYTES_A_BUCKET
     numbered = texts.withColumn("row", F.monotonically_increasing_id())
     blocks = stored_table(numbered.mapInArrow(partial(units.split_blocks, buckets=buckets), _BLOCKS), "unit-blocks")
     parts = blocks.where("bucket >= 0").select("block", "bucket", "units", "numbers")
     vocabulary = stored_table(parts.groupBy("bucket").applyInArrow(units.merge_bucket, _BUCKETS), "vocabulary")
 
-    totals = vocabulary.groupBy().sum("tokens", "distinct_tokens", "unit_bytes").first()
-    tokens, distinct_tokens, unit_bytes = (total or 0 for total in totals)
-    holders = vocabulary.withColumn("holder", F.col("bucket").cast("bigint"))
-    contexts = _count_contexts(holders.select("holder", "units", "counts"), units.read_bytes, unit_bytes)
+    totals = vocabulary.groupBy().sum("tokens", "distinct_tokens").first()
+    tokens, distinct_tokens = (total or 0 for total in totals)
+    bags = blocks.where("bucket < 0").select("block", "numbers", "doc_ids", "trains", "texts")
+    contexts = _count_contexts(bags.selectExpr("block AS holder", "trains", "texts"), units.read_bytes, text_bytes)
     borders = docs.sparkSession.sparkContext.broadcast(_borders(contexts))
     mixer = _fit(contexts, borders)
     costs = contexts.mapInArrow(partial(context_table.price_ranges, borders=borders, mixer=mixer), _COSTS)
@@ -78,8 +83,8 @@ def score_documents(docs: DataFrame, train_on: Column | None = None) -> DataFram
     def score_block(bags: pa.Table, prices: pa.Table) -> pa.Table:
         return units.score_block(bags, prices, denominator)
 
-    prices = holders.groupBy("holder").cogroup(costs.groupBy("holder")).applyInArrow(units.price_units, _PRICES)
-    bags = blocks.where("bucket < 0").select("block", "numbers", "doc_ids", "trains")
+    counts = vocabulary.drop("units").mapInArrow(units.count_units, _COUNTS)
+    prices = counts.unionByName(costs.withColumnRenamed("holder", "block"), allowMissingColumns=True)
     scores = bags.groupBy("block").cogroup(prices.groupBy("block")).applyInArrow(score_block, _SCORES)
     return scores.withColumns(
         {

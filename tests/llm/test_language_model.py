@@ -52,6 +52,15 @@ def test_the_word_before_tells_apart_words_with_the_same_first_letter(spark):
     assert bits[1] + 4 < bits[2]
 
 
+def test_the_word_before_tells_apart_words_that_differ_only_in_the_middle(spark):
+    # Made up: "cold" is always followed by "storming" and "far" by "streaming"; the second probe swaps them.
+    train = [(seed, "cold storming far streaming " * 20) for seed in range(10, 30)]
+    probes = [(1, "cold storming far streaming"), (2, "cold streaming far storming")]
+    scores = score_documents(spark.createDataFrame(train + probes, DOCS), F.col("doc_id") >= 10)
+    bits = dict(scores.select("doc_id", "bits").collect())
+    assert bits[1] + 4 < bits[2]
+
+
 def test_with_nothing_to_learn_from_a_byte_takes_eight_bits(spark):
     docs = spark.createDataFrame([(1, "Ab  c"), (2, None), (3, "\0 \0\0 größe")], DOCS)
     scores = score_documents(docs, F.lit(False))
