@@ -7,7 +7,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from typing import Any
 
@@ -152,6 +152,22 @@ def create_marker(spark: SparkSession, location: str) -> None:
     file_system.createNewFile(path)
 
 
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small file that must not exist yet."""
+    file_system, path = hadoop_path(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file. Raises ``MissingInput`` if it is not there."""
+    file_system, path = hadoop_path(spark, location)
+    if not file_system.exists(path):
+        raise MissingInput(f"there is no file {location}")
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def folder_version(spark: SparkSession, folder: str) -> tuple[int, ...]:
     """The number and size of the files under a folder, and when it was last modified. It reads no data."""
     file_system, path = hadoop_path(spark, folder)
