@@ -21,7 +21,7 @@ _BLOCK_ROWS = 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``documents``, ``benchmark`` or ``labels`` from a folder of Parquet tables."""
+    """``documents``, ``benchmark``, ``labels`` or ``conversations`` from a folder of Parquet tables."""
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 

@@ -1,21 +1,29 @@
 """Reports that run each operator over a whole corpus, with the parameters that we use in production.
 
 ``data_dir`` holds the Parquet tables ``documents`` (doc_id, text, lang, source), ``benchmark`` (item_id, text) and
-``labels`` (doc_id, quality). Every report has one row per document, and digests in place of texts.
+``labels`` (doc_id, quality). The reports on conversations and on a dataset's copy take those as DataFrames. Every
+report has one row per document or conversation, and digests in place of texts.
 """
 
 from __future__ import annotations
 
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from ipatlas.llm.chat_format import format_chats, read_loss_text, read_turns
+from ipatlas.llm.conversation_repair import COUNTS, repair_conversations
+from ipatlas.llm.conversations import PIECE_ROWS
 from ipatlas.llm.corpus import in_fold, read_table, text_or_empty
 from ipatlas.llm.decontamination import mark_contamination
+from ipatlas.llm.kernels.edit_paths import total_pieces
 from ipatlas.llm.language_id import fit_language_model, identify_language
 from ipatlas.llm.language_model import score_documents
 from ipatlas.llm.line_dedup import drop_shared_lines
+from ipatlas.llm.manifest import build_manifest
 from ipatlas.llm.mixing import cyclic_weights, plan_mix
 from ipatlas.llm.near_duplicates import simhash_components
 from ipatlas.llm.quality_classifier import fit_quality_model, score_quality
@@ -124,3 +132,63 @@ def quality_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     score = F.col("quality_score")
     predicted = (score >= 0.5).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), score.alias("score"), predicted.alias("predicted"))
+
+
+def repair_report(turns: DataFrame, known_ids: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
+    """Each conversation's faults, the cost and audit of its repair, and a digest of its repaired ``role:text`` lines.
+
+    A ``conv_id`` of ``known_ids`` that has no turns is an empty conversation, which needs no repair. SHA-256 cannot be
+    split, so the repaired pieces of a long conversation stream through one task to be hashed.
+    """
+    lines = "transform(turns, turn -> turn.role || ':' || turn.text) AS lines"
+    pieces = repair_conversations(turns, piece_rows=piece_rows).selectExpr("* EXCEPT (turns)", lines)
+    hashed = r"sha2(array_join(lines, '\n'), 256) AS repaired_sha256"
+    whole = pieces.where("is_whole").selectExpr("conv_id", *COUNTS, "audit", hashed)
+    in_order = pieces.where("NOT is_whole").repartition("conv_id").sortWithinPartitions("conv_id", "piece")
+    long = in_order.mapInArrow(partial(total_pieces, schema=to_arrow_schema(whole.schema)), whole.schema)
+    empty = known_ids.select("conv_id").subtract(turns.select("conv_id").distinct())
+    return whole.union(long).union(empty.selectExpr("conv_id", *["0L"] * len(COUNTS), "''", "sha2('', 256)"))
+
+
+def chat_report(turns: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
+    """What each formatted conversation gives when it is read back: its turns, and the text under its loss mask.
+
+    Spark hashes only whole values, so what the pieces of a long conversation give is joined for its two digests.
+    """
+    formatted, sums = F.col("formatted"), ("n_turns", "formatted_chars", "n_messages")
+    read_back = format_chats(turns, piece_rows=piece_rows).withColumns(
+        {"turns": read_turns(formatted), "learned": read_loss_text(formatted, F.col("loss_spans"))}
+    )
+    pieces = read_back.selectExpr(
+        "*",
+        "size(turns) AS n_turns",
+        "length(formatted) AS formatted_chars",
+        r"array_join(transform(turns, turn -> turn.role || '\n' || turn.text || '\n'), '') AS said",
+    )
+    joined = (
+        F.expr(f"array_join(sort_array(collect_list(struct(piece, {text}))).{text}, '')") for text in ("said", "learned")
+    )
+    long = pieces.where("NOT is_whole").groupBy("conv_id").agg(*map(F.sum, sums), *joined)
+    return pieces.where("is_whole").select("conv_id", *sums, "said", "learned").union(long).selectExpr(
+        "conv_id",
+        "n_turns",
+        "sha2(said, 256) AS turns_sha256",
+        "bigint(length(learned)) AS loss_chars",
+        "sha2(learned, 256) AS loss_sha256",
+        "formatted_chars",
+        "n_messages",
+    )
+
+
+def verification_report(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Each document's digests in the manifest of ``docs``, and whether its row in ``copy`` still leads to the root."""
+    manifest = build_manifest(docs)
+    return manifest.verify(copy).withColumn("root", F.lit(manifest.root).cast("string")).selectExpr(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        "sha2(array_join(transform(proof, step -> step.before || step.after), ''), 256) AS proof_sha256",
+        "folded_root",
+        "verified",
+    )

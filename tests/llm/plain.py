@@ -163,3 +163,36 @@ def without_repeats(docs: list[tuple], window: int = 200) -> list[tuple]:
         kept = bytes(byte for byte, gone in zip(text, removed) if not gone)
         rows.append((doc_id, len(text), sum(removed), sum(gone for gone, _ in groupby(removed)), kept))
     return rows
+
+
+def merkle_leaf(row: tuple) -> str:
+    return sha256("".join("-" if value is None else f"{len(str(value).encode())}:{value}" for value in row))
+
+
+def merkle_tree(leaves: list[str], arity: int) -> tuple[str, list[list[tuple[str, str]]]]:
+    """The root, and for each leaf the siblings before and after its ancestor on every level."""
+    level, proofs, span = leaves, [[] for _ in leaves], 1
+    while len(level) > 1:
+        for leaf, proof in enumerate(proofs):
+            node = leaf // span
+            first = node - node % arity
+            proof.append(("".join(level[first:node]), "".join(level[node + 1 : first + arity])))
+        level, span = [sha256("".join(level[at : at + arity])) for at in range(0, len(level), arity)], span * arity
+    return level[0], proofs
+
+
+def merkle_rows(docs: list[tuple], presented: list[tuple], arity: int = 16) -> list[tuple]:
+    """For rows that start with an id and a source, and the row that is presented for each, the verification report."""
+    by_source = defaultdict(list)
+    for doc, shown in zip(docs, presented):
+        by_source[doc[1]].append((doc[0] is not None, doc[0] or 0, merkle_leaf(doc), doc[0], merkle_leaf(shown)))
+    sources = sorted(by_source, key=lambda source: (source is not None, (source or "").encode()))
+    trees = [merkle_tree([entry[2] for entry in sorted(by_source[source])], arity) for source in sources]
+    root, crown = merkle_tree([subroot for subroot, _ in trees] or [""], arity)
+    report = []
+    for source, (subroot, proofs), above in zip(sources, trees, crown):
+        for (_, _, leaf, doc_id, node), proof in zip(sorted(by_source[source]), proofs):
+            for before, after in proof + above:
+                node = sha256(before + node + after)
+            report.append((doc_id, leaf, subroot, root, sha256("".join(sum(proof + above, ()))), node, node == root))
+    return report
