@@ -1,4 +1,4 @@
-"""Replacing and scanning database tables over JDBC."""
+"""Replacing, patching and scanning database tables over JDBC."""
 
 from __future__ import annotations
 
@@ -6,29 +6,37 @@ import logging
 import re
 import threading
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager, nullcontext
+from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, field
+from enum import IntEnum
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ipatlas.errors import MissingInput
+from ipatlas.sources.jdbc import DERBY_URL, MYSQL_URLS, Connection, KeyRange, plain_name
 
 log = logging.getLogger(__name__)
 
 SETTINGS_PREFIX = "spark.ipatlas.jdbc."
+CHANGE_COLUMN = "change_kind"
+
+Key = str | Sequence[str]
 
 _VERSIONS_TABLE = "table_versions"
-_DERBY_URL = "jdbc:derby:"
-_MYSQL_URLS = ("jdbc:mysql:", "jdbc:mariadb:")
-_WRITE_ATTEMPTS = 3
 _ROWS_PER_TRIP = "10000"
 
 # Two loads may both find the table of versions missing, and Derby deadlocks on concurrent schema changes.
 _changing_schema = threading.RLock()
 
 
+class Change(IntEnum):
+    """What a patch does to a row."""
+
+    DELETE, UPDATE, INSERT = range(3)
+
+
 @dataclass(frozen=True)
 class Database:
     """A database to serve tables from.
@@ -37,8 +45,10 @@ class Database:
     is appended to ``CREATE TABLE``. For MySQL and MariaDB it defaults to ``CHARACTER SET utf8mb4``, which holds
     every name. ``connections`` bounds how many tasks write or read one table at once.
 
-    A table is never rebuilt in place. Its successor is staged under another name, checked, and then renamed,
-    so readers see a complete table at all times.
+    Tasks never write to a served table. They fill a staged one, which is checked and then either renamed into
+    place or applied in one transaction, so readers see a complete table at all times.
+
+    A ``key`` is one column or several, of whole numbers that are never null and together unique.
     """
 
     url: str = field(repr=False)
@@ -78,96 +88,138 @@ class Database:
     @property
     def table_options(self) -> str:
         """What is appended to ``CREATE TABLE``."""
-        return self.create_table_options or ("CHARACTER SET utf8mb4" if self.url.startswith(_MYSQL_URLS) else "")
+        return self.create_table_options or ("CHARACTER SET utf8mb4" if self.url.startswith(MYSQL_URLS) else "")
 
-    def replace(self, rows: DataFrame, table: str, key: str) -> None:
-        """Make the table hold exactly these rows. ``key`` is a unique, never null number column."""
+    def replace(self, rows: DataFrame, table: str, key: Key) -> None:
+        """Make the table hold exactly these rows."""
         self.stage(rows, table, key)
         self.promote(rows.sparkSession, table)
 
-    def stage(self, rows: DataFrame, table: str, key: str) -> None:
-        """Write the table's successor, in place of any that an earlier run left behind.
+    def stage(self, rows: DataFrame, table: str, key: Key) -> None:
+        """Write the table's successor or its changes, in place of any that an earlier run left behind.
 
-        A task that is lost just after its commit runs again and inserts its rows twice. The key shows
-        that, and the write is then repeated. Last the key is indexed, so that a slice is read without a full scan.
+        The key then gets a unique index, so that a slice is read without a full scan. That fails if a task was lost
+        just after its commit and inserted its rows again. Only those rows are then deleted and written once more.
+        Raises ``ValueError`` if the key repeats in ``rows`` themselves.
         """
-        staged = _staged(table)
-        options = {"batchsize": _ROWS_PER_TRIP, "createTableOptions": self.table_options}
-        writer = rows.write.format("jdbc").options(**(options | self._options(staged))).mode("overwrite")
-        for _ in range(_WRITE_ATTEMPTS):
-            writer.save()
-            with self._connect(rows.sparkSession) as connection:
-                (surplus,) = connection.row(f"SELECT COUNT(*) - COUNT(DISTINCT {connection.quote(key)}) FROM {staged}")
-                if surplus == 0:
-                    with _changing_schema if self.url.startswith(_DERBY_URL) else nullcontext():
-                        connection.run(index_statement(staged, connection.quote(key)))
-                    return
-            log.warning("%s holds %d rows twice; writing it again", staged, surplus)
-        raise RuntimeError(f"{key} is still not unique in {staged} after {_WRITE_ATTEMPTS} writes")
+        staged, key = _staged(table), _key_columns(key)
+        with self._schema_change():
+            self._write(rows.limit(0), staged, "overwrite")
+        self._write(rows, staged, "append")
+        while not self._index(rows.sparkSession, staged, key):
+            self._rewrite_doubled(rows, staged, key)
 
     def promote(self, spark: SparkSession, table: str) -> None:
         """Put the staged table in the served one's place in one step, and give it a new version."""
         with _changing_schema, self._connect(spark) as connection:
-            if not connection.has_table(_VERSIONS_TABLE):
+            if not connection.columns(_VERSIONS_TABLE):
                 connection.run(f"CREATE TABLE {_VERSIONS_TABLE} (table_name VARCHAR(128), version CHAR(32))")
-            connection.run(*swap_statements(self.url, table, connection.has_table(table)), *_new_version(table))
+            connection.run(*swap_statements(self.url, table, bool(connection.columns(table))), *_new_version(table))
 
-    def absorb(self, spark: SparkSession, table: str, key: str) -> None:
+    def absorb(self, spark: SparkSession, table: str, key: Key) -> None:
         """Add the staged rows to the served table in one transaction, except those whose key it already has."""
-        staged = _staged(table)
         with self._connect(spark) as connection:
-            known = f"SELECT 1 FROM {table} t WHERE t.{connection.quote(key)} = s.{connection.quote(key)}"
-            insert = f"INSERT INTO {table} SELECT * FROM {staged} s WHERE NOT EXISTS ({known})"
-            connection.run(insert, *_new_version(table))
-            connection.run(f"DROP TABLE {staged}")
+            self._apply(connection, table, [_insert_staged(connection, table, _key_columns(key))])
+
+    def patch(self, changes: DataFrame, table: str, key: Key) -> dict[Change, int]:
+        """Delete, update and insert rows of the served table in one transaction, and count each kind.
+
+        ``changes`` has the table's columns and a :class:`Change` in ``change_kind``. No other row is touched. Without
+        any change the table keeps its version, so that nothing which was built from it is built again.
+        """
+        self.stage(changes, table, key)
+        staged, key = _staged(table), _key_columns(key)
+        with self._connect(changes.sparkSession) as connection:
+            (kind,) = connection.quoted([CHANGE_COLUMN])
+            its_change = f"FROM {staged} s WHERE {connection.same_key(key, 's', table)}"
+            values = connection.quoted([name for name in connection.columns(table) if name not in key])
+            new_values = ", ".join(f"{column} = (SELECT s.{column} {its_change})" for column in values)
+            statements = [
+                f"DELETE FROM {table} WHERE EXISTS (SELECT 1 {its_change} AND s.{kind} = {Change.DELETE})",
+                f"UPDATE {table} SET {new_values} WHERE EXISTS (SELECT 1 {its_change} AND s.{kind} = {Change.UPDATE})",
+                f"{_insert_staged(connection, table, key)} AND s.{kind} = {Change.INSERT}",
+            ]
+            return dict(zip(Change, self._apply(connection, table, statements)))
 
     def version(self, spark: SparkSession, table: str) -> str | None:
         """A token that changes whenever the table does; null if it was never served."""
         with self._connect(spark) as connection:
-            if not connection.has_table(_VERSIONS_TABLE):
-                return None
-            return connection.row(f"SELECT MAX(version) FROM {_VERSIONS_TABLE} WHERE table_name = '{_plain(table)}'")[0]
+            query = f"SELECT MAX(version) FROM {_VERSIONS_TABLE} WHERE table_name = '{plain_name(table)}'"
+            return connection.row(query)[0] if connection.columns(_VERSIONS_TABLE) else None
+
+    def columns(self, spark: SparkSession, table: str) -> list[str]:
+        """A table's columns; none if there is no such table."""
+        with self._connect(spark) as connection:
+            return connection.columns(table)
 
-    def scan(self, spark: SparkSession, table: str, key: str, columns: Sequence[str] = ("*",)) -> DataFrame:
-        """All rows of a table, read in parallel slices of the number column ``key``. Only ``columns`` are fetched."""
+    def scan(self, spark: SparkSession, table: str, key: Key, columns: Sequence[str] = ("*",)) -> DataFrame:
+        """All rows of a table, in parallel slices between the quantiles of its key. Only ``columns`` are fetched."""
         with self._connect(spark) as connection:
-            if not connection.has_table(_plain(table)):
+            if not connection.columns(table):
                 raise MissingInput(f"the database has no table {table}")
-            column = connection.quote(key)
-            low, high = connection.row(f"SELECT MIN({column}), MAX({column}) FROM {table}")
-        options = {"fetchsize": _ROWS_PER_TRIP} | self._options(table)
-        if low is not None:
-            options |= {"partitionColumn": key, "lowerBound": str(low), "upperBound": str(high)}
-        return spark.read.format("jdbc").options(**options).load().select(*columns)
-
-    def _options(self, table: str) -> dict[str, str]:
-        return {**self.options, "url": self.url, "dbtable": table, "numPartitions": str(self.connections)}
-
-    @contextmanager
-    def _connect(self, spark: SparkSession) -> Iterator[_Connection]:
-        jvm = spark._jvm
-        if "driver" in self.options:
-            # This also finds a JDBC driver that was added with --jars.
-            jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(self.options["driver"])
-        properties = jvm.java.util.Properties()
-        for name, value in self.options.items():
-            properties.setProperty(name, value)
-        connection = jvm.java.sql.DriverManager.getConnection(self.url, properties)
-        try:
-            yield _Connection(connection)
-        finally:
-            connection.close()
+            slices = connection.key_quantiles(table, _key_columns(key), self.connections)
+            conditions = [keys.condition(connection.quoted(_key_columns(key))) for keys in slices]
+        properties = {"fetchsize": _ROWS_PER_TRIP, **self.options}
+        return spark.read.jdbc(self.url, table, predicates=conditions, properties=properties).select(*columns)
+
+    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
+        options = {"batchsize": _ROWS_PER_TRIP, "createTableOptions": self.table_options, **self.options}
+        options |= {"url": self.url, "dbtable": table, "numPartitions": str(self.connections)}
+        rows.write.format("jdbc").options(**options).mode(mode).save()
+
+    def _index(self, spark: SparkSession, table: str, key: Sequence[str]) -> bool:
+        with self._schema_change(), self._connect(spark) as connection:
+            return connection.try_unique_index(index_statement(table, ", ".join(connection.quoted(key))))
+
+    def _rewrite_doubled(self, rows: DataFrame, staged: str, key: Sequence[str]) -> None:
+        """The database lists the keys that repeat. Their range bounds what is searched there and read again here."""
+        spark, doubled = rows.sparkSession, f"{staged}_doubled"
+        with self._connect(spark) as connection:
+            listed = ", ".join(connection.quoted(key))
+            with self._schema_change():
+                self._write(rows.select(*key).limit(0), doubled, "overwrite")
+            connection.run(f"INSERT INTO {doubled} SELECT {listed} FROM {staged} GROUP BY {listed} HAVING COUNT(*) > 1")
+            self._index(spark, doubled, key)
+            keys = self.scan(spark, doubled, key)
+            first, last, count = keys.select(F.min(F.struct(*key)), F.max(F.struct(*key)), F.count("*")).first()
+            span = KeyRange.between(first, last)
+            again = rows.where(span.condition(key)).join(keys, list(key), "left_semi").select(*rows.columns)
+            if again.count() != count:
+                raise ValueError(f"{', '.join(key)} is no key of the rows for {staged}")
+
+            log.warning("%s holds %d rows twice, from %s to %s; writing them again", staged, count, first, last)
+            is_doubled = f"EXISTS (SELECT 1 FROM {doubled} d WHERE {connection.same_key(key, 'd', staged)})"
+            connection.run(f"DELETE FROM {staged} WHERE {span.condition(connection.quoted(key))} AND {is_doubled}")
+            self._write(again, staged, "append")
+            self._drop(connection, doubled)
+
+    def _apply(self, connection: Connection, table: str, statements: Sequence[str]) -> list[int]:
+        staged, changed = _staged(table), [0] * len(statements)
+        if connection.row(f"SELECT COUNT(*) FROM {staged}")[0]:
+            changed = connection.run(*statements, *_new_version(table))[: len(statements)]
+        self._drop(connection, staged)
+        return changed
+
+    def _drop(self, connection: Connection, table: str) -> None:
+        with self._schema_change():
+            connection.run(f"DROP TABLE {table}")
+
+    def _schema_change(self) -> AbstractContextManager:
+        return _changing_schema if self.url.startswith(DERBY_URL) else nullcontext()
+
+    def _connect(self, spark: SparkSession) -> AbstractContextManager[Connection]:
+        return Connection.open(spark, self.url, self.options)
 
 
 def swap_statements(url: str, table: str, exists: bool) -> list[str]:
     """The SQL that puts the staged table in the place of ``table`` without a moment in which neither is there."""
     staged = _staged(table)
-    if url.startswith(_MYSQL_URLS) and exists:
+    if url.startswith(MYSQL_URLS) and exists:
         # These commit after every schema change, but rename several tables atomically.
         retired = f"{table}_retired"
         swap = f"RENAME TABLE {table} TO {retired}, {staged} TO {table}"
         return [f"DROP TABLE IF EXISTS {retired}", swap, f"DROP TABLE {retired}"]
-    is_derby = url.startswith(_DERBY_URL)
+    is_derby = url.startswith(DERBY_URL)
     rename = f"RENAME TABLE {staged} TO {table}" if is_derby else f"ALTER TABLE {staged} RENAME TO {table}"
     return [f"DROP TABLE {table}", rename] if exists else [rename]
 
@@ -184,55 +236,15 @@ def _new_version(table: str) -> list[str]:
     ]
 
 
-class _Connection:
-    """The few statements that Spark's JDBC source cannot issue, over a ``java.sql.Connection``."""
-
-    def __init__(self, connection: JavaObject):
-        self._connection = connection
-        self._metadata = connection.getMetaData()
-
-    def quote(self, column: str) -> str:
-        mark = self._metadata.getIdentifierQuoteString()
-        return f"{mark}{_plain(column)}{mark}"
-
-    def has_table(self, table: str) -> bool:
-        name = table.upper() if self._metadata.storesUpperCaseIdentifiers() else table
-        found = self._metadata.getTables(self._connection.getCatalog(), self._connection.getSchema(), name, None)
-        try:
-            return found.next()
-        finally:
-            found.close()
-
-    def row(self, query: str) -> list:
-        statement = self._connection.createStatement()
-        try:
-            result = statement.executeQuery(query)
-            result.next()
-            return [result.getObject(index + 1) for index in range(result.getMetaData().getColumnCount())]
-        finally:
-            statement.close()
-
-    def run(self, *statements: str) -> None:
-        """Run the statements as one transaction."""
-        self._connection.setAutoCommit(False)
-        try:
-            executor = self._connection.createStatement()
-            for statement in statements:
-                executor.executeUpdate(statement)
-            self._connection.commit()
-        except Exception:
-            self._connection.rollback()
-            raise
-        finally:
-            self._connection.setAutoCommit(True)
+def _insert_staged(connection: Connection, table: str, key: Sequence[str]) -> str:
+    listed = ", ".join(connection.quoted(connection.columns(table)))
+    known = f"SELECT 1 FROM {table} t WHERE {connection.same_key(key, 't', 's')}"
+    return f"INSERT INTO {table} ({listed}) SELECT {listed} FROM {_staged(table)} s WHERE NOT EXISTS ({known})"
 
 
-def _staged(table: str) -> str:
-    return f"{_plain(table)}_staged"
+def _key_columns(key: Key) -> tuple[str, ...]:
+    return (key,) if isinstance(key, str) else tuple(key)
 
 
-def _plain(name: str) -> str:
-    """Names are spliced into SQL, so only plain ones are allowed."""
-    if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
-        raise ValueError(f"{name!r} is not a plain SQL name")
-    return name
+def _staged(table: str) -> str:
+    return f"{plain_name(table)}_staged"
