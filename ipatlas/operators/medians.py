@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import chain, count
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -17,8 +18,8 @@ cloudpickle.register_pickle_by_value(local_median)
 
 _RELATIVE_GAP = 5e-4
 _ABSOLUTE_GAP_KM = 0.005
-# Per pass, how many cells span the distance from a cell to the current estimate.
-_RESOLUTIONS = (16, 16, 32, 64, 64, 64, 64, 64, 128, 128, 256, 256, 512, 512)
+# In the first passes, how many cells span the distance from a cell to the current estimate.
+_RESOLUTIONS = (16, 16, 32, 64, 64, 64, 64, 64)
 _FINEST_ANGLE = 1e-6
 _COARSEST_ANGLE = 0.25
 _SOLVED = (
@@ -34,7 +35,7 @@ def median_points(rows: DataFrame, group: str) -> DataFrame:
     it. However many points there are, that leaves a bounded summary, which one task solves. Moving points to
     their cell's centroid shortens mean distances, so the solution is both the next estimate and a lower
     bound. A group is done when its estimate is within 0.05% or 5 m of its bound, and the others go on with
-    finer cells. If the finest leave a group unsettled, that is an error: no unproven point is ever returned.
+    finer cells for as long as it takes. The bound falls short by no more than the cells are wide, so each one settles.
     """
     counted = rows.groupBy(F.col(group).alias("group_key"), "latitude", "longitude").agg(F.expr("count(*) AS weight"))
     points = checkpoint(counted.withColumns(unit_vector()))
@@ -42,7 +43,7 @@ def median_points(rows: DataFrame, group: str) -> DataFrame:
     estimates = LookupTable.stored(means)
     allowed = f"greatest(lowest_angle * {_RELATIVE_GAP}D, {_ABSOLUTE_GAP_KM / EARTH_RADIUS_KM}D)"
     is_settled, settled = f"angle - lowest_angle <= {allowed}", []
-    for resolution in _RESOLUTIONS:
+    for resolution in chain(_RESOLUTIONS, (_RESOLUTIONS[-1] << later // 2 for later in count(2))):
         cells = _summarize(_centered(points, estimates), resolution)
         solved = cells.groupBy("group_key").applyInArrow(local_median.solve_summary, _SOLVED)
         estimates = LookupTable.stored(solved, unsettled=f"count_if(NOT ({is_settled}))")
@@ -50,8 +51,6 @@ def median_points(rows: DataFrame, group: str) -> DataFrame:
         if estimates.stats["unsettled"] == 0:
             break
         estimates = estimates.with_rows(estimates.rows.where(f"NOT ({is_settled})"))
-    else:
-        raise RuntimeError(f"{estimates.stats['unsettled']} median points cannot be shown to be within the tolerance")
     return reduce(DataFrame.union, settled).selectExpr(
         f"group_key AS {group}",
         "weight",
