@@ -8,7 +8,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DecimalType, MapType, StringType, StructType
 
 from ipatlas.storage import checkpoint_with_stats
 
@@ -136,6 +136,8 @@ def row_bytes(table: DataFrame) -> str:
     for column in table.schema:
         if isinstance(column.dataType, StringType | BinaryType):
             terms.append(f"coalesce(octet_length(`{column.name}`), 0) + {_FIELD_BYTES}")
+        elif isinstance(column.dataType, DecimalType):
+            terms.append(f"{2 * _FIELD_BYTES}")
         elif isinstance(column.dataType, ArrayType | MapType | StructType):
             terms.append(f"{_FIELD_BYTES}L * coalesce(octet_length(string(`{column.name}`)), 0)")
     return " + ".join(terms)

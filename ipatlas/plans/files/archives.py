@@ -11,7 +11,6 @@ from ipatlas.session import empty_table
 from ipatlas.sources.archives import Release, archive_lines, describe_archives
 from ipatlas.sources.datasets import ENGLISH_PLACES_MEMBER, PLACES
 from ipatlas.sources.tables import Tables
-from ipatlas.storage import checkpoint
 
 
 def read_archive_lines(spark: SparkSession, data_dir: str, pattern: str = "*.csv") -> DataFrame:
@@ -21,7 +20,7 @@ def read_archive_lines(spark: SparkSession, data_dir: str, pattern: str = "*.csv
 
 def audit_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """A ``verdict`` on each download: ``unreadable``, ``incomplete``, a ``repeat`` of one that day, or ``ok``."""
-    archives = checkpoint(describe_archives(Tables(spark, data_dir).archives))
+    archives = describe_archives(Tables(spark, data_dir).archives)
     originals = archives.groupBy("release_date", "digest").agg(F.expr("min(archive_id) AS archive_id"))
     return archives.join(originals.selectExpr("archive_id", "true AS is_original"), "archive_id", "left").selectExpr(
         "archive_id",

@@ -13,6 +13,9 @@ from ipatlas.errors import MissingInput
 from ipatlas.functions.answers import NAMES
 from ipatlas.functions.csv_fields import typed_value
 
+# Where a served record came from.
+SOURCE_COLUMNS = ("archive_id", "line_no")
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -28,6 +31,10 @@ class Dataset:
     def schema(self) -> str:
         return ", ".join(f"{name} {sql_type}" for name, sql_type in self.columns.items())
 
+    def key_among(self, columns: Collection[str]) -> tuple[str, ...]:
+        """What identifies and orders the rows of a served table with these columns: their number, or their origin."""
+        return (self.order_column,) if self.order_column in columns else SOURCE_COLUMNS
+
     def require_columns(self, present: Collection[str]) -> None:
         missing = [name for name in self.columns if name not in present]
         if missing:

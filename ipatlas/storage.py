@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import threading
 import uuid
@@ -21,6 +20,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # A reader holds up to a row group, so those of tables with very wide rows are measured often and kept small.
 _STORED_TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": 32 << 20, "parquet.page.size.row.check.min": 1}
+_OBJECT_STORES = ("s3", "s3a", "s3n")
 
 _choosing_folder = threading.Lock()
 _temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
@@ -43,21 +43,64 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/ipatlas/{purpose}-{uuid.uuid4().hex}"
 
 
+def working_folder(spark: SparkSession, purpose: str) -> str:
+    """Like :func:`new_folder`, for what goes with the :class:`WorkingData` that is being collected, if any."""
+    folder = new_folder(spark, purpose)
+    if (made := _temporary.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+class WorkingData:
+    """The checkpoints and stored tables that some work has made, to be removed together. Nothing else ever goes."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: list[str] = []
+
+    @contextmanager
+    def collecting(self) -> Iterator[None]:
+        """Take charge of what a block makes."""
+        outer = _temporary.set(self._made)
+        try:
+            yield
+        finally:
+            _temporary.reset(outer)
+
+    def release(self) -> None:
+        """Remove it all. No DataFrame that is built on it may be used afterwards."""
+        while self._made:
+            _remove(self._spark, self._made.pop())
+
+
 @contextmanager
 def temporary_storage(spark: SparkSession) -> Iterator[None]:
-    """Remove the checkpoints and stored tables that a block makes when it ends, also if it fails. Nothing else goes.
+    """Release the :class:`WorkingData` of a block when it ends, also if it fails.
 
-    It suits a job that writes its results elsewhere: no DataFrame that is built on them may be used afterwards.
+    It suits a job that writes its results elsewhere.
     """
-    made: list[str] = []
-    outer = _temporary.set(made)
+    made = WorkingData(spark)
     try:
-        yield
+        with made.collecting():
+            yield
     finally:
-        _temporary.reset(outer)
-        for location in made:
-            file_system, path = hadoop_path(spark, location)
-            file_system.delete(path, True)
+        made.release()
+
+
+@contextmanager
+def removed_on_failure(spark: SparkSession, stem: str) -> Iterator[str]:
+    """A new folder, named by the stem and a random suffix, which is removed if the block that fills it fails."""
+    folder = f"{stem}-{uuid.uuid4().hex}"
+    try:
+        yield folder
+    except BaseException:
+        _remove(spark, folder)
+        raise
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, path = hadoop_path(spark, own_folder)
+    file_system.delete(path, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -74,10 +117,7 @@ def stored_table(rows: DataFrame, purpose: str) -> DataFrame:
 
     Unlike a checkpoint, the table is compressed, can be read column by column and has a size that Spark plans with.
     """
-    folder = new_folder(rows.sparkSession, purpose)
-    if (made := _temporary.get()) is not None:
-        made.append(folder)
-    return written_table(rows, folder)
+    return written_table(rows, working_folder(rows.sparkSession, purpose))
 
 
 def written_table(rows: DataFrame, folder: str) -> DataFrame:
@@ -109,41 +149,17 @@ def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in file_system.globStatus(path) or ())
 
 
-def input_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """What a glob matches, in the form that Spark's readers take. Raises ``MissingInput`` if that is nothing.
-
-    Given the glob itself, a reader would also log a long and harmless stack trace.
-    """
-    return [_escaped(path) for path in _required_paths(spark, pattern)]
-
-
-def visible_inputs(spark: SparkSession, pattern: str) -> tuple[list[str], dict[str, str]]:
-    """Like :func:`input_paths`, for input of which nothing may be skipped.
-
-    Spark's readers ignore a file whose name starts with ``_`` or ``.``, so such a file is copied to the shared
-    folder under a plain name. The second result gives the original path for the name of each copy.
-    """
-    paths, originals = [], {}
-    for path in _required_paths(spark, pattern):
-        file_system, source = hadoop_path(spark, path)
-        if source.getName().startswith(("_", ".")) and file_system.getFileStatus(source).isFile():
-            copy = new_folder(spark, "visible")
-            shared, target = hadoop_path(spark, copy)
-            spark._jvm.org.apache.hadoop.fs.FileUtil.copy(file_system, source, shared, target, False, shared.getConf())
-            originals[target.getName()], path = path, copy
-        paths.append(_escaped(path))
-    return paths, originals
-
-
-def _required_paths(spark: SparkSession, pattern: str) -> list[str]:
-    paths = find_paths(spark, pattern)
-    if not paths:
-        raise MissingInput(f"there are no files at {pattern}")
-    return paths
+def exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = hadoop_path(spark, location)
+    return file_system.exists(path)
 
 
-def _escaped(path: str) -> str:
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is not in use."""
+    file_system, target_path = hadoop_path(spark, target)
+    file_system.mkdirs(target_path.getParent())
+    if file_system.exists(target_path) or not file_system.rename(hadoop_path(spark, source)[1], target_path):
+        raise OSError(f"could not move {source} to {target}")
 
 
 def create_marker(spark: SparkSession, location: str) -> None:
@@ -168,11 +184,18 @@ def read_text(spark: SparkSession, location: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def folder_version(spark: SparkSession, folder: str) -> tuple[int, ...]:
-    """The number and size of the files under a folder, and when it was last modified. It reads no data."""
-    file_system, path = hadoop_path(spark, folder)
-    content = file_system.getContentSummary(path)
-    return content.getFileCount(), content.getLength(), file_system.getFileStatus(path).getModificationTime()
+def table_version(spark: SparkSession, table: str) -> tuple[int, ...]:
+    """Changes when a file or partition comes to or leaves a table's folder, or when Spark commits a write to it.
+
+    It looks at the folder, or single file, and at its ``_SUCCESS`` marker, and lists nothing.
+    """
+    file_system, path = hadoop_path(spark, table)
+    status, marker = file_system.getFileStatus(path), hadoop_path(spark, f"{table}/_SUCCESS")[1]
+    is_marked = status.isDirectory() and file_system.exists(marker)
+    committed_at = file_system.getFileStatus(marker).getModificationTime() if is_marked else 0
+    # An object store has no folders, and gives the present time for each.
+    is_dated = status.isFile() or file_system.getUri().getScheme() not in _OBJECT_STORES
+    return status.getModificationTime() if is_dated else 0, status.getLen(), committed_at
 
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:

@@ -2,31 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Hashable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ipatlas.operators.as_of import answer_as_of, needed_snapshots, snapshot_locator
 from ipatlas.operators.locate import ANSWER, Locator
 from ipatlas.sources.tables import Tables
 from ipatlas.sources.versioned import AppendTable
-from ipatlas.streaming.job import StreamingJob
-from ipatlas.streaming.live import LiveLocator, snapshots_version
+from ipatlas.streaming.job import LocatingJob, StreamingJob
+from ipatlas.streaming.live import IndexVersions, LiveLocator, snapshots_version
 
 _ANSWER_SCHEMA = ", ".join(f"{name} STRING" for name in ANSWER)
 
 
-class AnswerRequests(StreamingJob):
+class AnswerRequests(LocatingJob):
     """Locates requests as they arrive, from the tables as they are served at that moment."""
 
     def __init__(self, spark: SparkSession, folder: str, locator: LiveLocator):
-        super().__init__(spark, folder)
-        self.locator = locator
+        super().__init__(spark, folder, locator)
         schema = f"request_id BIGINT, ts TIMESTAMP, ip STRING, {_ANSWER_SCHEMA}"
         self.table = AppendTable(spark, f"{folder}/answers", schema)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.write(batch_id, self.locator.current().locate(batch))
+    def update(self, batch: DataFrame, batch_id: int, locator: Locator) -> None:
+        self.table.write(batch_id, locator.locate(batch))
 
 
 class AnswerWhenLogged(StreamingJob):
@@ -41,13 +38,15 @@ class AnswerWhenLogged(StreamingJob):
         self.data_dir = data_dir
         schema = f"request_id BIGINT, blocks_date DATE, places_date DATE, {_ANSWER_SCHEMA}"
         self.table = AppendTable(spark, f"{folder}/answers", schema)
-        self._built: tuple[Hashable, Locator] | None = None
+        self._indexes = IndexVersions(spark)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         tables = Tables(self.spark, self.data_dir)
         version = snapshots_version(tables)
         blocks, places = needed_snapshots(batch, "logged_at", tables.blocks, tables.places)
         needed = (version, tuple(blocks.dates), tuple(places.dates))
-        if self._built is None or self._built[0] != needed:
-            self._built = (needed, snapshot_locator(blocks, places).stored())
-        self.table.write(batch_id, answer_as_of(batch, "logged_at", blocks, places, self._built[1]))
+        with self._indexes.lease(lambda: needed, lambda: snapshot_locator(blocks, places)) as locator:
+            self.table.write(batch_id, answer_as_of(batch, "logged_at", blocks, places, locator))
+
+    def close(self) -> None:
+        self._indexes.close()

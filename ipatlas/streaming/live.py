@@ -1,43 +1,119 @@
-"""Lookups that follow refreshes without restarting the stream."""
+"""Lookups that follow refreshes without restarting the stream, and without leaving old indexes behind."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable
+import threading
+from collections.abc import Callable, Hashable, Iterator
+from contextlib import AbstractContextManager, contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 from ipatlas.operators.locate import Locator
+from ipatlas.sources.releases import ReleaseStore
 from ipatlas.sources.served import ServedTables
 from ipatlas.sources.tables import Tables
-from ipatlas.storage import folder_version
+from ipatlas.storage import WorkingData, table_version
+
+
+@dataclass
+class _Index:
+    """One version's stored index. It has a user for each lease, and one more while it is the latest."""
+
+    version: Hashable
+    locator: Locator
+    files: WorkingData
+    users: int = 1
+
+
+class IndexVersions:
+    """Keeps the index of the latest version in the shared folder, and an earlier one only while a batch still uses it.
+
+    Several streams may share it. They then build each version once.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._lock = spark, threading.RLock()
+        self._latest: _Index | None = None
+
+    @contextmanager
+    def lease(self, version: Callable[[], Hashable], build: Callable[[], Locator]) -> Iterator[Locator]:
+        """The index of the present version, built if need be. Its files stay at least until the block ends."""
+        with self._lock:
+            # Read first, the version can only be older than the tables, which costs one more build at worst.
+            wanted = version()
+            if self._latest is None or self._latest.version != wanted:
+                successor = self._built(wanted, build)
+                self.close()
+                self._latest = successor
+            index = self._latest
+            index.users += 1
+        try:
+            yield index.locator
+        finally:
+            self._leave(index)
+
+    def close(self) -> None:
+        """Give up the latest index too. A later lease builds a new one."""
+        with self._lock:
+            latest, self._latest = self._latest, None
+            if latest:
+                self._leave(latest)
+
+    def _built(self, version: Hashable, build: Callable[[], Locator]) -> _Index:
+        files = WorkingData(self._spark)
+        try:
+            with files.collecting():
+                return _Index(version, build().stored(), files)
+        except BaseException:
+            files.release()
+            raise
+
+    def _leave(self, index: _Index) -> None:
+        with self._lock:
+            index.users -= 1
+            if not index.users:
+                index.files.release()
 
 
 class LiveLocator:
-    """Gives each batch the tables as they are at that moment, but indexes them only when they have changed."""
+    """Gives each batch the tables as they are at that moment, but indexes them only when they have changed.
+
+    Finding that out takes a few lookups of a fixed size, however large the tables are and however many their files.
+    """
 
-    def __init__(self, version: Callable[[], Hashable], build: Callable[[], Locator]):
-        self._version, self._build = version, build
-        self._built: tuple[Hashable, Locator] | None = None
+    def __init__(self, spark: SparkSession, version: Callable[[], Hashable], build: Callable[[], Locator]):
+        self._version, self._build, self._indexes = version, build, IndexVersions(spark)
 
     @classmethod
     def of_database(cls, served: ServedTables) -> LiveLocator:
         """Follow the served database tables."""
-        return cls(served.version, served.locator)
+        return cls(served.spark, served.version, served.locator)
+
+    @classmethod
+    def of_releases(cls, store: ReleaseStore) -> LiveLocator:
+        """Follow the live release of a store, through publications and roll-backs. Its two tables never mix days."""
+        return cls(store.spark, store.version, store.locator)
 
     @classmethod
     def of_snapshots(cls, spark: SparkSession, data_dir: str) -> LiveLocator:
         """Follow the current snapshots of the Parquet tables."""
-        return cls(lambda: snapshots_version(Tables(spark, data_dir)), lambda: Tables(spark, data_dir).locator())
+        return cls(spark, lambda: snapshots_version(Tables(spark, data_dir)), lambda: Tables(spark, data_dir).locator())
+
+    def lease(self) -> AbstractContextManager[Locator]:
+        """Lookups in the tables as they are now, for the length of a block."""
+        return self._indexes.lease(self._version, self._build)
 
     def current(self) -> Locator:
-        """Lookups in the tables as they are now."""
-        # Read first, the version can only be older than the tables, which costs one more build at worst.
-        version = self._version()
-        if self._built is None or self._built[0] != version:
-            self._built = (version, self._build().stored())
-        return self._built[1]
+        """Lookups in the tables as they are now, for use until they next change. It also builds the index ahead."""
+        with self.lease() as locator:
+            return locator
+
+    def close(self) -> None:
+        """Remove the index, as soon as no batch uses it. Call it when the streams have stopped."""
+        self._indexes.close()
 
 
 def snapshots_version(tables: Tables) -> Hashable:
-    """Changes when a snapshot of the blocks or places is added or rewritten."""
-    return tuple(folder_version(tables.spark, tables.path(name)) for name in ("ip_blocks", "geo_places"))
+    """Changes when a snapshot of the blocks or places is added or rewritten, as far as ``table_version`` can tell."""
+    return tuple(table_version(tables.spark, tables.path(name)) for name in ("ip_blocks", "geo_places"))

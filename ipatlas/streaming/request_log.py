@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from ipatlas.functions.ipv4 import with_address
 from ipatlas.functions.utc import utc_day
+from ipatlas.operators.locate import Locator
 from ipatlas.operators.snapshots import among_dates, distinct_dates
 from ipatlas.session import in_parallel
 from ipatlas.sources.daily import DailyLog
 from ipatlas.sources.tables import SCHEMAS
 from ipatlas.sources.versioned import AppendTable, UpsertTable
 from ipatlas.storage import held
-from ipatlas.streaming.job import StreamingJob
+from ipatlas.streaming.job import LocatingJob, StreamingJob
 from ipatlas.streaming.live import LiveLocator
 
 IS_LATE = "unix_micros(logged_at) - unix_micros(ts) > 3600L * 1000000"
@@ -61,7 +62,7 @@ class RequestLog(StreamingJob):
         return self.table.read().drop("day", "step")
 
 
-class CountryWindows(StreamingJob):
+class CountryWindows(LocatingJob):
     """Counts requests per country in one-hour windows that start every 15 minutes.
 
     Rows logged over an hour after they were made go to ``late`` and are not counted. ``not found`` and null
@@ -69,15 +70,14 @@ class CountryWindows(StreamingJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, locator: LiveLocator):
-        super().__init__(spark, folder)
-        self.locator = locator
+        super().__init__(spark, folder, locator)
         self.late = AppendTable(spark, f"{folder}/late", SCHEMAS["lookup_requests"])
         schema = "window_start TIMESTAMP, window_end TIMESTAMP, country_name STRING, day DATE, requests BIGINT"
         key = ["window_start", "window_end", "country_name", "day"]
         self.table = UpsertTable(spark, f"{folder}/counts", schema, key, sort_by=["day"])
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        with held(self._counts(batch.where(f"NOT ({IS_LATE})"))) as added:
+    def update(self, batch: DataFrame, batch_id: int, locator: Locator) -> None:
+        with held(self._counts(batch.where(f"NOT ({IS_LATE})"), locator)) as added:
             _, days = in_parallel(
                 self.spark,
                 lambda: self.late.write(batch_id, batch.where(IS_LATE)),
@@ -95,11 +95,10 @@ class CountryWindows(StreamingJob):
     def result(self) -> DataFrame:
         return self.table.read().drop("day")
 
-    def _counts(self, requests: DataFrame) -> DataFrame:
+    def _counts(self, requests: DataFrame, locator: Locator) -> DataFrame:
         # Counting per quarter of an hour first means that only those counts are copied into four windows.
         return (
-            self.locator.current()
-            .answer(with_address(requests))
+            locator.answer(with_address(requests))
             .groupBy("country_name", F.expr("timestamp_seconds(floor(unix_seconds(ts) / 900) * 900) AS quarter"))
             .count()
             .groupBy("country_name", F.window("quarter", "1 hour", "15 minutes"))

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ipatlas.functions.ipv4 import with_address
+from ipatlas.operators.locate import Locator
 from ipatlas.sources.versioned import UpsertTable
 from ipatlas.storage import held
-from ipatlas.streaming.job import StreamingJob
+from ipatlas.streaming.job import LocatingJob
 from ipatlas.streaming.live import LiveLocator
 from ipatlas.streaming.request_log import SeenRequests
 
@@ -16,15 +17,14 @@ _MICROS_PER_MINUTE = 60_000_000
 _END_DAY = "end_micros DIV 86400000000"
 
 
-class VisitorSessions(StreamingJob):
+class VisitorSessions(LocatingJob):
     """Groups each visitor's distinct requests into sessions, which a pause of over ``gap_minutes`` ends.
 
     Sessions are stored as soon as they begin. One that grows is replaced, and so are two that a late row joins.
     """
 
     def __init__(self, spark: SparkSession, folder: str, locator: LiveLocator, gap_minutes: int = 30):
-        super().__init__(spark, folder)
-        self.locator = locator
+        super().__init__(spark, folder, locator)
         self._gap = f"{gap_minutes * _MICROS_PER_MINUTE}L"
         self._seen = SeenRequests(spark, f"{folder}/seen")
         schema = (
@@ -34,9 +34,9 @@ class VisitorSessions(StreamingJob):
         key = ["visitor_id", "start_micros"]
         self.table = UpsertTable(spark, f"{folder}/sessions", schema, key, sort_by=[_END_DAY])
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def update(self, batch: DataFrame, batch_id: int, locator: Locator) -> None:
         visits = with_address(batch.where("visitor_id IS NOT NULL")).select("request_id", "visitor_id", "ts", "ip_num")
-        with self._seen.first_copies(batch_id, visits) as requests, held(self._pieces(requests)) as pieces:
+        with self._seen.first_copies(batch_id, visits) as new, held(self._pieces(locator.match(new))) as pieces:
             (first,) = pieces.selectExpr("coalesce(min(start_micros), 0)").first()
             # A session's end never moves back, so one that ended long before this batch cannot be touched by it.
             recent = f"end_micros >= {first}L - {self._gap}"
@@ -53,15 +53,13 @@ class VisitorSessions(StreamingJob):
             "size(country_names) AS countries",
         )
 
-    def _pieces(self, requests: DataFrame) -> DataFrame:
+    def _pieces(self, matched: DataFrame) -> DataFrame:
         """One row per visitor and time slot of the gap's length. No session can end inside such a slot.
 
         Even a scanner is thus down to a few dozen rows a day before anything is sorted by visitor.
         """
         return (
-            self.locator.current()
-            .match(requests)
-            .selectExpr("*", "unix_micros(ts) AS micros")
+            matched.selectExpr("*", "unix_micros(ts) AS micros")
             .groupBy("visitor_id", F.expr(f"micros - pmod(micros, {self._gap}) AS slot"))
             .agg(
                 F.expr("min(micros) AS start_micros"),

@@ -7,24 +7,24 @@ from pyspark.sql import functions as F
 
 from ipatlas.functions.answers import NAMES
 from ipatlas.functions.ipv4 import with_address
+from ipatlas.operators.locate import Locator
 from ipatlas.sources.datasets import PLACES
 from ipatlas.sources.versioned import UpsertTable
 from ipatlas.storage import held
-from ipatlas.streaming.job import StreamingJob
+from ipatlas.streaming.job import LocatingJob
 from ipatlas.streaming.live import LiveLocator
 
 
-class LastLocations(StreamingJob):
+class LastLocations(LocatingJob):
     """Each visitor's last known place. A late row never displaces a newer one, nor does a failed lookup."""
 
     def __init__(self, spark: SparkSession, folder: str, locator: LiveLocator):
-        super().__init__(spark, folder)
-        self.locator = locator
+        super().__init__(spark, folder, locator)
         schema = f"visitor_id BIGINT, request_id BIGINT, ts TIMESTAMP, {PLACES.schema}"
         self.table = UpsertTable(spark, f"{folder}/locations", schema, key=["visitor_id"])
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        found = self.locator.current().found(with_address(batch.where("visitor_id IS NOT NULL")))
+    def update(self, batch: DataFrame, batch_id: int, locator: Locator) -> None:
+        found = locator.found(with_address(batch.where("visitor_id IS NOT NULL")))
         sighting = f"struct(ts, request_id, geoname_id, {', '.join(NAMES)})"
         per_visitor = found.groupBy("visitor_id").agg(F.expr(f"max({sighting}) AS seen"))
         with held(per_visitor.select("visitor_id", "seen.*")) as latest:
@@ -34,7 +34,7 @@ class LastLocations(StreamingJob):
             self.table.upsert(batch_id, newer)
 
 
-class NewCountryAlerts(StreamingJob):
+class NewCountryAlerts(LocatingJob):
     """An alert for each visitor's first request from each country other than their first.
 
     The table holds the first sighting in every country, so it is both the memory and the alerts. A late row
@@ -42,13 +42,12 @@ class NewCountryAlerts(StreamingJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, locator: LiveLocator):
-        super().__init__(spark, folder)
-        self.locator = locator
+        super().__init__(spark, folder, locator)
         schema = "visitor_id BIGINT, country_name STRING, request_id BIGINT, ts TIMESTAMP, known_countries INT"
         self.table = UpsertTable(spark, f"{folder}/sightings", schema, key=["visitor_id", "country_name"])
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        found = self.locator.current().found_in_country(with_address(batch.where("visitor_id IS NOT NULL")))
+    def update(self, batch: DataFrame, batch_id: int, locator: Locator) -> None:
+        found = locator.found_in_country(with_address(batch.where("visitor_id IS NOT NULL")))
         with held(found.groupBy(*self.table.key).agg(F.expr("min(struct(ts, request_id)) AS seen"))) as seen:
             stored = self.table.read(before=batch_id, among=seen.select("visitor_id").distinct())
             self.table.upsert(batch_id, self._changes(seen, stored))

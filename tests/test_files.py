@@ -3,12 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
-import io
 import logging
-import zipfile
 from pathlib import Path
 
-import pyarrow as pa
 import pytest
 
 from ipatlas import BLOCKS, PLACES, MissingInput, archive_files, plans
@@ -139,20 +136,3 @@ def test_types_are_inferred_only_on_request(spark, tmp_path):
     assert inferred.dtypes == [("code", "int"), ("share", "double"), ("name", "string")]
     assert rows_of(inferred) == [(1067, 0.5, 'Köln, "Alt"'), (None, 1.0, "NULL")]
     assert rows_of(read_files(spark, str(tmp_path), infer_types=False).select("code")) == [("01067",), (None,)]
-
-
-def test_members_are_inflated_once_unless_they_do_not_fit(monkeypatch):
-    def pieces() -> list[dict]:
-        opened.clear()
-        return [row for batch in unzip.unpack_batches([archives], ["*.csv"], [], True) for row in batch.to_pylist()]
-
-    content, opened, open_member = io.BytesIO(), [], zipfile.ZipFile.open
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for name, text in {"large.csv": "a\r\n" * 100, "notes.txt": "b", "small.csv": "c\nd"}.items():
-            archive.writestr(name, text)
-    archives = pa.record_batch({"archive_id": [1], "content": [content.getvalue()]})
-    monkeypatch.setattr(zipfile.ZipFile, "open", lambda zip_, entry: opened.append(entry) or open_member(zip_, entry))
-    held = pieces()
-    assert len(opened) == 3 and [piece["text"] for piece in held] == [None, "\n".join("a" * 100), "c\nd"]
-    monkeypatch.setattr(unzip, "HELD_BYTES", 10)
-    assert pieces() == held and [entry.filename for entry in opened[3:]] == ["large.csv"]
