@@ -7,11 +7,14 @@ The names here are the main entry points. The batch jobs are in ``ipatlas.plans`
 from ipatlas.errors import MissingInput
 from ipatlas.operators.locate import Locator, geolocate
 from ipatlas.operators.locate_ipv6 import geolocate_ipv6
+from ipatlas.plans.lookups.csv_folder import locate_csv_folder
 from ipatlas.plans.refresh.loading import load_table
 from ipatlas.plans.refresh.release import refresh
+from ipatlas.plans.serving.patching import patch_table
 from ipatlas.sources.archives import archive_files
 from ipatlas.sources.database import Database
 from ipatlas.sources.datasets import BLOCKS, PLACES
+from ipatlas.sources.releases import ReleaseStore
 from ipatlas.sources.served import ServedTables
 from ipatlas.sources.tables import Tables
 
@@ -21,11 +24,14 @@ __all__ = [
     "Database",
     "Locator",
     "MissingInput",
+    "ReleaseStore",
     "ServedTables",
     "Tables",
     "archive_files",
     "geolocate",
     "geolocate_ipv6",
     "load_table",
+    "locate_csv_folder",
+    "patch_table",
     "refresh",
 ]

@@ -8,20 +8,25 @@ import datetime as dt
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 from ipatlas import plans, streaming
 from ipatlas.errors import MissingInput
+from ipatlas.plans.lookups.csv_folder import locate_csv_folder
 from ipatlas.plans.refresh.loading import load_table
 from ipatlas.plans.refresh.release import refresh
+from ipatlas.plans.serving.patching import patch_table
 from ipatlas.session import build_session
 from ipatlas.sources.archives import archive_files
 from ipatlas.sources.database import Database
 from ipatlas.sources.datasets import BLOCKS, PLACES
 from ipatlas.sources.landing import FILE_FORMATS, read_files, write_files
+from ipatlas.sources.releases import ReleaseStore
 from ipatlas.sources.served import ServedTables
 from ipatlas.sources.tables import Tables
+from ipatlas.storage import temporary_storage
 
 log = logging.getLogger("ipatlas")
 
@@ -80,9 +85,31 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _locate(spark: SparkSession, args: argparse.Namespace) -> None:
-    locator = Tables(spark, args.data_dir).locator() if args.data_dir else _served(spark).locator()
-    table = read_files(spark, args.input, args.format, infer_types=False, line_breaks=args.line_breaks)
-    write_files(locator.locate(table, args.ip_column), args.output, args.format)
+    with temporary_storage(spark), closing(_lookups(spark, args)) as lookups:
+        table = read_files(spark, args.input, args.format, infer_types=False, line_breaks=args.line_breaks)
+        write_files(lookups.current().locate(table, args.ip_column), args.output, args.format)
+
+
+def _locate_csv(spark: SparkSession, args: argparse.Namespace) -> None:
+    with closing(_lookups(spark, args)) as lookups:
+        locate_csv_folder(spark, args.input, args.ip_column, args.output, lookups.current(), args.format)
+
+
+def _patch(spark: SparkSession, args: argparse.Namespace) -> None:
+    snapshots = getattr(Tables(spark, args.data_dir), args.dataset)
+    if args.date not in snapshots.dates:
+        raise MissingInput(f"there are no {args.dataset} for {args.date}")
+    patch_table(snapshots.on(args.date), _DATASETS[args.dataset], args.date, _served(spark).database)
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    tables = Tables(spark, args.data_dir)
+    ReleaseStore(spark, args.releases).publish(args.date, tables.blocks.rows, tables.places.rows)
+
+
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    if not ReleaseStore(spark, args.releases).withdraw(args.date):
+        log.info("no release of %s stands, so nothing changes", args.date)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -94,13 +121,20 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         if not args.data_dir:
             raise MissingInput("answers-when-logged needs the snapshots in --data-dir")
         job = streaming.AnswerWhenLogged(spark, args.folder, args.data_dir)
-    elif args.data_dir:
-        job = _LOCATING_STREAMS[args.job](spark, args.folder, streaming.LiveLocator.of_snapshots(spark, args.data_dir))
     else:
-        job = _LOCATING_STREAMS[args.job](spark, args.folder, streaming.LiveLocator.of_database(_served(spark)))
+        job = _LOCATING_STREAMS[args.job](spark, args.folder, _lookups(spark, args))
     table = "release_archives" if args.job == "refresh" else "lookup_requests"
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-    job.start(streaming.file_stream(spark, args.input, table), **trigger).awaitTermination()
+    with closing(job):
+        job.start(streaming.file_stream(spark, args.input, table), **trigger).awaitTermination()
+
+
+def _lookups(spark: SparkSession, args: argparse.Namespace) -> streaming.LiveLocator:
+    if args.releases:
+        return streaming.LiveLocator.of_releases(ReleaseStore(spark, args.releases))
+    if args.data_dir:
+        return streaming.LiveLocator.of_snapshots(spark, args.data_dir)
+    return streaming.LiveLocator.of_database(_served(spark))
 
 
 def _served(spark: SparkSession) -> ServedTables:
@@ -136,7 +170,11 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--conf", **pairs, help="a Spark setting")
         return added
 
-    snapshots_help = "look up in the snapshots of this folder and not in the database"
+    def choose_lookups(looking_up: argparse.ArgumentParser) -> None:
+        source = looking_up.add_mutually_exclusive_group()
+        source.add_argument("--data-dir", help="look up in the snapshots of this folder and not in the database")
+        source.add_argument("--releases", help="look up in the live release of this store and not in the database")
+
     command("jobs", _list_jobs, "List the batch jobs.")
 
     run = command("run", _run, "Run a batch job on the Parquet tables of a folder.")
@@ -158,18 +196,36 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--source-dir", required=True, help="the folder that holds ipv4/ and data/")
     load.add_argument("--format", choices=FILE_FORMATS, default="csv")
 
+    patch = command("patch", _patch, "Bring one served table to a snapshot by writing only the rows that differ.")
+    patch.add_argument("dataset", choices=_DATASETS)
+    publish = command("publish", _publish, "Store one day's blocks and places, and make them live together.")
+    withdraw = command("withdraw", _withdraw, "Take back a published day, so that the release before it is live again.")
+    for dated in (patch, publish, withdraw):
+        dated.add_argument("--date", type=dt.date.fromisoformat, required=True)
+    for reading in (patch, publish):
+        reading.add_argument("--data-dir", required=True, help="the folder of the snapshots")
+    for storing in (publish, withdraw):
+        storing.add_argument("--releases", required=True, help="the root folder of the release store")
+
     locate = command("locate", _locate, "Add continent, country, subdivision and city to any table.")
     locate.add_argument("--input", required=True)
     locate.add_argument("--output", required=True, help="a new folder")
     locate.add_argument("--ip-column", default="ip")
     locate.add_argument("--format", choices=FILE_FORMATS, default="parquet")
     locate.add_argument("--line-breaks", action="store_true", help="CSV values may span lines, so files are not split")
-    locate.add_argument("--data-dir", help=snapshots_help)
+    choose_lookups(locate)
+
+    mixed = command("locate-csv", _locate_csv, "Locate a folder of CSV files whose layouts and line ends may differ.")
+    mixed.add_argument("--input", required=True, help="the folder of the .csv files")
+    mixed.add_argument("--output", required=True, help="a new folder")
+    mixed.add_argument("--ip-column", default="ip")
+    mixed.add_argument("--format", choices=FILE_FORMATS, default="parquet", help="the format of the output")
+    choose_lookups(mixed)
 
     stream = command("stream", _stream, "Run a streaming job on from its saved progress.")
     stream.add_argument("job", choices=[*_LOCATING_STREAMS, "answers-when-logged", "request-log", "refresh"])
     stream.add_argument("--input", required=True, help="the folder in which Parquet files appear")
     stream.add_argument("--folder", required=True, help="where the job keeps its progress and its tables")
-    stream.add_argument("--data-dir", help=snapshots_help)
+    choose_lookups(stream)
     stream.add_argument("--every", help="keep running with this interval, such as '1 minute'; else catch up and stop")
     return parser

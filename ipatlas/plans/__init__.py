@@ -50,6 +50,8 @@ from ipatlas.plans.serving.jobs import (
     scan_served_blocks,
     serve_json_answers,
 )
+from ipatlas.plans.serving.patching import patch_served_tables
+from ipatlas.plans.serving.rollback import publish_and_roll_back
 from ipatlas.plans.serving.side_by_side import load_tables_side_by_side
 from ipatlas.plans.traffic.by_network import block_usage, heavy_prefixes, unmatched_networks
 from ipatlas.plans.traffic.by_place import (
@@ -112,10 +114,12 @@ __all__ = [
     "overlapping_blocks",
     "parse_addresses",
     "parse_networks",
+    "patch_served_tables",
     "place_by_id",
     "predict_block_country",
     "predict_block_moves",
     "preview_tables",
+    "publish_and_roll_back",
     "publish_lookup_ranges",
     "read_archive_lines",
     "read_landed_history",

@@ -9,6 +9,7 @@ from ipatlas import Database, plans
 from ipatlas.cli import main
 from ipatlas.functions.answers import NAMES
 from ipatlas.sources.tables import SCHEMAS
+from tests.support.awkward import BLOCK_DAYS, PLACE_DAYS
 from tests.support.tables import arrow_table, at, zipped
 
 
@@ -32,7 +33,7 @@ def test_refresh_load_locate_and_stream(spark, settings, tmp_path):
         "x/Locations-de.csv": f"geoname_id,{','.join(NAMES)}\n1,Europa,Österreich,,Wien\n",
     }
     (tmp_path / "release.zip").write_bytes(zipped(members))
-    (tmp_path / "clients.csv").write_text("code,client\n007,10.1.2.3\n")
+    (tmp_path / "clients.csv").write_bytes(b"code,client\r\n007,10.1.2.3\r\n")
     (tmp_path / "inbox").mkdir()
     now = at("2024-01-02T10:00")
     pq.write_table(
@@ -54,3 +55,21 @@ def test_refresh_load_locate_and_stream(spark, settings, tmp_path):
     (located,) = (tmp_path / "out").glob("*.csv")
     assert located.read_text().splitlines()[1:] == ["007,10.1.2.3,Europa,Österreich,,Wien,found"]
     assert pq.read_table(tmp_path / "answers/answers")["city_name"].to_pylist() == ["Wien"]
+
+
+def test_publish_locate_withdraw_and_patch(spark, settings, awkward_dir, tmp_path):
+    (tmp_path / "_a.csv").write_bytes(b"n,ip\r\n1,junk")
+    day, store = max({*BLOCK_DAYS} & {*PLACE_DAYS}), f"--releases {tmp_path}/store"
+    with settings({"spark.ipatlas.jdbc.url": Database.embedded().url}):
+        for command, status in {
+            f"publish --date 1999-01-01 --data-dir {awkward_dir} {store}": 1,
+            f"publish --date {day} --data-dir {awkward_dir} {store}": 0,
+            f"locate-csv --input {tmp_path} --output {tmp_path}/out {store}": 0,
+            f"withdraw --date {day} {store}": 0,
+            f"locate-csv --input {tmp_path} --output {tmp_path}/too-late {store}": 1,
+            f"patch places --date {day} --data-dir {awkward_dir}": 0,
+            f"patch places --date 1999-01-01 --data-dir {awkward_dir}": 1,
+        }.items():
+            assert main(command.split()) == status, command
+    located = pq.read_table(tmp_path / "out").select(["n", "lookup_status"])
+    assert located.to_pylist() == [{"n": 1, "lookup_status": "invalid_ip"}]
