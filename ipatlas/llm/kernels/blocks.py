@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 WHITE_TO_SPACE = bytes(32 if 9 <= byte <= 13 else byte for byte in range(256))
 FOLD_CASE = WHITE_TO_SPACE.lower()
+# How much of one text a kernel expands into arrays at a time.
+STRETCH_BYTES = 2 << 20
 
 
 def block_bounds(texts: pa.Array, max_bytes: int, max_rows: int) -> Iterator[tuple[int, int]]:

@@ -1,231 +1,195 @@
 """A bitwise context-mixing model in the manner of Mahoney (2005), evaluated for many bytes at once.
 
-It codes *grams*: a byte with the eight bytes before it. Each bit is predicted from the exact counts of several
-contexts. A mixer adds their log-odds, with weights that are gated by the place in the word and by how much evidence
-each context has. An adaptive map refines the sum.
+Each bit is predicted from its counts under several hashed contexts: the last one, two and three bytes, and all of its
+unit so far. A mixer adds their log-odds, with weights that are gated by the place in the word and by how much evidence
+the contexts have, and an adaptive map refines the sum. Both learn online: they predict a few bytes, and then correct
+themselves.
+
+A *key* is 56 bits of a context's hash and then a byte. A *follower* is a count and then a byte.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import combinations_with_replacement
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 
 from ipatlas.llm.kernels.blocks import mix
-
-END = b"\n"
-ORDERS = (1, 2, 3, 5, 8)
-
-_GRAMS_AT_ONCE = 1 << 12
-_GATE_DEPTHS = 9
-_EVIDENCE_LEVELS = 32
-_PRIOR = 0.05
-_LIMIT = 12
-_KNOTS = 2 * _LIMIT + 2
-_GATES = _GATE_DEPTHS * _EVIDENCE_LEVELS
-_PAIRS = tuple(combinations_with_replacement(range(len(ORDERS)), 2))
-_TALLY_SIZES = (len(ORDERS) * _GATES, len(_PAIRS) * _GATES * _EVIDENCE_LEVELS, 256 * _KNOTS, 256 * _KNOTS)
-_MIXER_RIDGE = 4
-_MAP_RIDGE = 20
+from ipatlas.llm.kernels.packing import flat_bytes
+from ipatlas.llm.kernels.units import LEAD
+
+ORDERS = (1, 2, 3)
+PREDICTORS = len(ORDERS) + 1
+PRIOR = 0.05
+# The least counts of the levels of evidence above none, as powers of two.
+EVIDENCE_STEPS = (0, 1, 2, 3, 5, 7, 9, 12, 16)
+LIMIT = 12
+STEP_EVENTS = 64
+MIXER_RATE = 0.1
+MAP_RATE = 0.05
+
+_LEVELS = len(EVIDENCE_STEPS) + 1
+_EVIDENCE = np.searchsorted(EVIDENCE_STEPS, np.arange(65))
+_WEIGHTS_SHAPE = (2, _LEVELS, _LEVELS, PREDICTORS)
+_MAP_SHAPE = (256, 2 * LIMIT + 2)
+_WEIGHTS, _KNOTS = int(np.prod(_WEIGHTS_SHAPE)), int(np.prod(_MAP_SHAPE))
+_RATES = np.repeat([MIXER_RATE, MAP_RATE], [_WEIGHTS, _KNOTS])
 _SHIFTS = np.arange(7, -1, -1)
-_SIGNS = (2 * (np.arange(256)[:, None] >> _SHIFTS & 1) - 1).astype(np.float32)
-_MIDDLE_KNOTS = ((np.arange(256)[:, None] | 256) >> _SHIFTS + 1) * _KNOTS + _LIMIT
+_SIGNS = 2 * (np.arange(256)[:, None] >> _SHIFTS & 1) - 1
+_MIDDLE_KNOTS = _WEIGHTS + ((np.arange(256)[:, None] | 256) >> _SHIFTS + 1) * _MAP_SHAPE[1] + LIMIT
+_PRICED_AT_ONCE = 512
 
-# For each order but the longest, sorted keys (a context, then a byte) and their counts in the whole corpus.
-Borders = dict[int, tuple[np.ndarray, np.ndarray]]
 
+class Lane:
+    """A run of sorted pieces of units, as their distinct *events*: a byte with all that its piece has before it.
 
-@dataclass
-class Grams:
-    """Distinct grams and their training counts, sorted by history and value.
-
-    A history has its latest byte highest, so the grams that share a context of any order lie side by side.
+    ``slots`` gives each event's ``keys``, and ``key_counts`` their counts in this lane. A key ``is_shared`` if other
+    lanes can have its context. That holds for the short orders, and for the beginnings of the first and last piece.
     """
 
-    histories: np.ndarray
-    values: np.ndarray
-    counts: np.ndarray
+    def __init__(self, pieces: pa.Table):
+        self.pieces = pieces.sort_by("rank")
+        self._uses: list[tuple[np.ndarray, np.ndarray]] = []
+        keys, self.counts, self.in_head, at_border = map(np.concatenate, zip(*self._events()))
+        self.values = keys[:, 0].astype(np.uint8)
+        self.keys, self.slots = np.unique(keys.view(np.int64), return_inverse=True)
+        self.key_counts, self.is_shared = np.zeros(len(self.keys), np.int64), np.ones(len(self.keys), bool)
+        np.add.at(self.key_counts, self.slots.ravel(), np.repeat(self.counts, PREDICTORS))
+        self.is_shared[self.slots[:, -1]] = at_border
+
+    def _events(self) -> Iterator[tuple[np.ndarray, ...]]:
+        """Walk all pieces at once, a position at a time, and note in ``_uses`` which event each has there."""
+        data, offsets = flat_bytes(self.pieces["piece"].combine_chunks())
+        data, sizes, counts = np.frombuffer(data, np.uint8), np.diff(offsets), self.pieces["count"].to_numpy()
+        is_head, numbered = data[offsets[:-1] + LEAD - 1] == ord(" "), 0
+        alive, (recent, so_far) = np.arange(len(sizes)), np.zeros((2, len(sizes)), np.uint64)
+        for position in range(sizes.max()):
+            going = sizes[alive] > position
+            alive, recent, so_far = alive[going], recent[going], so_far[going]
+            value = data[offsets[alive] + position].astype(np.uint64)
+            longer = mix(mix(so_far + value + 1))
+            if position >= LEAD:
+                is_new = np.r_[True, longer[1:] != longer[:-1]]
+                firsts = np.flatnonzero(is_new)
+                short = (mix(mix(recent[firsts] << 64 - 8 * order | order << 16)) for order in ORDERS)
+                keys = np.stack([*short, so_far[firsts]], axis=1) >> 8 << 8 | value[firsts, None]
+                at_border = np.isin(so_far[firsts], so_far[(alive == 0) | (alive == len(sizes) - 1)])
+                yield keys, np.add.reduceat(counts[alive], firsts), is_head[alive[firsts]], at_border
+                self._uses.append((alive, numbered + np.cumsum(is_new) - 1))
+                numbered += len(firsts)
+            recent, so_far = recent << 8 | value, longer
+
+    def predictions(self, shared: pa.Table) -> Predictions:
+        """``shared`` has the ``followers`` that each shared ``context`` has in the whole corpus."""
+        listed = shared["followers"].combine_chunks()
+        followers, contexts = listed.flatten().to_numpy(), shared["context"].take(listed.value_parent_indices())
+        all_keys, places = np.unique(np.r_[self.keys, contexts.to_numpy() << 8 | followers & 255], return_inverse=True)
+        own, counts = places[: len(self.keys)], np.zeros(len(all_keys), np.int64)
+        counts[own] = self.key_counts
+        counts[places[len(own) :]] = followers >> 8
+        return Predictions(all_keys, counts, own)
+
+    def piece_sums(self, per_event: np.ndarray) -> np.ndarray:
+        sums = np.zeros(len(self.pieces))
+        for pieces, events in self._uses:
+            sums[pieces] += per_event[events]
+        return sums
+
+
+class Predictions:
+    """For the ``wanted`` of some sorted keys, how often their context was followed by each beginning of their byte."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, wanted: np.ndarray):
+        differences = np.r_[np.uint64(256), (keys[1:] ^ keys[:-1]).view(np.uint64)]
+        self._alike = np.empty((len(wanted), 9), np.int64)
+        for bits in range(9):
+            is_new = differences >= 256 >> bits
+            self._alike[:, bits] = np.add.reduceat(counts, np.flatnonzero(is_new))[np.cumsum(is_new)[wanted] - 1]
+
+    def of(self, slots: np.ndarray, left_out: bool) -> tuple[np.ndarray, np.ndarray]:
+        """For each bit, the log-odds of its true value and the level of evidence, if need be without one occurrence."""
+        alike = self._alike[slots] - left_out
+        seen, same = alike[..., :-1], alike[..., 1:]
+        return np.log((same + PRIOR) / (seen - same + PRIOR)), _EVIDENCE[np.frexp(seen)[1]]
 
 
 @dataclass
-class Bits:
-    """For some grams: their numbers, values and depths, and per order and bit the true bit's log-odds and evidence."""
-
-    grams: np.ndarray
-    values: np.ndarray
-    depths: np.ndarray
-    inputs: np.ndarray
-    evidence: np.ndarray
-
-
-def _changes(values: np.ndarray) -> np.ndarray:
-    return np.r_[True, values[1:] != values[:-1]][: len(values)]
-
-
-def distinct_grams(histories: np.ndarray, values: np.ndarray, counts: np.ndarray) -> tuple[Grams, np.ndarray]:
-    """Add up the counts of equal grams. The second result says which distinct gram each given one is."""
-    order = np.argsort(histories)
-    histories = histories[order]
-    keys = np.cumsum(_changes(histories)) << 8 | values[order]
-    order = order[np.argsort(keys)]
-    keys.sort()
-    is_new = _changes(keys)
-    firsts, numbers = np.flatnonzero(is_new), np.empty(len(order), np.int32)
-    numbers[order] = np.cumsum(is_new, dtype=np.int32) - 1
-    totals = np.add.reduceat(counts[order], firsts, dtype=np.int64)
-    return Grams(histories[firsts], keys[firsts].astype(np.uint8), totals), numbers
-
-
-def _keys(grams: Grams, order: int) -> np.ndarray:
-    return (grams.histories >> np.uint64(64 - 8 * order)).view(np.int64) << 8 | grams.values
-
-
-def _at_border(keys: np.ndarray) -> np.ndarray:
-    return (keys >> 8 == keys[0] >> 8) | (keys >> 8 == keys[-1] >> 8)
-
-
-def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted distinct keys, their total counts, and which of them each given key is."""
-    encoded = pa.array(keys).dictionary_encode()
-    distinct, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-    numbers = ranks.astype(np.int32)[encoded.indices.to_numpy()]
-    return distinct, np.bincount(numbers, counts).astype(np.int64), numbers
-
-
-def border_counts(grams: Grams) -> Iterator[tuple[int, int, int]]:
-    """``order, key, count`` for the first and last contexts of a range of histories: only they can go on outside it."""
-    for order in ORDERS[:-1]:
-        keys = _keys(grams, order)
-        at_border = _at_border(keys)
-        distinct, counts, _ = _add_up(keys[at_border], grams.counts[at_border])
-        yield from ((order, key, count) for key, count in zip(distinct.tolist(), counts.tolist()) if count)
-
-
-def _predict(keys: np.ndarray, counts: np.ndarray, left_out: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each bit of each sorted key's byte, its log-odds after the context and the bits before, and the evidence."""
-    differences = np.r_[256, keys[1:] ^ keys[:-1]]
-    taken, other = np.empty((2, 8, len(keys)), np.float32)
-    longer = counts
-    for bit in range(7, -1, -1):
-        starts = np.flatnonzero(differences >= 256 >> bit)
-        shorter = np.repeat(np.add.reduceat(counts, starts), np.diff(starts, append=len(keys)))
-        taken[bit], other[bit], longer = np.maximum(longer - left_out, 0), shorter - longer, shorter
-    evidence = np.minimum(np.log1p(taken + other) * 2.5, _EVIDENCE_LEVELS - 1).astype(np.uint8)
-    return np.log((taken + _PRIOR) / (other + _PRIOR)).T.copy(), evidence.T.copy()
-
-
-def _predict_order(grams: Grams, order: int, borders: Borders, left_out: int) -> tuple[np.ndarray, ...]:
-    """``_predict`` for the distinct keys of one order, and each gram's key."""
-    keys, counts, numbers = _add_up(_keys(grams, order), grams.counts)
-    if order in borders:
-        border_keys, totals = borders[order]
-        first, last = np.searchsorted(border_keys, [keys[0] & ~255, (keys[-1] | 255) + 1])
-        counts = np.r_[np.where(_at_border(keys), 0, counts), totals[first:last]]
-        keys, counts, merged = _add_up(np.r_[keys, border_keys[first:last]], counts)
-        numbers = merged[numbers]
-    return *_predict(keys, counts, left_out), numbers
-
-
-def _coded_bits(grams: Grams, borders: Borders, wanted: np.ndarray, left_out: int) -> Iterator[Bits]:
-    """The wanted grams, each predicted as if it had been counted ``left_out`` times less."""
-    if not wanted.any():
-        return
-    tables = [_predict_order(grams, order, borders, left_out) for order in ORDERS[:-1]]
-    contexts = np.cumsum(_changes(grams.histories)) - 1
-    needed = np.flatnonzero((np.bincount(contexts, wanted) > 0)[contexts])
-    cuts = np.unique(np.searchsorted(contexts[needed], contexts[needed[::_GRAMS_AT_ONCE]]))
-    for part in np.split(needed, cuts[1:]):
-        longest = _predict(contexts[part] << 8 | grams.values[part], grams.counts[part], left_out)
-        kept = np.flatnonzero(wanted[part])
-        chosen = part[kept]
-        picked = [*((odds, levels, numbers[chosen]) for odds, levels, numbers in tables), (*longest, kept)]
-        is_space = grams.histories[chosen].astype(">u8").view(np.uint8).reshape(-1, 8) == 32
-        depths = np.where(is_space.any(axis=1), is_space.argmax(axis=1), _GATE_DEPTHS - 1)
-        inputs = np.stack([odds.take(rows, axis=0) for odds, _, rows in picked])
-        evidence = np.stack([levels.take(rows, axis=0) for _, levels, rows in picked])
-        yield Bits(chosen, grams.values[chosen], depths[:, None], inputs, evidence)
-
-
-def _error(log_odds: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The slope and the curvature of the true bits' cost. A surprise is given more curvature, to keep steps short."""
-    missed = 1 / (1 + np.exp(log_odds))
-    slope = missed * copies
-    return slope, slope * np.maximum(1 - missed, 0.1)
-
-
 class Mixer:
-    """The gated weights, and the map of corrections by partial byte and log-odds.
-
-    They learn by Newton steps. A step needs only the sum of ``tally`` over the ranges, however those are cut.
+    """All weights and then the map's corrections as ``values``, and the squared gradients that each has had."""
+
+    values: np.ndarray = field(default_factory=lambda: np.repeat([1 / PREDICTORS, 0], [_WEIGHTS, _KNOTS]))
+    squares: np.ndarray = field(default_factory=lambda: np.ones(_WEIGHTS + _KNOTS))
+
+    @property
+    def weights(self) -> np.ndarray:
+        """Indexed by: in a head or not, the longest context's evidence, a predictor's evidence, that predictor."""
+        return self.values[:_WEIGHTS].reshape(_WEIGHTS_SHAPE)
+
+    @property
+    def corrections(self) -> np.ndarray:
+        """By the byte's bits so far, after a leading one, and by the whole log-odds of a one from ``-LIMIT`` on."""
+        return self.values[_WEIGHTS:].reshape(_MAP_SHAPE)
+
+    def code(self, lane: Lane, events: np.ndarray, predicted: Sequence[np.ndarray], learn: bool = False) -> np.ndarray:
+        """The bits that each of some events takes. To ``learn`` is to take a step of AdaGrad on them afterwards."""
+        (inputs, levels), signs = predicted, _SIGNS[lane.values[events]]
+        situation = lane.in_head[events, None] * _LEVELS + levels[:, -1]
+        gates = (situation[:, None] * _LEVELS + levels) * PREDICTORS + np.arange(PREDICTORS)[:, None]
+        mixed = (self.values[gates] * inputs).sum(axis=1)
+        whole, part = np.divmod(np.clip(mixed * signs, -LIMIT, LIMIT), 1)
+        knots = _MIDDLE_KNOTS[lane.values[events]] + whole.astype(int)
+        refined = mixed + signs * ((1 - part) * self.values[knots] + part * self.values[knots + 1])
+        if learn:
+            counts, size = lane.counts[events, None], len(self.values)
+            mixer_error, map_error = counts * _miss(mixed), counts * signs * _miss(refined)
+            gradient = np.bincount(gates.ravel(), (mixer_error[:, None] * inputs).ravel(), size)
+            gradient += np.bincount(knots.ravel(), (map_error * (1 - part)).ravel(), size)
+            gradient += np.bincount(knots.ravel() + 1, (map_error * part).ravel(), size)
+            self.squares += gradient**2
+            self.values += _RATES * gradient / np.sqrt(self.squares)
+        return np.logaddexp(0, -refined).sum(axis=1) / np.log(2)
+
+
+def _miss(log_odds: np.ndarray) -> np.ndarray:
+    """The probability that was given to the other bit."""
+    return (1 - np.tanh(log_odds / 2)) / 2
+
+
+def shared_counts(pieces: pa.Table) -> pa.Table:
+    """Each shared ``context`` that a ``lane`` needs, with the ``followers`` that the lane adds to it."""
+    lane = Lane(pieces)
+    keys, counts = lane.keys[lane.is_shared], lane.key_counts[lane.is_shared]
+    contexts, firsts = np.unique(keys >> 8, return_index=True)
+    bounds = np.r_[0, np.cumsum(counts > 0)][np.r_[firsts, len(keys)]].astype(np.int32)
+    followers = pa.ListArray.from_arrays(bounds, (counts << 8 | keys & 255)[counts > 0])
+    return pa.table({"lane": pa.repeat(pieces["lane"][0], len(contexts)), "context": contexts, "followers": followers})
+
+
+def learn_lane(pieces: pa.Table, shared: pa.Table) -> pa.Table:
+    """Let a new mixer learn from a lane's events, in the order of their hashes and as often as each occurs.
+
+    For all that it has changed, the result has the ``index``, the ``value`` and the ``squares`` of its gradients.
     """
-
-    def __init__(self) -> None:
-        self.weights = np.full((len(ORDERS), _GATES), 1 / len(ORDERS), np.float32)
-        self.corrections = np.zeros(256 * _KNOTS, np.float32)
-
-    def costs(self, grams: Grams, borders: Borders) -> np.ndarray:
-        """The bits that each gram of a range takes."""
-        nats = np.empty(len(grams.values))
-        for bits in _coded_bits(grams, borders, np.ones(len(nats), bool), 0):
-            refined, _, _ = self._refine(self._mix(bits)[0], bits)
-            nats[bits.grams] = np.log1p(np.exp(-refined)).sum(axis=1, dtype=np.float64)
-        return nats / np.log(2)
-
-    def tally(self, grams: Grams, borders: Borders, share: float = 1) -> np.ndarray:
-        """The slopes and curvatures of a range's training cost. Each byte is predicted as if it had not been counted.
-
-        The grams weigh their counts times ``share``, rounded up or down by their hash.
-        """
-        draws = (mix(mix(mix(grams.histories) + grams.values)) >> np.uint64(44)) / 2**20
-        copies = np.floor(grams.counts * share + draws).astype(np.float32)
-        total = np.zeros(sum(_TALLY_SIZES))
-        slopes, curvatures, map_slopes, map_curvatures = self._parts(total)
-        for bits in _coded_bits(grams, borders, copies > 0, 1):
-            mixed, gates = self._mix(bits)
-            slope, curvature = _error(mixed, copies[bits.grams, None])
-            for order, inputs in enumerate(bits.inputs):
-                slopes[order] += np.bincount(gates[order].ravel(), (slope * inputs).ravel(), _GATES)
-            rows, curved = gates * _EVIDENCE_LEVELS, bits.inputs * curvature
-            for sums, (first, second) in zip(curvatures, _PAIRS):
-                cells, products = rows[first] + bits.evidence[second], curved[first] * bits.inputs[second]
-                sums += np.bincount(cells.ravel(), products.ravel(), len(sums))
-            refined, knots, upper_share = self._refine(mixed, bits)
-            slope, curvature = _error(refined, copies[bits.grams, None])
-            for sums, amounts in ((map_slopes, slope * _SIGNS.take(bits.values, axis=0)), (map_curvatures, curvature)):
-                sums += np.bincount(knots.ravel(), (amounts * (1 - upper_share)).ravel(), len(sums))
-                sums[1:] += np.bincount(knots.ravel(), (amounts * upper_share).ravel(), len(sums) - 1)
-        return total
-
-    def learn(self, tally: np.ndarray) -> None:
-        """One Newton step, with a ridge towards the untrained mixer. The weights of each depth are solved together."""
-        slopes, curvatures, map_slopes, map_curvatures = self._parts(tally)
-        size = len(ORDERS) * _EVIDENCE_LEVELS
-        matrix = np.zeros((_GATE_DEPTHS, len(ORDERS), _EVIDENCE_LEVELS, len(ORDERS), _EVIDENCE_LEVELS))
-        for sums, (first, second) in zip(curvatures.reshape(len(_PAIRS), _GATE_DEPTHS, -1, _EVIDENCE_LEVELS), _PAIRS):
-            matrix[:, first, :, second], matrix[:, second, :, first] = sums, sums.swapaxes(1, 2)
-        pull = (slopes - _MIXER_RIDGE * (self.weights - 1 / len(ORDERS))).reshape(len(ORDERS), _GATE_DEPTHS, -1)
-        ridged = matrix.reshape(-1, size, size) + _MIXER_RIDGE * np.eye(size)
-        step = np.linalg.solve(ridged, pull.swapaxes(0, 1).reshape(-1, size, 1))
-        self.weights += step.reshape(_GATE_DEPTHS, len(ORDERS), -1).swapaxes(0, 1).reshape(self.weights.shape)
-        self.corrections += (map_slopes - _MAP_RIDGE * self.corrections) / (map_curvatures + _MAP_RIDGE)
-
-    def _mix(self, bits: Bits) -> tuple[np.ndarray, np.ndarray]:
-        gates = bits.depths * _EVIDENCE_LEVELS + bits.evidence
-        mixed = sum(weights.take(at) * inputs for weights, at, inputs in zip(self.weights, gates, bits.inputs))
-        return np.clip(mixed, -_LIMIT, _LIMIT), gates
-
-    def _refine(self, mixed: np.ndarray, bits: Bits) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The corrected log-odds, the knot below each, and the share of the knot above. The map is by odds of a one."""
-        signs = _SIGNS.take(bits.values, axis=0)
-        lower = np.floor(mixed * signs)
-        knots, upper_share = _MIDDLE_KNOTS.take(bits.values, axis=0) + lower.astype(np.int64), mixed * signs - lower
-        below, above = self.corrections.take(knots), self.corrections[1:].take(knots)
-        return mixed + signs * (below + (above - below) * upper_share), knots, upper_share
-
-    @staticmethod
-    def _parts(tally: np.ndarray) -> tuple[np.ndarray, ...]:
-        slopes, curvatures, *of_map = np.split(tally, np.cumsum(_TALLY_SIZES)[:-1])
-        return slopes.reshape(len(ORDERS), -1), curvatures.reshape(len(_PAIRS), -1), *of_map
+    lane, mixer = Lane(pieces), Mixer()
+    predictions, order = lane.predictions(shared), np.argsort(lane.slots[:, -1])
+    for events in np.split(order, range(STEP_EVENTS, len(order), STEP_EVENTS)):
+        mixer.code(lane, events, predictions.of(lane.slots[events], left_out=True), learn=True)
+    changed = np.flatnonzero(squares := mixer.squares - Mixer().squares)
+    return pa.table({"index": changed, "value": mixer.values[changed], "squares": squares[changed]})
+
+
+def price_lane(pieces: pa.Table, shared: pa.Table, mixer: Mixer) -> pa.Table:
+    """Each piece's ``bits`` in a text that was not counted, and its ``own_bits`` in one that was."""
+    lane = Lane(pieces)
+    predictions = lane.predictions(shared)
+
+    def bits(priced: np.ndarray, left_out: bool) -> np.ndarray:
+        costs = np.zeros(len(lane.counts))
+        for events in np.split(priced, range(_PRICED_AT_ONCE, len(priced), _PRICED_AT_ONCE)):
+            costs[events] = mixer.code(lane, events, predictions.of(lane.slots[events], left_out))
+        return lane.piece_sums(costs)
+
+    unseen, own = bits(np.arange(len(lane.counts)), False), bits(np.flatnonzero(lane.counts), True)
+    return pa.table({"unit_id": lane.pieces["unit_id"], "bits": unseen, "own_bits": own})

@@ -19,8 +19,10 @@ def unpack(packed: bytes, dtype: type) -> np.ndarray:
     return planes.reshape(np.dtype(dtype).itemsize, -1).T.copy().view(dtype).ravel()
 
 
-def unpack_all(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return np.concatenate([np.empty(0, dtype), *(unpack(packed.as_py(), dtype) for packed in column)])
+def flat_bytes(values: pa.BinaryArray) -> tuple[bytes, np.ndarray]:
+    """All values side by side, and where each begins and the last ends."""
+    offsets = np.frombuffer(values.buffers()[1], np.int32, len(values) + 1, 4 * values.offset)
+    return values.buffers()[2][offsets[0] : offsets[-1]].to_pybytes(), offsets - offsets[0]
 
 
 def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:

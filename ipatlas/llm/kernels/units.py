@@ -1,124 +1,161 @@
-"""Texts as bags of units, in the packed form in which they travel between the steps of language-model scoring.
+"""Texts as bags of units, so that what recurs in a corpus is counted and priced only once.
 
-A unit is a word or the ``END`` of a text. The bags give the token counts. For context mixing, a block also keeps
-its texts in order, so that each byte is coded after the bytes that really precede it.
-Units are dealt into buckets by hash. A block of texts refers to its distinct units by their order in the buckets.
+A text is read as its words, each followed by a space, and then ``END``. A *unit* is ``LEAD`` bytes of history followed
+by the bytes that are coded after them. A token has two. Its *head* is its first ``LEAD`` bytes, led by the bytes before
+it in the text, so it has a space in third place and goes on. The other is the token itself, which codes the rest.
 """
 
 from __future__ import annotations
 
-import zlib
+import re
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ipatlas.llm.kernels.blocks import block_bounds, eight_bytes
-from ipatlas.llm.kernels.context_mixing import END
-from ipatlas.llm.kernels.context_table import byte_costs
-from ipatlas.llm.kernels.packing import each_row, pack, unpack, unpack_all
+from ipatlas.llm.kernels.blocks import STRETCH_BYTES, block_bounds, eight_bytes
+from ipatlas.llm.kernels.packing import flat_bytes, pack, unpack
 
+END = b"\n"
+LEAD = 3
 SMOOTHING = 0.1
 
-_PADDING = b" " * 8
-_SEPARATOR = b"\t"
-_BLOCK_BYTES = 4 << 20
-_BLOCK_FIELDS = {"block": pa.int64(), "bucket": pa.int32(), "units": pa.binary(), "numbers": pa.binary()}
-_BAG_FIELDS = {"doc_ids": pa.list_(pa.int64()), "trains": pa.list_(pa.bool_()), "texts": pa.binary()}
-_BLOCK = pa.schema(_BLOCK_FIELDS | _BAG_FIELDS)
-
-
-def split_blocks(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """From ``doc_id, trains, text, row``, a block's units and training counts by bucket. Its bags are bucket -1."""
-    for batch in batches:
-        for first, rows in block_bounds(batch["text"], _BLOCK_BYTES, len(batch)):
-            yield _split_block(batch.slice(first, rows), buckets)
-
-
-def _split_block(docs: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
-    parts = pc.ascii_split_whitespace(pc.ascii_lower(docs["text"]))
+_DOC = {"row": pa.int64(), "doc_id": pa.int64(), "trained_on": pa.bool_(), "n_bytes": pa.int64()}
+_UNIT_FIELDS = {"number": pa.int32(), "unit": pa.binary(), "count": pa.int64()}
+BLOCK_SCHEMA = pa.schema({"block": pa.int64(), **_UNIT_FIELDS, "docs": pa.list_(pa.struct(_DOC)), "bags": pa.binary()})
+
+_WHITE_SPACE = rb"[\x20\x09-\x0D]"
+_UNITS_A_BATCH = 1 << 16
+
+
+@dataclass
+class _Slice:
+    """Some documents, or a part of one: its distinct ``units``, and by ``numbers`` into them its tokens and heads."""
+
+    docs: pa.StructArray
+    n_tokens: np.ndarray
+    units: pa.Array
+    numbers: np.ndarray
+
+
+@dataclass(frozen=True)
+class Splitter:
+    """Reads ``slice_bytes`` of text at a time. A block shares its units among slices until either limit is reached."""
+
+    slice_bytes: int = STRETCH_BYTES
+    block_tokens: int = 6 << 20
+    block_units: int = 3 << 20
+
+    def split_blocks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """From ``row, doc_id, trained_on, text``: a row for each unit of a block, and one with each slice's bags.
+
+        A block is named by counting on from the first ``row`` of its task, as rows are.
+        """
+        held, block = [], None
+        for piece in self._slices(batches):
+            block = piece.docs[0]["row"].as_py() if block is None else block
+            held.append(piece)
+            tokens, units = sum(one.n_tokens.sum() for one in held), sum(len(one.units) for one in held)
+            if tokens >= self.block_tokens or units >= self.block_units:
+                yield from _block_rows(block, held)
+                held, block = [], block + 1
+        if held:
+            yield from _block_rows(block, held)
+
+    def _slices(self, batches: Iterable[pa.RecordBatch]) -> Iterator[_Slice]:
+        for batch in batches:
+            for first, rows in block_bounds(batch["text"], self.slice_bytes, len(batch)):
+                docs, token_before = batch.slice(first, rows), END
+                parts = self._cut(docs["text"][0].as_buffer()) if rows == 1 else [(docs["text"], True)]
+                for texts, is_ended in parts:
+                    piece, token_before = _read_slice(docs, texts, is_ended, token_before)
+                    yield piece
+
+    def _cut(self, text: pa.Buffer) -> Iterator[tuple[pa.Array, bool]]:
+        """Parts of a text that end at white space, and whether each is the last."""
+        start, white_space = 0, re.compile(_WHITE_SPACE)
+        while found := white_space.search(text, start + self.slice_bytes):
+            yield pa.array([text[start : found.end()].to_pybytes()], pa.string()), False
+            start = found.end()
+        yield pa.array([text[start:].to_pybytes()], pa.string()), True
+
+
+def _read_slice(docs: pa.RecordBatch, texts: pa.Array, is_ended: bool, token_before: bytes) -> tuple[_Slice, bytes]:
+    """The slice, and its last token."""
+    parts = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     is_word = pc.greater(pc.binary_length(parts.flatten()), 0)
     encoded = parts.flatten().filter(is_word).dictionary_encode()
+    words = pc.binary_join_element_wise(encoded.dictionary.cast(pa.binary()), b"", b" ")
+    spelled = pa.concat_arrays([words, pa.array([END, token_before])])
     ends = np.r_[0, np.cumsum(is_word.to_numpy(zero_copy_only=False), dtype=np.int32)][parts.offsets.to_numpy()[1:]]
-    units = [*encoded.dictionary.cast(pa.binary()).to_pylist(), END]
-    tokens = np.insert(encoded.indices.to_numpy(), ends, len(units) - 1)
-
-    bucket_of = np.fromiter(map(zlib.crc32, units), np.int64) % buckets
-    order = np.argsort(bucket_of, kind="stable")
-    numbers = np.argsort(order)[tokens]
-    owners = np.repeat(np.arange(len(docs), dtype=np.int32), np.diff(ends, prepend=0) + 1)
-    counts = np.bincount(numbers[docs["trains"].to_numpy(zero_copy_only=False)[owners]], minlength=len(units))
-    numbers += owners * np.int64(len(units))
-    numbers.sort()
-
-    block = docs["row"][0].as_py()
-    described = {"doc_ids": docs["doc_id"].to_pylist(), "trains": docs["trains"].to_pylist()}
-    texts = b"".join(b" ".join([*text.lower().split(), END]) for text in docs["text"].cast(pa.binary()).to_pylist())
-    described["texts"] = pack(np.frombuffer(texts, np.uint8), np.uint8)
-    rows = [{"block": block, "bucket": -1, "numbers": pack(np.diff(numbers, prepend=0), np.uint32)} | described]
-    used, starts = np.unique(bucket_of[order], return_index=True)
-    for bucket, members, member_counts in zip(used.tolist(), np.split(order, starts[1:]), np.split(counts, starts[1:])):
-        joined = _SEPARATOR.join(map(units.__getitem__, members.tolist()))
-        rows.append({"block": block, "bucket": bucket, "units": joined, "numbers": pack(member_counts, np.int64)})
-    return pa.RecordBatch.from_pylist(rows, _BLOCK)
-
-
-def merge_bucket(parts: pa.Table) -> pa.Table:
-    """One row for a bucket: its distinct units with their total counts, and which of them each block holds."""
-    listed = pc.split_pattern(parts["units"].combine_chunks(), _SEPARATOR)
-    encoded = listed.flatten().dictionary_encode()
-    picks, units = encoded.indices.to_numpy(), encoded.dictionary.to_pylist()
+    tokens = np.insert(encoded.indices.to_numpy(), ends if is_ended else [], len(words))
+    n_tokens, with_previous = np.diff(ends, prepend=0) + is_ended, np.r_[np.int32(len(words) + 1), tokens]
+    heads, head_numbers = _heads(spelled, with_previous)
+
+    sizes = np.r_[0, np.cumsum(pc.binary_length(spelled).to_numpy()[tokens])][np.r_[0, np.cumsum(n_tokens)]]
+    described = docs.drop_columns("text").append_column("n_bytes", pa.array(np.diff(sizes))).to_struct_array()
+    units = pa.concat_arrays([spelled[:-1], heads])
+    piece = _Slice(described.cast(pa.struct(_DOC)), n_tokens, units, np.stack([tokens, head_numbers + len(words) + 1]))
+    return piece, spelled[with_previous[-1]].as_py()
+
+
+def _heads(spelled: pa.Array, tokens: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct heads of all tokens but the first, and which of them each has.
+
+    While they are compared, a head is one little-endian number, with its length in the highest byte.
+    """
+    data, offsets = flat_bytes(spelled)
+    lengths = np.diff(offsets)
+    taken = np.minimum(lengths, LEAD).astype(np.uint64)
+    beginnings = (eight_bytes(data)[offsets[:-1]] & (1 << 8 * taken) - 1) << 8 * LEAD | taken + LEAD << 56
+    # Only spaces stand before a text, and one stands before every word.
+    endings = eight_bytes(bytes(LEAD) + data)[offsets[1:]] & 0xFFFFFF
+    endings = np.where(lengths == 1, 0x202020, np.where(lengths == 2, endings & 0xFFFF00 | 0x20, endings))
+    encoded = pa.array(endings[tokens[:-1]] | beginnings[tokens[1:]]).dictionary_encode()
+    table = encoded.dictionary.to_numpy().view(np.uint8).reshape(-1, 8)
+    bounds = np.r_[0, np.cumsum(table[:, -1])].astype(np.int32)
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(table[np.arange(8) < table[:, -1:]])]
+    return pa.Array.from_buffers(pa.binary(), len(table), buffers), encoded.indices.to_numpy()
+
+
+def _block_rows(block: int, slices: list[_Slice]) -> Iterator[pa.RecordBatch]:
+    def rows(**columns: pa.Array | np.ndarray) -> pa.RecordBatch:
+        size = len(next(iter(columns.values())))
+        absent = {field.name: pa.nulls(size, field.type) for field in BLOCK_SCHEMA}
+        return pa.record_batch(absent | {"block": np.full(size, block)} | columns, BLOCK_SCHEMA)
+
+    encoded = pa.concat_arrays([piece.units for piece in slices]).dictionary_encode()
+    units, renumbered = encoded.dictionary, encoded.indices.to_numpy()
     counts = np.zeros(len(units), np.int64)
-    np.add.at(counts, picks, np.concatenate([unpack(packed, np.int64) for packed in parts["numbers"].to_pylist()]))
-    row = {
-        "units": _SEPARATOR.join(units),
-        "counts": pack(counts, np.int64),
-        "blocks": parts["block"].to_pylist(),
-        "sizes": pack(pc.list_value_length(listed).to_numpy(), np.int32),
-        "picks": pack(picks, np.int32),
-        "tokens": int(counts.sum()),
-        "distinct_tokens": int(np.count_nonzero(counts)),
-    }
-    return pa.Table.from_pylist([row]).append_column("bucket", parts["bucket"][:1])
-
-
-def count_units(buckets: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each block and bucket, its units' counts in the corpus."""
-    for bucket in each_row(buckets):
-        counts = unpack(bucket["counts"], np.int64)[unpack(bucket["picks"], np.int32)]
-        packed = [pack(held, np.int64) for held in np.split(counts, np.cumsum(unpack(bucket["sizes"], np.int32))[:-1])]
-        yield pa.record_batch({"block": bucket["blocks"], "bucket": [bucket["bucket"]] * len(packed), "counts": packed})
-
-
-def _text_lengths(values: np.ndarray) -> np.ndarray:
-    return np.diff(np.flatnonzero(values == END[0]), prepend=-1)
-
-
-def read_bytes(block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The history, value and training count of each byte of a block's texts. Every text starts after spaces."""
-    values = unpack(block["texts"], np.uint8)
-    lengths = _text_lengths(values)
-    starts = np.repeat(np.arange(len(lengths)) * len(_PADDING), lengths) + np.arange(len(values))
-    padded = _PADDING + values.tobytes().replace(END, END + _PADDING)
-    return eight_bytes(padded)[starts], values, np.repeat(block["trains"], lengths)
-
-
-def score_block(bags: pa.Table, prices: pa.Table, denominator: float) -> pa.Table:
-    """Sum each document's units and bytes. A row of ``prices`` has a bucket's counts or a range's costs."""
-    block = bags.to_pylist()[0]
-    counts = unpack_all(prices.filter(prices["bucket"].is_valid()).sort_by("bucket")["counts"], np.int64)
-    owners, units = np.divmod(np.cumsum(unpack(block["numbers"], np.uint32), dtype=np.int64), len(counts))
-    lengths = _text_lengths(unpack(block["texts"], np.uint8))
-    costs = byte_costs(block, read_bytes, prices.filter(prices["range"].is_valid()))
-    return pa.table(
-        {
-            "doc_id": bags["doc_ids"][0].values,
-            "trained_on": bags["trains"][0].values,
-            "n_tokens": np.bincount(owners),
-            "n_known": np.bincount(owners, counts[units] > 0).astype(np.int64),
-            "n_bytes": lengths,
-            "unigram_log10": np.bincount(owners, np.log10((counts + SMOOTHING) / denominator)[units]),
-            "bits": np.add.reduceat(costs, np.cumsum(lengths) - lengths, dtype=np.float64),
-        }
-    )
+    for piece in slices:
+        numbers, renumbered = renumbered[piece.numbers], renumbered[len(piece.units) :]
+        is_counted = np.repeat(piece.docs.field("trained_on").to_numpy(zero_copy_only=False), piece.n_tokens)
+        counts += np.bincount(numbers[:, is_counted].ravel(), minlength=len(units))
+        # Sorted by document and unit, the steps from one to the next are small and compress well.
+        bags = np.sort(numbers + np.repeat(np.arange(len(piece.docs)) * len(units), piece.n_tokens), axis=None)
+        docs = pa.ListArray.from_arrays([0, len(piece.docs)], piece.docs)
+        yield rows(docs=docs, bags=pa.array([pack(np.diff(bags, prepend=0), np.uint32)]))
+    for start in range(0, len(units), _UNITS_A_BATCH):
+        stop = min(start + _UNITS_A_BATCH, len(units))
+        yield rows(number=np.arange(start, stop, dtype=np.int32), unit=units[start:stop], count=counts[start:stop])
+
+
+def score_block(slices: pa.Table, prices: pa.Table, denominator: float) -> pa.Table:
+    """Sum the bags of a block. ``prices`` has each unit's two costs, and its ``token_count`` unless it is a head."""
+    prices = prices.take(np.argsort(prices["number"].to_numpy()))
+    is_token, counts = prices["token_count"].is_valid().to_numpy(), prices["token_count"].fill_null(0).to_numpy()
+    unigram = np.where(is_token, np.log10((counts + SMOOTHING) / denominator), 0)
+    costs = np.stack([prices["bits"].to_numpy(), prices["own_bits"].to_numpy()])
+    scored = []
+    for listed, bags in zip(slices["docs"], slices["bags"]):
+        docs = pa.Table.from_struct_array(listed.values)
+        owners, units = np.divmod(np.cumsum(unpack(bags.as_py(), np.uint32), dtype=np.int64), len(counts))
+        own = docs["trained_on"].to_numpy().astype(np.int8)[owners]
+        values = (is_token[units], counts[units] > 0, unigram[units], costs[own, units])
+        n_tokens, n_known, unigram_log10, bits = (np.bincount(owners, value, len(docs)) for value in values)
+        sums = {"n_tokens": n_tokens.astype(np.int64), "n_known": n_known.astype(np.int64)}
+        sums |= {"unigram_log10": unigram_log10.astype(float), "bits": bits.astype(float)}
+        scored.append(pa.table(dict(zip(docs.column_names, docs.columns)) | sums))
+    return pa.concat_tables(scored)

@@ -1,92 +1,74 @@
-"""Scoring documents by how well a context-mixing model of their own corpus predicts them."""
+"""Scoring documents by how well a context-mixing model of their own corpus predicts them.
+
+Blocks of text become bags of units (``kernels.units``). The corpus's distinct units are sorted into *lanes* of bounded
+size, and the counts of the contexts that lanes share are summed by hash in Spark. Mixers learn along the lanes, which
+then price their units, and the prices go back to the blocks. A row of a shuffle is a unit or a context, so all of it
+grows with the corpus and no faster. Of the model, only the mixer's few thousand numbers are ever collected.
+"""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ipatlas.llm.corpus import text_or_empty
-from ipatlas.llm.kernels import context_table, units
-from ipatlas.llm.kernels.context_mixing import ORDERS, Borders, Mixer
-from ipatlas.llm.kernels.packing import unpack_all
-from ipatlas.storage import stored_table
-
-_TEXT_BYTES_A_BUCKET = 16 << 20
-_BYTES_A_RANGE = 1 << 20
-_DRAWS_A_RANGE = 32
-_STEPS = 6
-_STEP_GROWTH = 8
-_WARM_UP_BYTES = 2_000_000
-_BLOCKS = (
-    "block BIGINT, bucket INT, units BINARY, numbers BINARY, "
-    "doc_ids ARRAY<BIGINT>, trains ARRAY<BOOLEAN>, texts BINARY"
-)
-_BUCKETS = (
-    "units BINARY, counts BINARY, blocks ARRAY<BIGINT>, sizes BINARY, picks BINARY, "
-    "tokens BIGINT, distinct_tokens BIGINT, bucket INT"
-)
-_PARTS = "holder BIGINT, range INT, steps BINARY, values BINARY, counts BINARY"
-_RANGES = (
-    "steps BINARY, values BINARY, counts BINARY, holders ARRAY<BIGINT>, sizes BINARY, picks BINARY, "
-    "train_bytes BIGINT, borders ARRAY<STRUCT<order: INT, key: BIGINT, count: BIGINT>>, range INT"
-)
-_PAGES = "page BIGINT, sums BINARY"
-_COSTS = "holder BIGINT, range BIGINT, costs BINARY"
-_COUNTS = "block BIGINT, bucket BIGINT, counts BINARY"
-_SCORES = (
-    "doc_id BIGINT, trained_on BOOLEAN, n_tokens BIGINT, n_known BIGINT, n_bytes BIGINT, "
-    "unigram_log10 DOUBLE, bits DOUBLE"
-)
-
-
-def score_documents(docs: DataFrame, train_on: Column | None = None) -> DataFrame:
+from ipatlas.llm.kernels import context_mixing, units
+from ipatlas.llm.kernels.context_mixing import Mixer
+from ipatlas.llm.kernels.units import LEAD, Splitter
+from ipatlas.operators.ordering import number_rows
+from ipatlas.storage import stored_table, temporary_storage, working_folder, written_table
+
+PIECE_BYTES = 24
+
+_IS_HEAD = f"length(unit) > {LEAD} AND substring(unit, {LEAD}, 1) = X'20'"
+_SHARED = "lane BIGINT, context BIGINT, followers ARRAY<BIGINT>"
+_LEARNED = "index BIGINT, value DOUBLE, squares DOUBLE"
+_COSTS = ["bits", "own_bits"]
+_SUMS = {"n_tokens": "BIGINT", "n_known": "BIGINT", "n_bytes": "BIGINT", "unigram_log10": "DOUBLE", "bits": "DOUBLE"}
+
+
+def score_documents(docs: DataFrame, train_on: Column | None = None, lane_pieces: int = 1 << 15) -> DataFrame:
     """One row per document, with the ``bits`` that the model needs for it, ``bits_per_byte`` and ``log10_probability``.
 
     A text is read as its words, with A-Z lower-cased, a space after each and one end token: ``n_tokens`` tokens in
-    ``n_bytes`` bytes. The model learns from the rows where ``train_on`` is true, by default all. Its predictors
-    count the bits of all those rows exactly, in a Spark table that grows with the distinct contexts. For each byte
-    they see the eight bytes before it in its text, also across words. The mixer and the refining map learn from all
-    those rows too, and are then fixed, so no score depends on row order and a text does not learn from itself as it
-    is read.
+    ``n_bytes`` bytes. A word's first three bytes are coded after the three bytes before it, and the others after the
+    word's own beginning. Contexts reach no further back, which is what lets each distinct word be priced once.
+
+    The model learns from the rows where ``train_on`` is true, by default all. Its predictors count every bit of them.
+    Its mixer learns online from every byte of them, in lanes of ``lane_pieces`` distinct words whose mixers are then
+    averaged. A byte is never predicted from its own count, in learning or in scoring, so a training text costs about
+    what it would if it were held out, unless it repeats itself. No score depends on row order or on a held-out row.
 
     For comparison, ``unigram_log10`` is the text's probability by exact token counts with 0.1 added to each.
     ``n_known`` of its tokens are among the ``train_tokens``. The vocabulary is never held in one place.
 
-    A null or empty text is the end token alone. Every repeated row is counted and returned, and ids, null or not,
-    are only passed on. Other columns are ignored. With nothing to learn from, each bit costs one bit. No documents
-    give no rows.
+    A null or empty text is the end token alone. A long text is read in slices of 2 MiB, and a long word is coded in
+    pieces of 24 bytes. Every repeated row is counted and returned, with the same score, and ids, null or not, are only
+    passed on. Other columns are ignored. With nothing to learn from, a bit costs one bit. No documents give no rows.
     """
     trains = F.lit(True) if train_on is None else F.coalesce(train_on, F.lit(False))
-    texts = docs.select(F.col("doc_id").cast("bigint"), trains.alias("trains"), text_or_empty().alias("text"))
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = 1 + text_bytes // _TEXT_BYTES_A_BUCKET
-    numbered = texts.withColumn("row", F.monotonically_increasing_id())
-    blocks = stored_table(numbered.mapInArrow(partial(units.split_blocks, buckets=buckets), _BLOCKS), "unit-blocks")
-    parts = blocks.where("bucket >= 0").select("block", "bucket", "units", "numbers")
-    vocabulary = stored_table(parts.groupBy("bucket").applyInArrow(units.merge_bucket, _BUCKETS), "vocabulary")
-
-    totals = vocabulary.groupBy().sum("tokens", "distinct_tokens").first()
-    tokens, distinct_tokens = (total or 0 for total in totals)
-    bags = blocks.where("bucket < 0").select("block", "numbers", "doc_ids", "trains", "texts")
-    contexts = _count_contexts(bags.selectExpr("block AS holder", "trains", "texts"), units.read_bytes, text_bytes)
-    borders = docs.sparkSession.sparkContext.broadcast(_borders(contexts))
-    mixer = _fit(contexts, borders)
-    costs = contexts.mapInArrow(partial(context_table.price_ranges, borders=borders, mixer=mixer), _COSTS)
-    denominator = tokens + units.SMOOTHING * (distinct_tokens + 1)
-
-    def score_block(bags: pa.Table, prices: pa.Table) -> pa.Table:
-        return units.score_block(bags, prices, denominator)
-
-    counts = vocabulary.drop("units").mapInArrow(units.count_units, _COUNTS)
-    prices = counts.unionByName(costs.withColumnRenamed("holder", "block"), allowMissingColumns=True)
-    scores = bags.groupBy("block").cogroup(prices.groupBy("block")).applyInArrow(score_block, _SCORES)
-    return scores.withColumns(
+    texts = docs.select(
+        F.monotonically_increasing_id().alias("row"),
+        F.col("doc_id").cast("bigint"),
+        trains.alias("trained_on"),
+        text_or_empty().alias("text"),
+    )
+    blocks = stored_table(texts.mapInArrow(Splitter().split_blocks, from_arrow_schema(units.BLOCK_SCHEMA)), "units")
+    mentions = blocks.where("number IS NOT NULL")
+    counted = mentions.groupBy("unit").agg(F.sum("count").alias("count"))
+    described = counted.selectExpr("*", f"IF({_IS_HEAD}, NULL, count) AS token_count")
+    vocabulary = stored_table(described.withColumn("unit_id", F.monotonically_increasing_id()), "vocabulary")
+    tokens, distinct = vocabulary.selectExpr("coalesce(sum(token_count), 0)", "count_if(token_count > 0)").first()
+    prices = _prices(vocabulary, lane_pieces)
+    denominator = tokens + units.SMOOTHING * (distinct + 1)
+    priced_mentions = mentions.selectExpr("block AS block", "number", "unit").join(prices.hint("merge"), "unit")
+    return _sum_bags(blocks.where("number IS NULL"), priced_mentions.drop("unit"), denominator).withColumns(
         {
             "train_tokens": F.lit(tokens).cast("bigint"),
             "bits_per_byte": F.col("bits") / F.col("n_bytes"),
@@ -95,34 +77,57 @@ def score_documents(docs: DataFrame, train_on: Column | None = None) -> DataFram
     )
 
 
-def _count_contexts(holders: DataFrame, read: context_table.Reader, total_bytes: int) -> DataFrame:
-    """The table of all grams' counts, cut into as many ranges as the bytes need. A frequent context spans several."""
-    bounds = np.empty(0, np.uint64)
-    if total_bytes > _BYTES_A_RANGE:
-        draw = partial(context_table.draw_histories, read=read, rate=_DRAWS_A_RANGE / _BYTES_A_RANGE)
-        drawn = holders.mapInArrow(draw, "history BIGINT").toArrow()["history"].to_numpy().view(np.uint64)
-        bounds = np.unique(np.sort(drawn)[_DRAWS_A_RANGE::_DRAWS_A_RANGE])
-    parts = holders.mapInArrow(partial(context_table.split_grams, read=read, bounds=bounds), _PARTS)
-    return stored_table(parts.groupBy("range").applyInArrow(context_table.merge_range, _RANGES), "contexts")
+def _prices(vocabulary: DataFrame, lane_pieces: int) -> DataFrame:
+    """Each ``unit`` with its ``token_count`` and both its costs. Nothing else of the model is kept."""
+    spark, starts = vocabulary.sparkSession, f"sequence(1, length(unit) - {LEAD}, {PIECE_BYTES})"
+    cut = f"posexplode(transform({starts}, start -> substring(unit, start, {LEAD + PIECE_BYTES}))) AS (place, piece)"
+    pieces = vocabulary.where(f"length(unit) > {LEAD}").selectExpr("unit_id", "count", cut)
+    price = partial(context_mixing.price_lane, mixer=_fit(pieces.where("count > 0"), lane_pieces))
+    folder = working_folder(spark, "prices")
+    with temporary_storage(spark):
+        costs = _along_lanes(pieces, lane_pieces, price, "unit_id BIGINT, bits DOUBLE, own_bits DOUBLE")
+        costs = costs.groupBy("unit_id").agg(*(F.sum(name).cast("float").alias(name) for name in _COSTS))
+        priced = vocabulary.join(costs, "unit_id", "left").fillna(0, _COSTS)
+        return written_table(priced.select("unit", "token_count", *_COSTS), folder)
+
+
+def _fit(pieces: DataFrame, lane_pieces: int) -> Mixer:
+    """In the average of a weight, each lane counts by the size of the gradients that it saw for it."""
+    with temporary_storage(pieces.sparkSession):
+        learned = _along_lanes(pieces, lane_pieces, context_mixing.learn_lane, _LEARNED)
+        averaged = learned.groupBy("index").agg(F.expr("sum(value * sqrt(squares)) / sum(sqrt(squares))")).toArrow()
+    mixer = Mixer()
+    mixer.values[averaged[0].to_numpy()] = averaged[1].to_numpy()
+    return mixer
 
 
-def _borders(contexts: DataFrame) -> Borders:
-    """The whole counts of the contexts that may span ranges: at most two for each range and order."""
-    totals = contexts.select(F.inline("borders")).groupBy("order", "key").agg(F.sum("count").alias("count"))
-    orders, keys, counts = (column.to_numpy() for column in totals.toArrow().sort_by("key").columns)
-    return {order: (keys[orders == order], counts[orders == order]) for order in ORDERS[:-1]}
+def _along_lanes(pieces: DataFrame, lane_pieces: int, kernel: Callable[..., pa.Table], schema: str) -> DataFrame:
+    """Call a kernel with each lane and the whole counts of its shared contexts. A context has at most 256 followers."""
 
+    def apply(lane: pa.Table, shared: pa.Table) -> pa.Table:
+        return kernel(lane, shared)
 
-def _fit(contexts: DataFrame, borders: Broadcast) -> Mixer:
-    """Train the mixer where the counts are. Only the sums that a step needs are collected.
+    ranked = number_rows(pieces, ["piece", "count", "unit_id", "place"], "rank")
+    # A lane is little data and much work, which adaptive execution would give to too few tasks.
+    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = ranked.selectExpr("* EXCEPT (place)", f"rank DIV {lane_pieces:d} AS lane").repartition(tasks, "lane")
+    asked = stored_table(lanes.groupBy("lane").applyInArrow(context_mixing.shared_counts, _SHARED), "contexts")
+    totals = (
+        asked.selectExpr("context", "explode(followers) AS follower")
+        .groupBy("context", F.expr("follower & 255 AS byte"))
+        .agg(F.expr("sum(shiftright(follower, 8)) AS count"))
+        .groupBy("context")
+        .agg(F.expr("collect_list(shiftleft(count, 8) | byte) AS followers"))
+    )
+    answered = asked.drop("followers").join(totals.hint("merge"), "context")
+    return lanes.groupBy("lane").cogroup(answered.groupBy("lane")).applyInArrow(apply, schema)
 
-    The last step weighs every training byte. Those before it take growing shares, to start it near the optimum.
-    """
-    mixer, train_bytes = Mixer(), contexts.agg(F.sum("train_bytes")).first()[0] or 0
-    for steps_left in reversed(range(_STEPS if train_bytes else 0)):
-        share = min(1, max(_WARM_UP_BYTES / train_bytes, _STEP_GROWTH**-steps_left))
-        tally = partial(context_table.tally_ranges, borders=borders, mixer=mixer, share=share)
-        pages = contexts.select("steps", "values", "counts").mapInArrow(tally, _PAGES)
-        sums = pages.groupBy("page").applyInArrow(context_table.add_pages, _PAGES).toArrow().sort_by("page")
-        mixer.learn(unpack_all(sums["sums"], np.float64))
-    return mixer
+
+def _sum_bags(bags: DataFrame, priced_mentions: DataFrame, denominator: float) -> DataFrame:
+    def score_block(slices: pa.Table, prices: pa.Table) -> pa.Table:
+        return units.score_block(slices, prices, denominator)
+
+    schema = "row BIGINT, doc_id BIGINT, trained_on BOOLEAN, " + ", ".join(map(" ".join, _SUMS.items()))
+    blocks = bags.selectExpr("block AS home", "docs", "bags").groupBy("home").cogroup(priced_mentions.groupBy("block"))
+    parts = blocks.applyInArrow(score_block, schema).groupBy("row", "doc_id", "trained_on")
+    return parts.agg(*(F.sum(name).alias(name) for name in _SUMS)).drop("row")

@@ -1,15 +1,21 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+from itertools import batched
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ipatlas.llm import language_model, queries, score_documents
-from ipatlas.llm.kernels.context_mixing import END, Mixer, distinct_grams
+from ipatlas.llm.kernels import context_mixing
+from ipatlas.llm.kernels.context_mixing import Lane, Mixer
+from ipatlas.llm.kernels.units import Splitter
 from tests.llm import plain
-from tests.llm.corpora import prose, read_rows
+from tests.llm.corpora import odd_documents, prose, read_rows
+from tests.llm.plain_mixing import PlainModel
 from tests.support.compare import assert_same_rows
 
 DOCS = "doc_id BIGINT, text STRING"
@@ -22,11 +28,28 @@ def test_token_counts_equal_plain_ones(spark, corpus):
     assert all(-np.inf < row.score < 0 < row.bits_per_byte for row in report.collect())
 
 
-def test_scores_do_not_depend_on_partitions_or_buckets(odd_docs, monkeypatch):
-    whole = score_documents(odd_docs.coalesce(1))
-    monkeypatch.setattr(language_model, "_TEXT_BYTES_A_BUCKET", 50_000)
-    monkeypatch.setattr(language_model, "_BYTES_A_RANGE", 2_000)
-    assert_same_rows(score_documents(odd_docs.repartition(5)), whole)
+def test_scores_do_not_depend_on_partitions_slices_or_blocks(odd_docs, monkeypatch):
+    whole = score_documents(odd_docs.coalesce(1), lane_pieces=300)
+    monkeypatch.setattr(language_model, "Splitter", lambda: Splitter(slice_bytes=700, block_tokens=5000))
+    assert_same_rows(score_documents(odd_docs.repartition(5), lane_pieces=300), whole)
+
+
+def test_scores_equal_coding_bit_by_bit_with_exact_contexts(spark, monkeypatch):
+    docs = [(number, (row[1] or "")[:600]) for number, row in enumerate(odd_documents())]
+    mixer = Mixer()
+    monkeypatch.setattr(language_model, "Mixer", lambda: mixer)
+    scores = score_documents(spark.createDataFrame(docs, DOCS), F.col("doc_id") % 4 != 0, lane_pieces=50)
+    model = PlainModel([text for number, text in docs if number % 4], mixer.weights, mixer.corrections)
+    expected = {number: model.text_bits(text, left_out=number % 4 != 0) for number, text in docs}
+    assert dict(scores.select("doc_id", "bits").collect()) == pytest.approx(expected, rel=1e-6)
+
+
+def test_noise_among_the_training_texts_costs_far_more_than_prose(spark):
+    # Made up: prose, and two texts of random letters of which one is held out.
+    noise = [(seed, "".join(random.Random(seed).choices("abcdefghijklmnopqrstuvwxyz ", k=2000))) for seed in (0, 1)]
+    docs = spark.createDataFrame(noise + [(seed, prose(seed, 200)) for seed in range(2, 50)], DOCS)
+    cost = dict(score_documents(docs, F.col("doc_id") > 0).select("doc_id", "bits_per_byte").collect())
+    assert cost[1] == pytest.approx(cost[0], rel=0.1) and cost[1] > 2 * max(cost[seed] for seed in range(2, 50))
 
 
 def test_unseen_prose_is_cheaper_than_noise_and_word_order_counts(spark):
@@ -91,21 +114,45 @@ def test_the_mixer_learns_from_bytes_that_occur_once_in_a_large_corpus(spark, mo
     assert all(by_partial_byte[(256 | sign) >> 1].any() for sign in rare)
 
 
-def coded_after_the(train: list[bytes], probes: list[bytes], steps: int) -> np.ndarray:
-    """The bits that each probe takes after "the", by a model that has seen each of ``train`` there."""
-    texts = [b"     the " + text for text in train + probes]
-    places = [(owner, text[at - 8 : at], text[at]) for owner, text in enumerate(texts) for at in range(9, len(text))]
-    owners, histories, values = zip(*places)
-    owners, histories = np.array(owners), np.frombuffer(b"".join(histories), "<u8")
-    grams, numbers = distinct_grams(histories, np.array(values, np.uint8), owners < len(train))
-    mixer = Mixer()
-    for _ in range(steps):
-        mixer.learn(mixer.tally(grams, {}))
-    return np.bincount(owners, mixer.costs(grams, {})[numbers])[len(train) :]
+def lane_of(counts: dict[bytes, int]) -> tuple[pa.Table, pa.Table]:
+    """A lane that is the whole corpus, and its shared counts."""
+    numbers = np.arange(len(counts))
+    columns = dict(zip(("piece", "count"), zip(*sorted(counts.items()))))
+    pieces = pa.table(columns | {"rank": numbers, "unit_id": numbers, "lane": numbers * 0})
+    return pieces, context_mixing.shared_counts(pieces)
+
+
+def units_after_the(words: list[bytes]) -> Counter[bytes]:
+    tokens = (word + b" " for word in words)
+    return Counter(unit for token in tokens for unit in (b"he " + token[:3], token) if len(unit) > 3)
+
+
+def learned_mixer(counts: dict[bytes, int]) -> Mixer:
+    mixer, learned = Mixer(), context_mixing.learn_lane(*lane_of(counts))
+    mixer.values[learned["index"].to_numpy()] = learned["value"].to_numpy()
+    return mixer
 
 
 def test_the_start_of_a_word_has_a_probability_distribution_and_learning_helps():
-    words, unseen = prose(1, 5000).encode().split(), prose(2, 1000).encode().split()
-    starts = [END, *(bytes([first, second]) for first in range(256) if first != END[0] for second in range(256))]
-    assert np.exp2(-coded_after_the(words, starts, steps=6)).sum() == pytest.approx(1, 1e-4)
-    assert coded_after_the(words, unseen, steps=6).sum() < coded_after_the(words, unseen, steps=0).sum()
+    def bits(probes: dict[bytes, int], mixer: Mixer) -> np.ndarray:
+        pieces, shared = lane_of(dict.fromkeys(probes, 0) | train)
+        priced = context_mixing.price_lane(pieces, shared, mixer)
+        prices = dict(zip(pieces["piece"].to_pylist(), priced["bits"].to_pylist()))
+        return np.array([prices[probe] * times for probe, times in probes.items()])
+
+    train, unseen = (units_after_the(prose(seed, size).encode().split()) for seed, size in ((1, 5000), (2, 1000)))
+    starts = {b"he " + bytes([first, second]): 1 for first in range(256) for second in range(256)}
+    assert np.exp2(-bits(starts, learned_mixer(train))).sum() == pytest.approx(1, 1e-9)
+    assert bits(unseen, learned_mixer(train)).sum() < bits(unseen, Mixer()).sum()
+
+
+def test_each_step_learns_from_what_the_weights_of_the_step_before_predicted():
+    text = prose(1, 400)
+    model = PlainModel([text], Mixer().weights, Mixer().corrections)
+    units = Counter(model.units(text))
+    events = Counter(unit[:end] for unit in units.elements() for end in range(4, len(unit) + 1))
+    in_order = sorted(events, key=lambda event: (lane := Lane(lane_of({event: 1})[0])).keys[lane.slots[-1, -1]])
+    for step in batched(in_order, context_mixing.STEP_EVENTS):
+        model.learn({event: events[event] for event in step})
+    mixer = learned_mixer(units)
+    assert np.allclose(mixer.weights, model.weights) and np.allclose(mixer.corrections, model.corrections)
