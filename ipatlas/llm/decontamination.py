@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ipatlas.llm.corpus import Scratch, per_text, text_or_empty
+from ipatlas.llm.corpus import Scratch, digest, per_text, text_or_empty
 from ipatlas.llm.kernels.wu_manber import Searcher
 from ipatlas.storage import stored_table
 
 _HITS = "STRUCT<n_words: BIGINT, hit_words: ARRAY<INT>, item_ids: ARRAY<STRING>>"
+_SETS = ("hit_words", "item_ids")
 _ITEM_OVERHEAD_BYTES = 64
 
 
@@ -24,29 +26,33 @@ def mark_contamination(
     words is one window. The results are ``n_words``, ``hit_words`` (the positions, from 0, of the words inside an
     occurrence), ``item_ids`` (sorted, as strings) and ``contaminated``.
 
-    The documents are scanned and never shuffled. Tasks hold the tables for at most ``slice_bytes`` of items plus
-    one item; a larger benchmark takes one scan for each such slice, with the same result.
+    Tasks hold the tables for at most ``slice_bytes`` of items plus one item, and then nothing is shuffled. A larger
+    benchmark takes a scan for each further slice, of which only the hits are stored, and one join; the result is the
+    same. A window that many items share costs no more to find than any other. A text beyond 2 MiB is searched whole,
+    as a block of its own.
 
     A null or empty text has no words and matches nothing, in either table. Repeated documents each get their row,
     items that share an id count as one, and a null item id reads as the empty string. With no items, all is clean.
     """
     if not 1 <= window <= 255:
         raise ValueError("window must be between 1 and 255 words")
-    work, marked = Scratch(docs), None
-    for item_ids, texts in _slices(benchmark, slice_bytes):
-        hits = per_text(Searcher(item_ids, texts, window), _HITS)
-        if marked is None:
-            marked = work.add(docs, hits=hits)
-        else:
-            marked = work.add(stored_table(marked, "benchmark-hits"), more=hits)
-            united = work["hits"]
-            for field in ("hit_words", "item_ids"):
-                united = united.withField(field, F.array_sort(F.array_union(work["hits"][field], work["more"][field])))
-            marked = work.add(marked, hits=united).drop(work.name("more"))
-    results = {field: work["hits"][field] for field in ("n_words", "hit_words", "item_ids")}
+    work, searchers = Scratch(docs), (Searcher(*items, window) for items in _slices(benchmark, slice_bytes))
+    marked = work.add(docs, hits=per_text(next(searchers), _HITS))
+    results = {field: work["hits"][field] for field in ("n_words", *_SETS)}
+    if further := [_stored_hits(docs, searcher) for searcher in searchers]:
+        united = (F.flatten(F.collect_set(field)).alias(field) for field in _SETS)
+        more = stored_table(reduce(DataFrame.union, further).groupBy("text_key").agg(*united), "benchmark-hits")
+        marked = work.join(work.add(marked, text_key=digest(text_or_empty())), more, "text_key")
+        for field in _SETS:
+            results[field] = F.coalesce(F.array_sort(F.array_union(results[field], work[field])), results[field])
     return work.finish(marked, **results, contaminated=F.size(results["hit_words"]) > 0)
 
 
+def _stored_hits(docs: DataFrame, searcher: Searcher) -> DataFrame:
+    found = docs.select(digest(text_or_empty()).alias("text_key"), per_text(searcher, _HITS).alias("hits"))
+    return stored_table(found.where("size(hits.hit_words) > 0").select("text_key", "hits.*"), "slice-hits")
+
+
 def _slices(benchmark: DataFrame, slice_bytes: int) -> Iterator[tuple[list[str], list[bytes]]]:
     """The items in slices of bounded size; one empty slice if there are none."""
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), text_or_empty().cast("binary"))

@@ -18,23 +18,35 @@ _LANE_WORDS = 256
 
 
 class Patterns:
-    """The shift table and the buckets for all windows of one length, given by their first words."""
+    """The shift table and the buckets for all windows of one length, given by their first words.
 
-    def __init__(self, items: Words, firsts: np.ndarray, length: int):
+    Each distinct window is stored once, with the set of the ``labels`` of the items that hold it. ``word_ids`` are
+    equal only for equal words.
+    """
+
+    def __init__(self, items: Words, firsts: np.ndarray, length: int, word_ids: np.ndarray, labels: np.ndarray):
         self.length, self.block = length, min(_BLOCK_WORDS, length)
         self.bits = int(np.clip(len(firsts).bit_length() + 5, 10, 24))
+        windows = np.zeros(len(firsts), np.int64)
+        for offset in range(length):
+            longer = pa.array(windows << 32 | word_ids[firsts + offset])
+            windows = longer.dictionary_encode().indices.to_numpy().astype(np.int64)
+        held = np.unique(windows << 32 | labels[items.text_of(firsts)])
+        _, examples = np.unique(windows, return_index=True)
+        self.labels = held.astype(np.int32)
+        self.label_bounds = np.searchsorted(held >> 32, np.arange(len(examples) + 1))
+
+        firsts = firsts[examples]
         self.shifts = np.full(1 << self.bits, length - self.block + 1, np.uint8)
         for end in range(self.block - 1, length):
             self.shifts[self._slots(items, firsts + end)] = length - 1 - end
         keys = self._keys(items, firsts)
-        order = np.argsort(keys, kind="stable")
-        firsts = firsts[order]
-        self.keys, self.data = keys[order], items.data
-        self.items = items.text_of(firsts).astype(np.int32)
+        self.windows = np.argsort(keys).astype(np.int32)
+        self.keys, self.data = keys[self.windows], items.data
         self.bounds = np.stack([items.starts[firsts], items.ends[firsts + length - 1]], axis=1).astype(np.int32)
 
     def occurrences(self, words: Words) -> Iterator[tuple[int, int, int]]:
-        """The text, the first word and the item of each occurrence, confirmed by comparing the words."""
+        """The text, the first word and the window of each occurrence, confirmed by comparing the words."""
         firsts = self._unskipped(words) - (self.length - 1)
         texts = words.text_of(firsts)
         keys = self._keys(words, firsts)
@@ -42,9 +54,13 @@ class Patterns:
         tried = (low < high) & (firsts + self.length <= words.first[texts + 1])
         for text, first, start, stop in zip(*(values[tried].tolist() for values in (texts, firsts, low, high))):
             found = words.data[words.starts[first] : words.ends[first + self.length - 1]].split()
-            for item, (left, right) in zip(self.items[start:stop].tolist(), self.bounds[start:stop].tolist()):
-                if found == self.data[left:right].split():
-                    yield text, first, item
+            yield from ((text, first, one) for one in self.windows[start:stop].tolist() if found == self.words_of(one))
+
+    def words_of(self, window: int) -> list[bytes]:
+        return self.data[slice(*self.bounds[window].tolist())].split()
+
+    def labels_of(self, window: int) -> np.ndarray:
+        return self.labels[self.label_bounds[window] : self.label_bounds[window + 1]]
 
     def _unskipped(self, words: Words) -> np.ndarray:
         """The words with a shift of zero. Many cursors advance at once, each through a lane of its own."""
@@ -65,32 +81,43 @@ class Patterns:
         return hashes >> np.uint64(64 - self.bits)
 
     def _keys(self, words: Words, firsts: np.ndarray) -> np.ndarray:
-        """The bucket of a window's last block, and within it a hash of its first word."""
-        bucket = self._slots(words, firsts + self.length - 1)
-        return bucket << np.uint64(32) | words.signatures(firsts) >> np.uint64(32)
+        """The bucket of a window's last block, and within it a hash of the words before, which templates vary."""
+        bucket, prefix = self._slots(words, firsts + self.length - 1), np.zeros(len(firsts), np.uint64)
+        for offset in range(self.length - self.block):
+            prefix = mix(mix(prefix) + words.signatures(firsts + offset))
+        return bucket << np.uint64(32) | prefix >> np.uint64(32)
 
 
 class Searcher:
     """Finds the windows of some benchmark items. Each length has its own table, so short items cost no skips."""
 
     def __init__(self, item_ids: list[str], texts: list[bytes], window: int):
-        self.item_ids = item_ids
+        self.item_ids, labels = np.unique(np.array(item_ids, object), return_inverse=True)
         items = Words(texts, WORD_BYTES)
+        word_ids = pa.array(items.data.split(), pa.binary()).dictionary_encode().indices.to_numpy()
         firsts = np.arange(len(items))
         owners = items.text_of(firsts)
         lengths = np.minimum(items.counts, window)[owners]
         fits = firsts + lengths <= items.first[owners + 1]
-        self.tables = [Patterns(items, firsts[fits & (lengths == n)], n) for n in np.unique(lengths).tolist()]
+        self.tables = [
+            Patterns(items, firsts[fits & (lengths == n)], n, word_ids, labels) for n in np.unique(lengths).tolist()
+        ]
 
     def __call__(self, texts: list[bytes]) -> pa.Array:
         words = Words(texts, WORD_BYTES)
         is_hit, found = np.zeros(len(words), bool), defaultdict(set)
         for table in self.tables:
-            for text, first, item in table.occurrences(words):
+            for text, first, window in table.occurrences(words):
                 is_hit[first : first + table.length] = True
-                found[text].add(self.item_ids[item])
+                found[text].add((table, window))
         hits = np.flatnonzero(is_hit)
         within = (hits - words.first[words.text_of(hits)]).astype(np.int32)
         hit_words = pa.ListArray.from_arrays(np.searchsorted(hits, words.first).astype(np.int32), within)
-        item_ids = pa.array([sorted(found.get(text, ())) for text in range(len(texts))], pa.list_(pa.string()))
+        item_ids = pa.array([self._holders(found.get(text)) for text in range(len(texts))], pa.list_(pa.string()))
         return pa.StructArray.from_arrays([pa.array(words.counts), hit_words, item_ids], fields=list(HITS))
+
+    def _holders(self, windows: set[tuple[Patterns, int]] | None) -> list[str]:
+        """The sorted ids of the items that hold any of a text's windows."""
+        if not windows:
+            return []
+        return self.item_ids[np.unique(np.concatenate([table.labels_of(one) for table, one in windows]))].tolist()
