@@ -35,7 +35,8 @@ def simhash_components(
 
     Null and empty texts have the fingerprint 0, which links like any other. Every repeated row is returned, and
     rows that share an id are linked only by their texts. Null ids are never the smallest, so ``component_id`` is
-    null only where all ids are. Other columns are ignored, and no documents give no rows.
+    null only where all ids are. Other columns are ignored, and no documents give no rows. A text beyond 2 MiB is
+    hashed whole, as a block of its own.
     """
     prints, leaders = _components(docs, shingle_words, max_distance, cell_limit)
     labelled = prints.join(leaders, "fingerprint", "left")
@@ -48,12 +49,20 @@ def drop_near_duplicates(
     """One document of each component of ``simhash_components``, with all its columns.
 
     The smallest id stays. Among rows with that id a digest of the text decides, and of repeated rows any one stays.
+    The documents are joined with the keys of those that go, so no text is shuffled while Spark can broadcast these.
     """
-    _, leaders = _components(docs, shingle_words, max_distance, cell_limit)
+    prints, leaders = _components(docs, shingle_words, max_distance, cell_limit)
+    rows = prints.groupBy("row_key", "fingerprint").count().join(leaders, "fingerprint")
+    judged = rows.selectExpr("row_key", "count", "row_key = leader.row_key AS leads")
+    exceptions = stored_table(judged.where("NOT leads OR count > 1"), "duplicate-rows")
+
     work = Scratch(docs)
-    distinct = work.add(docs, row_key=row_key()).dropDuplicates([work.name("row_key")])
-    keepers = leaders.where("fingerprint = leader.fingerprint").select("leader.row_key")
-    return work.finish(work.join(distinct, keepers, "row_key", "left_semi"))
+    keyed, repeated_leaders = work.add(docs, row_key=row_key()), exceptions.where("leads").select("row_key")
+    kept = work.join(keyed, exceptions.select("row_key"), "row_key", "left_anti")
+    if not repeated_leaders.isEmpty():
+        copies = work.join(keyed, repeated_leaders, "row_key", "left_semi")
+        kept = kept.union(copies.dropDuplicates([work.name("row_key")]))
+    return work.finish(kept)
 
 
 def fingerprint_links(prints: DataFrame, max_distance: int, cell_limit: int) -> DataFrame:

@@ -23,14 +23,14 @@ def assign_shards(docs: DataFrame, shards: int, group: Column | None = None, rep
     """Add each document's ``size`` (its UTF-8 bytes plus 1), its ``shard`` and its ``slot`` there, both from 0.
 
     Documents with the same ``group``, by default the same text, stay together. Groups go, largest first, to the
-    shard that holds the fewest bytes so far. Groups of equal size are interchangeable, so the heap runs over the
-    histogram of sizes: for a corpus of n bytes that has at most sqrt(2n) rows. Slots are gapless and in an order
-    that is pseudo-random but the same in every run.
+    shard that holds the fewest bytes so far, and of several such to the lowest. Groups of equal size are
+    interchangeable, so the heap runs over the histogram of sizes: for a corpus of n bytes that has at most sqrt(2n)
+    rows. Slots are gapless and in an order that is pseudo-random but the same in every run.
 
     A null text or group is the empty one, and a null id is an id like any other. Rows with the same id, text and
     group get neighbouring slots, in any order. More than ``repeat_limit`` such rows are numbered by many tasks, so
-    the limit bounds a task and not the result. A group beyond a shard's share fills a shard alone. No documents give
-    no rows.
+    the limit bounds a task and not the result. A group beyond a shard's share fills a shard alone. A text may be of
+    any length. Columns that are named like the results, in any case, are replaced. No documents give no rows.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
@@ -49,10 +49,11 @@ def assign_shards(docs: DataFrame, shards: int, group: Column | None = None, rep
     return work.finish(found, size=work["size"], shard=work["shard"], slot=work["before"] + work["repeat"] - 1)
 
 
-def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write the result of ``assign_shards`` as Parquet, a folder per shard, in files that follow the slots."""
+def write_shards(sharded: DataFrame, folder: str) -> DataFrame:
+    """Write the result of ``assign_shards``, a folder per shard in files that follow the slots, and read it back."""
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(folder)
+    ordered.write.partitionBy("shard").parquet(folder, compression="zstd")
+    return sharded.sparkSession.read.schema(sharded.schema).parquet(folder).to(sharded.schema.toNullable())
 
 
 def schedule(histogram: Iterable[tuple[int, int]], shards: int) -> Iterator[tuple[int, Counter[int]]]:
