@@ -2,7 +2,7 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables, and works on all
 that the stage before it kept. All but the last return the columns that they were given, and no documents give no
-rows. How nulls, ties and repeated rows are treated is stated with each operator in ``ipatlas.llm``.
+rows. How nulls, ties, repeated rows and very long texts are treated is stated with each operator in ``ipatlas.llm``.
 """
 
 from __future__ import annotations
@@ -48,7 +48,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``size``, ``shard`` and ``slot``. The copies of a document share a shard and have slots of their own."""
+    """Add ``size``, ``shard`` and ``slot``, in place of columns with those names in any case.
+
+    The copies of a document share a shard and have slots of their own.
+    """
     return llm.assign_shards(docs, SHARDS)
 
 
@@ -61,13 +64,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, shards_dir: str | None = None) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written to the shared folder and read by the next stage.
 
-    The results stay, to be inspected. A stage's working tables are removed as soon as its result is written.
+    The last is written as the shards, a folder for each with its rows in the order of their slots, to ``shards_dir``
+    if that is given. The results stay, to be inspected. A stage's working tables go as soon as its result is written.
     """
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    *earlier, (last_name, last_stage) = STAGES
+    for name, stage in earlier:
         with temporary_storage(spark):
             docs = written_table(stage(spark, docs, sf_dir), new_folder(spark, name))
-    return docs
+    with temporary_storage(spark):
+        return llm.write_shards(last_stage(spark, docs, sf_dir), shards_dir or new_folder(spark, last_name))
