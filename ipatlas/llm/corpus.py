@@ -1,7 +1,7 @@
 """The corpus tables, and what all operators over documents share.
 
 Documents have an integer ``doc_id`` and a ``text``. Neither has to be unique or present. An operator that adds
-columns keeps all others, whatever their names, except that it replaces those named like its results.
+columns keeps all others, whatever their names, except that it replaces those named like its results, in any case.
 """
 
 from __future__ import annotations

@@ -7,7 +7,7 @@ import string
 import numpy as np
 import pyarrow as pa
 
-from ipatlas.llm.kernels.blocks import FOLD_CASE, Words, mix
+from ipatlas.llm.kernels.blocks import FOLD_CASE, STRETCH_BYTES, Words, mix
 
 _BYTE_CLASSES = (
     string.ascii_uppercase.encode(),
@@ -29,7 +29,19 @@ _TEXT_BITS = np.uint64(12)
 
 
 def document_statistics(texts: list[bytes]) -> np.ndarray:
-    """A row for each of up to 4096 texts: sizes, shares of kinds of bytes and words, and measures of repetition."""
+    """A row for each of up to 4096 texts: sizes, shares of kinds of bytes and words, and measures of repetition.
+
+    A text is cut into as few equal stretches as keep each within ``STRETCH_BYTES``, and has the mean of their rows.
+    """
+    stretches = [1 + max(len(text) - 1, 0) // STRETCH_BYTES for text in texts]
+    rows = _statistics([text[: len(text) // parts] for text, parts in zip(texts, stretches)])
+    for row, (text, parts) in enumerate(zip(texts, stretches)):
+        for part in range(1, parts):
+            rows[row] += _statistics([text[len(text) * part // parts : len(text) * (part + 1) // parts]])[0]
+    return rows / np.array(stretches, np.float32)[:, None]
+
+
+def _statistics(texts: list[bytes]) -> np.ndarray:
     histograms = np.stack([np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in texts])
     n_bytes = histograms.sum(axis=1)
     shares = histograms / np.maximum(n_bytes, 1)[:, None]

@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
-from ipatlas.llm.kernels.blocks import FOLD_CASE
+from ipatlas.llm.kernels.blocks import FOLD_CASE, STRETCH_BYTES
 
 FEATURE_BITS = 12
 FEATURES = (1 << FEATURE_BITS) + 1
@@ -22,15 +22,23 @@ def ngram_features(texts: list[bytes]) -> np.ndarray:
     """For each whole text, the roots of its n-gram counts scaled to length 1, and a constant for the bias."""
     features = np.ones((len(texts), FEATURES), np.float32)
     for row, text in enumerate(texts):
-        padded = b" " + text.translate(FOLD_CASE) + b" \0\0\0"
-        grams, counts = np.ndarray(len(padded) - 3, "<u4", padded, strides=(1,)).copy(), 0
-        for size in _NGRAM_BYTES:
-            hashes = ((grams[: len(grams) - size + 1] << 32 - 8 * size) >> 32 - 8 * size | size << 24) * 0x9E3779B1
-            counts = counts + np.bincount(hashes >> 32 - FEATURE_BITS, minlength=1 << FEATURE_BITS)
+        counts = sum(_ngram_counts(text, start) for start in range(-1, len(text), STRETCH_BYTES))
         features[row, :-1] = np.sqrt(counts / counts.sum())
     return features
 
 
+def _ngram_counts(text: bytes, start: int) -> np.ndarray:
+    """The n-grams that begin in one stretch of a text. A space stands before the text, at -1, and one after it."""
+    stop = start + STRETCH_BYTES + max(_NGRAM_BYTES)
+    padded = b" " * (start < 0) + text[max(start, 0) : stop].translate(FOLD_CASE) + b" " * (stop > len(text))
+    grams, counts = np.ndarray(len(padded), "<u4", padded + bytes(3), strides=(1,)).copy(), 0
+    for size in _NGRAM_BYTES:
+        whole = grams[: min(len(grams) - size + 1, STRETCH_BYTES)]
+        hashes = ((whole << 32 - 8 * size) >> 32 - 8 * size | size << 24) * 0x9E3779B1
+        counts = counts + np.bincount(hashes >> 32 - FEATURE_BITS, minlength=1 << FEATURE_BITS)
+    return counts
+
+
 def packed_features(texts: list[bytes]) -> pa.Array:
     return pa.array([row.tobytes() for row in ngram_features(texts).astype(np.float16)], pa.binary())
 

@@ -59,7 +59,8 @@ def identify_language(docs: DataFrame, model: FamilyClassifier | None) -> DataFr
     """Add ``lang_pred`` and ``lang_score``, its probability from 0 to 1, judged on the whole text and nothing else.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text without a model. Exact ties
-    go to the first language by code. Each row is judged alone, repeated or not. No documents give no rows.
+    go to the first language by code. Each row is judged alone, repeated or not. The n-grams of a long text are
+    counted 2 MiB at a time, which changes nothing. No documents give no rows.
     """
     if model is None:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "lang_score": F.lit(0.0)})

@@ -62,7 +62,8 @@ def drop_shared_lines(docs: DataFrame, min_length: int = 20, min_documents: int
     ``doc_id``, and there as often as it occurs.
 
     A null or empty text is one empty line. Rows that share an id count as one document, but each is returned with
-    its own lines. Null ids are one document, below all others. No documents give no rows.
+    its own lines. Null ids are one document, below all others. The lines of a text of any length are split by one task
+    and then spread. No documents give no rows.
     """
     work = Scratch(docs)
     bitmaps = stored_table(line_keep_bitmaps(docs, min_length, min_documents), "line-bitmaps")

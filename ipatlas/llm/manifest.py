@@ -164,7 +164,7 @@ def _place(tier: int, tree: str, index: str) -> str:
 
 
 def _place_leaves(leaves: DataFrame) -> tuple[DataFrame, int, int]:
-    """Add each leaf's ``tree``, that tree's ``width`` and its ``index``. Also count the trees and the widest's leaves."""
+    """The leaves with their ``tree``, its ``width`` and their ``index``; the number of trees; the greatest width."""
     # The input partition splits the copies of a much repeated row, which are interchangeable, over many tasks.
     hashed = stored_table(leaves.withColumn("origin", F.spark_partition_id()), "leaves")
     ordered = number_rows(hashed, ["source", "doc_id", "leaf", "origin"], "row").withColumn("key", F.struct("source"))

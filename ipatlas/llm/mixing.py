@@ -49,7 +49,8 @@ def plan_mix(docs: DataFrame, weigh: Weigh, total_share: float = 1.0, max_copies
     reruns agree whatever the partitioning.
 
     A null or empty text has size 0 and gets the whole copies only. Null is a source like any other. Rows with the
-    same id and text are all returned, and are sampled together. No documents give no rows.
+    same id and text are all returned, and are sampled together. Other ties in rank go by the draw. A text of any
+    length is split into its words once in each of two scans. No documents give no rows.
     """
     if total_share < 0 or max_copies < 1 or max_copies != int(max_copies):
         raise ValueError("total_share must not be negative, and max_copies must be a whole number from 1")

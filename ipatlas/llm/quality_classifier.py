@@ -36,7 +36,8 @@ def score_quality(docs: DataFrame, model: BoostedTrees) -> DataFrame:
     """Add ``quality_score``, the probability of label 1, judged on the whole text and nothing else.
 
     A null text scores as an empty one does. Each row is judged alone, so repeated rows score alike and ids do not
-    matter. Nothing is shuffled, and no documents give no rows.
+    matter. A long text is measured in equal stretches of at most 2 MiB, and judged by their mean. A value that ties
+    with a threshold goes to the lower side. Nothing is shuffled, and no documents give no rows.
     """
 
     def score(texts: list[bytes]) -> pa.Array:

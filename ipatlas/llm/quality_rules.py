@@ -67,7 +67,8 @@ def apply_quality_rules(
     text holds twice or more; windows compare by a 64-bit hash. Nothing is shuffled.
 
     A null or empty text has all counts 0, and a ratio of 0 to 0 passes. Each row is judged alone, so repeated rows
-    get equal results and ids do not matter. No documents give no rows.
+    get equal results and ids do not matter. A text of any length is judged whole; its words and windows are held
+    in the executor's heap meanwhile, at some tens of bytes for each byte. No documents give no rows.
     """
     if unknown := {name for rule in rules for name in (rule.count, rule.per)} - {*COUNTS, None}:
         raise ValueError(f"rules use unknown counts: {sorted(unknown)}")

@@ -165,11 +165,10 @@ def chat_report(turns: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
         "length(formatted) AS formatted_chars",
         r"array_join(transform(turns, turn -> turn.role || '\n' || turn.text || '\n'), '') AS said",
     )
-    joined = (
-        F.expr(f"array_join(sort_array(collect_list(struct(piece, {text}))).{text}, '')") for text in ("said", "learned")
-    )
+    texts = ("said", "learned")
+    joined = (F.expr(f"array_join(sort_array(collect_list(struct(piece, {text}))).{text}, '')") for text in texts)
     long = pieces.where("NOT is_whole").groupBy("conv_id").agg(*map(F.sum, sums), *joined)
-    return pieces.where("is_whole").select("conv_id", *sums, "said", "learned").union(long).selectExpr(
+    return pieces.where("is_whole").select("conv_id", *sums, *texts).union(long).selectExpr(
         "conv_id",
         "n_turns",
         "sha2(said, 256) AS turns_sha256",

@@ -30,7 +30,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 200, route_limit: in
     anchors, and an anchor with over ``route_limit`` pieces is split first; the result does not depend on that.
 
     A null text is empty. Each row is a document, whatever its id, so repeated rows lose all their text unless it
-    is shorter than the window. No documents give no rows.
+    is shorter than the window. A very long text is scanned for anchors whole, by one task, and sorted in pieces like
+    any other. No documents give no rows.
     """
     if not 8 <= window <= 1 << 16:
         raise ValueError("window must be between 8 and 65536 bytes")

@@ -86,6 +86,19 @@ def rule_counts(text: str | None) -> tuple[int, ...]:
     return len(found), sum(map(len, found)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def passes_rules(text: str | None, stop_words: tuple[str, ...]) -> bool:
+    n_words, word_chars, symbols, repeated_lines, repeated_words = rule_counts(text)
+    lines = sum(bool(words(line)) for line in (text or "").split("\n"))
+    shouted = sum(is_upper and len(list(run)) > 1 for is_upper, run in groupby(text or "", str.isupper))
+    return (
+        n_words >= max(50, 2 * repeated_words, 10 * symbols, 2 * lines)
+        and 3 * n_words <= word_chars <= 12 * n_words
+        and 100 * sum(word.lower() in stop_words for word in words(text)) >= 6 * n_words
+        and 10 * shouted <= 3 * n_words
+        and 2 * repeated_lines <= lines
+    )
+
+
 def unigram_scores(docs: list[tuple]) -> list[tuple]:
     """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score``."""
     tokens = [[*words(lower(text)), None] for _, text in docs]

@@ -53,7 +53,8 @@ def test_a_hand_worked_conversation(spark):
 @pytest.mark.parametrize("template", [ChatTemplate(), ANGLED], ids=["default", "angled"])
 def test_no_mix_of_broken_control_strings_forges_a_turn(spark, template):
     chance = random.Random(0)
-    shreds = ["\\", "\n", *(part for text in template.controls for cut in (0, 1, 3) for part in (text[:cut], text[cut:]))]
+    shreds = [part for text in template.controls for cut in (0, 1, 3) for part in (text[:cut], text[cut:])]
+    shreds += ["\\", "\n"]
 
     def forged() -> str:
         return "".join(chance.choices(shreds, k=chance.randrange(5)))
@@ -75,10 +76,10 @@ def test_no_mix_of_broken_control_strings_forges_a_turn(spark, template):
     assert_same_rows(read_back, expected)
 
 
-@pytest.mark.parametrize("fault", [{"begin": "<"}, {"begin": "[INST]x"}, {"separator": "<<x>>"}, {"separator": "<a\\>"}])
-def test_a_template_that_could_be_misread_is_refused(fault):
+@pytest.mark.parametrize("begin", ["<", "[INST]x", "<<x>>", "<a\\>"])
+def test_a_template_that_could_be_misread_is_refused(begin):
     with pytest.raises(ValueError, match="control string"):
-        ChatTemplate(**fault)
+        ChatTemplate(begin)
 
 
 def test_no_turns_give_no_rows(spark):

@@ -1,8 +1,14 @@
 from __future__ import annotations
 
+from collections import Counter
+
+import numpy as np
+import pytest
+
 from ipatlas.llm import fit_language_model, identify_language, queries
+from ipatlas.llm.kernels import svm
 from tests.llm import plain
-from tests.llm.corpora import assert_keeps_other_columns, prose, read_rows
+from tests.llm.corpora import assert_keeps_other_columns, odd_documents, prose, read_rows, write_corpus
 from tests.support.compare import assert_same_rows
 
 DOCS = "text STRING, lang STRING"
@@ -42,3 +48,44 @@ def test_no_labels_and_a_single_language(spark, odd_docs):
     identified = identify_language(odd_docs, fit_language_model(spark.createDataFrame([("a", "en")], DOCS)))
     assert_same_rows(identified.select("lang_pred", "lang_score").distinct(), [("und", 0.0), ("en", 1.0)])
     assert_keeps_other_columns(identified, odd_docs, ["lang_pred", "lang_score"])
+
+
+def plain_features(text: str) -> np.ndarray:
+    padded = b" " + bytes(32 if 9 <= byte <= 13 else byte for byte in text.encode().lower()) + b" "
+    grams = [padded[start : start + size] for size in (2, 3) for start in range(len(padded) - size + 1)]
+    counts = Counter((int.from_bytes(gram, "little") | len(gram) << 24) * 0x9E3779B1 % 2**32 >> 20 for gram in grams)
+    return np.array([(counts[slot] / len(grams)) ** 0.5 for slot in range(4096)] + [1])
+
+
+@pytest.mark.parametrize("stretch_bytes", [1, 2, 7, 1000])
+def test_features_equal_plain_counts_however_a_text_is_cut(monkeypatch, stretch_bytes):
+    monkeypatch.setattr(svm, "STRETCH_BYTES", stretch_bytes)
+    texts = ["", "A", "Ab\tc é", *(prose(1, 20)[:size] for size in range(10, 18))]
+    assert np.allclose(svm.ngram_features([text.encode() for text in texts]), list(map(plain_features, texts)))
+
+
+def test_a_prediction_is_the_best_family_and_then_the_most_votes_and_ties_go_to_the_first_code():
+    def predict(features: np.ndarray) -> set[str]:
+        family = model.families[int(np.argmax(features @ model.family_weights))]
+        pairs = ((pair, weights) for pair, weights in model.pair_weights.items() if pair[0] in family)
+        votes = Counter(first if features @ weights > 0 else second for (first, second), weights in pairs)
+        return {model.languages[one] for one in family if votes[one] == max(votes.values(), default=0)}
+
+    examples = [(prose(seed, 30, syllables), lang) for lang, syllables in SYLLABLES.items() for seed in range(10)]
+    features = svm.ngram_features([text.encode() for text, _ in examples])
+    model = svm.FamilyClassifier(features, [lang for _, lang in examples], dict.fromkeys(["da", "no", "sv"], "north"))
+    probes = [prose(seed, 1 + seed % 3, " ".join(SYLLABLES.values())) for seed in range(100)]
+    predicted = model([text.encode() for text in probes]).field("language").to_pylist()
+    assert all(language in predict(plain_features(text)) for text, language in zip(probes, predicted))
+    assert len(set(predicted)) == len(SYLLABLES)
+
+    for weights in (model.family_weights, *model.pair_weights.values()):
+        weights[:] = 0
+    assert model([b"tied"]).field("language").to_pylist() == ["da"]
+
+
+def test_held_out_labels_change_no_prediction(spark, odd_corpus, tmp_path):
+    relabelled = [(row[0], row[1], "zz" if plain.in_fold(row[0], 4, 2) else row[2], row[3]) for row in odd_documents()]
+    assert relabelled != odd_documents()
+    corpora = (odd_corpus, write_corpus(tmp_path, relabelled, [], []))
+    assert_same_rows(*(queries.language_predictions(spark, corpus) for corpus in corpora))

@@ -75,9 +75,10 @@ def test_a_stored_manifest_finds_changed_lost_and_added_rows(spark, tmp_path):
     changed, moved, added = (2, "web", "en", 1, None), (3, "books", "en", 1, ""), (9, "web", "en", 1, "")
     manifest, copy = Manifest(spark, folder), frame(spark, DOCS, [docs[0], changed, moved, docs[4], docs[4], added])
     outcomes = manifest.verify(copy).selectExpr("doc_id", "verified", "folded_root IS NULL")
-    assert_same_rows(outcomes, [(1, True, False), (2, False, False), (3, False, False), (4, False, True), (5, True, False)])
+    assert_same_rows(outcomes, [(doc_id, doc_id in (1, 5), doc_id == 4) for doc_id in range(1, 6)])
     assert_same_rows(manifest.extras(copy).select("doc_id"), [(2,), (3,), (9,)])
-    assert manifest.root == root and rows_of(manifest.proofs("doc_id = 4").selectExpr("index", "size(proof)")) == [(3, 1)]
+    assert manifest.root == root
+    assert rows_of(manifest.proofs("doc_id = 4").selectExpr("index", "size(proof)")) == [(3, 1)]
 
 
 def test_a_manifest_that_was_not_finished_cannot_be_opened(spark, tmp_path):
