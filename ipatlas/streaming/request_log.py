@@ -15,7 +15,7 @@ from ipatlas.operators.snapshots import among_dates, distinct_dates
 from ipatlas.session import in_parallel
 from ipatlas.sources.daily import DailyLog
 from ipatlas.sources.tables import SCHEMAS
-from ipatlas.sources.versioned import AppendTable, UpsertTable
+from ipatlas.sources.versioned import AppendTable, UpsertTable, covering_runs
 from ipatlas.storage import held
 from ipatlas.streaming.job import LocatingJob, StreamingJob
 from ipatlas.streaming.live import LiveLocator
@@ -24,21 +24,20 @@ IS_LATE = "unix_micros(logged_at) - unix_micros(ts) > 3600L * 1000000"
 
 
 class SeenRequests:
-    """The ids of all requests so far, sorted by day and bucket."""
+    """The ids of all requests so far, sorted by the minute in which they were made."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._ids = UpsertTable(spark, folder, "request_id BIGINT, day DATE", ["request_id"], sort_by=["day"])
+        self._ids = UpsertTable(spark, folder, "request_id BIGINT, minute BIGINT", ["request_id"], sort_by="minute")
 
     @contextmanager
     def first_copies(self, batch_id: int, requests: DataFrame) -> Iterator[DataFrame]:
-        """One copy, with its ``day``, of each request that no earlier batch had. They count as seen from now on.
+        """One copy of each request that no earlier batch had. They count as seen from now on.
 
-        Copies of a request are equal, so only the batch's days and buckets are searched. What is stored there is
-        cut down to the batch's ids before anything is shuffled.
+        Copies of a request are equal, so only the ids of the batch's own minutes are read, however many are stored.
         """
-        with held(requests.withColumn("day", utc_day("ts")).distinct()) as distinct:
-            on_its_days = among_dates("day", distinct_dates(distinct, "day"))
-            seen = self._ids.read(batch_id, on_its_days, among=distinct.select("request_id"))
+        with held(requests.selectExpr("*", "unix_seconds(ts) DIV 60 AS minute").distinct()) as distinct:
+            (minutes,) = distinct.agg(F.collect_set("minute")).first()
+            seen = self._ids.read(batch_id, covering_runs("minute", minutes))
             with held(distinct.join(seen.select("request_id"), "request_id", "left_anti")) as unseen:
                 self._ids.upsert(batch_id, unseen)
                 yield unseen
@@ -56,7 +55,7 @@ class RequestLog(StreamingJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         requests = batch.selectExpr("* EXCEPT (logged_at)", f"{IS_LATE} AS is_late")
         with self._seen.first_copies(batch_id, requests) as unseen:
-            self.table.write(batch_id, unseen)
+            self.table.write(batch_id, unseen.withColumn("day", utc_day("ts")))
 
     def result(self) -> DataFrame:
         return self.table.read().drop("day", "step")
@@ -74,7 +73,7 @@ class CountryWindows(LocatingJob):
         self.late = AppendTable(spark, f"{folder}/late", SCHEMAS["lookup_requests"])
         schema = "window_start TIMESTAMP, window_end TIMESTAMP, country_name STRING, day DATE, requests BIGINT"
         key = ["window_start", "window_end", "country_name", "day"]
-        self.table = UpsertTable(spark, f"{folder}/counts", schema, key, sort_by=["day"])
+        self.table = UpsertTable(spark, f"{folder}/counts", schema, key, sort_by="day")
 
     def update(self, batch: DataFrame, batch_id: int, locator: Locator) -> None:
         with held(self._counts(batch.where(f"NOT ({IS_LATE})"), locator)) as added:

@@ -14,13 +14,14 @@ from ipatlas.streaming.live import LiveLocator
 from ipatlas.streaming.request_log import SeenRequests
 
 _MICROS_PER_MINUTE = 60_000_000
-_END_DAY = "end_micros DIV 86400000000"
+_END_HOUR = f"end_micros DIV {60 * _MICROS_PER_MINUTE}"
 
 
 class VisitorSessions(LocatingJob):
     """Groups each visitor's distinct requests into sessions, which a pause of over ``gap_minutes`` ends.
 
-    Sessions are stored as soon as they begin. One that grows is replaced, and so are two that a late row joins.
+    Sessions are stored as soon as they begin. One that grows is replaced, and so are two that a late row joins. A
+    batch reads only the sessions around the time from its first to its last request, however many are stored.
     """
 
     def __init__(self, spark: SparkSession, folder: str, locator: LiveLocator, gap_minutes: int = 30):
@@ -32,15 +33,15 @@ class VisitorSessions(LocatingJob):
             "first_found STRUCT<ts: TIMESTAMP, request_id: BIGINT, country_name: STRING>, country_names ARRAY<STRING>"
         )
         key = ["visitor_id", "start_micros"]
-        self.table = UpsertTable(spark, f"{folder}/sessions", schema, key, sort_by=[_END_DAY])
+        self.table = UpsertTable(spark, f"{folder}/sessions", schema, key, sort_by=_END_HOUR)
 
     def update(self, batch: DataFrame, batch_id: int, locator: Locator) -> None:
         visits = with_address(batch.where("visitor_id IS NOT NULL")).select("request_id", "visitor_id", "ts", "ip_num")
         with self._seen.first_copies(batch_id, visits) as new, held(self._pieces(locator.match(new))) as pieces:
-            (first,) = pieces.selectExpr("coalesce(min(start_micros), 0)").first()
+            first, last = pieces.selectExpr("coalesce(min(start_micros), 0)", "coalesce(max(end_micros), 0)").first()
             # A session's end never moves back, so one that ended long before this batch cannot be touched by it.
-            recent = f"end_micros >= {first}L - {self._gap}"
-            stored = self.table.read(before=batch_id, where=recent, among=pieces.select("visitor_id").distinct())
+            near = f"end_micros >= {first}L - {self._gap} AND start_micros <= {last}L + {self._gap}"
+            stored = self.table.read(before=batch_id, where=near, among=pieces.select("visitor_id").distinct())
             self.table.upsert(batch_id, self._changes(pieces, stored))
 
     def result(self) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Tables per visitor that a request stream keeps up to date. A batch writes only the rows that it changes."""
+"""Tables per visitor that a request stream keeps up to date.
+
+The visitors of a batch lie all over the stored ones, so looking them up would read the whole table. A batch therefore
+only offers its own best rows, and the table keeps the better of two whenever it is read or compacted.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +14,6 @@ from ipatlas.functions.ipv4 import with_address
 from ipatlas.operators.locate import Locator
 from ipatlas.sources.datasets import PLACES
 from ipatlas.sources.versioned import UpsertTable
-from ipatlas.storage import held
 from ipatlas.streaming.job import LocatingJob
 from ipatlas.streaming.live import LiveLocator
 
@@ -21,17 +24,13 @@ class LastLocations(LocatingJob):
     def __init__(self, spark: SparkSession, folder: str, locator: LiveLocator):
         super().__init__(spark, folder, locator)
         schema = f"visitor_id BIGINT, request_id BIGINT, ts TIMESTAMP, {PLACES.schema}"
-        self.table = UpsertTable(spark, f"{folder}/locations", schema, key=["visitor_id"])
+        self.table = UpsertTable(spark, f"{folder}/locations", schema, ["visitor_id"], winner="struct(ts, request_id)")
 
     def update(self, batch: DataFrame, batch_id: int, locator: Locator) -> None:
         found = locator.found(with_address(batch.where("visitor_id IS NOT NULL")))
         sighting = f"struct(ts, request_id, geoname_id, {', '.join(NAMES)})"
         per_visitor = found.groupBy("visitor_id").agg(F.expr(f"max({sighting}) AS seen"))
-        with held(per_visitor.select("visitor_id", "seen.*")) as latest:
-            stored = self.table.read(before=batch_id, among=latest.select("visitor_id"))
-            known = stored.selectExpr("visitor_id", "struct(ts, request_id) AS known")
-            newer = latest.join(known, "visitor_id", "left").where("known IS NULL OR struct(ts, request_id) > known")
-            self.table.upsert(batch_id, newer)
+        self.table.upsert(batch_id, per_visitor.select("visitor_id", "seen.*"))
 
 
 class NewCountryAlerts(LocatingJob):
@@ -43,24 +42,16 @@ class NewCountryAlerts(LocatingJob):
 
     def __init__(self, spark: SparkSession, folder: str, locator: LiveLocator):
         super().__init__(spark, folder, locator)
-        schema = "visitor_id BIGINT, country_name STRING, request_id BIGINT, ts TIMESTAMP, known_countries INT"
-        self.table = UpsertTable(spark, f"{folder}/sightings", schema, key=["visitor_id", "country_name"])
+        schema = "visitor_id BIGINT, country_name STRING, request_id BIGINT, ts TIMESTAMP"
+        earliest = "struct(~unix_micros(ts), ~request_id)"
+        self.table = UpsertTable(spark, f"{folder}/sightings", schema, ["visitor_id", "country_name"], winner=earliest)
 
     def update(self, batch: DataFrame, batch_id: int, locator: Locator) -> None:
         found = locator.found_in_country(with_address(batch.where("visitor_id IS NOT NULL")))
-        with held(found.groupBy(*self.table.key).agg(F.expr("min(struct(ts, request_id)) AS seen"))) as seen:
-            stored = self.table.read(before=batch_id, among=seen.select("visitor_id").distinct())
-            self.table.upsert(batch_id, self._changes(seen, stored))
-
-    def _changes(self, seen: DataFrame, stored: DataFrame) -> DataFrame:
-        known = stored.selectExpr(*self.table.key, "struct(ts, request_id) AS known", "known_countries AS known_before")
-        changed = (
-            seen.join(known, self.table.key, "full")
-            .selectExpr("*", "least(seen, known) AS first")
-            .selectExpr("*", "row_number() OVER (PARTITION BY visitor_id ORDER BY first) - 1 AS known_countries")
-            .where("known IS DISTINCT FROM first OR known_countries != known_before")
-        )
-        return changed.select(*self.table.key, "first.*", "known_countries")
+        first = found.groupBy(*self.table.key).agg(F.expr("min(struct(ts, request_id)) AS seen"))
+        self.table.upsert(batch_id, first.select(*self.table.key, "seen.*"))
 
     def result(self) -> DataFrame:
-        return self.table.read().where("known_countries > 0")
+        """The alerts, each with the number of ``known_countries`` that its visitor had before."""
+        known = "row_number() OVER (PARTITION BY visitor_id ORDER BY ts, request_id) - 1 AS known_countries"
+        return self.table.read().selectExpr("*", known).where("known_countries > 0")

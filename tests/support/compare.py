@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import io
 import math
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable
 from contextlib import redirect_stdout
 
 import pyarrow as pa
@@ -63,6 +64,20 @@ def rows_scanned(rows: DataFrame) -> int:
     return scanned(rows._jdf.queryExecution().executedPlan())
 
 
+def records_read(spark: SparkSession, work: Callable[[], None]) -> int:
+    """How many rows the Spark jobs of some work read from files, by the metrics of their stages."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "measured")
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [str(value) for value in row if value is not None and not isinstance(value, float)]
     return exact, [value is None for value in row], [f"{value + 0.0:.5f}" for value in row if isinstance(value, float)]
