@@ -37,11 +37,8 @@ def needed_snapshots(requests: DataFrame, time_column: str, *tables: Snapshots)
 
 def snapshot_locator(blocks: Snapshots, places: Snapshots) -> Locator:
     """Lookups in all snapshots at once, for rows that name their ``blocks_date`` and ``places_date``."""
-
-    def index_blocks() -> BlockIndex:
-        return BlockIndex.build(blocks.rows.withColumnRenamed("snapshot_date", "blocks_date"), by=["blocks_date"])
-
-    return Locator(*in_parallel(blocks.rows.sparkSession, index_blocks, lambda: dated_places(places, NAMES)))
+    indexes = (lambda: BlockIndex.build_dated(blocks, "blocks_date"), lambda: dated_places(places, NAMES))
+    return Locator(*in_parallel(blocks.rows.sparkSession, *indexes))
 
 
 def answer_as_of(

@@ -16,9 +16,10 @@ from ipatlas.functions.answers import NAMES, fill_not_found, has_geoname, lookup
 from ipatlas.functions.ipv4 import with_address
 from ipatlas.operators.joins import LookupTable, Size, row_bytes
 from ipatlas.operators.ordering import first_per_key
-from ipatlas.operators.ranges import ZONE_BITS, ZONES, MatchRule, distinct_networks, flatten_networks
+from ipatlas.operators.ranges import ZONE_BITS, ZONES, MatchRule, distinct_networks, flatten_networks, winning_ranges
+from ipatlas.operators.snapshots import Snapshots, date_sql
 from ipatlas.session import in_parallel
-from ipatlas.storage import checkpoint_with_stats
+from ipatlas.storage import checkpoint, checkpoint_with_stats
 
 ANSWER = (*NAMES, "lookup_status")
 
@@ -37,6 +38,7 @@ class BlockIndex:
     cell_sizes: LookupTable
     ranges: LookupTable
     by: tuple[str, ...]
+    date_column: str | None = None
 
     @classmethod
     def build(
@@ -56,19 +58,36 @@ class BlockIndex:
         )
         zones, widest = ZONES * (size["groups"] or 0), size["widest"] + _KEY_BYTES
         cell_sizes = LookupTable.bounded(_cell_sizes(networks, by), min(size["networks"], zones) * widest)
-        ranges = _with_cell_bits(flatten_networks(networks, columns, by, rule), "range_start", cell_sizes, by)
-        cells = "sequence(shiftleft(shiftright(range_start, _bits), _bits), range_end, shiftleft(1L, _bits))"
-        indexed = ranges.selectExpr(
-            *by, "range_start AS _first", "range_end AS _last", "block_ord", *columns, f"explode({cells}) AS _cell"
-        )
+        ranges = flatten_networks(networks, columns, by, rule)
+        indexed = _by_cell(ranges, cell_sizes, by, ["block_ord", *columns])
         # A block adds at most two ranges and half a cell, and a zone one more row.
         max_rows = 3 * size["networks"] + zones
         return cls(cell_sizes, LookupTable.bounded(indexed, max_rows * widest), tuple(by))
 
+    @classmethod
+    def build_dated(cls, blocks: Snapshots, date_column: str) -> BlockIndex:
+        """Index the ids of all snapshots, for rows that name one of them in ``date_column``.
+
+        A range that consecutive snapshots give to the same id is stored once, with the first and last of their dates,
+        so the index grows with the changes and not with the snapshots.
+        """
+        same, dates = ["range_start", "range_end", "geoname_id"], ", ".join(map(date_sql, [None, *blocks.dates]))
+        # The snapshots that a range has missed stay as many exactly as long as it is in consecutive ones.
+        seen = f"row_number() OVER (PARTITION BY {', '.join(same)} ORDER BY snapshot_date)"
+        spans = checkpoint(
+            winning_ranges(blocks.rows, by=["snapshot_date"])
+            .selectExpr("*", f"array_position(array({dates}), snapshot_date) - {seen} AS missed")
+            .groupBy(*same, "missed")
+            .agg(*map(F.expr, ("min(block_ord) block_ord", "min(snapshot_date) _since", "max(snapshot_date) _until")))
+        )
+        cell_sizes = LookupTable.bounded(_cell_sizes(spans, ()), ZONES * _KEY_BYTES)
+        indexed = _by_cell(spans, cell_sizes, (), ["block_ord", "geoname_id", "_since", "_until"])
+        return cls(cell_sizes, LookupTable.stored(indexed), (), date_column)
+
     def stored(self) -> BlockIndex:
         """The same index computed once, for many lookups."""
-        spark = self.ranges.rows.sparkSession
-        return BlockIndex(*in_parallel(spark, self.cell_sizes.kept, self.ranges.kept), self.by)
+        cell_sizes, ranges = in_parallel(self.ranges.rows.sparkSession, self.cell_sizes.kept, self.ranges.kept)
+        return replace(self, cell_sizes=cell_sizes, ranges=ranges)
 
     def enriched(self, add_columns: Callable[[DataFrame], DataFrame]) -> BlockIndex:
         """The index with columns that are derived once per range, and not once per address."""
@@ -80,8 +99,10 @@ class BlockIndex:
         Say so if the addresses are ``distinct`` and not null: a cell then has at most 65,536, and none can be hot.
         """
         on, inside = [*self.by, "_cell"], "_address >= _first AND _address <= _last"
+        if self.date_column:
+            inside += f" AND {self.date_column} >= _since AND {self.date_column} <= _until"
         matched = self.ranges.attach(addresses, on, inside, add_keys=self._with_cell, may_be_skewed=not distinct)
-        return matched.drop("_address", "_cell", "_first", "_last")
+        return matched.drop("_address", "_cell", "_first", "_last", "_since", "_until")
 
     def _with_cell(self, addresses: DataFrame) -> DataFrame:
         # A key that is never null keeps Spark from inferring null filters that would parse the address again.
@@ -193,6 +214,14 @@ def _cell_sizes(networks: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def _by_cell(ranges: DataFrame, cell_sizes: LookupTable, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """A row for each range and each cell that it reaches into."""
+    cells = "sequence(shiftleft(shiftright(range_start, _bits), _bits), range_end, shiftleft(1L, _bits))"
+    return _with_cell_bits(ranges, "range_start", cell_sizes, by).selectExpr(
+        *by, "range_start AS _first", "range_end AS _last", *columns, f"explode({cells}) AS _cell"
+    )
+
+
 def _with_cell_bits(rows: DataFrame, address: str, cell_sizes: LookupTable, by: Sequence[str]) -> DataFrame:
     zoned = rows.selectExpr("*", f"shiftright({address}, {ZONE_BITS}) AS _zone")
     sized = cell_sizes.attach(zoned, [*by, "_zone"])

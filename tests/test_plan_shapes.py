@@ -10,7 +10,11 @@ import pytest
 from ipatlas import Tables, plans
 from ipatlas.functions.utc import on_utc_days, utc_day
 from ipatlas.operators.as_of import needed_snapshots
-from tests.support.compare import physical_plan
+from ipatlas.operators.locate import BlockIndex
+from ipatlas.operators.snapshots import Snapshots
+from ipatlas.sources.tables import SCHEMAS
+from tests.support.compare import assert_same_rows, physical_plan
+from tests.support.tables import frame
 
 # The columns of the log that each job may read.
 COLUMNS_READ = {
@@ -66,3 +70,17 @@ def test_only_the_snapshots_in_force_are_indexed(spark, sample_dir):
     requests = tables.requests.where(on_utc_days("ts", [tables.blocks.dates[2]]))
     (blocks,) = needed_snapshots(requests, "ts", tables.blocks)
     assert blocks.dates == tables.blocks.dates[1:3] and "In(snapshot_date" in physical_plan(blocks.rows)
+
+
+def test_a_range_is_indexed_once_for_as_long_as_it_is_unchanged(spark):
+    ids_by_day = {"1.0.0.0/24": [1, 1, 1, 1], "2.0.0.0/24": [2, 2, 3, 2], "3.0.0.0/24": [4, None, 4, 4]}
+    rows = [
+        {"block_ord": 10 * day + geoname_id, "snapshot_date": dt.date(2024, 1, day**2), "network": network}
+        | {"geoname_id": geoname_id}
+        for network, ids in ids_by_day.items()
+        for day, geoname_id in enumerate(ids, 1)
+        if geoname_id
+    ]
+    index = BlockIndex.build_dated(Snapshots(frame(spark, SCHEMAS["ip_blocks"], rows)), "day")
+    spans = index.ranges.rows.selectExpr("geoname_id", "day(_since)", "day(_until)")
+    assert_same_rows(spans, [(1, 1, 16), (2, 1, 4), (3, 9, 9), (2, 16, 16), (4, 1, 1), (4, 9, 16)])
