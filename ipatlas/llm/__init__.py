@@ -4,7 +4,7 @@ The rest of the library does not depend on this package. ``README.md`` beside th
 """
 
 from ipatlas.llm.chat_format import ChatTemplate, format_chats, read_loss_text, read_turns
-from ipatlas.llm.conversation_repair import EditCosts, repair_conversations
+from ipatlas.llm.conversation_repair import EditCosts, repair_conversations, repaired_turns
 from ipatlas.llm.decontamination import mark_contamination
 from ipatlas.llm.language_id import fit_language_model, identify_language
 from ipatlas.llm.language_model import score_documents
@@ -44,6 +44,7 @@ __all__ = [
     "read_turns",
     "remove_repeated_passages",
     "repair_conversations",
+    "repaired_turns",
     "score_documents",
     "score_quality",
     "simhash_components",

@@ -47,6 +47,12 @@ def repair_conversations(turns: DataFrame, costs: EditCosts = EditCosts(), piece
     return repaired.unionByName(_repair(pieces.join(borders, ["conversation", "piece"]), editor, is_whole=False))
 
 
+def repaired_turns(repaired: DataFrame) -> DataFrame:
+    """The result of :func:`repair_conversations` as a table of turns. Their numbers rise, with gaps between pieces."""
+    spread = repaired.selectExpr("conv_id", "piece", "posexplode(turns) AS (place, said)")
+    return spread.selectExpr("conv_id", "shiftleft(piece, 32) + place AS turn", "said.role", "said.text")
+
+
 def _short_pieces(conversations: Conversations) -> DataFrame:
     said = whole_conversations(conversations).selectExpr("*", "transform(rows, row -> (row.text, row.role)) AS said")
     return _diagnose(

@@ -10,13 +10,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ipatlas.llm import EditCosts, queries, repair_conversations
+from ipatlas.llm import EditCosts, queries, repair_conversations, repaired_turns
 from ipatlas.llm.conversations import Conversations
 from ipatlas.llm.kernels.edit_paths import CLOSED, START, Editor, Graph, row_layer
 from tests.llm import plain_chats
 from tests.llm.corpora import CLASHING
 from tests.llm.plain_chats import TURNS, conversations, odd_turns
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import frame
 
 ROLES = {"s": "system", "u": "user", "a": "assistant", "x": "tool", "-": "user"}
@@ -48,7 +48,10 @@ def test_a_hand_worked_conversation(spark):
     turns = frame(spark, TURNS, [(1, 2 * turn, *pair) for turn, pair in enumerate(said)])
     (repaired,) = repair_conversations(turns).collect()
     assert repaired[3:-1] == (4, 0, 1, 1, 3, 14, "IKKDRD")
-    assert list(map(tuple, repaired.turns)) == [("user", ""), *said[:2], ("assistant", "Because.")]
+    expected = [("user", ""), *said[:2], ("assistant", "Because.")]
+    assert list(map(tuple, repaired.turns)) == expected
+    in_pieces = repaired_turns(repair_conversations(turns, piece_rows=3))
+    assert rows_of(in_pieces.orderBy("turn").select("role", "text")) == expected
 
 
 @pytest.mark.parametrize("costs", [(3, 4, 3, 3), (1, 1, 1, 0), (5, 9, 1, 2)])
