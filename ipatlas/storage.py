@@ -187,7 +187,8 @@ def read_text(spark: SparkSession, location: str) -> str:
 def table_version(spark: SparkSession, table: str) -> tuple[int, ...]:
     """Changes when a file or partition comes to or leaves a table's folder, or when Spark commits a write to it.
 
-    It looks at the folder, or single file, and at its ``_SUCCESS`` marker, and lists nothing.
+    It looks at the folder, or single file, and at its ``_SUCCESS`` marker, and lists nothing. Another writer must
+    renew that marker if it changes files inside a partition, or any file on an object store.
     """
     file_system, path = hadoop_path(spark, table)
     status, marker = file_system.getFileStatus(path), hadoop_path(spark, f"{table}/_SUCCESS")[1]

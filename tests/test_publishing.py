@@ -63,6 +63,20 @@ def test_a_writer_that_dies_between_renames_leaves_one_whole_copy(spark, tmp_pat
     assert {path.name.partition("-")[0] for path in tmp_path.glob("ipv4/2024/01/_versions/02/*")} == {"replaced"}
 
 
+def test_a_swap_that_is_refused_puts_the_old_day_back(spark, tmp_path, monkeypatch):
+    def refuse_the_new_files(session, source, target):
+        if "staged" in source.rpartition("/")[2]:
+            raise OSError("made-up failure")
+        move(session, source, target)
+
+    move = publishing.move
+    land_snapshot(spark.range(3), str(tmp_path), "ipv4", DAY, "parquet")
+    monkeypatch.setattr(publishing, "move", refuse_the_new_files)
+    with pytest.raises(OSError, match="made-up failure"):
+        land_snapshot(spark.range(5), str(tmp_path), "ipv4", DAY, "parquet")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/ipv4/2024/01/02"), spark.range(3))
+
+
 def test_a_release_lands_both_its_folders_or_neither(spark, tmp_path, monkeypatch):
     def fail_on_places(rows, folder, *arguments, **options):
         write_files(rows, folder, *arguments, **options)
