@@ -54,7 +54,7 @@ def test_every_stage_passes_a_long_text_on_uncut(spark, long_corpus):
 
 
 def split_into_blocks(texts: list[bytes]) -> None:
-    docs = pa.record_batch({"row": [0], "doc_id": [0], "trained_on": [True], "text": pa.array(texts, pa.string())})
+    docs = pa.record_batch({"row": [0], "doc_id": [0], "trained_on": [True], "text": pa.array(texts).cast("string")})
     for _ in Splitter(block_tokens=1).split_blocks([docs]):
         pass
 
