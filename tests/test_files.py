@@ -13,11 +13,11 @@ from ipatlas.functions.answers import NAMES
 from ipatlas.plans.files.landed import RAW_BLOCK_COLUMNS
 from ipatlas.sources import unzip
 from ipatlas.sources.archives import archive_lines
-from ipatlas.sources.csv_files import CsvFiles
+from ipatlas.sources.csv_files import CsvFiles, number_in_file_order
 from ipatlas.sources.landing import land_snapshot, read_files, read_snapshot
 from ipatlas.sources.tables import SCHEMAS
 from tests.support import plain
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, physical_plan, rows_of
 from tests.support.tables import frame, read_table, zipped
 
 DAY = dt.date(2024, 1, 2)
@@ -115,6 +115,9 @@ def test_a_file_read_in_many_splits_has_one_header(spark, tmp_path, settings):
     with settings({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "10"}):
         records = CsvFiles.read(spark, f"{tmp_path}/*.csv").records(["n"])
     assert rows_of(records.orderBy("file_path", "position").select("n")) == [(str(n),) for n in range(2001)]
+    numbered = number_in_file_order(records, "number").select("n", "number")
+    assert_same_rows(numbered, [(str(n), n) for n in range(2001)])
+    assert "Exchange hash" not in physical_plan(numbered) and "Exchange range" not in physical_plan(numbered)
 
 
 def test_landing_a_day_again_leaves_other_days_alone(spark, tmp_path):
