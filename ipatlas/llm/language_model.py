@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ipatlas.llm.corpus import text_or_empty
+from ipatlas.llm.corpus import let, text_or_empty
 from ipatlas.llm.kernels import context_mixing, units
 from ipatlas.llm.kernels.context_mixing import Mixer
 from ipatlas.llm.kernels.units import LEAD, Splitter
@@ -67,8 +67,8 @@ def score_documents(docs: DataFrame, train_on: Column | None = None, lane_pieces
     tokens, distinct = vocabulary.selectExpr("coalesce(sum(token_count), 0)", "count_if(token_count > 0)").first()
     prices = _prices(vocabulary, lane_pieces)
     denominator = tokens + units.SMOOTHING * (distinct + 1)
-    priced_mentions = mentions.selectExpr("block AS block", "number", "unit").join(prices.hint("merge"), "unit")
-    return _sum_bags(blocks.where("number IS NULL"), priced_mentions.drop("unit"), denominator).withColumns(
+    priced_mentions = mentions.select("block", "number", "unit").join(prices.hint("merge"), "unit").drop("unit")
+    return _sum_bags(blocks.where("number IS NULL"), priced_mentions, denominator).withColumns(
         {
             "train_tokens": F.lit(tokens).cast("bigint"),
             "bits_per_byte": F.col("bits") / F.col("n_bytes"),
@@ -79,9 +79,8 @@ def score_documents(docs: DataFrame, train_on: Column | None = None, lane_pieces
 
 def _prices(vocabulary: DataFrame, lane_pieces: int) -> DataFrame:
     """Each ``unit`` with its ``token_count`` and both its costs. Nothing else of the model is kept."""
-    spark, starts = vocabulary.sparkSession, f"sequence(1, length(unit) - {LEAD}, {PIECE_BYTES})"
-    cut = f"posexplode(transform({starts}, start -> substring(unit, start, {LEAD + PIECE_BYTES}))) AS (place, piece)"
-    pieces = vocabulary.where(f"length(unit) > {LEAD}").selectExpr("unit_id", "count", cut)
+    long_enough, cut = vocabulary.where(F.length("unit") > LEAD), F.posexplode(let(F.col("unit"), _pieces))
+    spark, pieces = vocabulary.sparkSession, long_enough.select("unit_id", "count", cut.alias("place", "piece"))
     price = partial(context_mixing.price_lane, mixer=_fit(pieces.where("count > 0"), lane_pieces))
     folder = working_folder(spark, "prices")
     with temporary_storage(spark):
@@ -91,6 +90,12 @@ def _prices(vocabulary: DataFrame, lane_pieces: int) -> DataFrame:
         return written_table(priced.select("unit", "token_count", *_COSTS), folder)
 
 
+def _pieces(unit: Column) -> Column:
+    """Shorter units that code the same bytes, each led by the end of the one before."""
+    starts = F.sequence(F.lit(1), F.length(unit) - LEAD, F.lit(PIECE_BYTES))
+    return F.transform(starts, lambda start: F.substring(unit, start, LEAD + PIECE_BYTES))
+
+
 def _fit(pieces: DataFrame, lane_pieces: int) -> Mixer:
     """In the average of a weight, each lane counts by the size of the gradients that it saw for it."""
     with temporary_storage(pieces.sparkSession):
@@ -128,6 +133,8 @@ def _sum_bags(bags: DataFrame, priced_mentions: DataFrame, denominator: float) -
         return units.score_block(slices, prices, denominator)
 
     schema = "row BIGINT, doc_id BIGINT, trained_on BOOLEAN, " + ", ".join(map(" ".join, _SUMS.items()))
-    blocks = bags.selectExpr("block AS home", "docs", "bags").groupBy("home").cogroup(priced_mentions.groupBy("block"))
-    parts = blocks.applyInArrow(score_block, schema).groupBy("row", "doc_id", "trained_on")
+    # Both sides come from one table, and Spark tells their columns apart only under new names.
+    sides = (bags.select("block", "docs", "bags"), priced_mentions)
+    slices, prices = (side.withColumnRenamed("block", "home").groupBy("home") for side in sides)
+    parts = slices.cogroup(prices).applyInArrow(score_block, schema).groupBy("row", "doc_id", "trained_on")
     return parts.agg(*(F.sum(name).alias(name) for name in _SUMS)).drop("row")

@@ -84,6 +84,13 @@ def test_the_word_before_tells_apart_words_that_differ_only_in_the_middle(spark)
     assert bits[1] + 4 < bits[2]
 
 
+def test_a_word_of_megabytes_is_coded_to_its_end(spark):
+    docs = spark.createDataFrame(enumerate("ab" * 2_000_000 + ending for ending in ("", "", "?")), DOCS)
+    _, plain_word, with_surprise = score_documents(docs, F.col("doc_id") == 0).orderBy("doc_id").collect()
+    assert (with_surprise.n_tokens, with_surprise.n_known, with_surprise.n_bytes) == (2, 1, 4_000_003)
+    assert plain_word.bits_per_byte < 0.01 and with_surprise.bits > plain_word.bits
+
+
 def test_with_nothing_to_learn_from_a_byte_takes_eight_bits(spark):
     docs = spark.createDataFrame([(1, "Ab  c"), (2, None), (3, "\0 \0\0 größe")], DOCS)
     scores = score_documents(docs, F.lit(False))
