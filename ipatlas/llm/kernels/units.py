@@ -32,12 +32,12 @@ _UNITS_A_BATCH = 1 << 16
 
 @dataclass
 class _Slice:
-    """Some documents, or a part of one: its distinct ``units``, and by ``numbers`` into them its tokens and heads."""
+    """Some documents, or a part of one: its distinct ``units``, and the packed ``numbers`` of its tokens and heads."""
 
     docs: pa.StructArray
     n_tokens: np.ndarray
     units: pa.Array
-    numbers: np.ndarray
+    numbers: bytes
 
 
 @dataclass(frozen=True)
@@ -53,6 +53,11 @@ class Splitter:
 
         A block is named by counting on from the first ``row`` of its task, as rows are.
         """
+        yield from self._blocks(batches)
+        # The worker lives on, and Arrow would keep the memory of the largest block for it.
+        pa.default_memory_pool().release_unused()
+
+    def _blocks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, block = [], None
         for piece in self._slices(batches):
             block = piece.docs[0]["row"].as_py() if block is None else block
@@ -97,8 +102,8 @@ def _read_slice(docs: pa.RecordBatch, texts: pa.Array, is_ended: bool, token_bef
     sizes = np.r_[0, np.cumsum(pc.binary_length(spelled).to_numpy()[tokens])][np.r_[0, np.cumsum(n_tokens)]]
     described = docs.drop_columns("text").append_column("n_bytes", pa.array(np.diff(sizes))).to_struct_array()
     units = pa.concat_arrays([spelled[:-1], heads])
-    piece = _Slice(described.cast(pa.struct(_DOC)), n_tokens, units, np.stack([tokens, head_numbers + len(words) + 1]))
-    return piece, spelled[with_previous[-1]].as_py()
+    numbers = pack(np.r_[tokens, head_numbers + len(words) + 1], np.int32)
+    return _Slice(described.cast(pa.struct(_DOC)), n_tokens, units, numbers), spelled[with_previous[-1]].as_py()
 
 
 def _heads(spelled: pa.Array, tokens: np.ndarray) -> tuple[pa.Array, np.ndarray]:
@@ -126,11 +131,13 @@ def _block_rows(block: int, slices: list[_Slice]) -> Iterator[pa.RecordBatch]:
         absent = {field.name: pa.nulls(size, field.type) for field in BLOCK_SCHEMA}
         return pa.record_batch(absent | {"block": np.full(size, block)} | columns, BLOCK_SCHEMA)
 
-    encoded = pa.concat_arrays([piece.units for piece in slices]).dictionary_encode()
-    units, renumbered = encoded.dictionary, encoded.indices.to_numpy()
+    pa.default_memory_pool().release_unused()
+    encoded = pa.chunked_array([piece.units for piece in slices]).dictionary_encode().chunks
+    pa.default_memory_pool().release_unused()
+    units = encoded[-1].dictionary
     counts = np.zeros(len(units), np.int64)
-    for piece in slices:
-        numbers, renumbered = renumbered[piece.numbers], renumbered[len(piece.units) :]
+    for piece, renumbered in zip(slices, encoded, strict=True):
+        numbers = renumbered.indices.to_numpy()[unpack(piece.numbers, np.int32).reshape(2, -1)]
         is_counted = np.repeat(piece.docs.field("trained_on").to_numpy(zero_copy_only=False), piece.n_tokens)
         counts += np.bincount(numbers[:, is_counted].ravel(), minlength=len(units))
         # Sorted by document and unit, the steps from one to the next are small and compress well.
