@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ipatlas.llm.corpus import Scratch, per_text, row_key
 from ipatlas.llm.kernels import simhash
 from ipatlas.operators.components import with_components
+from ipatlas.operators.joins import LookupTable
 from ipatlas.storage import stored_table
 
 _SEGMENTS = 32
@@ -49,19 +50,23 @@ def drop_near_duplicates(
     """One document of each component of ``simhash_components``, with all its columns.
 
     The smallest id stays. Among rows with that id a digest of the text decides, and of repeated rows any one stays.
-    The documents are joined with the keys of those that go, so no text is shuffled while Spark can broadcast these.
+    The documents are joined with the keys of those that go, so no text is shuffled while these can be broadcast.
     """
     prints, leaders = _components(docs, shingle_words, max_distance, cell_limit)
     rows = prints.groupBy("row_key", "fingerprint").count().join(leaders, "fingerprint")
     judged = rows.selectExpr("row_key", "count", "row_key = leader.row_key AS leads")
-    exceptions = stored_table(judged.where("NOT leads OR count > 1"), "duplicate-rows")
+    exceptions = LookupTable.stored(judged.where("NOT leads OR count > 1").drop("count"), repeated="count_if(leads)")
 
     work = Scratch(docs)
-    keyed, repeated_leaders = work.add(docs, row_key=row_key()), exceptions.where("leads").select("row_key")
-    kept = work.join(keyed, exceptions.select("row_key"), "row_key", "left_anti")
-    if not repeated_leaders.isEmpty():
-        copies = work.join(keyed, repeated_leaders, "row_key", "left_semi")
-        kept = kept.union(copies.dropDuplicates([work.name("row_key")]))
+    keyed, key = work.add(docs, row_key=row_key()), work.name("row_key")
+
+    def matched(condition: str, how: str) -> DataFrame:
+        keys = exceptions.with_rows(exceptions.rows.where(condition).select(F.col("row_key").alias(key)))
+        return keys.attach(keyed, [key], how=how)
+
+    kept = matched("true", "left_anti")
+    if exceptions.stats["repeated"]:
+        kept = kept.union(matched("leads", "left_semi").dropDuplicates([key]))
     return work.finish(kept)
 
 
