@@ -33,11 +33,11 @@ class SeenRequests:
     def first_copies(self, batch_id: int, requests: DataFrame) -> Iterator[DataFrame]:
         """One copy of each request that no earlier batch had. They count as seen from now on.
 
-        Copies of a request are equal, so only the ids of the batch's own minutes are read, however many are stored.
+        Copies of a request are equal, so only ids around the batch's own minutes are read, however many are stored.
         """
         with held(requests.selectExpr("*", "unix_seconds(ts) DIV 60 AS minute").distinct()) as distinct:
             (minutes,) = distinct.agg(F.collect_set("minute")).first()
-            seen = self._ids.read(batch_id, covering_runs("minute", minutes))
+            seen = self._ids.read(batch_id, covering_runs("minute", minutes, slack=1))
             with held(distinct.join(seen.select("request_id"), "request_id", "left_anti")) as unseen:
                 self._ids.upsert(batch_id, unseen)
                 yield unseen
