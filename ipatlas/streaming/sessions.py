@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ipatlas.functions.ipv4 import with_address
 from ipatlas.operators.locate import Locator
-from ipatlas.sources.versioned import UpsertTable
+from ipatlas.sources.versioned import UpsertTable, covering_runs
 from ipatlas.storage import held
 from ipatlas.streaming.job import LocatingJob
 from ipatlas.streaming.live import LiveLocator
@@ -21,12 +21,12 @@ class VisitorSessions(LocatingJob):
     """Groups each visitor's distinct requests into sessions, which a pause of over ``gap_minutes`` ends.
 
     Sessions are stored as soon as they begin. One that grows is replaced, and so are two that a late row joins. A
-    batch reads only the sessions around the time from its first to its last request, however many are stored.
+    batch reads only the sessions around the times of its requests, and none between a late one and the others.
     """
 
     def __init__(self, spark: SparkSession, folder: str, locator: LiveLocator, gap_minutes: int = 30):
         super().__init__(spark, folder, locator)
-        self._gap = f"{gap_minutes * _MICROS_PER_MINUTE}L"
+        self._gap = gap_minutes * _MICROS_PER_MINUTE
         self._seen = SeenRequests(spark, f"{folder}/seen")
         schema = (
             "visitor_id BIGINT, start_micros BIGINT, end_micros BIGINT, requests BIGINT, "
@@ -38,9 +38,11 @@ class VisitorSessions(LocatingJob):
     def update(self, batch: DataFrame, batch_id: int, locator: Locator) -> None:
         visits = with_address(batch.where("visitor_id IS NOT NULL")).select("request_id", "visitor_id", "ts", "ip_num")
         with self._seen.first_copies(batch_id, visits) as new, held(self._pieces(locator.match(new))) as pieces:
-            first, last = pieces.selectExpr("coalesce(min(start_micros), 0)", "coalesce(max(end_micros), 0)").first()
-            # A session's end never moves back, so one that ended long before this batch cannot be touched by it.
-            near = f"end_micros >= {first}L - {self._gap} AND start_micros <= {last}L + {self._gap}"
+            slots = pieces.selectExpr(f"(start_micros - pmod(start_micros, {self._gap})) DIV {self._gap} AS slot")
+            (used,) = slots.agg(F.collect_set("slot")).first()
+            within_reach = (slot + step for slot in used for step in (-1, 0, 1))
+            # A session's end never moves back, so its newest row passes this test if an older one does.
+            near = covering_runs("start_micros", within_reach, until="end_micros", unit=self._gap)
             stored = self.table.read(before=batch_id, where=near, among=pieces.select("visitor_id").distinct())
             self.table.upsert(batch_id, self._changes(pieces, stored))
 
