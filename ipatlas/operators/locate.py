@@ -19,7 +19,7 @@ from ipatlas.operators.ordering import first_per_key
 from ipatlas.operators.ranges import ZONE_BITS, ZONES, MatchRule, distinct_networks, flatten_networks, winning_ranges
 from ipatlas.operators.snapshots import Snapshots, date_sql
 from ipatlas.session import in_parallel
-from ipatlas.storage import checkpoint, checkpoint_with_stats
+from ipatlas.storage import checkpoint_with_stats
 
 ANSWER = (*NAMES, "lookup_status")
 
@@ -74,15 +74,18 @@ class BlockIndex:
         same, dates = ["range_start", "range_end", "geoname_id"], ", ".join(map(date_sql, [None, *blocks.dates]))
         # The snapshots that a range has missed stay as many exactly as long as it is in consecutive ones.
         seen = f"row_number() OVER (PARTITION BY {', '.join(same)} ORDER BY snapshot_date)"
-        spans = checkpoint(
+        merged = (
             winning_ranges(blocks.rows, by=["snapshot_date"])
             .selectExpr("*", f"array_position(array({dates}), snapshot_date) - {seen} AS missed")
             .groupBy(*same, "missed")
             .agg(*map(F.expr, ("min(block_ord) block_ord", "min(snapshot_date) _since", "max(snapshot_date) _until")))
         )
+        spans, size = checkpoint_with_stats(merged, spans="count(*)", widest=f"coalesce(max({row_bytes(merged)}), 0)")
         cell_sizes = LookupTable.bounded(_cell_sizes(spans, ()), ZONES * _KEY_BYTES)
         indexed = _by_cell(spans, cell_sizes, (), ["block_ord", "geoname_id", "_since", "_until"])
-        return cls(cell_sizes, LookupTable.stored(indexed), (), date_column)
+        # A span adds at most half a border between cells, and one range of each snapshot at most crosses a border.
+        max_rows = size["spans"] * (2 + len(blocks.dates)) // 2
+        return cls(cell_sizes, LookupTable.bounded(indexed, max_rows * (size["widest"] + _KEY_BYTES)), (), date_column)
 
     def stored(self) -> BlockIndex:
         """The same index computed once, for many lookups."""
