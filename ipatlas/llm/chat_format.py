@@ -27,7 +27,8 @@ class ChatTemplate:
 
     A text starts with ``begin``. A message stands between the two ``marks`` of its role. Any other role is spelled out
     between the first two ``named_marks``, and the third ends its message. ``separator`` stands between the turns that
-    were merged into one message. The loss covers what ``learned_role`` says.
+    were merged into one message. The loss covers what ``learned_role`` says. With ``learn_closing`` it also covers the
+    mark that ends such a message, so that a model learns to stop, but not after an empty turn such as a repair inserts.
 
     No control string may begin another, or hold a backslash or, further in, a character that one starts with. None
     can then arise where a text meets a mark.
@@ -38,6 +39,7 @@ class ChatTemplate:
     named_marks: tuple[str, str, str] = ("[ROLE]", "[SAYS]", "[/ROLE]")
     separator: str = "[MORE]"
     learned_role: str = "assistant"
+    learn_closing: bool = False
 
     def __post_init__(self):
         reserved = {"\\", *(control[:1] for control in self.controls)}
@@ -80,7 +82,7 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), piec
 
     Neighbouring turns of one role are merged into one message. Control strings inside texts and roles are escaped,
     so :func:`read_turns` gives back every turn exactly. The loss has a span (``start`` from 0 and ``length``, in code
-    points) for each turn of the learned role, an empty one too, and covers no control string.
+    points) for each turn of the learned role, an empty one too, and by default covers no control string.
 
     A conversation of up to ``piece_rows`` rows ``is_whole``. A longer one becomes several examples of that many rows,
     which many tasks format. A text is never cut and may be of any length, as long as its example fits in a Spark
@@ -100,7 +102,7 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), piec
         "is_whole",
         F.concat(F.lit(template.begin), F.array_join(texts, "")).alias("formatted"),
         F.size("messages").alias("n_messages"),
-        _loss_spans(F.col("parts"), len(template.begin)).alias("loss_spans"),
+        _loss_spans(F.col("parts"), template).alias("loss_spans"),
     )
 
 
@@ -152,14 +154,16 @@ def _parts(message: Column, template: ChatTemplate) -> Column:
     )
 
 
-def _loss_spans(parts: Column, offset: int) -> Column:
+def _loss_spans(parts: Column, template: ChatTemplate) -> Column:
     def advance(done: Column, part: Column) -> Column:
         start, length = done["end"] + F.length(part["before"]), F.length(part["text"])
-        with_span = F.array_append(done["spans"], F.struct(start.alias("start"), length.alias("length")))
+        closed = length + F.length(part["after"])
+        learned = F.when(length > 0, closed).otherwise(0) if template.learn_closing else length
+        with_span = F.array_append(done["spans"], F.struct(start.alias("start"), learned.alias("length")))
         spans = F.when(part["is_learned"], with_span).otherwise(done["spans"])
-        return F.struct((start + length + F.length(part["after"])).alias("end"), spans.alias("spans"))
+        return F.struct((start + closed).alias("end"), spans.alias("spans"))
 
-    nothing = F.struct(F.lit(offset).alias("end"), F.array().cast(_SPANS).alias("spans"))
+    nothing = F.struct(F.lit(len(template.begin)).alias("end"), F.array().cast(_SPANS).alias("spans"))
     return F.aggregate(parts, nothing, advance, lambda done: done["spans"])
 
 

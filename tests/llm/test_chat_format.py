@@ -50,6 +50,14 @@ def test_a_hand_worked_conversation(spark):
     assert chat.n_messages == 3 and list(map(tuple, chat.loss_spans)) == [(37, 3), (46, 0)]
 
 
+def test_the_closing_mark_can_be_learned_but_not_after_an_empty_turn(spark):
+    said = [("user", "q"), ("assistant", "é"), ("assistant", "b</s>"), ("user", "r"), ("assistant", "")]
+    turns = frame(spark, TURNS, [(1, turn, *pair) for turn, pair in enumerate(said)])
+    (chat,) = format_chats(turns, ChatTemplate(learn_closing=True)).collect()
+    assert chat.formatted == r"<s>[INST]q[/INST][ANSWER]é[MORE]b<\/s></s>[INST]r[/INST][ANSWER]</s>"
+    assert [chat.formatted[start : start + length] for start, length in chat.loss_spans] == ["é", r"b<\/s></s>", ""]
+
+
 @pytest.mark.parametrize("template", [ChatTemplate(), ANGLED], ids=["default", "angled"])
 def test_no_mix_of_broken_control_strings_forges_a_turn(spark, template):
     chance = random.Random(0)
