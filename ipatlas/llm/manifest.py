@@ -125,6 +125,36 @@ class Manifest:
         """The ``doc_id`` and ``leaf`` of each distinct row of a copy that no entry has: a changed or an added one."""
         return copy.select("doc_id", self._leaf()).subtract(self.entries().select("doc_id", "leaf"))
 
+    def changes_since(self, earlier: Manifest) -> DataFrame:
+        """How two versions of a dataset differ, from their manifests alone.
+
+        Each ``doc_id``, ``source`` and ``leaf`` that they hold unequally often comes with the ``copies`` that it has
+        gained, which are negative if it lost some. A changed row thus loses one leaf and gains another. Only the
+        entries of blocks with unequal roots are compared; an added or lost row shifts its source's later blocks too.
+
+        Raises ``ValueError`` unless both manifests commit to the same fields, with ``doc_id`` among them.
+        """
+        if self.fields != earlier.fields or "doc_id" not in self.fields:
+            raise ValueError(f"manifests of {earlier.fields} and of {self.fields} cannot be compared by document")
+        sides, key = {1: self, -1: earlier}, ["sign", "tree", "block"]
+        blocks = (side._lowest_roots().withColumn("sign", F.lit(sign)) for sign, side in sides.items())
+        is_alone = "count(*) OVER (PARTITION BY source, first_index, root) = 1 AS is_alone"
+        alone = reduce(DataFrame.union, blocks).selectExpr(*key, is_alone).where("is_alone")
+        unequal = LookupTable.stored(alone.select(*key))
+        entries = (
+            side.entries().selectExpr("*", f"{sign} AS sign", f"index DIV {side.shape.block_leaves} AS block")
+            for sign, side in sides.items()
+        )
+        compared = unequal.attach(reduce(DataFrame.union, entries), key, how="left_semi", may_be_skewed=False)
+        return compared.groupBy("doc_id", "source", "leaf").agg(F.sum("sign").alias("copies")).where("copies != 0")
+
+    def _lowest_roots(self) -> DataFrame:
+        """The ``root`` of each block of entries, with their ``source`` and the index of the first."""
+        sources = LookupTable.stored(self.entries().where("index = 0").select("tree", "source"))
+        blocks = self.spark.read.parquet(f"{self.folder}/tier-0")
+        roots = blocks.selectExpr("tree", "block", f"block * {self.shape.block_leaves} AS first_index", "root")
+        return sources.attach(roots, ["tree"])
+
     def _leaf(self) -> Column:
         return leaf_digest(self.fields).alias("leaf")
 

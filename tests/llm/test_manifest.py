@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -81,6 +83,28 @@ def test_a_stored_manifest_finds_changed_lost_and_added_rows(spark, tmp_path):
     assert rows_of(manifest.proofs("doc_id = 4").selectExpr("index", "size(proof)")) == [(3, 1)]
 
 
+def test_two_manifests_give_the_rows_in_which_their_datasets_differ(spark):
+    def plain_changes(new: list[tuple], old: list[tuple]) -> list[tuple]:
+        gained = Counter(new)
+        gained.subtract(old)
+        return [(*row[:2], plain.merkle_rows([row], [row])[0][1], copies) for row, copies in gained.items() if copies]
+
+    docs = made_up_docs({"edited": 40, "same": 20, None: 18, "withdrawn": 2})
+    repeated, without_id = (5, "copies", None, 0, ""), (None, None, None, None, None)
+    old = [*docs, *[repeated] * 35]
+    new = [(*docs[0][:4], None), *docs[1:-3], *[repeated] * 50, without_id, (1, "added", "en", 1, "x")]
+    earlier, later, empty = (
+        build_manifest(frame(spark, DOCS, rows), shape=TreeShape(16, 1)) for rows in (old, new, [])
+    )
+    assert_same_rows(later.changes_since(earlier), plain_changes(new, old))
+    assert_same_rows(empty.changes_since(later), plain_changes([], new))
+    assert later.changes_since(later).isEmpty()
+
+    empty.fields = ["doc_id"]
+    with pytest.raises(ValueError, match="cannot be compared"):
+        later.changes_since(empty)
+
+
 def test_a_manifest_that_was_not_finished_cannot_be_opened(spark, tmp_path):
     with pytest.raises(MissingInput):
         Manifest(spark, str(tmp_path))
