@@ -42,7 +42,7 @@ class VisitorSessions(LocatingJob):
             (used,) = slots.agg(F.collect_set("slot")).first()
             within_reach = (slot + step for slot in used for step in (-1, 0, 1))
             # A session's end never moves back, so its newest row passes this test if an older one does.
-            near = covering_runs("start_micros", within_reach, until="end_micros", unit=self._gap)
+            near = covering_runs("start_micros", within_reach, until="end_micros", unit=self._gap, slack=1)
             stored = self.table.read(before=batch_id, where=near, among=pieces.select("visitor_id").distinct())
             self.table.upsert(batch_id, self._changes(pieces, stored))
 
