@@ -92,7 +92,8 @@ def _locate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _locate_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     with closing(_lookups(spark, args)) as lookups:
-        locate_csv_folder(spark, args.input, args.ip_column, args.output, lookups.current(), args.format)
+        locator = lookups.current()
+        locate_csv_folder(spark, args.input, args.ip_column, args.output, locator, args.format, args.text_column)
 
 
 def _patch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -219,6 +220,7 @@ def _parser() -> argparse.ArgumentParser:
     mixed.add_argument("--input", required=True, help="the folder of the .csv files")
     mixed.add_argument("--output", required=True, help="a new folder")
     mixed.add_argument("--ip-column", default="ip")
+    mixed.add_argument("--text-column", action="append", default=[], help="a further column to keep as written")
     mixed.add_argument("--format", choices=FILE_FORMATS, default="parquet", help="the format of the output")
     choose_lookups(mixed)
 

@@ -53,13 +53,17 @@ def typed_value(text: str, sql_type: str) -> Column:
     return F.expr(f"IF({text} RLIKE r'{pattern}', try_cast({text} AS {sql_type}), NULL)")
 
 
-def narrowest_type(text: str) -> Column:
-    """The index in :data:`INFERRED_TYPES` of the first type that holds the text; null for null."""
+def narrowest_type(text: str, beyond_bigint: str = "double") -> Column:
+    """The index in :data:`INFERRED_TYPES` of the first type that holds the text; null for null.
+
+    ``beyond_bigint`` is the type of a longer whole number, which as a ``double`` loses its last digits.
+    """
     whole = f"{text} RLIKE r'{_WHOLE_NUMBER}'"
     return F.expr(
         f"""CASE WHEN NOT {text} RLIKE r'{_DECIMAL_NUMBER}' THEN 3
                  WHEN {whole} AND try_cast({text} AS INT) IS NOT NULL THEN 0
                  WHEN {whole} AND try_cast({text} AS BIGINT) IS NOT NULL THEN 1
+                 WHEN {whole} THEN {INFERRED_TYPES.index(beyond_bigint)}
                  WHEN {text} IS NOT NULL THEN 2 END"""
     )
 

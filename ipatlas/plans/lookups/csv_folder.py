@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ipatlas.operators.locate import Locator
@@ -18,18 +20,21 @@ def locate_csv_folder(
     output_dir: str,
     locator: Locator,
     output_format: str = "parquet",
+    text_columns: Collection[str] = (),
 ) -> DataFrame:
     """Write every record of a folder's ``.csv`` files with its answer to a new folder, and return what that holds.
 
     The files may come from Windows or Unix, order their columns as they like and have any name. Repeated records stay.
-    The address is kept as text, exactly as written, and the other columns get the types that their values allow. They
-    are followed by the four names and ``lookup_status``, which replace input columns of those names.
+    The address and ``text_columns``, such as codes with leading zeros, are kept exactly as written, and the other
+    columns get the types that their values allow. They are followed by the four names and ``lookup_status``, which
+    replace input columns of those names.
 
-    Raises ``MissingInput``, before anything is written, if there is no file or one lacks ``ip_column``.
+    Raises ``MissingInput``, before anything is written, if there is no file, one lacks ``ip_column`` or all lack one
+    of ``text_columns``.
     """
     with temporary_storage(spark):
         table = CsvTable(spark, f"{escaped(str(input_dir))}/*.csv")
         table.require_column(ip_column)
-        located = locator.locate(table.rows(as_text=[ip_column]), ip_column)
+        located = locator.locate(table.rows(as_text=[ip_column, *text_columns]), ip_column)
         write_files(located, output_dir, output_format)
     return read_files(spark, escaped(str(output_dir)), output_format, located.schema)

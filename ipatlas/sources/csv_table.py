@@ -42,14 +42,18 @@ class CsvTable:
     def rows(self, as_text: Collection[str] = ()) -> DataFrame:
         """The records, with inferred types for the columns that are not kept ``as_text``.
 
-        A type is the narrowest of ``int``, ``bigint``, ``double`` and ``string`` that holds all values in all files,
-        and a column without values is text. Spark cannot store a column without a name, or two that differ only in
-        case, so these get their position as a suffix.
+        A type is the narrowest of ``int``, ``bigint``, ``double`` and ``string`` that holds all values in all files.
+        A column without values is text, and so is one with a whole number beyond ``bigint``, which would be rounded.
+        Spark cannot store a column without a name, or two that differ only in case, so these get their position as a
+        suffix. Raises ``MissingInput`` if no file has one of the columns in ``as_text``.
         """
+        if unknown := set(as_text) - set(self.columns):
+            raise MissingInput(f"no file has a column {min(unknown)!r}")
         fields = [f"field_{index}" for index in range(len(self.columns))]
         records = parse_records(self._record_lines(), fields, keep=())
         inferred = [field for field, name in zip(fields, self.columns) if name not in as_text]
-        widest = records.agg(*(F.max(narrowest_type(field)) for field in inferred)).first() if inferred else ()
+        needed = [F.max(narrowest_type(field, beyond_bigint="string")) for field in inferred]
+        widest = records.agg(*needed).first() if inferred else ()
         types = {field: INFERRED_TYPES[index] for field, index in zip(inferred, widest) if index is not None}
         typed = records.select(*(typed_value(field, types.get(field, "string")) for field in fields))
         return typed.toDF(*_storable(self.columns))

@@ -58,18 +58,18 @@ def test_refresh_load_locate_and_stream(spark, settings, tmp_path):
 
 
 def test_publish_locate_withdraw_and_patch(spark, settings, awkward_dir, tmp_path):
-    (tmp_path / "_a.csv").write_bytes(b"n,ip\r\n1,junk")
+    (tmp_path / "_a.csv").write_bytes(b"n,ip,code\r\n1,junk,007")
     day, store = max({*BLOCK_DAYS} & {*PLACE_DAYS}), f"--releases {tmp_path}/store"
     with settings({"spark.ipatlas.jdbc.url": Database.embedded().url}):
         for command, status in {
             f"publish --date 1999-01-01 --data-dir {awkward_dir} {store}": 1,
             f"publish --date {day} --data-dir {awkward_dir} {store}": 0,
-            f"locate-csv --input {tmp_path} --output {tmp_path}/out {store}": 0,
+            f"locate-csv --input {tmp_path} --text-column code --output {tmp_path}/out {store}": 0,
             f"withdraw --date {day} {store}": 0,
             f"locate-csv --input {tmp_path} --output {tmp_path}/too-late {store}": 1,
             f"patch places --date {day} --data-dir {awkward_dir}": 0,
             f"patch places --date 1999-01-01 --data-dir {awkward_dir}": 1,
         }.items():
             assert main(command.split()) == status, command
-    located = pq.read_table(tmp_path / "out").select(["n", "lookup_status"])
-    assert located.to_pylist() == [{"n": 1, "lookup_status": "invalid_ip"}]
+    located = pq.read_table(tmp_path / "out").select(["n", "code", "lookup_status"])
+    assert located.to_pylist() == [{"n": 1, "code": "007", "lookup_status": "invalid_ip"}]

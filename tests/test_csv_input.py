@@ -99,6 +99,13 @@ def test_a_type_holds_the_values_of_all_files_and_every_name_can_be_stored(spark
     assert_same_rows(rows, [(1, 1.0, "007", None, "x", 1, 2), (3_000_000_000, 1000.0, "8", None, None, None, None)])
 
 
+def test_no_long_id_is_rounded_and_no_misspelled_text_column_ignored(spark, tmp_path):
+    table = CsvTable(spark, write(tmp_path, {"a.csv": f"unsigned,signed\n{2**64 - 1},{2**63 - 1}\n1,{-(2**63)}\n"}))
+    assert_same_rows(table.rows(), [(str(2**64 - 1), 2**63 - 1), ("1", -(2**63))])
+    with pytest.raises(MissingInput, match="no file has a column 'singed'"):
+        table.rows(as_text=["singed"])
+
+
 def test_a_folder_is_located_unless_a_file_lacks_the_address(spark, tmp_path, day_folder):
     dated = {"snapshot_date": DAY, "geoname_id": 1}
     snapshots = {
