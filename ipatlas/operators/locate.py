@@ -151,10 +151,20 @@ class Locator:
             self._blocks, self._places = blocks.enriched(places.attach), None
 
     @classmethod
-    def build(cls, blocks: DataFrame, places: DataFrame, place_columns: Sequence[str] = NAMES) -> Locator:
-        """Index one snapshot of each table."""
+    def build(
+        cls, blocks: DataFrame, places: DataFrame, place_columns: Sequence[str] = NAMES, may_broadcast: bool = True
+    ) -> Locator:
+        """Index one snapshot of each table.
+
+        The limit on broadcasts holds for each index alone, so pass ``may_broadcast=False`` where many are used at once.
+        """
         jobs = (lambda: BlockIndex.build(blocks), lambda: PlaceIndex.build(places, place_columns))
-        return cls(*in_parallel(blocks.sparkSession, *jobs))
+        block_index, place_index = in_parallel(blocks.sparkSession, *jobs)
+        if may_broadcast:
+            return cls(block_index, place_index)
+        shuffled_places = replace(place_index, places=place_index.places.shuffled())
+        with_places = replace(block_index, ranges=block_index.ranges.kept()).enriched(shuffled_places.attach)
+        return cls(replace(with_places, ranges=with_places.ranges.shuffled()))
 
     def stored(self) -> Locator:
         """The same locator with its indexes computed once, for many lookups."""

@@ -75,5 +75,8 @@ def _stop(_stored: Dataset) -> None:
 def _measure(release: StoredRelease | None, addresses: DataFrame) -> tuple:
     if release is None:
         return None, 0, 0, 0
-    (found,) = release.locator(place_columns=()).found(addresses).agg(F.sum("count")).first()
+    with temporary_storage(release.spark):
+        # Releases are measured side by side, and their broadcast indexes would add up in the driver's memory.
+        locator = release.locator(place_columns=(), may_broadcast=False)
+        (found,) = locator.found(addresses).agg(F.sum("count")).first()
     return release.day, release.rows(BLOCKS).count(), release.rows(PLACES).count(), found or 0

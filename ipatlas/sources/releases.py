@@ -40,9 +40,9 @@ class StoredRelease:
     def rows(self, dataset: Dataset) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{dataset.name}")
 
-    def locator(self, place_columns: Sequence[str] = NAMES) -> Locator:
-        """Lookups in this release."""
-        return Locator.build(self.rows(BLOCKS), self.rows(PLACES), place_columns)
+    def locator(self, place_columns: Sequence[str] = NAMES, may_broadcast: bool = True) -> Locator:
+        """Lookups in this release; see :meth:`Locator.build`."""
+        return Locator.build(self.rows(BLOCKS), self.rows(PLACES), place_columns, may_broadcast)
 
 
 class ReleaseStore:

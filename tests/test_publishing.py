@@ -146,3 +146,19 @@ def test_the_drill_without_an_earlier_release(spark, tmp_path, place_days):
     expected = run_sql(data_dir, sql_definitions()["publish_and_roll_back"])
     assert_same_rows(plans.publish_and_roll_back(spark, data_dir), expected)
     assert expected["live_date"].null_count == 2
+
+
+def test_the_drill_broadcasts_no_blocks_or_places(spark, tmp_path, monkeypatch):
+    blocks, places = snapshots(spark, DAY, NEXT_DAY)
+    requests = [{"ip": ip} for ip in ("1.0.0.1", "1.0.0.1", "2.0.0.1", None)]
+    data_dir = write_tables(tmp_path, ip_blocks=rows_of(blocks), geo_places=rows_of(places), lookup_requests=requests)
+    hint, broadcast_columns = type(blocks).hint, set()
+
+    def noted(rows, name, *parameters):
+        broadcast_columns.update(rows.columns if name == "broadcast" else ())
+        return hint(rows, name, *parameters)
+
+    monkeypatch.setattr(type(blocks), "hint", noted)
+    seen = plans.publish_and_roll_back(spark, data_dir)
+    assert rows_of(seen.select("found_requests")) == [(2,)] * 4
+    assert broadcast_columns == {"_zone", "_bits"}
