@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from ipatlas.functions.ipv4 import with_address
 from ipatlas.operators.locate import Locator
 from ipatlas.sources.versioned import UpsertTable, covering_runs
-from ipatlas.storage import held
 from ipatlas.streaming.job import LocatingJob
 from ipatlas.streaming.live import LiveLocator
 from ipatlas.streaming.request_log import SeenRequests
 
 _MICROS_PER_MINUTE = 60_000_000
 _END_HOUR = f"end_micros DIV {60 * _MICROS_PER_MINUTE}"
+# A larger batch has so many visitors that picking their sessions out costs more than passing over the others.
+_FEW_REQUESTS = 500_000
 
 
 class VisitorSessions(LocatingJob):
@@ -37,14 +38,15 @@ class VisitorSessions(LocatingJob):
 
     def update(self, batch: DataFrame, batch_id: int, locator: Locator) -> None:
         visits = with_address(batch.where("visitor_id IS NOT NULL")).select("request_id", "visitor_id", "ts", "ip_num")
-        with self._seen.first_copies(batch_id, visits) as new, held(self._pieces(locator.match(new))) as pieces:
-            slots = pieces.selectExpr(f"(start_micros - pmod(start_micros, {self._gap})) DIV {self._gap} AS slot")
-            (used,) = slots.agg(F.collect_set("slot")).first()
+        with self._seen.first_copies(batch_id, visits) as new:
+            slot = F.expr(f"(unix_micros(ts) - pmod(unix_micros(ts), {self._gap})) DIV {self._gap} AS slot")
+            used, requests = new.groupBy(slot).count().agg(F.collect_set("slot"), F.sum("count")).first()
             within_reach = (slot + step for slot in used for step in (-1, 0, 1))
             # A session's end never moves back, so its newest row passes this test if an older one does.
             near = covering_runs("start_micros", within_reach, until="end_micros", unit=self._gap, slack=1)
-            stored = self.table.read(before=batch_id, where=near, among=pieces.select("visitor_id").distinct())
-            self.table.upsert(batch_id, self._changes(pieces, stored))
+            visitors = new.select("visitor_id").distinct() if (requests or 0) <= _FEW_REQUESTS else None
+            stored = self.table.read(before=batch_id, where=near, among=visitors)
+            self.table.upsert(batch_id, self._changes(self._pieces(locator.match(new)), stored))
 
     def result(self) -> DataFrame:
         return self.table.read().selectExpr(
@@ -78,10 +80,13 @@ class VisitorSessions(LocatingJob):
         """The sessions that took in a new piece, and a deletion for each stored start that is no longer one."""
         order = "PARTITION BY visitor_id ORDER BY start_micros, is_new"
         reached = f"max(end_micros) OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        opens = f"IF(start_micros - {reached} <= {self._gap}, 0, 1) AS opens"
         sessions = (
             pieces.selectExpr("*", "true AS is_new")
             .unionByName(stored.selectExpr("*", "false AS is_new"))
-            .selectExpr("*", f"IF(start_micros - {reached} <= {self._gap}, 0, 1) AS opens")
+            .selectExpr("*", opens, f"lead(start_micros) OVER ({order}) AS next_start")
+            # Most stored sessions touch nothing, and need not be summed up again.
+            .where(f"is_new OR opens = 0 OR next_start - end_micros <= {self._gap}")
             .selectExpr("*", f"sum(opens) OVER ({order}) AS session")
             .groupBy("visitor_id", "session")
             .agg(

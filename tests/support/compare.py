@@ -6,9 +6,11 @@ import io
 import math
 import uuid
 from collections.abc import Callable, Iterable
-from contextlib import redirect_stdout
+from contextlib import redirect_stdout, suppress
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from ipatlas.storage import find_paths, shared_folder
@@ -66,6 +68,15 @@ def rows_scanned(rows: DataFrame) -> int:
 
 def records_read(spark: SparkSession, work: Callable[[], None]) -> int:
     """How many rows the Spark jobs of some work read from files, by the metrics of their stages."""
+    return sum(stage.inputRecords() for stage in _stages_run(spark, work))
+
+
+def records_shuffled(spark: SparkSession, work: Callable[[], None]) -> int:
+    """How many rows the Spark jobs of some work wrote to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_run(spark, work))
+
+
+def _stages_run(spark: SparkSession, work: Callable[[], None]) -> list[JavaObject]:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setJobGroup(group, "measured")
     try:
@@ -74,8 +85,14 @@ def records_read(spark: SparkSession, work: Callable[[], None]) -> int:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+    jobs, stages = tracker.getJobIdsForGroup(group), []
+    for stage in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+        # A long session forgets skipped stages first, even new ones. Every stage that ran must still be there.
+        with suppress(Py4JJavaError):
+            stages.append(store.lastStageAttempt(stage))
+    complete = sum(stage.status().name() == "COMPLETE" for stage in stages)
+    assert complete >= sum(store.job(job).numCompletedStages() for job in jobs)
+    return stages
 
 
 def _sort_key(row: tuple) -> tuple:
