@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ipatlas.functions.answers import NAMES, fill_not_found, has_geoname, lookup_status
 from ipatlas.functions.ipv4 import with_address
-from ipatlas.operators.joins import LookupTable, Size, row_bytes
+from ipatlas.operators.joins import LookupTable, Sampler, Size, row_bytes
 from ipatlas.operators.ordering import first_per_key
 from ipatlas.operators.ranges import ZONE_BITS, ZONES, MatchRule, distinct_networks, flatten_networks, winning_ranges
 from ipatlas.operators.snapshots import Snapshots, date_sql
@@ -107,6 +108,11 @@ class BlockIndex:
         matched = self.ranges.attach(addresses, on, inside, add_keys=self._with_cell, may_be_skewed=not distinct)
         return matched.drop("_address", "_cell", "_first", "_last", "_since", "_until")
 
+    def sample(self, addresses: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
+        """The distinct addresses and ``columns`` in a share of the rows, with their ``count`` and winning block."""
+        kept = dict.fromkeys(["ip_num", *self.by, *filter(None, [self.date_column]), *columns])
+        return self.attach(addresses.sample(share, seed=0).groupBy(*kept).count(), distinct=True)
+
     def _with_cell(self, addresses: DataFrame) -> DataFrame:
         # A key that is never null keeps Spark from inferring null filters that would parse the address again.
         keyed = addresses.selectExpr("*", "coalesce(ip_num, -1) AS _address")
@@ -131,13 +137,16 @@ class PlaceIndex:
         """The same index computed once, for many lookups."""
         return replace(self, places=self.places.kept())
 
-    def attach(self, rows: DataFrame, prefix: str = "") -> DataFrame:
-        """Add the place of each row's ``<prefix>geoname_id``, with ``prefix`` before the new columns' names."""
+    def attach(self, rows: DataFrame, prefix: str = "", sample: Sampler | None = None) -> DataFrame:
+        """Add the place of each row's ``<prefix>geoname_id``, with ``prefix`` before the new columns' names.
+
+        ``sample`` is as for :meth:`LookupTable.attach`.
+        """
         places = self.places
         if prefix:
             names = (name if name in self.by else prefix + name for name in places.rows.columns)
             places = places.with_rows(places.rows.toDF(*names))
-        return places.attach(rows, [*self.by, f"{prefix}geoname_id"])
+        return places.attach(rows, [*self.by, f"{prefix}geoname_id"], sample=sample)
 
 
 class Locator:
@@ -174,7 +183,9 @@ class Locator:
     def match(self, addresses: DataFrame) -> DataFrame:
         """Add the winning block of each row's ``ip_num`` and that block's place, or nulls."""
         matched = self._blocks.attach(addresses)
-        return self._places.attach(matched) if self._places else matched
+        if not self._places:
+            return matched
+        return self._places.attach(matched, sample=partial(self._blocks.sample, addresses, self._places.by))
 
     def found(self, addresses: DataFrame) -> DataFrame:
         """Like :meth:`match`, but only the rows that reach a place."""

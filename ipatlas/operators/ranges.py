@@ -70,8 +70,9 @@ def winning_ranges(
 def flatten_networks(networks: DataFrame, columns: Sequence[str], by: Sequence[str], rule: MatchRule) -> DataFrame:
     """:func:`winning_ranges` for what :func:`distinct_networks` returns.
 
-    Each zone is swept from left to right. Networks of one length never overlap, so at any position there is
-    at most one open candidate of each length. The candidates are compared as structs, precedence first.
+    A network that overlaps no other wins all its addresses. For the rest, each zone is swept from left to right.
+    Networks of one length never overlap, so at any position there is at most one open candidate of each length. The
+    candidates are compared as structs, precedence first.
     """
     carried = ", ".join(["block_ord", *columns])
     pieces = networks.selectExpr(
@@ -82,12 +83,23 @@ def flatten_networks(networks: DataFrame, columns: Sequence[str], by: Sequence[s
         f"struct({rule.value} AS precedence, {carried}) AS claim",
         f"explode(sequence({_ZONE}, shiftright(range_end, {ZONE_BITS}))) AS zone",
     )
+    order = f"PARTITION BY {', '.join([*by, 'zone'])} ORDER BY range_start, layer"
+    reached = f"coalesce(max(range_end) OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), -1)"
+    next_start = f"coalesce(lead(range_start) OVER ({order}), {1 << 32})"
+    placed = pieces.selectExpr("*", f"{reached} >= range_start OR {next_start} <= range_end AS overlaps")
+    alone = placed.where("NOT overlaps").selectExpr(
+        *by,
+        f"greatest(range_start, shiftleft(zone, {ZONE_BITS})) AS range_start",
+        f"least(range_end, shiftleft(zone, {ZONE_BITS}) + {_ZONE_MASK}) AS range_end",
+        "inline(array(claim))",
+    )
     # Networks of a zone's size or more all cover it entirely, so the best of them stands for them all.
     candidates = {"wide": f"min(IF(layer <= {_ZONE_PREFIX}, claim, NULL))"}
     candidates |= {f"length_{length}": _open_claim(length) for length in range(_ZONE_PREFIX + 1, 33)}
     return (
-        _sweep(pieces, by, candidates)
+        _sweep(placed.where("overlaps"), by, candidates)
         .selectExpr(*by, "range_start", "range_end", f"inline(array(least({', '.join(candidates)})))")
+        .union(alone)
         .where("block_ord IS NOT NULL")
         .drop("precedence")
     )
