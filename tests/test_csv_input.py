@@ -9,7 +9,9 @@ from pathlib import Path
 import pytest
 
 from ipatlas import MissingInput, Tables, file_access, locate_csv_folder
+from ipatlas.sources.csv_files import first_lines, scan_lines
 from ipatlas.sources.csv_table import CsvTable
+from ipatlas.sources.input_files import InputFiles
 from ipatlas.sources.landing import FILE_FORMATS, land_snapshot, read_all_snapshots, read_files, read_snapshot
 from ipatlas.storage import temporary_storage
 from tests.support import plain
@@ -126,3 +128,13 @@ def test_a_folder_is_located_unless_a_file_lacks_the_address(spark, tmp_path, da
     with pytest.raises(MissingInput, match=r"02/_d\.csv has no column 'client'"):
         locate_csv_folder(spark, write(day_folder, {"_d.csv": "n\n1\n"}), "client", f"{tmp_path}/again", locator)
     assert not (tmp_path / "again").exists()
+
+
+def test_headers_are_found_without_sorting_the_lines(spark, day_folder, settings):
+    folder = write(day_folder, {"a.csv": "z,y\n" + "1,2\n" * 5000, "b.csv": "y,z\r\n3,4", "c.csv": "\nx"})
+    with settings({"spark.sql.files.maxPartitionBytes": "4096"}):
+        files = InputFiles.find(spark, folder, "csv")
+        headers = first_lines(scan_lines(spark, files), files)
+        assert "Sort" not in physical_plan(headers)
+        found = {Path(row.file_path).name: row.line for row in headers.collect()}
+    assert found == {"a.csv": "z,y", "b.csv": "y,z", "c.csv": ""}
