@@ -35,13 +35,13 @@ class SeenRequests:
 
         Copies of a request are equal, so only ids around the batch's own minutes are read, however many are stored.
         """
-        timed = requests.selectExpr("*", "unix_seconds(ts) DIV 60 AS minute")
-        (minutes,) = timed.select("minute").distinct().agg(F.collect_set("minute")).first()
-        seen = self._ids.read_added(batch_id, covering_runs("minute", minutes, slack=1))
-        # Copies are dropped after the join, which has brought them together, so the batch is shuffled only once.
-        with held(timed.join(seen.select("request_id"), "request_id", "left_anti").distinct()) as unseen:
-            self._ids.upsert(batch_id, unseen)
-            yield unseen
+        with held(requests.selectExpr("*", "unix_seconds(ts) DIV 60 AS minute")) as timed:
+            (minutes,) = timed.select("minute").distinct().agg(F.collect_set("minute")).first()
+            seen = self._ids.read_added(batch_id, covering_runs("minute", minutes, slack=1))
+            # Copies are dropped after the join, which has brought them together, so the batch is shuffled only once.
+            with held(timed.join(seen.select("request_id"), "request_id", "left_anti").distinct()) as unseen:
+                self._ids.upsert(batch_id, unseen)
+                yield unseen
 
 
 class RequestLog(StreamingJob):
