@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ipatlas.functions.ipv4 import with_address
@@ -30,17 +30,23 @@ class SeenRequests:
         self._ids = UpsertTable(spark, folder, "request_id BIGINT, minute BIGINT", ["request_id"], sort_by="minute")
 
     @contextmanager
-    def first_copies(self, batch_id: int, requests: DataFrame) -> Iterator[DataFrame]:
+    def first_copies(self, batch_id: int, requests: DataFrame, tally: Observation | None = None) -> Iterator[DataFrame]:
         """One copy of each request that no earlier batch had. They count as seen from now on.
 
         Copies of a request are equal, so only ids around the batch's own minutes are read, however many are stored.
+        Storing the new ids also fills ``tally`` with their number, ``requests``, and their distinct ``minutes``.
         """
+
+        def tallied(ids: DataFrame) -> DataFrame:
+            metrics = F.expr("count(*) AS requests"), F.expr("collect_set(minute) AS minutes")
+            return ids.observe(tally, *metrics) if tally else ids
+
         with held(requests.selectExpr("*", "unix_seconds(ts) DIV 60 AS minute")) as timed:
             (minutes,) = timed.select("minute").distinct().agg(F.collect_set("minute")).first()
             seen = self._ids.read_added(batch_id, covering_runs("minute", minutes, slack=1))
             # Copies are dropped after the join, which has brought them together, so the batch is shuffled only once.
             with held(timed.join(seen.select("request_id"), "request_id", "left_anti").distinct()) as unseen:
-                self._ids.upsert(batch_id, unseen)
+                self._ids.upsert(batch_id, unseen, tallied)
                 yield unseen
 
 

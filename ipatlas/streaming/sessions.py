@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable, Iterator
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ipatlas.functions.ipv4 import with_address
@@ -38,13 +40,13 @@ class VisitorSessions(LocatingJob):
 
     def update(self, batch: DataFrame, batch_id: int, locator: Locator) -> None:
         visits = with_address(batch.where("visitor_id IS NOT NULL")).select("request_id", "visitor_id", "ts", "ip_num")
-        with self._seen.first_copies(batch_id, visits) as new:
-            slot = F.expr(f"(unix_micros(ts) - pmod(unix_micros(ts), {self._gap})) DIV {self._gap} AS slot")
-            used, requests = new.groupBy(slot).count().agg(F.collect_set("slot"), F.sum("count")).first()
-            within_reach = (slot + step for slot in used for step in (-1, 0, 1))
+        tally = Observation()
+        with self._seen.first_copies(batch_id, visits, tally) as new:
+            added = tally.get
+            within_reach = self._slots_within_reach(added["minutes"])
             # A session's end never moves back, so its newest row passes this test if an older one does.
             near = covering_runs("start_micros", within_reach, until="end_micros", unit=self._gap, slack=1)
-            visitors = new.select("visitor_id").distinct() if (requests or 0) <= _FEW_REQUESTS else None
+            visitors = new.select("visitor_id").distinct() if added["requests"] <= _FEW_REQUESTS else None
             stored = self.table.read(before=batch_id, where=near, among=visitors)
             self.table.upsert(batch_id, self._changes(self._pieces(locator.match(new)), stored))
 
@@ -58,6 +60,14 @@ class VisitorSessions(LocatingJob):
             "size(country_names) AS countries",
         )
 
+    def _slots_within_reach(self, minutes: Iterable[int]) -> Iterator[int]:
+        """The time slots of the gap's length that hold these minutes, and the slots next to them."""
+        for minute in minutes:
+            # Minutes are rounded towards 1970, so an earlier request may have been made in the minute before.
+            earliest = minute if minute > 0 else minute - 1
+            first, last = (end * _MICROS_PER_MINUTE // self._gap for end in (earliest, minute))
+            yield from range(first - 1, last + 2)
+
     def _pieces(self, matched: DataFrame) -> DataFrame:
         """One row per visitor and time slot of the gap's length. No session can end inside such a slot.
 

@@ -76,6 +76,11 @@ def records_shuffled(spark: SparkSession, work: Callable[[], None]) -> int:
     return sum(stage.shuffleWriteRecords() for stage in _stages_run(spark, work))
 
 
+def stages_reading(spark: SparkSession, work: Callable[[], None]) -> int:
+    """How many stages of the Spark jobs of some work read files or rows that the executors hold."""
+    return sum(stage.inputRecords() > 0 for stage in _stages_run(spark, work))
+
+
 def _stages_run(spark: SparkSession, work: Callable[[], None]) -> list[JavaObject]:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setJobGroup(group, "measured")
