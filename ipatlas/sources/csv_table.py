Scan the files of locate_csv_files three times, not four

Symptom: CsvTable read every file once to count records that repeat the header, and then again to infer the column types.
Evidence: On 2.8 M records the text was scanned four times (432 MB), with 25.06 M rows read in 29 stages and 147 tasks.
Fix: One aggregation now gives both the repeated headers and the types. It has one group for each file's header and one for all other lines.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1690 -> 945 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 5.66 -> 4.59 GB, longest task 70 -> 23 s, peak JVM execution memory of a task 241 -> 241 MB; at 6 GB of input CPU 9616 -> 4990 s, shuffle 5.50 -> 5.44 GB, spill 0.00 -> 0.00 GB, read 39.94 -> 33.44 GB, longest task 113 -> 20 s, peak JVM execution memory of a task 312 -> 312 MB; with hot keys, at 1 GB of input CPU 1716 -> 899 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 5.55 -> 4.48 GB, longest task 74 -> 23 s, peak JVM execution memory of a task 232 -> 232 MB.

@@ -12,7 +12,7 @@ from ipatlas.functions.csv_fields import INFERRED_TYPES, header_names, narrowest
 from ipatlas.operators.joins import LookupTable
 from ipatlas.sources.csv_files import field_positions, first_lines, parse_records, scan_lines
 from ipatlas.sources.input_files import InputFiles
-from ipatlas.storage import checkpoint
+from ipatlas.storage import checkpoint_with_stats
 
 
 class CsvTable:
@@ -50,27 +50,44 @@ class CsvTable:
         if unknown := set(as_text) - set(self.columns):
             raise MissingInput(f"no file has a column {min(unknown)!r}")
         fields = [f"field_{index}" for index in range(len(self.columns))]
-        records = parse_records(self._record_lines(), fields, keep=())
         inferred = [field for field, name in zip(fields, self.columns) if name not in as_text]
-        needed = [F.max(narrowest_type(field, beyond_bigint="string")) for field in inferred]
-        widest = records.agg(*needed).first() if inferred else ()
-        types = {field: INFERRED_TYPES[index] for field, index in zip(inferred, widest) if index is not None}
+        lines = self._lines_with_header()
+        repeats, types = _repeats_and_types(lines, fields, inferred)
+        records = parse_records(_record_lines(lines, repeats), fields, keep=())
         typed = records.select(*(typed_value(field, types.get(field, "string")) for field in fields))
         return typed.toDF(*_storable(self.columns))
 
-    def _record_lines(self) -> DataFrame:
-        """Each record's ``line`` and the ``positions`` of the columns in it.
-
-        A line's place in its file is not the same in two scans, so the header is known by its text. Records that
-        repeat it, as where files were joined, are counted and put back.
-        """
+    def _lines_with_header(self) -> DataFrame:
+        """Each non-empty ``line`` with its ``_file``, that file's ``header`` and the ``positions`` of the columns."""
         positions = field_positions(self.columns).alias("positions")
         headers = self._headers.with_rows(self._headers.rows.select("_file", F.col("line").alias("header"), positions))
-        lines = headers.attach(self._lines.select("_file", "line").where("line != ''"), ["_file"], how="inner")
-        counted = lines.where("line = header").groupBy("_file", "line", "positions").count()
-        repeats = checkpoint(counted.where("count > 1"))
-        put_back = repeats.selectExpr("line", "positions", "explode(sequence(2, count))").drop("col")
-        return lines.where("line != header").select("line", "positions").union(put_back)
+        return headers.attach(self._lines.select("_file", "line").where("line != ''"), ["_file"], how="inner")
+
+
+def _repeats_and_types(
+    lines: DataFrame, fields: Sequence[str], inferred: Sequence[str]
+) -> tuple[DataFrame, dict[str, str]]:
+    """From one scan, the header lines that occur again with their ``count``, and the types of the ``inferred`` fields.
+
+    The lines that equal their header form a group for each file, and all others one more. A header that stands alone
+    is no record and has no say in the types. A field without values gets none.
+    """
+    parsed = parse_records(lines, fields, keep=["IF(line = header, struct(_file, line, positions), NULL) AS header"])
+    needed = (F.max(narrowest_type(field, beyond_bigint="string")).alias(field) for field in inferred)
+    groups = parsed.groupBy("header").agg(F.expr("count(*) AS count"), *needed).where("header IS NULL OR count > 1")
+    groups, widest = checkpoint_with_stats(groups, groups="count(*)", **{field: f"max({field})" for field in inferred})
+    types = {field: INFERRED_TYPES[widest[field]] for field in inferred if widest[field] is not None}
+    return groups.where("header IS NOT NULL").select("header.line", "header.positions", "count"), types
+
+
+def _record_lines(lines: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Each record's ``line`` and the ``positions`` of the columns in it.
+
+    A line's place in its file is not the same in two scans, so the header is known by its text. Records that
+    repeat it, as where files were joined, are put back by their count.
+    """
+    put_back = repeats.selectExpr("line", "positions", "explode(sequence(2, count))").drop("col")
+    return lines.where("line != header").select("line", "positions").union(put_back)
 
 
 def _storable(names: Iterable[str]) -> Sequence[str]:

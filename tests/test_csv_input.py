@@ -15,7 +15,7 @@ from ipatlas.sources.input_files import InputFiles
 from ipatlas.sources.landing import FILE_FORMATS, land_snapshot, read_all_snapshots, read_files, read_snapshot
 from ipatlas.storage import temporary_storage
 from tests.support import plain
-from tests.support.compare import assert_same_rows, physical_plan, rows_of, working_data
+from tests.support.compare import assert_same_rows, physical_plan, records_read, rows_of, working_data
 from tests.support.tables import frame, write_tables
 
 DAY = dt.date(2024, 1, 2)
@@ -138,3 +138,27 @@ def test_headers_are_found_without_sorting_the_lines(spark, day_folder, settings
         assert "Sort" not in physical_plan(headers)
         found = {Path(row.file_path).name: row.line for row in headers.collect()}
     assert found == {"a.csv": "z,y", "b.csv": "y,z", "c.csv": ""}
+
+
+def test_types_and_repeated_headers_take_one_scan_together(spark, day_folder):
+    lines = ["n,code", *(f"{number},x" for number in range(999))]
+    table = CsvTable(spark, write(day_folder, {"a.csv": "\n".join(lines)}))
+    assert records_read(spark, table.rows) == len(lines)
+
+
+@pytest.mark.parametrize(
+    ("files", "types", "records"),
+    [
+        (["a,b\n1,2\n1,2\n\n,null\n", "b,a\n"], ["int", "int"], [(1, 2), (1, 2), (None, None)]),
+        (["a,b\n1,2\na,b\n", "a,b\n3,4"], ["string", "string"], [("1", "2"), ("a", "b"), ("3", "4")]),
+        (["0.5,7\n1,2\n0.5,7\r\n0.5,7", "0.5,7\n"], ["double", "int"], [(1.0, 2), (0.5, 7), (0.5, 7)]),
+        (["a,b\n", "b,a"], ["string", "string"], []),
+    ],
+    ids=["no-repeat", "repeat", "numeric-repeats", "headers-only"],
+)
+def test_a_header_counts_for_the_types_only_where_a_record_repeats_it(spark, day_folder, files, types, records):
+    table = CsvTable(spark, write(day_folder, {f"{number}.csv": text for number, text in enumerate(files)}))
+    rows = table.rows().toDF("first", "second")
+    assert [sql_type for _, sql_type in rows.dtypes] == types
+    assert_same_rows(rows, records)
+    assert table.rows(as_text=table.columns).count() == len(records)
