@@ -35,9 +35,15 @@ def needed_snapshots(requests: DataFrame, time_column: str, *tables: Snapshots)
     return [table.in_force_between(first, last) for table in tables]
 
 
-def snapshot_locator(blocks: Snapshots, places: Snapshots) -> Locator:
-    """Lookups in all snapshots at once, for rows that name their ``blocks_date`` and ``places_date``."""
-    indexes = (lambda: BlockIndex.build_dated(blocks, "blocks_date"), lambda: dated_places(places, NAMES))
+def snapshot_locator(blocks: Snapshots, places: Snapshots, to_store: bool = False) -> Locator:
+    """Lookups in all snapshots at once, for rows that name their ``blocks_date`` and ``places_date``.
+
+    Say so if the locator is one ``to_store``, so that storing it repeats none of the work.
+    """
+    indexes = (
+        lambda: BlockIndex.build_dated(blocks, "blocks_date", to_store),
+        lambda: dated_places(places, NAMES, to_store),
+    )
     return Locator(*in_parallel(blocks.rows.sparkSession, *indexes))
 
 
@@ -70,6 +76,7 @@ def with_place_in_force(rows: DataFrame, places: Snapshots, columns: Sequence[st
     return dated_places(places, columns).attach(dated).drop("places_date")
 
 
-def dated_places(places: Snapshots, columns: Sequence[str]) -> PlaceIndex:
+def dated_places(places: Snapshots, columns: Sequence[str], to_store: bool = False) -> PlaceIndex:
     """The places of all snapshots, for rows that name their ``places_date``."""
-    return PlaceIndex.build(places.rows.withColumnRenamed("snapshot_date", "places_date"), columns, ["places_date"])
+    dated = places.rows.withColumnRenamed("snapshot_date", "places_date")
+    return PlaceIndex.build(dated, columns, ["places_date"], to_store)

@@ -66,11 +66,12 @@ class BlockIndex:
         return cls(cell_sizes, LookupTable.bounded(indexed, max_rows * widest), tuple(by))
 
     @classmethod
-    def build_dated(cls, blocks: Snapshots, date_column: str) -> BlockIndex:
+    def build_dated(cls, blocks: Snapshots, date_column: str, to_store: bool = False) -> BlockIndex:
         """Index the ids of all snapshots, for rows that name one of them in ``date_column``.
 
         A range that consecutive snapshots give to the same id is stored once, with the first and last of their dates,
-        so the index grows with the changes and not with the snapshots.
+        so the index grows with the changes and not with the snapshots. Say so if the index is one ``to_store``: its
+        cell sizes are then stored first, and not worked out again for the ranges.
         """
         same, dates = ["range_start", "range_end", "geoname_id"], ", ".join(map(date_sql, [None, *blocks.dates]))
         # The snapshots that a range has missed stay as many exactly as long as it is in consecutive ones.
@@ -83,6 +84,8 @@ class BlockIndex:
         )
         spans, size = checkpoint_with_stats(merged, spans="count(*)", widest=f"coalesce(max({row_bytes(merged)}), 0)")
         cell_sizes = LookupTable.bounded(_cell_sizes(spans, ()), ZONES * _KEY_BYTES)
+        if to_store:
+            cell_sizes = cell_sizes.kept()
         indexed = _by_cell(spans, cell_sizes, (), ["block_ord", "geoname_id", "_since", "_until"])
         # A span adds at most half a border between cells, and one range of each snapshot at most crosses a border.
         max_rows = size["spans"] * (2 + len(blocks.dates)) // 2
@@ -130,8 +133,15 @@ class PlaceIndex:
     by: tuple[str, ...]
 
     @classmethod
-    def build(cls, places: DataFrame, columns: Sequence[str] = NAMES, by: Sequence[str] = ()) -> PlaceIndex:
-        """Index ``loc_ord`` and ``columns``, separately for each value of ``by``."""
+    def build(
+        cls, places: DataFrame, columns: Sequence[str] = NAMES, by: Sequence[str] = (), to_store: bool = False
+    ) -> PlaceIndex:
+        """Index ``loc_ord`` and ``columns``, separately for each value of ``by``.
+
+        An index ``to_store`` is stored at once. That measures it, so the places need no scan for their size.
+        """
+        if to_store:
+            return cls(LookupTable.stored(first_places(places, columns, by)), tuple(by))
         size = Size.of(places.select(*by, "geoname_id", "loc_ord", *columns))
         return cls(LookupTable.bounded(first_places(places, columns, by), size.total_bytes), tuple(by))
 

@@ -70,6 +70,18 @@ class Snapshots:
         return F.expr(_step_function(day, list(steps)))
 
 
+class CountedSnapshots(Snapshots):
+    """Finds its dates by counting rows, for a session that is ``counting_from_footers``.
+
+    No row is then read of a table with a folder for each date, however long its history. Any other table is scanned.
+    """
+
+    @cached_property
+    def dates(self) -> list[dt.date]:
+        # Footers also give a count for a folder whose files are empty.
+        return distinct_dates(self.rows.groupBy("snapshot_date").count().where("count > 0"), "snapshot_date")
+
+
 def distinct_dates(rows: DataFrame, column: str) -> list[dt.date]:
     """The values of a date column, oldest first. The calendar bounds how many there are."""
     return sorted(row[0] for row in rows.select(column).distinct().collect() if row[0] is not None)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ipatlas.operators.as_of import answer_as_of, needed_snapshots, snapshot_locator
 from ipatlas.operators.locate import ANSWER, Locator
+from ipatlas.operators.snapshots import CountedSnapshots
+from ipatlas.session import counting_from_footers
 from ipatlas.sources.tables import Tables
 from ipatlas.sources.versioned import AppendTable
 from ipatlas.streaming.job import LocatingJob, StreamingJob
@@ -39,13 +41,15 @@ class AnswerWhenLogged(StreamingJob):
         schema = f"request_id BIGINT, blocks_date DATE, places_date DATE, {_ANSWER_SCHEMA}"
         self.table = AppendTable(spark, f"{folder}/answers", schema)
         self._indexes = IndexVersions(spark)
+        self._tables_session = counting_from_footers(spark)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        tables = Tables(self.spark, self.data_dir)
+        tables = Tables(self._tables_session, self.data_dir)
         version = snapshots_version(tables)
-        blocks, places = needed_snapshots(batch, "logged_at", tables.blocks, tables.places)
+        published = (CountedSnapshots(table.rows) for table in (tables.blocks, tables.places))
+        blocks, places = needed_snapshots(batch, "logged_at", *published)
         needed = (version, tuple(blocks.dates), tuple(places.dates))
-        with self._indexes.lease(lambda: needed, lambda: snapshot_locator(blocks, places)) as locator:
+        with self._indexes.lease(lambda: needed, lambda: snapshot_locator(blocks, places, to_store=True)) as locator:
             self.table.write(batch_id, answer_as_of(batch, "logged_at", blocks, places, locator))
 
     def close(self) -> None:
