Type 64-bit ids in locate_csv_files without an exception for each

Symptom: Inferring column types cost three times as much CPU as parsing, locating and writing the same records.
Evidence: On 2.8 M records that stage took 54 of the query's 90 CPU seconds. Each whole number was first tried as an int, and Spark throws and catches an exception for every one that overflows.
Fix: Cast to bigint and compare with the bounds of int. The inferred types stay the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1690 -> 945 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 5.66 -> 4.59 GB, longest task 70 -> 23 s, peak JVM execution memory of a task 241 -> 241 MB; at 6 GB of input CPU 9616 -> 4990 s, shuffle 5.50 -> 5.44 GB, spill 0.00 -> 0.00 GB, read 39.94 -> 33.44 GB, longest task 113 -> 20 s, peak JVM execution memory of a task 312 -> 312 MB; with hot keys, at 1 GB of input CPU 1716 -> 899 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 5.55 -> 4.48 GB, longest task 74 -> 23 s, peak JVM execution memory of a task 232 -> 232 MB.

@@ -59,9 +59,10 @@ def narrowest_type(text: str, beyond_bigint: str = "double") -> Column:
     ``beyond_bigint`` is the type of a longer whole number, which as a ``double`` loses its last digits.
     """
     whole = f"{text} RLIKE r'{_WHOLE_NUMBER}'"
+    # A cast that overflows throws and catches an exception, so trying ``int`` first would cost one for each 64-bit id.
     return F.expr(
         f"""CASE WHEN NOT {text} RLIKE r'{_DECIMAL_NUMBER}' THEN 3
-                 WHEN {whole} AND try_cast({text} AS INT) IS NOT NULL THEN 0
+                 WHEN {whole} AND try_cast({text} AS BIGINT) BETWEEN {-(2**31)} AND {2**31 - 1} THEN 0
                  WHEN {whole} AND try_cast({text} AS BIGINT) IS NOT NULL THEN 1
                  WHEN {whole} THEN {INFERRED_TYPES.index(beyond_bigint)}
                  WHEN {text} IS NOT NULL THEN 2 END"""

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from ipatlas import MissingInput, Tables, file_access, locate_csv_folder
+from ipatlas.functions.csv_fields import narrowest_type
 from ipatlas.sources.csv_files import first_lines, scan_lines
 from ipatlas.sources.csv_table import CsvTable
 from ipatlas.sources.input_files import InputFiles
@@ -162,3 +163,17 @@ def test_a_header_counts_for_the_types_only_where_a_record_repeats_it(spark, day
     assert [sql_type for _, sql_type in rows.dtypes] == types
     assert_same_rows(rows, records)
     assert table.rows(as_text=table.columns).count() == len(records)
+
+
+def test_whole_numbers_get_their_type_without_a_cast_that_long_ids_overflow(spark):
+    by_type = [
+        [2**31 - 1, -(2**31), "+000000000000000000000007", "-0"],
+        [2**31, -(2**31) - 1, 2**63 - 1, -(2**63)],
+        [2**63, -(2**63) - 1, "1.0"],
+        [" 1", ""],
+    ]
+    expected = [(None, None), *((str(value), index) for index, values in enumerate(by_type) for value in values)]
+    texts = frame(spark, "text STRING", [(text,) for text, _ in expected]).repartition(1)
+    typed = texts.select("text", narrowest_type("text").alias("type_index"))
+    assert "as bigint)" in physical_plan(typed) and "as int)" not in physical_plan(typed)
+    assert_same_rows(typed, expected)
